@@ -1,0 +1,38 @@
+"""Calendar rows for the timestamps that a stream of bars shows for the first time."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from minutebars.functions.clock import as_utc_instant
+from minutebars.operators.calendar import calendar_attributes
+from minutebars.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"datetime": batch["date"].unique()})
+
+
+def new_calendar_rows(bars: DataFrame, memory: str | None = None) -> DataFrame:
+    """One calendar row per distinct bar time, across micro-batches and restarts.
+
+    By default every time is remembered, so any lateness is accepted. With a ``memory`` such as
+    ``"30 minutes"``, times that far behind the newest are forgotten, and ignored if they come.
+
+    All symbols of a minute share one timestamp, and streaming de-duplication has no partial step.
+    Each task therefore thins out its own rows first, or a whole minute would go to one task.
+    """
+    times = bars.select("date").mapInArrow(_distinct_in_batch, "datetime timestamp_ntz")
+    if memory is None:
+        return calendar_attributes(times.dropDuplicates())
+    timed = times.withColumn("event_time", as_utc_instant(F.col("datetime")))
+    return calendar_attributes(
+        timed.withWatermark("event_time", memory).dropDuplicates(["event_time"])
+    )
