@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
+_SECONDS_PER_DAY = 86_400
 
 
 def _epoch() -> Column:
@@ -48,12 +49,14 @@ def as_utc_instant(clock: Column) -> Column:
 
 def local_date(instant: Column, zone: str) -> Column:
     """The date in ``zone`` at ``instant``."""
-    return wall_clock(instant, zone).cast("date")
+    seconds = F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    return F.date_from_unix_date(F.floor(seconds / _SECONDS_PER_DAY).cast("int"))
 
 
 def local_midnight(day: Column, zone: str) -> Column:
     """The instant at which ``day`` begins in ``zone``."""
-    return F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400), zone)
+    seconds = F.unix_date(day).cast("long") * _SECONDS_PER_DAY
+    return F.to_utc_timestamp(F.timestamp_seconds(seconds), zone)
 
 
 def add_elapsed(instant: Column, minute_count: int) -> Column:

@@ -32,6 +32,7 @@ _MARKUP = "|".join(
         r"<[!?][^>]*+>?",
     ]
 )
+_NEXT_TEXT = rf"(?is)\G(?=.)(?:{_MARKUP})*+((?:[^<]++|(?!{_MARKUP})<)*+)"
 
 
 def _up_to(stop: str) -> str:
@@ -64,7 +65,7 @@ def cell_texts(row: Column) -> Column:
     """The text of each ``td`` of a row, without tags and comments and with entities decoded."""
     pattern = _next_element(f"<td{_NAME_ENDS}", f"</?t[dh]{_NAME_ENDS}")
     cells = F.regexp_extract_all(row, F.lit(pattern), 1)
-    text_runs = F.transform(cells, lambda cell: F.split(cell, f"(?is)(?=<)(?:{_MARKUP})"))
+    text_runs = F.transform(cells, lambda cell: F.regexp_extract_all(cell, F.lit(_NEXT_TEXT), 1))
     return F.arrow_udf(_decode_and_join, "array<string>")(text_runs)
 
 

@@ -1,21 +1,31 @@
 """Writing and reading the JSON object inside a bar message.
 
-Reading uses Spark's variant type rather than ``from_json``, which would turn a numeric symbol into
-text, accept single quotes and ``NaN``, and could not tell a null price from one of the wrong type.
+``from_json`` is quick but lenient: it turns a numeric symbol into text, accepts single quotes and
+``NaN``, and cannot tell a null price from one of the wrong type. So it reads only payloads in the
+plain form that producers write, and the few others are read strictly, through the variant type.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from minutebars.functions.clock import clock_from_micros, clock_seconds
 from minutebars.functions.numbers import is_finite
-from minutebars.schemas import NUMBERS, PAYLOAD
+from minutebars.schemas import DOUBLE, LONG, NUMBERS, PAYLOAD, STRING
 
 DECIMALS = 10
 LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 
+_PLAIN_VALUES = {
+    LONG: r"[1-9]\d{0,17}+",
+    STRING: r'"[\w.]*+"',
+    DOUBLE: r"(?:-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+|null)",
+}
+_PLAIN_FIELDS = (f'"{field.name}": ?+{_PLAIN_VALUES[field.dataType]}' for field in PAYLOAD)
+_PLAIN_PAYLOAD = rf"\A\{{{', ?+'.join(_PLAIN_FIELDS)}\}}\z"
+
 
 def wire_number(name: str) -> Column:
     """A number as messages carry it: ten decimals, and null where JSON has no spelling for it."""
@@ -33,6 +43,16 @@ def bar_payload() -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
 
 
+def is_plain(value: Column) -> Column:
+    """Whether a payload has exactly the declared fields, in order and each of its own type."""
+    return value.cast("string").rlike(_PLAIN_PAYLOAD)
+
+
+def parse_plain(value: Column) -> Column:
+    """The fields of a payload that is known to be well formed, as a struct."""
+    return F.from_json(value.cast("string"), PAYLOAD)
+
+
 def parse_framed(value: Column) -> Column:
     """Parse ``[<value>,<hash of value>]``, giving null for anything but UTF-8 JSON.
 
@@ -64,10 +84,18 @@ def is_number(variant_type: Column) -> Column:
     return variant_type.startswith("DECIMAL") | variant_type.isin("BIGINT", "DOUBLE")
 
 
-def read_integer(field: Column, variant_type: Column) -> Column:
-    """A JSON integer or string of digits as a long; null for anything else."""
-    digits = (variant_type == "STRING") & field.cast("string").rlike(r"\A[0-9]+\z")
-    return F.when((variant_type == "BIGINT") | digits, field.try_cast("long"))
+def read_strictly(field: Column, variant_type: Column, wanted: DataType) -> Column:
+    """A variant as a string, double or long; null unless JSON gave it that very type.
+
+    The one allowance is that a string of digits counts as a long.
+    """
+    is_text = variant_type == "STRING"
+    fits = {
+        STRING: is_text,
+        DOUBLE: is_number(variant_type),
+        LONG: (variant_type == "BIGINT") | (is_text & field.cast("string").rlike(r"\A[0-9]+\z")),
+    }
+    return F.when(fits[wanted], field.try_cast(wanted))
 
 
 def clock_from_millis(millis: Column) -> Column:

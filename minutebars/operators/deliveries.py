@@ -51,7 +51,7 @@ def price_jumps(closes: DataFrame, limit: float = 0.02) -> DataFrame:
 
 def expected_bars(polls: DataFrame, schedule: PollSchedule = SCHEDULE) -> DataFrame:
     """The priced bars that each poll should have published, repeats included."""
-    priced = due_bars(polls, schedule=schedule).where(is_finite("close"))
+    priced = due_bars(polls, schedule).where(is_finite("close"))
     return priced.dropna(subset="symbol").select("poll_id", "polled_at", "ts", *BAR_KEY)
 
 

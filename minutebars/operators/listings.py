@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions import markup
@@ -29,7 +29,8 @@ def table_rows(pages: DataFrame, table_class: str = LISTING_TABLE_CLASS) -> Data
     page_columns = [name for name in pages.columns if name != "html"]
     rows = markup.table_rows(markup.first_table(F.col("html"), table_class))
     return (
-        pages.select(*page_columns, F.posexplode(rows).alias("row_no", "row"))
+        pages.where(F.col("html").contains(table_class))
+        .select(*page_columns, F.posexplode(rows).alias("row_no", "row"))
         .where(F.col("row_no") > 0)
         .select(*page_columns, "row_no", markup.cell_texts(F.col("row")).alias("cells"))
     )
@@ -40,7 +41,7 @@ def listed_symbols(
 ) -> DataFrame:
     """The ``symbol`` and ``name`` of every table row that has a ticker. Repeats stay."""
 
-    def cell(position: int):
+    def cell(position: int) -> Column:
         return markup.strip_space(F.get("cells", position))
 
     rows = table_rows(pages, table_class)

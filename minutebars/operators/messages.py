@@ -31,13 +31,12 @@ def encode(bars: DataFrame) -> DataFrame:
 
 def payload_fields(messages: DataFrame) -> DataFrame:
     """``seq`` and the fields of well-formed messages as written, with ``Date`` as ``date_ms``."""
-    parsed = messages.select("seq", F.from_json(F.col("value").cast("string"), PAYLOAD).alias("bar"))
+    parsed = messages.select("seq", payload.parse_plain(F.col("value")).alias("bar"))
     return lowercase_columns(parsed.select("seq", "bar.*")).withColumnRenamed("date", "date_ms")
 
 
-def _with_object(messages: DataFrame, shape: str) -> DataFrame:
-    """Add the payload as ``_object``, null unless it is exactly one UTF-8 JSON object."""
-    value = F.col("value")
+def _with_object(messages: DataFrame, value: Column, shape: str) -> DataFrame:
+    """Add the payload ``value`` as ``_object``, null unless it is exactly one UTF-8 JSON object."""
     framed = messages.withColumn("_object", payload.parse_framed(value))
     return framed.withColumn("_object", payload.unframe(F.col("_object"), value, shape))
 
@@ -49,29 +48,26 @@ def decode(messages: DataFrame) -> DataFrame:
     null for a valid message, and otherwise the first of ``malformed`` (not one JSON object, or a
     price or volume that is neither a number nor null), ``bad_date`` and ``missing_symbol``.
     """
-    fields = {name.lower(): F.col("_object")[name] for name in PAYLOAD.names}
-
-    def type_of(name: str) -> Column:
-        return F.col(f"_type_of_{name}")
-
-    values = {
-        "date": payload.read_integer(fields["date"], type_of("date")),
-        "symbol": F.when(type_of("symbol") == "STRING", fields["symbol"].cast("string")),
-        **{
-            name: F.when(payload.is_number(type_of(name)), fields[name].try_cast("double"))
-            for name in NUMBERS
-        },
+    value, plain, odd = F.col("value"), F.col("_plain"), F.col("_object")
+    types = {name: F.col(f"_type_of_{name}") for name in BAR.names}
+    fields = {
+        field.name.lower(): F.coalesce(
+            plain[field.name],
+            payload.read_strictly(odd[field.name], types[field.name.lower()], field.dataType),
+        )
+        for field in PAYLOAD
     }
-    mistyped = any_of(F.col(name).isNull() & (type_of(name) != "VOID") for name in NUMBERS)
+    mistyped = any_of(F.col(name).isNull() & (types[name] != "VOID") for name in NUMBERS)
     reason = (
-        F.when(~F.col("_is_object") | mistyped, "malformed")
+        F.when((plain.isNull() & odd.isNull()) | mistyped, "malformed")
         .when(F.col("date").isNull(), "bad_date")
         .when(F.col("symbol").isNull(), "missing_symbol")
     )
     return (
-        _with_object(messages, _UNTYPED_PAYLOAD)
-        .withColumns({f"_type_of_{name}": F.schema_of_variant(fields[name]) for name in fields})
-        .withColumns({"_is_object": F.col("_object").isNotNull(), **values})
+        messages.withColumn("_plain", F.when(payload.is_plain(value), payload.parse_plain(value)))
+        .transform(_with_object, F.when(plain.isNull(), value), _UNTYPED_PAYLOAD)
+        .withColumns({f"_type_of_{n.lower()}": F.schema_of_variant(odd[n]) for n in PAYLOAD.names})
+        .withColumns(fields)
         .withColumn("date", payload.clock_from_millis(F.col("date")))
         .select(*messages.columns, *BAR.names, reason.alias("reject_reason"))
         .transform(evaluate_once)
@@ -108,7 +104,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
 
     Payloads that are not one JSON object count under a null field of type ``unreadable``.
     """
-    objects = _with_object(messages, "map<string, variant>").select(
+    objects = _with_object(messages, F.col("value"), "map<string, variant>").select(
         "seq", local_date(F.col("sent_at"), "UTC").alias("sent_date"), "_object"
     )
     fields = objects.withColumn("unreadable", F.col("_object").isNull()).select(

@@ -83,14 +83,10 @@ def long_bars(polls: DataFrame, zone: str = ZONE, suffix: str = SYMBOL_SUFFIX) -
 
 
 def due_bars(
-    polls: DataFrame,
-    symbols: DataFrame | None = None,
-    schedule: PollSchedule = SCHEDULE,
-    suffix: str = SYMBOL_SUFFIX,
+    polls: DataFrame, schedule: PollSchedule = SCHEDULE, suffix: str = SYMBOL_SUFFIX
 ) -> DataFrame:
-    """The bars to publish, for all symbols or the given ones. Only due rows are reshaped."""
-    bars = long_bars(due_rows(polls, schedule), schedule.zone, suffix)
-    return bars if symbols is None else only_symbols(bars, symbols)
+    """The bars to publish. Rows are picked first, so only the few that are due are reshaped."""
+    return long_bars(due_rows(polls, schedule), schedule.zone, suffix)
 
 
 def explain_polls(polls: DataFrame, schedule: PollSchedule = SCHEDULE) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,7 +124,7 @@ def stream_sector_activity(
     folder = job_folder(spark, out_dir)
     windows = Table(f"{folder}/sector_windows", trades.SECTOR_WINDOWS)
     ticks = stream_table(spark, data_dir, "trade_ticks")
-    companies = read_table(spark, data_dir, "stock_info")
+    companies = partial(read_table, spark, data_dir, "stock_info")
     Runner(folder, every).run(sector_windows=trades.sector_activity(ticks, companies, windows))
     return windows.read(spark)
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebars.market import NAMESPACE, SCHEDULE, PollSchedule
-from minutebars.operators import messages, polls
+from minutebars.market import LISTING_TABLE_CLASS, NAMESPACE, SCHEDULE, SYMBOL_SUFFIX, PollSchedule
+from minutebars.operators import messages
 from minutebars.operators.calendar import calendar_of
 from minutebars.plans.inputs import landed_topic, stream_bars
 from minutebars.plans.listings import refresh_symbol_list
@@ -33,11 +32,6 @@ from minutebars.streaming.runner import Runner
 log = logging.getLogger(__name__)
 
 
-def own_store(root: str) -> FolderStore:
-    """A store whose namespace is named after its folder, so that it collides with no other."""
-    return FolderStore(root, f"{NAMESPACE}_{zlib.crc32(root.encode()):08x}")
-
-
 def decode_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as typed columns, with nulls where a payload or a field cannot be read."""
     return messages.decode(read_table(spark, data_dir, "bar_messages")).select("seq", *BAR.names)
@@ -65,7 +59,7 @@ def create_warehouse_schema(
 
     Without ``out_dir`` the warehouse is a throwaway and does not take up ``namespace``.
     """
-    store = FolderStore(out_dir, namespace) if out_dir else own_store(job_folder(spark, None))
+    store = FolderStore(out_dir, namespace) if out_dir else FolderStore.at(job_folder(spark, None))
     store.create(spark)
     store.table(COMPANIES).seed(read_table(spark, data_dir, "stock_info"))
     store.table(EXCHANGES).seed(read_table(spark, data_dir, "exchange_info"))
@@ -164,8 +158,8 @@ def load_warehouse_stream(
     folder = job_folder(spark, out_dir)
     load = loader.WarehouseLoad(
         topic or landed_topic(data_dir),
-        keyed_store or own_store(f"{folder}/keyed_store"),
-        append_store or own_store(f"{folder}/append_store"),
+        keyed_store or FolderStore.at(f"{folder}/keyed_store"),
+        append_store or FolderStore.at(f"{folder}/append_store"),
         folder,
     )
     loaded = load.contents(spark, load.run(spark, every))
@@ -183,6 +177,8 @@ def listing_to_warehouse(
     out_dir: str | None = None,
     topic: Topic | None = None,
     schedule: PollSchedule = SCHEDULE,
+    table_class: str = LISTING_TABLE_CLASS,
+    suffix: str = SYMBOL_SUFFIX,
 ) -> DataFrame:
     """Scrape the symbols, publish their due bars, and load these into keyed facts and calendar."""
     folder = job_folder(spark, out_dir)
@@ -191,9 +187,9 @@ def listing_to_warehouse(
     calendar = Table(f"{folder}/listed_calendar", LAYOUTS[CALENDAR])
     runner = Runner(folder)
 
-    symbols = refresh_symbol_list(spark, data_dir, folder)
+    symbols = refresh_symbol_list(spark, data_dir, folder, table_class, suffix)
     answers = stream_table(spark, data_dir, "universe_polls")
-    runner.run(listed_topic=producer.publish_stream(polls.due_bars(answers, symbols, schedule), topic))
+    runner.run(listed_topic=producer.publish_polls(answers, lambda: symbols, topic, schedule))
 
     bars = stream_bars(spark, data_dir, topic)
     runner.run(

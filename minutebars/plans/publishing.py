@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from minutebars.market import SCHEDULE, PollSchedule
+from minutebars.market import SCHEDULE, SYMBOL_SUFFIX, PollSchedule
 from minutebars.operators import bars, corporate_actions, gaps, messages, polls
 from minutebars.schemas import BAR
 from minutebars.session import job_folder
@@ -49,11 +51,12 @@ def publish_watchlist_bars(
     out_dir: str | None = None,
     topic: Topic | None = None,
     schedule: PollSchedule = SCHEDULE,
+    suffix: str = SYMBOL_SUFFIX,
 ) -> DataFrame:
     """Publish the delayed minute of every watchlist poll in trading hours; read the topic back."""
     topic = topic or FolderTopic(f"{job_folder(spark, out_dir)}/topic")
     answers = read_table(spark, data_dir, "watchlist_polls")
-    producer.publish(polls.due_bars(answers, schedule=schedule), topic)
+    producer.publish(polls.due_bars(answers, schedule, suffix), topic)
     return messages.payload_fields(topic.read(spark)).drop("seq")
 
 
@@ -69,8 +72,8 @@ def publish_universe_stream(
     folder = job_folder(spark, out_dir)
     topic = topic or FolderTopic(f"{folder}/topic")
     answers = stream_table(spark, data_dir, "universe_polls")
-    due = polls.due_bars(answers, read_table(spark, data_dir, "tracked_symbols"), schedule)
-    Runner(folder, every).run(publish=producer.publish_stream(due, topic))
+    tracked = partial(read_table, spark, data_dir, "tracked_symbols")
+    Runner(folder, every).run(publish=producer.publish_polls(answers, tracked, topic, schedule))
     return messages.payload_fields(topic.read(spark)).drop("seq")
 
 

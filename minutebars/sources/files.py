@@ -18,9 +18,9 @@ class Folder:
         """The folder's absolute address."""
         return self._files.makeQualified(self._path).toString()
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._files.exists(self._path)
+    def is_file(self) -> bool:
+        """Whether a plain file stands where the folder would be."""
+        return self._files.isFile(self._path)
 
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from minutebars import schemas
+from minutebars.sources.files import Folder
 
 # Declaring a schema saves the job that would infer it. The wide answers have none, because
 # their columns are the symbols.
@@ -50,6 +51,8 @@ def stream_files(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # The file source refuses a path to a single file, but accepts a pattern that matches just it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if Folder(spark, path).is_file():
+        # The file source refuses a single file, but accepts a pattern that matches just it.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return reader.parquet(path)

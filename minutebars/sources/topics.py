@@ -39,7 +39,7 @@ class FolderTopic:
         Folder(spark, self.path).create()
 
     def publish(self, messages: DataFrame, order: Sequence[str], load_id: str | None = None) -> None:
-        """Append messages in ``order``, once per ``load_id``. Publishing none leaves no trace.
+        """Append messages in ``order``, once per ``load_id``.
 
         Messages are numbered on from the end of the log, unless they bring a ``seq`` of their own.
         A publication is named after its last position, so a listing tells where the log ends.

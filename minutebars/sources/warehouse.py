@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import os
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from pathlib import Path
+from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +46,11 @@ class FolderStore:
     root: str
     namespace: str = NAMESPACE
 
+    @classmethod
+    def at(cls, root: str) -> FolderStore:
+        """A store whose namespace is named after its folder, so that it collides with no other."""
+        return cls(root, f"{NAMESPACE}_{zlib.crc32(root.encode()):08x}")
+
     def table(self, name: str) -> Table:
         """One of the four tables."""
         return Table(f"{self.root}/{name}", LAYOUTS[name], f"`{self.namespace}`.{name}")
@@ -140,3 +150,21 @@ class ConnectorStore:
 
 
 Store = FolderStore | ConnectorStore
+
+
+def open_store(address: str) -> Store:
+    """The store that a ``.json`` file describes, or else the one in the folder ``address``.
+
+    The file holds ``root`` and ``namespace``, or a connector's ``format`` and ``options``. In an
+    option, ``${NAME}`` stands for an environment variable, which keeps secrets out of the file.
+    """
+    if not address.endswith(".json"):
+        return FolderStore.at(address)
+    settings = json.loads(Path(address).read_text("utf-8"))
+    if "root" in settings:
+        return FolderStore(**settings)
+    options = {
+        name: Template(str(value)).substitute(os.environ)
+        for name, value in settings["options"].items()
+    }
+    return ConnectorStore(settings["format"], options)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from minutebars.operators import messages
-from minutebars.operators.polls import PUBLISHING_ORDER
+from minutebars.market import SCHEDULE, PollSchedule
+from minutebars.operators import messages, polls
 from minutebars.session import cached
 from minutebars.sources.topics import Topic
 from minutebars.streaming.runner import each_batch
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 def publish(
     bars: DataFrame,
     topic: Topic,
-    order: Sequence[str] = PUBLISHING_ORDER,
+    order: Sequence[str] = polls.PUBLISHING_ORDER,
     load_id: str | None = None,
 ) -> int:
     """Publish a message per bar. Bars that cannot be encoded are skipped; returns how many."""
@@ -36,7 +36,19 @@ def publish(
     return total - good
 
 
-def publish_stream(bars: DataFrame, topic: Topic) -> DataStreamWriter:
-    """A writer that publishes a stream of due bars, each micro-batch in the order of its polls."""
-    topic.create(bars.sparkSession)
-    return each_batch(bars, lambda batch, load_id: publish(batch, topic, load_id=load_id))
+def publish_polls(
+    answers: DataFrame,
+    read_symbols: Callable[[], DataFrame],
+    topic: Topic,
+    schedule: PollSchedule = SCHEDULE,
+) -> DataStreamWriter:
+    """A writer that publishes the due bars of a stream of answers, in the order of their polls.
+
+    The symbol list is read anew for every batch, so refreshing it needs no restart.
+    """
+
+    def publish_batch(due: DataFrame, load_id: str) -> None:
+        publish(polls.only_symbols(due, read_symbols()), topic, load_id=load_id)
+
+    topic.create(answers.sparkSession)
+    return each_batch(polls.due_bars(answers, schedule), publish_batch)

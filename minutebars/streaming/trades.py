@@ -115,13 +115,16 @@ def late_ticks(
 
 
 def sector_activity(
-    ticks: DataFrame, companies: DataFrame, table: Table, lag_minutes: int = SCHEDULE.lag_minutes
+    ticks: DataFrame,
+    read_companies: Callable[[], DataFrame],
+    table: Table,
+    lag_minutes: int = SCHEDULE.lag_minutes,
 ) -> DataStreamWriter:
-    """Keep each sector's trading in sliding windows."""
+    """Keep each sector's trading in sliding windows, reading the companies anew for every batch."""
     return _merge_batches(
         timely_trades(ticks, F.col("ts"), lag_minutes),
         table,
-        summarise=lambda batch: tick_steps.sector_windows(batch, companies),
+        summarise=lambda batch: tick_steps.sector_windows(batch, read_companies()),
         combine=tick_steps.merge_sector_windows,
     )
 

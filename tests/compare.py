@@ -45,6 +45,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
-    """``result`` holds the rows that ``statement`` gives on the tables in ``data_dir``."""
+    """``result`` holds the rows, at least one, that ``statement`` gives on ``data_dir``."""
     with connect(data_dir) as connection:
-        assert_same_rows(result.toArrow(), connection.sql(statement).to_arrow_table())
+        expected = connection.sql(statement).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(result.toArrow(), expected)
