@@ -49,10 +49,11 @@ _JOB_MODULES = (
 _STORE_HELP = "a folder, or a JSON file with a connector's format and options"
 _OPTIONS = {
     "out_dir": {"help": "folder for tables and checkpoints; give it again to rerun or resume"},
-    "topic": {"type": open_topic, "help": "a folder, or kafka://host:port/name"},
+    "topic": {"type": open_topic, "help": "folder[?batch_bytes=N] or kafka://host:port/name"},
     "keyed_store": {"type": open_store, "help": _STORE_HELP},
     "append_store": {"type": open_store, "help": _STORE_HELP},
     "every": {"help": 'keep running, with a batch every "1 minute" or so, instead of catching up'},
+    "batch_bytes": {"type": int, "help": "input per micro-batch, if files land in feed order"},
     "namespace": {"help": "the warehouse's database in the catalog"},
     "table_class": {"help": "class of the company table on listing pages"},
     "suffix": {"help": "what is added to a ticker to make a symbol"},
@@ -68,6 +69,9 @@ _OPTIONS = {
     "interval": {"help": "bar interval, such as 1m, 1h, 1d, 1wk or 1mo"},
     "intervals": {"nargs": "+", "help": "bar intervals, such as 1m, 1h, 1d, 1wk or 1mo"},
     "columns": {"nargs": "+", "help": "tickers to export"},
+    "limit": {"type": float, "help": "move, as a fraction of the last close, that raises an alert"},
+    "tolerance_minutes": {"type": int, "help": "how far from its poll a message may be sent"},
+    "quiet_minutes": {"type": int, "help": "longest pause within a burst of trades"},
     "memory": {"help": "how far behind the newest timestamp older ones are remembered"},
 }
 
@@ -118,7 +122,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = build_parser()
     settings = vars(parser.parse_args(arguments))
     name, save_to = settings.pop("job"), settings.pop("save")
-    if "lag_minutes" in settings:
+    if "first_poll" in settings:
         try:
             settings["schedule"] = PollSchedule(*map(settings.pop, asdict(SCHEDULE)))
         except ValueError as error:

@@ -1,8 +1,8 @@
 """Finding a table, its rows and their cells in HTML.
 
 The patterns step over a page one piece at a time (text, comment, script or tag), so look-alikes in
-comments, scripts and attribute values never match. All loops are possessive: time is linear in the
-page and no page size overflows the stack. Only character entities are decoded in Python.
+comments, scripts and attribute values never match. Their loops are possessive: time is linear in
+the page and no page size overflows the stack. Only character entities are decoded in Python.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import html
 import re
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,24 +22,21 @@ _NAME_ENDS = r"(?=[\s/>])"
 _VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+{_VALUE})?+"
 _REST_OF_TAG = rf"(?:[^>=]++|{_VALUE})*+(?:>|\z)"
+
+# What can follow a "<" that opens markup: a comment, a script, a style, a tag or a declaration.
 _MARKUP = "|".join(
     [
-        r"<!--.*?(?:-->|\z)",
-        rf"<script{_NAME_ENDS}.*?(?:</script{_NAME_ENDS}{_REST_OF_TAG}|\z)",
-        rf"<style{_NAME_ENDS}.*?(?:</style{_NAME_ENDS}{_REST_OF_TAG}|\z)",
-        rf"</?[a-z]{_REST_OF_TAG}",
-        r"<[!?][^>]*+>?",
+        r"!--.*?(?:-->|\z)",
+        rf"script{_NAME_ENDS}.*?(?:</script{_NAME_ENDS}{_REST_OF_TAG}|\z)",
+        rf"style{_NAME_ENDS}.*?(?:</style{_NAME_ENDS}{_REST_OF_TAG}|\z)",
+        rf"/?[a-z]{_REST_OF_TAG}",
+        r"[!?][^>]*+>?",
     ]
 )
-_NEXT_TEXT = rf"(?is)\G(?=.)(?:{_MARKUP})*+((?:[^<]++|(?!{_MARKUP})<)*+)"
-
 
-def _up_to(stop: str) -> str:
-    return rf"(?:[^<]++|(?!{stop})(?:{_MARKUP}|<))*+"
 
-
-def _next_element(opening: str, closing: str) -> str:
-    return rf"(?is)\G{_up_to(opening)}{opening}{_REST_OF_TAG}({_up_to(closing)})"
+def _up_to(tag: str) -> str:
+    return rf"(?:[^<]++|<(?!{tag})(?:{_MARKUP})?+)*+"
 
 
 def first_table(page: Column, table_class: str) -> Column:
@@ -51,33 +47,33 @@ def first_table(page: Column, table_class: str) -> Column:
         spellings.append(rf"{wanted}(?=[\s>])")
     class_is = r"[\s/]*+class\s*+=\s*+"
     has_class = rf"(?=(?:(?!{class_is}){_ATTRIBUTE})*+{class_is}(?-i:{'|'.join(spellings)}))"
-    pattern = _next_element(f"<table{_NAME_ENDS}{has_class}", f"</table{_NAME_ENDS}")
+    opening, closing = f"table{_NAME_ENDS}{has_class}", f"/table{_NAME_ENDS}"
+    pattern = rf"(?is)\A{_up_to(opening)}<{opening}{_REST_OF_TAG}({_up_to(closing)})"
     return F.regexp_extract(page, pattern, 1)
 
 
 def table_rows(table: Column) -> Column:
-    """The markup inside each ``tr`` of a table, as an array."""
-    pattern = _next_element(f"<tr{_NAME_ENDS}", f"</?tr{_NAME_ENDS}")
-    return F.regexp_extract_all(table, F.lit(pattern), 1)
+    """An array with the outline of each ``tr`` of a table, for ``cell_texts`` to read.
+
+    In an outline, row and cell tags are cut down to marks such as ``<xtd>`` and ``<x/td>``, and
+    all other markup to ``<x>``. No text can look like these, as it would have been a tag.
+    """
+    any_markup = rf"(?is)<(?:(/?t[rdh]){_NAME_ENDS}{_REST_OF_TAG}|{_MARKUP})"
+    outline = F.regexp_replace(table, any_markup, "<x$1>")
+    return F.regexp_extract_all(outline, F.lit(r"(?i)<xtr>((?:[^<]++|<(?!x/?tr>))*+)"), 1)
 
 
 def cell_texts(row: Column) -> Column:
     """The text of each ``td`` of a row, without tags and comments and with entities decoded."""
-    pattern = _next_element(f"<td{_NAME_ENDS}", f"</?t[dh]{_NAME_ENDS}")
-    cells = F.regexp_extract_all(row, F.lit(pattern), 1)
-    text_runs = F.transform(cells, lambda cell: F.regexp_extract_all(cell, F.lit(_NEXT_TEXT), 1))
-    return F.arrow_udf(_decode_and_join, "array<string>")(text_runs)
+    cells = F.regexp_extract_all(row, F.lit(r"(?i)<xtd>((?:[^<]++|<(?!x/?t))*+)"), 1)
+    return F.arrow_udf(_decode_entities, "array<string>")(cells)
 
 
-def _decode_and_join(rows: pa.Array) -> pa.Array:
+def _decode_entities(rows: pa.Array) -> pa.Array:
     """Decode each run of text by itself, as an entity cannot span a tag, and join a cell's runs."""
-    cells = rows.flatten()
-    runs = cells.flatten()
-    escaped = pc.match_substring(runs, "&")
-    decoded = pa.array([html.unescape(run) for run in runs.filter(escaped).to_pylist()], runs.type)
-    runs = pc.replace_with_mask(runs, escaped, decoded)
-    texts = pc.binary_join(pa.ListArray.from_arrays(cells.offsets, runs), pa.scalar("", runs.type))
-    return pa.ListArray.from_arrays(rows.offsets, texts)
+    cells = rows.flatten().to_numpy(zero_copy_only=False)
+    texts = ["".join(map(html.unescape, cell.split("<x>"))) for cell in cells]
+    return pa.ListArray.from_arrays(rows.offsets, pa.array(texts, rows.type.value_type))
 
 
 def strip_space(text: Column) -> Column:

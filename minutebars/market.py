@@ -53,5 +53,5 @@ SCHEDULE = PollSchedule()
 
 
 def symbol_of(column_name: str, suffix: str = SYMBOL_SUFFIX) -> str:
-    """The symbol that a column of a wide table stands for: ``abc`` and ``ABC.WA`` are ``ABC.WA``."""
+    """The symbol behind a column of a wide table: ``abc`` and ``ABC.WA`` are ``ABC.WA``."""
     return column_name.removesuffix(suffix).upper() + suffix

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,6 +22,21 @@ LARGE_MOVE = 0.003
 _RIDGE = 1e-3
 
 
+def _for_training(examples: DataFrame, label: str) -> DataFrame:
+    return examples.select(
+        array_to_vector("features").alias("features"), F.col(label).cast("double").alias("label")
+    )
+
+
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A model's weighted sum of ``features``.
+
+    Unlike ``transform``, this stays in generated code and does not ship the training summary.
+    """
+    weights = enumerate(model.coefficients.toArray().tolist())
+    return sum(weight * F.col("features")[index] for index, weight in weights) + model.intercept
+
+
 def volume_examples(daily: DataFrame) -> DataFrame:
     """Each day's log volume, with ``features`` taken only from the symbol's earlier days.
 
@@ -29,9 +44,12 @@ def volume_examples(daily: DataFrame) -> DataFrame:
     The number of bars tells a busy day from a quiet one with a single block trade.
     """
     in_order = Window.partitionBy("symbol").orderBy("trade_date")
-    horizons = [in_order.rowsBetween(first, -1) for first in (-1, -RECENT_DAYS, Window.unboundedPreceding)]
     log_volume = F.log1p("volume")
-    levels = (F.avg(value).over(past) for value in (log_volume, F.log("bar_count")) for past in horizons)
+    levels = (
+        F.avg(value).over(in_order.rowsBetween(first_day, -1))
+        for value in (log_volume, F.log("bar_count"))
+        for first_day in (-1, -RECENT_DAYS, Window.unboundedPreceding)
+    )
     return (
         daily.select(
             "symbol",
@@ -48,13 +66,14 @@ def volume_examples(daily: DataFrame) -> DataFrame:
 
 def forecast_volume(daily: DataFrame, cutoff: date) -> DataFrame:
     """Fit a ridge regression on the days before ``cutoff``, and forecast those from it on."""
-    examples = materialize(volume_examples(daily)).withColumn("features", array_to_vector("features"))
+    examples = materialize(volume_examples(daily))
     earlier = examples.where(F.col("trade_date") < cutoff)
+    predicted = F.col("baseline")
+    if not earlier.isEmpty():
+        model = LinearRegression(regParam=_RIDGE).fit(_for_training(earlier, "actual"))
+        predicted = _linear_score(model)
     later = examples.where(F.col("trade_date") >= cutoff)
-    if earlier.isEmpty():
-        return later.withColumn("predicted", F.col("baseline")).drop("features")
-    regression = LinearRegression(labelCol="actual", predictionCol="predicted", regParam=_RIDGE)
-    return regression.fit(earlier).transform(later).drop("features")
+    return later.withColumn("predicted", predicted).drop("features")
 
 
 def direction_examples(bars: DataFrame) -> DataFrame:
@@ -94,12 +113,11 @@ def direction_examples(bars: DataFrame) -> DataFrame:
 
 def predict_direction(bars: DataFrame, cutoff: date) -> DataFrame:
     """Fit a logistic regression on the bars before ``cutoff``, and score those from it on."""
-    examples = materialize(direction_examples(bars)).withColumns(
-        {"features": array_to_vector("features"), "label": F.col("went_up").cast("double")}
-    )
-    earlier, later = examples.where(trade_date() < cutoff), examples.where(trade_date() >= cutoff)
+    examples = materialize(direction_examples(bars))
+    earlier = examples.where(trade_date() < cutoff)
     probability = F.lit(0.5)
     if not earlier.isEmpty():
-        later = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(earlier).transform(later)
-        probability = vector_to_array("probability")[1]
+        model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(_for_training(earlier, "went_up"))
+        probability = 1 / (1 + F.exp(-_linear_score(model)))
+    later = examples.where(trade_date() >= cutoff)
     return later.select("symbol", "date", "went_up", probability.alias("probability_up"))

@@ -44,7 +44,8 @@ def infer_sectors(daily: DataFrame, companies: DataFrame, min_days: int = 21) ->
     differs from a known sector is a reason to look at that entry again.
     """
     known = F.nullif(F.lower(F.trim("sector")), F.lit("")).alias("known_sector")
-    moves = materialize(scaled_moves(daily, min_days).join(companies.select("symbol", known), "symbol"))
+    labels = companies.select("symbol", known)
+    moves = materialize(scaled_moves(daily, min_days).join(labels, "symbol"))
     sums = (
         moves.dropna(subset="known_sector")
         .groupBy("day", F.col("known_sector").alias("sector"))

@@ -19,6 +19,14 @@ def trade_date() -> Column:
     return F.col("date").cast("date")
 
 
+def trade_week() -> Column:
+    """The number of a bar's week, by which a symbol's history is cut into chunks.
+
+    A week holds about ten thousand minutes, so it is small enough for any task.
+    """
+    return F.floor(F.unix_date(trade_date()) / 7)
+
+
 def numbers() -> Column:
     """A bar's five numbers as one value. Two are equal if null meets null and NaN meets NaN."""
     return F.struct(*NUMBERS)
@@ -66,15 +74,24 @@ def compact(stored: DataFrame) -> DataFrame:
     )
 
 
-def merge_actions(incoming: DataFrame, held: DataFrame) -> DataFrame:
-    """Label each incoming bar ``inserted``, ``unchanged`` or ``updated`` against the held ones."""
+def merge_with_action(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of a key's stored and incoming bar the one with the higher ``seq``, with a ``merge_action``.
+
+    A bar that replaces another is ``unchanged`` or ``updated``. Otherwise it keeps its label, and
+    if it meets itself the stored one, as the incoming ``inserted`` sorts before all others.
+    """
+    newest = {name: F.max_by(name, "seq") for name in NUMBERS}
+    same = all_of(value.eqNullSafe(F.min_by(name, "seq")) for name, value in newest.items())
     action = (
-        F.when(F.col("held").isNull(), "inserted")
-        .when(F.col("held") == numbers(), "unchanged")
+        F.when(F.min("seq") == F.max("seq"), F.max("merge_action"))
+        .when(same, "unchanged")
         .otherwise("updated")
     )
-    before = held.select(*BAR_KEY, numbers().alias("held"))
-    return incoming.join(before, list(BAR_KEY), "left").withColumn("merge_action", action).drop("held")
+    return versions.groupBy(*keys).agg(
+        *(value.alias(name) for name, value in newest.items()),
+        F.max("seq").alias("seq"),
+        action.alias("merge_action"),
+    )
 
 
 def _ohlcv() -> list[Column]:

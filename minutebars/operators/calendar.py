@@ -28,6 +28,11 @@ def calendar_attributes(times: DataFrame) -> DataFrame:
     )
 
 
+def bar_times(bars: DataFrame) -> DataFrame:
+    """The time of every bar that has one, as ``datetime``."""
+    return bars.select(F.col("date").alias("datetime")).dropna()
+
+
 def calendar_of(bars: DataFrame) -> DataFrame:
     """The calendar row of every distinct bar time. Only the one time column is shuffled."""
-    return calendar_attributes(bars.select(F.col("date").alias("datetime")).dropna().distinct())
+    return calendar_attributes(bar_times(bars).distinct())

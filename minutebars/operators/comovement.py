@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from minutebars.functions.matrices import daily_series, series_days, series_matrix
 from minutebars.operators.graph import smallest_connected, symbol_groups
+from minutebars.operators.rows import lookup
 from minutebars.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -71,10 +72,11 @@ def comovement_groups(
     )
     sizes = members.groupBy("industry").agg(F.ceil(F.count("*") / block_symbols).alias("blocks"))
     links = (
-        members.join(sizes, "industry")
+        lookup(members, sizes, ["industry"])
         .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"lower": F.least("block", "partner"), "upper": F.greatest("block", "partner")})
+        .withColumn("lower", F.least("block", "partner"))
+        .withColumn("upper", F.greatest("block", "partner"))
         .groupBy("industry", "lower", "upper")
         .applyInArrow(
             lambda tile: _tile_links(tile, min_days, threshold), "left string, right string"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from minutebars.functions.clock import floor_instant, local_date, local_midnight
 from minutebars.market import ZONE
 from minutebars.operators import ordered
-from minutebars.operators.rows import latest_per_key
+from minutebars.operators.rows import latest_per_key, lookup
 from minutebars.operators.ticks import CHUNK_MINUTES
 from minutebars.schemas import COMPANY_FIELDS
 from minutebars.session import materialize
@@ -29,15 +29,15 @@ def history(companies: DataFrame, updates: DataFrame) -> DataFrame:
     dated = effective_updates(updates).withColumnRenamed("updated_at", "valid_from")
     records = dated.drop("update_id").unionByName(companies, allowMissingColumns=True)
     description = F.struct(*COMPANY_FIELDS)
-    in_time = ["symbol"], ["valid_from"], local_date(F.col("valid_from"), "UTC")
+    keys, order, chunk = ["symbol"], ["valid_from"], local_date(F.col("valid_from"), "UTC")
 
     def ends(in_order: WindowSpec) -> dict[str, Column]:
         return {"valid_to": F.lead("valid_from").over(in_order)}
 
-    compared = ordered.with_previous(records, *in_time, description)
-    periods = materialize(compared.where(~description.eqNullSafe(F.col("previous"))).drop("previous"))
-    numbered = ordered.with_row_number(periods, *in_time, "version_no")
-    return ordered.with_neighbours(numbered, *in_time, ends, after=1).select(
+    compared = ordered.with_previous(records, keys, order, chunk, description)
+    changed = compared.where(~description.eqNullSafe(F.col("previous"))).drop("previous")
+    numbered = ordered.with_row_number(materialize(changed), keys, order, chunk, "version_no")
+    return ordered.with_neighbours(numbered, keys, order, chunk, ends, after=1).select(
         "symbol", F.col("version_no").cast("int"), "valid_from", "valid_to", *COMPANY_FIELDS
     )
 
@@ -78,21 +78,20 @@ def turnover_as_of(
     lookup_time = F.when(F.col("changes"), F.col("ts")).otherwise(
         local_midnight(F.col("trade_date"), zone)
     )
-    sums = F.sum("tick_count").alias("tick_count"), F.sum("turnover").alias("turnover")
+    tick_count, turnover = (F.sum(name).alias(name) for name in ("tick_count", "turnover"))
     lots = materialize(
-        trades.withColumn("trade_date", day)
-        .join(change_days, ["symbol", "trade_date"], "left")
+        lookup(trades.withColumn("trade_date", day), change_days, ["symbol", "trade_date"], "left")
         .withColumns({"tick_count": F.lit(1), "turnover": F.col("price") * F.col("shares")})
         .groupBy("symbol", "trade_date", lookup_time.alias("ts"))
-        .agg(*sums)
+        .agg(tick_count, turnover)
     )
     chunk = floor_instant(F.col("ts"), CHUNK_MINUTES)
     return (
         ordered.as_of_join(lots, states, ["symbol"], "ts", chunk)
         .groupBy("symbol", "trade_date", "updated")
-        .agg(*sums)
+        .agg(tick_count, turnover)
         .join(companies.select("symbol", placement("original")), "symbol", "left")
         .withColumn("placed", F.coalesce("updated", "original"))
         .groupBy("trade_date", "placed.sector", "placed.exchange")
-        .agg(sums[0], F.count_distinct("symbol").alias("symbol_count"), sums[1])
+        .agg(tick_count, F.count_distinct("symbol").alias("symbol_count"), turnover)
     )

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions import clock
 from minutebars.functions.numbers import is_finite
 from minutebars.market import SCHEDULE, PollSchedule
 from minutebars.operators import ordered
-from minutebars.operators.bars import numbers, trade_date
+from minutebars.operators.bars import numbers, trade_week
 from minutebars.operators.polls import due_bars
+from minutebars.operators.rows import lookup
 from minutebars.schemas import BAR, BAR_KEY
 
 
@@ -33,16 +34,21 @@ def advancing_closes(bars: DataFrame) -> DataFrame:
         .groupBy("symbol", "date")
         .agg(F.min("seq").alias("seq"), F.min_by("close", "seq").alias("close"))
     )
-    earliest = {"earliest": (F.min, F.col("seq"))}
-    scanned = ordered.with_running(firsts, ["symbol"], [F.desc("date")], -F.unix_date(trade_date()), earliest)
+    scanned = ordered.with_running(
+        firsts,
+        keys=["symbol"],
+        order=[F.desc("date")],
+        chunk=-trade_week(),
+        totals={"earliest": (F.min, F.col("seq"))},
+    )
     return scanned.where(F.col("seq") == F.col("earliest")).select("seq", "symbol", "date", "close")
 
 
-def price_jumps(closes: DataFrame, limit: float = 0.02) -> DataFrame:
+def price_jumps(closes: DataFrame, limit: float) -> DataFrame:
     """The advancing closes that lie more than the fraction ``limit`` from the one before."""
     close, before = F.col("close"), F.col("previous.close")
     return (
-        ordered.with_previous(closes, ["symbol"], ["date"], trade_date(), F.struct("date", "close"))
+        ordered.with_previous(closes, ["symbol"], ["date"], trade_week(), F.struct("date", "close"))
         .where((close > (1 + limit) * before) | (close < (1 - limit) * before))
         .withColumns({"previous_date": F.col("previous.date"), "previous_close": before})
         .drop("previous")
@@ -55,7 +61,7 @@ def expected_bars(polls: DataFrame, schedule: PollSchedule = SCHEDULE) -> DataFr
     return priced.dropna(subset="symbol").select("poll_id", "polled_at", "ts", *BAR_KEY)
 
 
-def match_deliveries(expected: DataFrame, sent: DataFrame, tolerance_minutes: int = 10) -> DataFrame:
+def match_deliveries(expected: DataFrame, sent: DataFrame, tolerance_minutes: int) -> DataFrame:
     """Count the messages of each expected bar that were sent within the tolerance of its poll.
 
     Messages are reduced before they meet the polls. Those sent at a time that suits all polls of
@@ -64,7 +70,7 @@ def match_deliveries(expected: DataFrame, sent: DataFrame, tolerance_minutes: in
     key = list(BAR_KEY)
     sent_at = F.col("sent_at")
 
-    def within(earliest_poll: str, latest_poll: str):
+    def within(earliest_poll: str, latest_poll: str) -> Column:
         return sent_at.between(
             clock.add_elapsed(F.col(earliest_poll), -tolerance_minutes),
             clock.add_elapsed(F.col(latest_poll), tolerance_minutes),
@@ -75,14 +81,14 @@ def match_deliveries(expected: DataFrame, sent: DataFrame, tolerance_minutes: in
     )
     stands_for = F.when(within("last_poll", "first_poll"), F.col("first_poll")).otherwise(sent_at)
     arrivals = (
-        sent.join(polled, key)
+        lookup(sent, polled, key)
         .where(within("first_poll", "last_poll"))
         .groupBy(*(F.col(name).alias(f"sent_{name}") for name in key), stands_for.alias("sent_at"))
         .agg(F.count("*").alias("messages"), F.min("seq").alias("seq"))
     )
-    matches = [*(F.col(name) == F.col(f"sent_{name}") for name in key), within("polled_at", "polled_at")]
+    same_bar = [F.col(name) == F.col(f"sent_{name}") for name in key]
     return (
-        expected.join(arrivals, matches, "left")
+        expected.join(arrivals, [*same_bar, within("polled_at", "polled_at")], "left")
         .groupBy("poll_id", "ts", *key)
         .agg(
             F.coalesce(F.sum("messages"), F.lit(0)).alias("match_count"),

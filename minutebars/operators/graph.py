@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from minutebars.operators.rows import lookup
 from minutebars.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -87,4 +88,4 @@ def symbol_groups(symbols: DataFrame, links: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select(*symbols.columns, "group_symbol", "group_size")
+    return lookup(members, groups, ["component"]).drop("component")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from minutebars.functions import clock
 from minutebars.operators import ordered
-from minutebars.operators.bars import trade_date
+from minutebars.operators.bars import trade_date, trade_week
 from minutebars.operators.rows import evaluate_once
 
 
@@ -32,7 +32,7 @@ def price_bands(bars: DataFrame, length: int = 20, deviations: float = 2.0) -> D
         "channel_low": F.col("lowest"),
     }
     rolled = ordered.with_neighbours(
-        bars, ["symbol"], ["date"], trade_date(), statistics, before=length - 1
+        bars, ["symbol"], ["date"], trade_week(), statistics, before=length - 1
     )
     shown = (F.when(F.col("complete"), line).alias(name) for name, line in lines.items())
     return rolled.select("symbol", "date", *shown)
@@ -57,21 +57,21 @@ def realized_volatility(bars: DataFrame) -> DataFrame:
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Each symbol's worst fall from a peak: its depth, and when it began, ended and was made good.
 
-    A fall is made good by the next bar that stands at a peak. Every day reports its worst fall and
-    its first such bar, so the choice among a symbol's days sees one row for each.
+    A fall is made good by the next bar that stands at a peak. Every week reports its worst fall
+    and its first such bar, so the choice among a symbol's weeks sees one row for each.
     """
     date = F.col("date")
     peak = F.struct("close", clock.earliness(date).alias("earliness"), "date")
     with_peak = ordered.with_running(
-        bars, ["symbol"], ["date"], trade_date(), {"peak": (F.max, peak)}
+        bars, ["symbol"], ["date"], trade_week(), {"peak": (F.max, peak)}
     ).withColumns(
         {
-            "day": trade_date(),
+            "week": trade_week(),
             "depth": 1 - F.col("close") / F.col("peak.close"),
             "at_peak": F.when(F.col("close") == F.col("peak.close"), date),
         }
     )
-    rest_of_day = Window.partitionBy("symbol", "day").orderBy(date.desc())
+    rest_of_week = Window.partitionBy("symbol", "week").orderBy(date.desc())
     fall = F.struct(
         "depth",
         clock.earliness(date).alias("earliness"),
@@ -79,19 +79,19 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
         date.alias("trough_date"),
         "recovery_date",
     )
-    later_days = (
+    later_weeks = (
         Window.partitionBy("symbol")
-        .orderBy(F.desc("day"))
+        .orderBy(F.desc("week"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    recovery = F.coalesce("fall.recovery_date", F.min("at_peak").over(later_days))
+    recovery = F.coalesce("fall.recovery_date", F.min("at_peak").over(later_weeks))
     dates = (
         F.when(F.col("fall.depth") > 0, F.col("fall")[name]).alias(name)
         for name in ("peak_date", "trough_date", "recovery_date")
     )
     return (
-        with_peak.withColumn("recovery_date", F.min("at_peak").over(rest_of_day))
-        .groupBy("symbol", "day")
+        with_peak.withColumn("recovery_date", F.min("at_peak").over(rest_of_week))
+        .groupBy("symbol", "week")
         .agg(F.max(fall).alias("fall"), F.min("at_peak").alias("at_peak"))
         .withColumn("recovery", recovery)
         .groupBy("symbol")
@@ -146,7 +146,7 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
         return inner * (1 - outer) / (inner - outer) * (F.col(name) - F.col("ema_signal"))
 
     closes = bars.select("symbol", "date", "close")
-    numbered = ordered.with_row_number(closes, ["symbol"], ["date"], trade_date(), "bar_no")
+    numbered = ordered.with_row_number(closes, ["symbol"], ["date"], trade_week(), "bar_no")
     return ordered.with_exponential_averages(numbered, ["symbol"], "bar_no", "close", spans).select(
         "symbol",
         "date",

@@ -10,7 +10,7 @@ from minutebars.functions.clock import local_date
 from minutebars.market import LISTING_TABLE_CLASS, SYMBOL_SUFFIX
 from minutebars.operators.graph import symbol_groups
 from minutebars.operators.ordered import with_previous
-from minutebars.operators.rows import evaluate_once, latest_per_key
+from minutebars.operators.rows import evaluate_once, latest_per_key, lookup
 from minutebars.session import materialize
 
 # Positions of the company name and the ticker among a row's cells.
@@ -86,7 +86,9 @@ def changes(listed: DataFrame) -> DataFrame:
 
     is_later = F.col("source") == F.col("page_id")
     old_name, new_name = F.col("old_name"), F.col("new_name")
-    change = F.when(old_name.isNull(), "added").when(new_name.isNull(), "removed").otherwise("renamed")
+    change = (
+        F.when(old_name.isNull(), "added").when(new_name.isNull(), "removed").otherwise("renamed")
+    )
     return (
         compared.groupBy("page_id", "symbol", "fetched_at")
         .agg(
@@ -107,5 +109,5 @@ def identity_groups(listed: DataFrame) -> DataFrame:
     pairs = materialize(listed.select("symbol", "name").distinct())
     named = pairs.where(F.col("name") != "")
     anchors = named.groupBy("name").agg(F.min("symbol").alias("left"))
-    links = named.join(anchors, "name").select("left", F.col("symbol").alias("right"))
+    links = lookup(named, anchors, ["name"]).select("left", F.col("symbol").alias("right"))
     return symbol_groups(pairs.select("symbol").distinct(), links)

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from minutebars.functions import payload
 from minutebars.functions.clock import local_date
 from minutebars.functions.numbers import any_of
-from minutebars.operators.rows import evaluate_once, latest_per_key, lowercase_columns
+from minutebars.operators.rows import (
+    evaluate_once,
+    latest_per_key,
+    lookup_by_day,
+    lowercase_columns,
+)
 from minutebars.schemas import BAR, BAR_KEY, NUMBERS, PAYLOAD, REJECTED_MESSAGE
 from minutebars.session import materialize
 
@@ -113,7 +118,9 @@ def field_profile(messages: DataFrame) -> DataFrame:
         "unreadable",
         F.posexplode_outer("_object").alias("position", "field_name", "field"),
     )
-    json_type = F.when(F.col("unreadable"), "unreadable").otherwise(payload.json_type(F.col("type")))
+    json_type = F.coalesce(
+        F.when(F.col("unreadable"), "unreadable"), payload.json_type(F.col("type"))
+    )
     counts = materialize(
         fields.withColumn("type", F.schema_of_variant("field"))
         .groupBy("sent_date", "field_name", json_type.alias("json_type"))
@@ -125,8 +132,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     )
     days = counts.groupBy("sent_date").agg(F.sum("messages_begun").alias("day_count"))
     return (
-        counts.where(F.col("json_type").isNotNull())
-        .join(days, "sent_date")
+        lookup_by_day(counts.where(F.col("json_type").isNotNull()), days, "sent_date")
         .withColumn("share", F.col("message_count") / F.col("day_count"))
         .drop("messages_begun", "day_count")
     )

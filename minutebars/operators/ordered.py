@@ -89,8 +89,9 @@ def with_neighbours(
     in_key = Window.partitionBy(*keys).orderBy(*order)
 
     def near_an_end(first: int, last: int) -> Column:
-        at_start = F.row_number().over(in_chunk) <= first
-        return at_start | F.lead(F.lit(False), last, True).over(in_chunk) if last else at_start
+        among_first = F.row_number().over(in_chunk) <= first
+        among_last = F.lead(F.lit(False), last, default=True).over(in_chunk)
+        return among_first | among_last if last else among_first
 
     reach = before + after
     marked = rows.withColumn("_chunk", chunk).withColumns(
@@ -127,14 +128,14 @@ def with_nearby_minutes(
     """
 
     def day(offset: int) -> Column:
-        return (F.col(time) + clock.minutes(offset)).cast("date")
+        return F.unix_date((F.col(time) + clock.minutes(offset)).cast("date"))
 
     micros = F.unix_micros(clock.as_utc_instant(F.col(time)))
     return (
         rows.withColumn("_micros", micros)
-        .withColumn("_chunk", F.explode(F.sequence(F.unix_date(day(-after)), F.unix_date(day(before)))))
+        .withColumn("_chunk", F.explode(F.sequence(day(-after), day(before))))
         .withColumns(columns(Window.partitionBy(*keys, "_chunk").orderBy("_micros")))
-        .where(F.col("_chunk") == F.unix_date(F.col(time).cast("date")))
+        .where(F.col("_chunk") == day(0))
         .drop("_chunk", "_micros")
     )
 

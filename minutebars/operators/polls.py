@@ -14,7 +14,7 @@ from minutebars.functions.clock import add_elapsed, floor_instant, minute_of_day
 from minutebars.functions.numbers import any_of, is_finite, nan_to_null
 from minutebars.functions.payload import wire_number
 from minutebars.market import SCHEDULE, SYMBOL_SUFFIX, ZONE, PollSchedule, symbol_of
-from minutebars.operators.rows import latest_per_key, lowercase_columns
+from minutebars.operators.rows import latest_per_key, lookup, lowercase_columns
 from minutebars.schemas import BAR_KEY, NUMBERS
 
 POLL_COLUMNS = ("poll_id", "polled_at", "ts")
@@ -40,30 +40,24 @@ def due_rows(polls: DataFrame, schedule: PollSchedule = SCHEDULE) -> DataFrame:
 
 def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows whose symbol is in ``symbols``. Spark broadcasts the list only while it is small."""
-    return rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    return lookup(rows, symbols.select("symbol").distinct(), ["symbol"], "left_semi")
 
 
 def cells(polls: DataFrame, suffix: str = SYMBOL_SUFFIX) -> DataFrame:
     """A row per cell of wide or packed answers, with its ``symbol`` and position ``cell_no``."""
-    numbered = F.posexplode(_cell_array(polls, suffix)).alias("cell_no", "cell")
-    exploded = polls.select(*POLL_COLUMNS, numbered).select(*POLL_COLUMNS, "cell_no", "cell.*")
-    return lowercase_columns(exploded)
 
+    def exploded(array: Column, *labels: Column) -> DataFrame:
+        numbered = polls.select(*POLL_COLUMNS, F.posexplode(array).alias("cell_no", "cell"))
+        return lowercase_columns(numbered.select(*POLL_COLUMNS, "cell_no", *labels, "cell.*"))
 
-def _cell_array(polls: DataFrame, suffix: str) -> Column:
     types = {field.name: field.dataType for field in polls.schema}
     if isinstance(types.get("cells"), ArrayType):
-        return F.col("cells")
+        return exploded(F.col("cells"))
     names = [name for name, kind in types.items() if isinstance(kind, StructType)]
     if not names:
         raise ValueError("answers need a cells array or a struct column per symbol")
-
-    def labelled(name: str) -> Column:
-        cell = F.col(f"`{name}`")
-        fields = (cell[field].alias(field) for field in types[names[0]].names)
-        return F.struct(F.lit(symbol_of(name, suffix)).alias("symbol"), *fields)
-
-    return F.array(*map(labelled, names))
+    symbol = F.lit([symbol_of(name, suffix) for name in names])[F.col("cell_no")]
+    return exploded(F.array(*(f"`{name}`" for name in names)), symbol.alias("symbol"))
 
 
 def long_bars(polls: DataFrame, zone: str = ZONE, suffix: str = SYMBOL_SUFFIX) -> DataFrame:
@@ -96,7 +90,10 @@ def explain_polls(polls: DataFrame, schedule: PollSchedule = SCHEDULE) -> DataFr
         polls.select(*POLL_COLUMNS)
         .distinct()
         .groupBy("poll_id", "polled_at")
-        .agg(F.count("*").alias("minute_count"), F.bool_or(F.col("ts") == target).alias("has_target"))
+        .agg(
+            F.count("*").alias("minute_count"),
+            F.bool_or(F.col("ts") == target).alias("has_target"),
+        )
         .select(
             "poll_id",
             "polled_at",
@@ -114,6 +111,7 @@ def settled_bars(
 ) -> DataFrame:
     """The provider's last word on every bar that was complete when polled, as if published."""
     complete = polls.where(F.col("polled_at") >= add_elapsed(F.col("ts"), schedule.lag_minutes))
-    offers = only_symbols(long_bars(complete, schedule.zone).where(is_finite("close")), symbols)
+    offers = long_bars(complete, schedule.zone).where(is_finite("close"))
     newest = latest_per_key(offers, BAR_KEY, ["polled_at", "poll_id", "ts", "cell_no"])
-    return newest.select(*BAR_KEY, *(wire_number(name).alias(name) for name in NUMBERS))
+    tracked = only_symbols(newest, symbols)
+    return tracked.select(*BAR_KEY, *(wire_number(name).alias(name) for name in NUMBERS))

@@ -10,6 +10,7 @@ from minutebars.functions.numbers import all_of, any_of, is_finite
 from minutebars.market import SESSION_MINUTES
 from minutebars.operators.bars import has_key, numbers, trade_date, within_range
 from minutebars.operators.ordered import position_chunk, with_previous
+from minutebars.operators.rows import lookup, lookup_by_day
 from minutebars.schemas import BAR, BAR_KEY, NUMBERS, PRICES
 from minutebars.session import materialize
 
@@ -30,8 +31,17 @@ def violations(bars: DataFrame, session: range = SESSION_MINUTES) -> DataFrame:
 
 
 def revisions(stored: DataFrame) -> DataFrame:
-    """A row per number that a later load of a bar changed, with the old and the new value."""
-    versions = stored.where(has_key()).select("load_seq", *BAR.names).distinct()
+    """A row per number that a later load of a bar changed, with the old and the new value.
+
+    Few bars are ever loaded twice, and only those are put in order.
+    """
+    keyed = stored.where(has_key()).select("load_seq", *BAR.names)
+    reloaded = (
+        keyed.groupBy(*BAR_KEY)
+        .agg((F.min("load_seq") < F.max("load_seq")).alias("reloaded"))
+        .where("reloaded")
+    )
+    versions = lookup(keyed, reloaded, BAR_KEY, "left_semi").dropDuplicates(["load_seq"])
     compared = with_previous(versions, BAR_KEY, ["load_seq"], position_chunk("load_seq"), numbers())
     fields = (
         F.struct(
@@ -69,7 +79,7 @@ def reconcile(topic: DataFrame, warehouse: DataFrame) -> DataFrame:
     on_both = F.col("matching") + F.col("differing")
     covered = all_of(F.sum(on_both + F.col(side)) > 0 for side in ("topic_only", "warehouse_only"))
     shared_days = counts.groupBy("trade_date").agg(covered.alias("covered")).where("covered")
-    return counts.join(shared_days, "trade_date", "left_semi")
+    return lookup_by_day(counts, shared_days, "trade_date", "left_semi")
 
 
 def coverage(tracked: DataFrame, stored: DataFrame) -> DataFrame:
@@ -99,7 +109,7 @@ def coverage(tracked: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         tracked.select("symbol", F.lit(True).alias("tracked"))
         .distinct()
-        .join(held.join(market_days, "day"), "symbol", "full")
+        .join(lookup_by_day(held, market_days, "day"), "symbol", "full")
         .fillna(0, ["bar_count", "day_count"])
         .withColumn("status", status)
         .select("symbol", "status", "bar_count", "day_count", "first_bar", "last_bar", "stale_days")

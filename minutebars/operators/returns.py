@@ -6,12 +6,11 @@ most one row per calendar day.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.functions.numbers import correlation, varies
+from minutebars.operators.rows import lookup_by_day
 from minutebars.session import materialize
 
 _BRACKET_ACCURACY = 10_000
@@ -85,28 +84,30 @@ def sector_index(returns: DataFrame, companies: DataFrame, base: float = 100.0)
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact median of ``value`` per key, without gathering a key's values in one task.
+def market_returns(returns: DataFrame) -> DataFrame:
+    """Each day's exact median return as ``market``, without gathering the day in one task.
 
     A sketch brackets the middle ranks. Moving every value outside the bracket onto its edge leaves
     the median as it is, and leaves under a thousandth of the distinct values to be counted.
     """
     margin = 3 / _BRACKET_ACCURACY
-    edges = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _BRACKET_ACCURACY)
-    brackets = rows.groupBy(*keys).agg(edges.alias("bracket"))
-    clamped = F.least(F.greatest(value, F.col("bracket")[0]), F.col("bracket")[1])
-    known = rows.where(F.col(value).isNotNull())
-    return known.join(brackets, list(keys)).groupBy(*keys).agg(F.median(clamped).alias(name))
+    edges = F.percentile_approx("daily_return", [0.5 - margin, 0.5 + margin], _BRACKET_ACCURACY)
+    brackets = returns.groupBy("trade_date").agg(edges.alias("bracket"))
+    clamped = F.least(F.greatest("daily_return", F.col("bracket")[0]), F.col("bracket")[1])
+    return (
+        lookup_by_day(returns, brackets, "trade_date")
+        .groupBy("trade_date")
+        .agg(F.median(clamped).alias("market"))
+    )
 
 
 def betas(returns: DataFrame, min_days: int = 10) -> DataFrame:
     """The least-squares line of each symbol's returns on the market's median return."""
     returns = materialize(returns.select("symbol", "trade_date", "daily_return"))
-    market = exact_median(returns, ["trade_date"], "daily_return", "market")
     slope = F.try_divide(F.covar_pop("daily_return", "market"), F.var_pop("market"))
     beta = F.when(varies("market"), slope)
     return (
-        returns.join(market, "trade_date")
+        lookup_by_day(returns, market_returns(returns), "trade_date")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("day_count"),

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,6 +24,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return winners.select(*keys, "winner.*").select(*rows.columns)
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may hold a large part, to a ``table`` grouped by ``keys``.
+
+    Adaptive execution broadcasts a table that proves small, and otherwise splits a large key over
+    many tasks. It splits only if both sides come straight from the join's own shuffle, which a
+    freshly grouped table would skip. Rebalancing it first restores that shape.
+    """
+    return rows.join(table.hint("rebalance"), list(keys), how)
+
+
+def lookup_by_day(rows: DataFrame, days: DataFrame, day: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a few numbers per date. The calendar bounds these, so they are broadcast."""
+    return rows.join(F.broadcast(days), day, how)
+
+
 def evaluate_once(rows: DataFrame) -> DataFrame:
     """The same rows, with later filters kept from being pushed below this point.
 
@@ -32,6 +48,12 @@ def evaluate_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and so drops from unions and joins."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def lowercase_columns(rows: DataFrame) -> DataFrame:
     """The same rows under lower-case column names, which must stay distinct."""
     names = [name.lower() for name in rows.columns]

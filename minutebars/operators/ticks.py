@@ -1,19 +1,22 @@
-"""Bars, running totals, activity windows and bursts from single trades."""
+"""Bars, running totals and activity windows from single trades."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, time, timedelta
+from functools import reduce
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions import clock
 from minutebars.functions.intervals import BarInterval, common_minutes
 from minutebars.functions.numbers import is_positive
 from minutebars.market import ZONE
+from minutebars.operators import spans
 from minutebars.operators.ordered import as_of_join, with_running
+from minutebars.schemas import OHLCV
 
 # A symbol's trades are spread over tasks in chunks of this many minutes.
 CHUNK_MINUTES = 5
@@ -43,72 +46,38 @@ def known_at(ticks: DataFrame, as_of: datetime, days: int = 1, zone: str = ZONE)
     return ticks.where(happened & (F.col("received_at") < as_of))
 
 
-def as_spans(rows: DataFrame) -> DataFrame:
-    """Each trade as a *span*: a summary of trades that ``merge_spans`` can combine further."""
-    trade = F.struct("ts", "tick_id", "price")
-    return rows.select(
-        "symbol",
-        trade.alias("first"),
-        trade.alias("last"),
-        F.col("price").alias("high"),
-        F.col("price").alias("low"),
-        "shares",
-        F.lit(1).cast("long").alias("tick_count"),
-    )
-
-
-def merge_spans(spans: DataFrame, *keys: str | Column) -> DataFrame:
-    """Combine the spans of each symbol and ``keys`` into one. Their order does not matter."""
-    return spans.groupBy("symbol", *keys).agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.sum("shares").alias("shares"),
-        F.sum("tick_count").alias("tick_count"),
-    )
-
-
-def spans_every(rows: DataFrame, minute_count: int) -> DataFrame:
-    """A span per symbol and ``bar_start``, for trades cut into ``minute_count`` minutes."""
-    start = clock.floor_instant(F.col("first.ts"), minute_count)
-    return merge_spans(as_spans(rows), start.alias("bar_start"))
-
-
-def span_as_bar() -> list[Column]:
-    """The columns of a span under the names that a bar gives them."""
-    return [
-        F.col("first.price").alias("open"),
-        F.col("high"),
-        F.col("low"),
-        F.col("last.price").alias("close"),
-        F.col("shares").cast("double").alias("volume"),
-        F.col("tick_count"),
-    ]
-
-
 def interval_bars(rows: DataFrame, intervals: Sequence[str], zone: str = ZONE) -> DataFrame:
     """Bars of the trades at each of ``intervals``, with their first instant and its wall clock.
 
-    Trades are grouped once, at the longest step that all intervals are made of, and the intervals
-    are built from those groups.
+    Trades are grouped once, at the longest step that all intervals are made of. Longer intervals
+    are built from those groups, and an interval of that very length needs no further shuffle.
     """
-    wanted = [BarInterval.parse(label) for label in intervals]
-    spans = spans_every(rows, common_minutes(wanted)) if len(wanted) > 1 else as_spans(rows)
-    memberships = (
+    wanted = [BarInterval.parse(label) for label in dict.fromkeys(intervals)]
+    step = common_minutes(wanted)
+    steps = spans.every(rows.withColumn("shares", F.col("shares").cast("double")), step)
+    parts = [
+        steps.withColumn("bar_interval", F.lit(interval.label))
+        for interval in wanted
+        if interval.minute_count == step
+    ]
+    memberships = [
         F.struct(
             F.lit(interval.label).alias("bar_interval"),
             interval.first_instant(F.col("first.ts"), zone).alias("bar_start"),
         )
         for interval in wanted
-    )
-    members = spans.drop("bar_start").select("*", F.inline(F.array(*memberships)))
-    return merge_spans(members, "bar_interval", "bar_start").select(
+        if interval.minute_count != step
+    ]
+    if memberships:
+        members = steps.drop("bar_start").select("*", F.inline(F.array(*memberships)))
+        parts.append(spans.merge(members, ["symbol", "bar_start", "bar_interval"]))
+    return spans.as_bars(reduce(DataFrame.unionByName, parts)).select(
         "bar_interval",
         "symbol",
         "bar_start",
         clock.wall_clock(F.col("bar_start"), zone).alias("date"),
-        *span_as_bar(),
+        *OHLCV,
+        "tick_count",
     )
 
 
@@ -139,7 +108,8 @@ def running_vwap(rows: DataFrame, zone: str = ZONE) -> DataFrame:
 
 def against_last_bar(rows: DataFrame, bars: DataFrame, zone: str = ZONE) -> DataFrame:
     """Compare each trade's price with the close of its symbol's last completed minute bar."""
-    events = rows.select("tick_id", "symbol", "price", clock.wall_clock(F.col("ts"), zone).alias("at"))
+    traded_at = clock.wall_clock(F.col("ts"), zone)
+    events = rows.select("tick_id", "symbol", "price", traded_at.alias("at"))
     completed = bars.select(
         "symbol",
         (F.col("date") + clock.minutes(1)).alias("at"),
@@ -172,35 +142,16 @@ def sector_windows(
         F.sum("shares").alias("shares"),
         F.sum(F.col("price") * F.col("shares")).alias("turnover"),
     )
-    slides = merge_sector_windows(per_symbol.join(companies, "symbol", "left"))
+    key = ["window_start", "sector", "exchange"]
+    slides = add_up_trading(per_symbol.join(companies, "symbol", "left"), key)
     starts = (
         clock.add_elapsed(F.col("window_start"), -offset)
         for offset in range(0, length_minutes, slide_minutes)
     )
-    return merge_sector_windows(slides.withColumn("window_start", F.explode(F.array(*starts))))
+    return add_up_trading(slides.withColumn("window_start", F.explode(F.array(*starts))), key)
 
 
-def merge_sector_windows(windows: DataFrame) -> DataFrame:
-    """Add up the parts of each window, sector and exchange."""
+def add_up_trading(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The total ``tick_count``, ``shares`` and ``turnover`` of each key."""
     sums = (F.sum(name).alias(name) for name in ("tick_count", "shares", "turnover"))
-    return windows.groupBy("window_start", "sector", "exchange").agg(*sums)
-
-
-def bursts(rows: DataFrame, quiet_minutes: int = 5) -> DataFrame:
-    """A span per run of a symbol's trades that no pause longer than ``quiet_minutes`` interrupts.
-
-    Trades within one step of that length always share a burst, so they are summed first. However
-    busy a symbol is, what remains to be put in order is at most one row per step.
-    """
-    return chain_spans(spans_every(rows, quiet_minutes), quiet_minutes)
-
-
-def chain_spans(spans: DataFrame, quiet_minutes: int) -> DataFrame:
-    """Merge each symbol's spans that overlap or lie at most ``quiet_minutes`` apart."""
-    in_order = Window.partitionBy("symbol").orderBy("first")
-    reached = F.max("last.ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_pause = F.col("first.ts") > clock.add_elapsed(reached, quiet_minutes)
-    numbered = spans.withColumn("after_pause", after_pause).withColumn(
-        "burst_no", F.count_if("after_pause").over(in_order)
-    )
-    return merge_spans(numbered, "burst_no").drop("burst_no")
+    return parts.groupBy(*keys).agg(*sums)

@@ -2,5 +2,5 @@
 
 A job that writes takes an ``out_dir`` for its tables and checkpoints, and returns what it stored.
 Give it the same folder again to rerun or resume it; without one it starts afresh in a new folder
-under ``spark.checkpoint.dir``. A streaming job catches up and ends, or with ``every`` keeps running.
+under ``spark.checkpoint.dir``. A streaming job catches up and ends, or with ``every`` keeps going.
 """

@@ -11,7 +11,9 @@ from minutebars.sources.landed import read_table
 from minutebars.sources.tables import save
 
 
-def validate_bar_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def validate_bar_values(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store which rules of a one-minute price bar each current bar breaks."""
     current = bars.current_bars(read_table(spark, data_dir, "stored_bars"))
     return save(quality.violations(current), f"{job_folder(spark, out_dir)}/bar_violations")

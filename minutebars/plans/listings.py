@@ -10,8 +10,9 @@ from minutebars.operators import companies, listings
 from minutebars.schemas import COMPANY, INSTANT, LONG, struct
 from minutebars.session import job_folder
 from minutebars.sources.landed import read_table
-from minutebars.sources.tables import Layout, Table, save
-from minutebars.sources.warehouse import COMPANIES, LAYOUTS
+from minutebars.sources.layout import Layout
+from minutebars.sources.tables import Table, save
+from minutebars.sources.warehouse import COMPANIES, KEYED
 
 DATED_COMPANIES = Layout(
     struct(COMPANY, updated_at=INSTANT, update_id=LONG),
@@ -58,7 +59,7 @@ def merge_listing_into_stock_info(
 ) -> DataFrame:
     """Add newly listed symbols to the company dimension and refresh its names."""
     folder = job_folder(spark, out_dir)
-    dimension = Table(f"{folder}/{COMPANIES}", LAYOUTS[COMPANIES])
+    dimension = Table(f"{folder}/{COMPANIES}", KEYED[COMPANIES])
     dimension.seed(read_table(spark, data_dir, "stock_info"))
 
     listed = listings.listed_symbols(read_table(spark, data_dir, "listing_pages"))

@@ -8,19 +8,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutebars.market import SCHEDULE, PollSchedule
 from minutebars.operators.deliveries import expected_bars
 from minutebars.plans.inputs import stream_bars
 from minutebars.session import job_folder
-from minutebars.sources.landed import read_table, stream_table
+from minutebars.sources.files import Folder
+from minutebars.sources.landed import read_table, stream_table, table_path
 from minutebars.sources.tables import Table
 from minutebars.sources.topics import Topic
-from minutebars.sources.warehouse import FACTS, LAYOUTS
+from minutebars.sources.warehouse import FACTS, KEYED
 from minutebars.streaming import quotes, trades
 from minutebars.streaming.runner import Runner
 
 # The topic retains nothing from before this instant, so earlier polls cannot be checked.
 TOPIC_START = datetime(2024, 12, 27, tzinfo=UTC)
 
+# A trade feed of this size has about ten million ticks, whose ids fill 2 GB of heap.
+LARGE_FEED_BYTES = 128 * 2**20
+
 
 def stream_latest_quote(
     spark: SparkSession,
@@ -29,11 +34,14 @@ def stream_latest_quote(
     topic: Topic | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep a board with each symbol's newest bar."""
+    """Keep a board with each symbol's newest bar.
+
+    A late older bar never replaces a newer one, while a correction of the newest does.
+    """
     folder = job_folder(spark, out_dir)
     board = Table(f"{folder}/quote_board", quotes.BOARD)
-    bars = stream_bars(spark, data_dir, topic)
-    Runner(folder, every).run(quote_board=quotes.latest_quotes(bars, board))
+    writer = quotes.latest_quotes(stream_bars(spark, data_dir, topic), board)
+    Runner(spark, folder, every).run(quote_board=writer)
     return board.read(spark)
 
 
@@ -44,12 +52,15 @@ def stream_daily_bars(
     topic: Topic | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep daily bars current as minute bars, repeats and corrections arrive."""
+    """Keep daily bars current as minute bars, repeats and corrections arrive.
+
+    A correction undoes all that the replaced bar contributed, so a high can fall and a row vanish.
+    """
     folder = job_folder(spark, out_dir)
-    minutes = Table(f"{folder}/live_daily_minutes", LAYOUTS[FACTS])
+    minutes = Table(f"{folder}/live_daily_minutes", KEYED[FACTS])
     daily = Table(f"{folder}/live_daily_bars", quotes.DAILY_BARS)
-    bars = stream_bars(spark, data_dir, topic)
-    Runner(folder, every).run(live_daily_bars=quotes.daily_bars(bars, minutes, daily))
+    writer = quotes.daily_bars(stream_bars(spark, data_dir, topic), minutes, daily)
+    Runner(spark, folder, every).run(live_daily_bars=writer)
     return daily.read(spark)
 
 
@@ -60,11 +71,15 @@ def stream_drop_repeated_bars(
     topic: Topic | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Filter the topic down to new bars and real corrections."""
+    """Filter the topic down to new bars and real corrections.
+
+    A message passes if its numbers differ from the previous one of the same bar, however long
+    ago that was. ``version_no`` counts the messages of a bar that passed.
+    """
     folder = job_folder(spark, out_dir)
     versions = Table(f"{folder}/bar_versions", quotes.BAR_VERSIONS)
-    bars = stream_bars(spark, data_dir, topic)
-    Runner(folder, every).run(bar_versions=quotes.distinct_versions(bars, versions))
+    writer = quotes.distinct_versions(stream_bars(spark, data_dir, topic), versions)
+    Runner(spark, folder, every).run(bar_versions=writer)
     return versions.read(spark)
 
 
@@ -74,13 +89,17 @@ def stream_price_jump_alerts(
     out_dir: str | None = None,
     topic: Topic | None = None,
     every: str | None = None,
+    limit: float = 0.02,
 ) -> DataFrame:
-    """Raise an alert when a symbol's close moves more than 2% from its last known one."""
+    """Raise an alert when a symbol's close moves more than 2% from its last known one.
+
+    Only a bar that is newer than all its symbol's earlier ones counts. Alerts are never withdrawn.
+    """
     folder = job_folder(spark, out_dir)
-    last_closes = Table(f"{folder}/last_closes", quotes.LAST_CLOSES)
+    closes = Table(f"{folder}/last_closes", quotes.LAST_CLOSES)
     alerts = Table(f"{folder}/price_alerts", quotes.ALERTS)
-    bars = stream_bars(spark, data_dir, topic)
-    Runner(folder, every).run(price_alerts=quotes.price_jump_alerts(bars, last_closes, alerts))
+    writer = quotes.price_jump_alerts(stream_bars(spark, data_dir, topic), closes, alerts, limit)
+    Runner(spark, folder, every).run(price_alerts=writer)
     return alerts.read(spark)
 
 
@@ -90,51 +109,91 @@ def stream_delivery_check(
     out_dir: str | None = None,
     topic: Topic | None = None,
     every: str | None = None,
+    schedule: PollSchedule = SCHEDULE,
     since: datetime = TOPIC_START,
+    tolerance_minutes: int = 10,
 ) -> DataFrame:
-    """Match polls against the topic, to see which due bars were delivered in time."""
+    """Match polls against the topic, to see which due bars were delivered in time.
+
+    A ``match_count`` of 0 marks a bar that no message carried within the tolerance of its poll.
+    """
     folder = job_folder(spark, out_dir)
     events = Table(f"{folder}/delivery_events", quotes.DELIVERY_EVENTS)
     outcomes = Table(f"{folder}/deliveries", quotes.DELIVERY_OUTCOMES)
     polls = stream_table(spark, data_dir, "universe_polls").where(F.col("polled_at") >= since)
-    bars = stream_bars(spark, data_dir, topic)
-    check = quotes.delivery_check(expected_bars(polls), bars, events, outcomes)
-    Runner(folder, every).run(deliveries=check)
+    due, sent = expected_bars(polls, schedule), stream_bars(spark, data_dir, topic)
+    writer = quotes.delivery_check(due, sent, events, outcomes, tolerance_minutes)
+    Runner(spark, folder, every).run(deliveries=writer)
     return outcomes.read(spark)
 
 
+def _tick_runner(spark: SparkSession, data_dir: str, folder: str, every: str | None) -> Runner:
+    """Tick ids are remembered on the heap only while catching up with a small feed."""
+    feed = Folder(spark, table_path(data_dir, "trade_ticks"))
+    return Runner(spark, folder, every, large_state=bool(every) or feed.size() > LARGE_FEED_BYTES)
+
+
 def stream_ticks_to_bars(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int | None = None,
+    lag_minutes: int = SCHEDULE.lag_minutes,
 ) -> DataFrame:
-    """Build one-minute bars from live trades, setting aside those that come after the lag."""
+    """Build one-minute bars from live trades, setting aside those that come after the lag.
+
+    A bar is in the table from its first trade on, and is final once it is ``lag_minutes`` old.
+    """
     folder = job_folder(spark, out_dir)
     bars = Table(f"{folder}/live_minute_bars", trades.MINUTE_BARS)
     late = Table(f"{folder}/late_ticks", trades.LATE_TICKS)
-    ticks = stream_table(spark, data_dir, "trade_ticks")
-    Runner(folder, every).run(
-        live_minute_bars=trades.minute_bars(ticks, bars), late_ticks=trades.late_ticks(ticks, late)
+    ticks = stream_table(spark, data_dir, "trade_ticks", batch_bytes)
+    _tick_runner(spark, data_dir, folder, every).run(
+        live_minute_bars=trades.minute_bars(ticks, bars, lag_minutes),
+        late_ticks=trades.late_ticks(ticks, late, lag_minutes),
     )
     return bars.read(spark)
 
 
 def stream_sector_activity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int | None = None,
+    lag_minutes: int = SCHEDULE.lag_minutes,
 ) -> DataFrame:
-    """Keep each sector's trading over windows of 15 minutes that start every 5."""
+    """Keep each sector's trading over windows of 15 minutes that start every 5.
+
+    Trades that arrive ``lag_minutes`` late are left out. Unknown companies count under nulls.
+    """
     folder = job_folder(spark, out_dir)
     windows = Table(f"{folder}/sector_windows", trades.SECTOR_WINDOWS)
-    ticks = stream_table(spark, data_dir, "trade_ticks")
+    ticks = stream_table(spark, data_dir, "trade_ticks", batch_bytes)
     companies = partial(read_table, spark, data_dir, "stock_info")
-    Runner(folder, every).run(sector_windows=trades.sector_activity(ticks, companies, windows))
+    writer = trades.sector_activity(ticks, companies, windows, lag_minutes)
+    _tick_runner(spark, data_dir, folder, every).run(sector_windows=writer)
     return windows.read(spark)
 
 
 def stream_trading_bursts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int | None = None,
+    lag_minutes: int = SCHEDULE.lag_minutes,
+    quiet_minutes: int = 5,
 ) -> DataFrame:
-    """Group each symbol's live trades into bursts that quiet spells separate."""
+    """Group each symbol's live trades into bursts that quiet spells separate.
+
+    Bursts describe a thinly traded stock better than fixed bars. Those still open are included,
+    and trades that arrive ``lag_minutes`` late are left out.
+    """
     folder = job_folder(spark, out_dir)
     bursts = Table(f"{folder}/trading_bursts", trades.BURSTS)
-    ticks = stream_table(spark, data_dir, "trade_ticks")
-    Runner(folder, every).run(trading_bursts=trades.trading_bursts(ticks, bursts))
+    ticks = stream_table(spark, data_dir, "trade_ticks", batch_bytes)
+    writer = trades.trading_bursts(ticks, bursts, lag_minutes, quiet_minutes)
+    _tick_runner(spark, data_dir, folder, every).run(trading_bursts=writer)
     return bursts.read(spark)

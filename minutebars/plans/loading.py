@@ -18,11 +18,12 @@ from minutebars.sources.landed import read_table, stream_table
 from minutebars.sources.tables import Table, save
 from minutebars.sources.topics import FolderTopic, Topic
 from minutebars.sources.warehouse import (
+    APPEND_ONLY,
     CALENDAR,
     COMPANIES,
     EXCHANGES,
     FACTS,
-    LAYOUTS,
+    KEYED,
     FolderStore,
     Store,
 )
@@ -40,7 +41,11 @@ def decode_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Split the topic into a table of accepted bars and a quarantine, and list the latter."""
+    """Split the topic into a table of accepted bars and a quarantine, and list the latter.
+
+    One bad record thus never stops a load. The quarantine keeps each payload untouched, beside
+    the reason: ``malformed``, ``bad_date`` or ``missing_symbol``. Both counts are logged.
+    """
     folder = job_folder(spark, out_dir)
     parsed = messages.decode(read_table(spark, data_dir, "bar_messages"))
     with cached(messages.drop_valid_payloads(parsed)) as decoded:
@@ -57,7 +62,8 @@ def create_warehouse_schema(
 ) -> DataFrame:
     """Create the star schema if absent, load its two descriptive dimensions and describe it.
 
-    Without ``out_dir`` the warehouse is a throwaway and does not take up ``namespace``.
+    The result has a row per table and column. Without ``out_dir`` the warehouse is a throwaway,
+    and gets a namespace of its own instead of taking up ``namespace``.
     """
     store = FolderStore(out_dir, namespace) if out_dir else FolderStore.at(job_folder(spark, None))
     store.create(spark)
@@ -75,11 +81,15 @@ def stream_fact_upsert(
     topic: Topic | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep a keyed fact table current, so that a resent or corrected bar replaces the old one."""
+    """Keep a keyed fact table current, so that a resent or corrected bar replaces the old one.
+
+    The message that is last in the log wins with all its numbers, nulls included, however late
+    it comes and in whichever batch.
+    """
     folder = job_folder(spark, out_dir)
-    facts = Table(f"{folder}/keyed_facts", LAYOUTS[FACTS])
-    bars = stream_bars(spark, data_dir, topic)
-    Runner(folder, every).run(keyed_facts=loader.fact_upsert(bars, facts))
+    facts = Table(f"{folder}/keyed_facts", KEYED[FACTS])
+    writer = loader.fact_upsert(stream_bars(spark, data_dir, topic), facts)
+    Runner(spark, folder, every).run(keyed_facts=writer)
     return facts.read(spark)
 
 
@@ -88,13 +98,14 @@ def stream_fact_append(
     data_dir: str,
     out_dir: str | None = None,
     topic: Topic | None = None,
+    append_store: Store | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Append every valid message's bar to a fact table, exactly once."""
+    """Append every valid message's bar to a fact table, resent and corrected bars included."""
     folder = job_folder(spark, out_dir)
-    facts = Table(f"{folder}/appended_facts", LAYOUTS[FACTS])
-    bars = stream_bars(spark, data_dir, topic)
-    Runner(folder, every).run(appended_facts=loader.fact_append(bars, facts))
+    facts = (append_store or FolderStore.at(f"{folder}/appended")).table(FACTS, APPEND_ONLY)
+    writer = loader.fact_append(stream_bars(spark, data_dir, topic), facts)
+    Runner(spark, folder, every).run(appended_facts=writer)
     return facts.read(spark)
 
 
@@ -105,12 +116,15 @@ def stream_calendar_upsert(
     topic: Topic | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Extend the keyed calendar of the stored bars with the timestamps on the topic."""
+    """Extend the keyed calendar of the stored bars with the timestamps on the topic.
+
+    The table's key keeps it unique, so loading the topic again from its start changes nothing.
+    """
     folder = job_folder(spark, out_dir)
-    calendar = Table(f"{folder}/keyed_calendar", LAYOUTS[CALENDAR])
+    calendar = Table(f"{folder}/keyed_calendar", KEYED[CALENDAR])
     calendar.seed(calendar_of(read_table(spark, data_dir, "stored_bars")))
-    bars = stream_bars(spark, data_dir, topic)
-    Runner(folder, every).run(keyed_calendar=loader.calendar_upsert(bars, calendar))
+    writer = loader.calendar_upsert(stream_bars(spark, data_dir, topic), calendar)
+    Runner(spark, folder, every).run(keyed_calendar=writer)
     return calendar.read(spark)
 
 
@@ -121,11 +135,14 @@ def stream_calendar_append(
     topic: Topic | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Append each timestamp's calendar row exactly once, however often or late it arrives."""
+    """Append each timestamp's calendar row exactly once, however often or late it arrives.
+
+    The query remembers every timestamp that it has seen: a few hundred more each trading day.
+    """
     folder = job_folder(spark, out_dir)
-    calendar = Table(f"{folder}/appended_calendar", LAYOUTS[CALENDAR])
-    bars = stream_bars(spark, data_dir, topic)
-    Runner(folder, every).run(appended_calendar=loader.calendar_append(bars, calendar))
+    calendar = Table(f"{folder}/appended_calendar", APPEND_ONLY[CALENDAR])
+    writer = loader.calendar_append(stream_bars(spark, data_dir, topic), calendar)
+    Runner(spark, folder, every).run(appended_calendar=writer)
     return calendar.read(spark)
 
 
@@ -137,11 +154,15 @@ def stream_calendar_bounded_state(
     every: str | None = None,
     memory: str = "30 minutes",
 ) -> DataFrame:
-    """Append calendar rows while forgetting old timestamps, and so missing very late ones."""
+    """Append calendar rows while forgetting old timestamps, and so missing very late ones.
+
+    State stays the same size on an endless feed. No timestamp is appended twice, but one that
+    first arrives ``memory`` or more behind the newest may be left out.
+    """
     folder = job_folder(spark, out_dir)
-    calendar = Table(f"{folder}/timely_calendar", LAYOUTS[CALENDAR])
-    bars = stream_bars(spark, data_dir, topic)
-    Runner(folder, every).run(timely_calendar=loader.calendar_append(bars, calendar, memory))
+    calendar = Table(f"{folder}/timely_calendar", APPEND_ONLY[CALENDAR])
+    writer = loader.recent_calendar_append(stream_bars(spark, data_dir, topic), calendar, memory)
+    Runner(spark, folder, every).run(timely_calendar=writer)
     return calendar.read(spark)
 
 
@@ -154,7 +175,11 @@ def load_warehouse_stream(
     append_store: Store | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Feed facts and calendar to a keyed and an append-only store; sum up each sink per time."""
+    """Feed facts and calendar to a keyed and an append-only store; sum up each sink per time.
+
+    This is the consumer. It creates missing tables, quarantines invalid messages and lets each of
+    the four sinks keep its own progress. If the keyed store is unreachable, the other two go on.
+    """
     folder = job_folder(spark, out_dir)
     load = loader.WarehouseLoad(
         topic or landed_topic(data_dir),
@@ -162,13 +187,8 @@ def load_warehouse_stream(
         append_store or FolderStore.at(f"{folder}/append_store"),
         folder,
     )
-    loaded = load.contents(spark, load.run(spark, every))
-    return loaded.groupBy("sink", "datetime").agg(
-        F.count("*").alias("row_count"),
-        F.nullif(F.count_distinct("symbol"), F.lit(0)).alias("symbol_count"),
-        F.sum("close").alias("close_sum"),
-        F.sum("volume").alias("volume_sum"),
-    )
+    sinks = load.run(spark, every)
+    return load.totals_by_time(spark, sinks)
 
 
 def listing_to_warehouse(
@@ -180,12 +200,15 @@ def listing_to_warehouse(
     table_class: str = LISTING_TABLE_CLASS,
     suffix: str = SYMBOL_SUFFIX,
 ) -> DataFrame:
-    """Scrape the symbols, publish their due bars, and load these into keyed facts and calendar."""
+    """Scrape the symbols, publish their due bars, and load these into keyed facts and calendar.
+
+    A rerun in the same ``out_dir`` takes up only the polls that have landed since.
+    """
     folder = job_folder(spark, out_dir)
     topic = topic or FolderTopic(f"{folder}/listed_topic")
-    facts = Table(f"{folder}/listed_facts", LAYOUTS[FACTS])
-    calendar = Table(f"{folder}/listed_calendar", LAYOUTS[CALENDAR])
-    runner = Runner(folder)
+    facts = Table(f"{folder}/listed_facts", KEYED[FACTS])
+    calendar = Table(f"{folder}/listed_calendar", KEYED[CALENDAR])
+    runner = Runner(spark, folder)
 
     symbols = refresh_symbol_list(spark, data_dir, folder, table_class, suffix)
     answers = stream_table(spark, data_dir, "universe_polls")

@@ -19,7 +19,9 @@ from minutebars.sources.tables import save
 LOOKBACK_AS_OF = datetime(2025, 1, 15, 15, tzinfo=UTC)
 
 # The watchlist's tickers, which name the columns of the wide export.
-WATCHLIST_COLUMNS = tuple("qovx zulq vexq jarq xobl qimz wuxo yqel kzov uxqa fyzq oqju nqyx".split())
+WATCHLIST_COLUMNS = tuple(
+    "qovx zulq vexq jarq xobl qimz wuxo yqel kzov uxqa fyzq oqju nqyx".split()
+)
 
 
 def bar_history_lookback(
@@ -31,8 +33,9 @@ def bar_history_lookback(
 ) -> DataFrame:
     """The tracked symbols' bars of the last days, from the trades that were known at an instant."""
     known = ticks.known_at(read_table(spark, data_dir, "trade_ticks"), as_of, days)
-    tracked = only_symbols(ticks.trades(known), read_table(spark, data_dir, "tracked_symbols"))
-    return ticks.interval_bars(tracked, [interval]).select("symbol", "bar_start", *OHLCV.names)
+    history = ticks.interval_bars(ticks.trades(known), [interval])
+    tracked = only_symbols(history, read_table(spark, data_dir, "tracked_symbols"))
+    return tracked.select("symbol", "bar_start", *OHLCV)
 
 
 def ticks_to_interval_bars(
@@ -112,5 +115,5 @@ def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def macd_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 12- and 26-bar exponential averages and their signal, over each symbol's whole history."""
+    """The 12- and 26-bar exponential averages and their signal, over a symbol's whole history."""
     return indicators.macd(read_bars(spark, data_dir))

@@ -56,7 +56,7 @@ def publish_watchlist_bars(
     """Publish the delayed minute of every watchlist poll in trading hours; read the topic back."""
     topic = topic or FolderTopic(f"{job_folder(spark, out_dir)}/topic")
     answers = read_table(spark, data_dir, "watchlist_polls")
-    producer.publish(polls.due_bars(answers, schedule, suffix), topic)
+    producer.publish_due(polls.due_bars(answers, schedule, suffix), topic)
     return messages.payload_fields(topic.read(spark)).drop("seq")
 
 
@@ -67,13 +67,15 @@ def publish_universe_stream(
     topic: Topic | None = None,
     schedule: PollSchedule = SCHEDULE,
     every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Publish the delayed minute of every tracked symbol as polls land; read the topic back."""
     folder = job_folder(spark, out_dir)
     topic = topic or FolderTopic(f"{folder}/topic")
-    answers = stream_table(spark, data_dir, "universe_polls")
+    answers = stream_table(spark, data_dir, "universe_polls", batch_bytes)
     tracked = partial(read_table, spark, data_dir, "tracked_symbols")
-    Runner(folder, every).run(publish=producer.publish_polls(answers, tracked, topic, schedule))
+    writer = producer.publish_polls(answers, tracked, topic, schedule)
+    Runner(spark, folder, every).run(publish=writer)
     return messages.payload_fields(topic.read(spark)).drop("seq")
 
 

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutebars.market import SCHEDULE, PollSchedule
 from minutebars.operators import bars, messages, polls
 from minutebars.operators.calendar import calendar_of
-from minutebars.schemas import BAR, BAR_KEY, LONG, struct
+from minutebars.schemas import BAR, BAR_KEY, LONG, STRING, struct
 from minutebars.session import job_folder
 from minutebars.sources.landed import read_table
-from minutebars.sources.tables import Layout, Table, save
-from minutebars.sources.warehouse import CALENDAR, FACTS, LAYOUTS
+from minutebars.sources.layout import Layout
+from minutebars.sources.tables import Table, save
+from minutebars.sources.warehouse import CALENDAR, FACTS, KEYED
 
 COMPACTED = Layout(
     struct(BAR, version_count=LONG, row_count=LONG), key=BAR_KEY, partition_time="date"
 )
+MERGED_FACTS = replace(KEYED[FACTS], schema=struct(KEYED[FACTS].schema, merge_action=STRING))
 BACKFILL = Layout(BAR, key=BAR_KEY, partition_time="date")
 
 # History that was loaded before the topic yields to any message.
@@ -27,12 +31,14 @@ def build_calendar_dimension(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the calendar dimension from the timestamps of the stored bars."""
-    calendar = Table(f"{job_folder(spark, out_dir)}/{CALENDAR}", LAYOUTS[CALENDAR])
+    calendar = Table(f"{job_folder(spark, out_dir)}/{CALENDAR}", KEYED[CALENDAR])
     calendar.replace(calendar_of(read_table(spark, data_dir, "stored_bars")))
     return calendar.read(spark)
 
 
-def compact_stored_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compact_stored_bars(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rebuild the keyed facts from the append-only ones, setting aside rows without a key."""
     folder = job_folder(spark, out_dir)
     stored = read_table(spark, data_dir, "stored_bars")
@@ -50,16 +56,14 @@ def merge_topic_into_facts(
     Only the days on which the topic has a bar are read and rewritten.
     """
     folder = job_folder(spark, out_dir)
-    facts = Table(f"{folder}/merged_facts", LAYOUTS[FACTS])
+    facts = Table(f"{folder}/merged_facts", MERGED_FACTS)
     history = bars.current_bars(read_table(spark, data_dir, "stored_bars"))
-    facts.seed(history.withColumn("seq", F.lit(_BEFORE_THE_TOPIC)))
+    as_history = {"seq": F.lit(_BEFORE_THE_TOPIC), "merge_action": F.lit("untouched")}
+    facts.seed(history.withColumns(as_history))
 
     incoming = messages.latest_bars(read_table(spark, data_dir, "bar_messages"))
-    incoming = save(incoming, f"{folder}/merge_input")
-    actions = bars.merge_actions(incoming, facts.stored_beside(incoming))
-    actions = save(actions.select(*BAR_KEY, "merge_action"), f"{folder}/merge_actions")
-    facts.upsert(incoming)
-    return facts.read(spark).join(actions, list(BAR_KEY), "left").fillna({"merge_action": "untouched"})
+    facts.merge(incoming.withColumn("merge_action", F.lit("inserted")), bars.merge_with_action)
+    return facts.read(spark)
 
 
 def backfill_missed_bars(

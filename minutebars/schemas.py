@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 STRING = T.StringType()
@@ -21,9 +23,15 @@ def struct(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def doubles(names: Iterable[str]) -> dict[str, T.DataType]:
+    """Columns of type double, to pass on to ``struct``."""
+    return dict.fromkeys(names, DOUBLE)
+
+
 BAR_KEY = ("date", "symbol")
 PRICES = ("close", "high", "low", "open")
 NUMBERS = (*PRICES, "volume")
+OHLCV = ("open", "high", "low", "close", "volume")
 CORPORATE_ACTIONS = ("dividends", "stock_splits")
 COMPANY_FIELDS = ("name", "sector", "industry", "exchange")
 CALENDAR_PARTS = ("year", "month", "day", "quarter", "week", "weekday", "hour", "minute", "second")
@@ -31,7 +39,7 @@ CALENDAR_PARTS = ("year", "month", "day", "quarter", "week", "weekday", "hour",
 TICK = struct(
     tick_id=LONG, symbol=STRING, ts=INSTANT, price=DOUBLE, shares=LONG, received_at=INSTANT
 )
-CELL = struct(symbol=STRING, **dict.fromkeys(NUMBERS + CORPORATE_ACTIONS, DOUBLE))
+CELL = struct(symbol=STRING, **doubles(NUMBERS), **doubles(CORPORATE_ACTIONS))
 PACKED_POLL = struct(poll_id=LONG, polled_at=INSTANT, ts=INSTANT, cells=T.ArrayType(CELL))
 PAGE = struct(page_id=LONG, url=STRING, fetched_at=INSTANT, html=STRING)
 SYMBOL = struct(symbol=STRING)
@@ -45,9 +53,8 @@ PAYLOAD = struct(
     Date=LONG, Symbol=STRING, Close=DOUBLE, High=DOUBLE, Low=DOUBLE, Open=DOUBLE, Volume=DOUBLE
 )
 
-BAR = struct(date=WALL_CLOCK, symbol=STRING, **dict.fromkeys(NUMBERS, DOUBLE))
+BAR = struct(date=WALL_CLOCK, symbol=STRING, **doubles(NUMBERS))
 STORED_BAR = struct(struct(load_seq=LONG), BAR)
-OHLCV = struct(open=DOUBLE, high=DOUBLE, low=DOUBLE, close=DOUBLE, volume=DOUBLE)
 CALENDAR = struct(datetime=WALL_CLOCK, date=DATE, **dict.fromkeys(CALENDAR_PARTS, INT))
 COMPANY = struct(symbol=STRING, **dict.fromkeys(COMPANY_FIELDS, STRING))
 COMPANY_UPDATE = struct(struct(update_id=LONG), COMPANY, updated_at=INSTANT)

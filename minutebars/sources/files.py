@@ -22,14 +22,15 @@ class Folder:
         """Whether a plain file stands where the folder would be."""
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.uri}")
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._new_path(self._path, pattern)) or []
-
     def has(self, pattern: str) -> bool:
         """Whether any entry matches a glob ``pattern``."""
         return len(self._matches(pattern)) > 0
@@ -45,10 +46,15 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty file."""
-        self._files.create(self._new_path(self._path, name)).close()
+        self._files.create(self._entry(name)).close()
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry, which is atomic wherever Spark's own checkpoints are."""
-        source, target = (self._new_path(self._path, entry) for entry in (name, new_name))
-        if not self._files.rename(source, target):
+        if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.uri}")
+
+    def _entry(self, name: str):
+        return self._new_path(self._path, name)
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._entry(pattern)) or []

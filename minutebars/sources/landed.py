@@ -35,9 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
     """A landed table, and the files that land in it later, as a stream."""
-    return stream_files(spark, table_path(data_dir, name), DECLARED[name])
+    return stream_files(spark, table_path(data_dir, name), DECLARED[name], batch_bytes)
 
 
 def stream_files(

@@ -1,22 +1,30 @@
-"""Parquet tables that can be replaced, appended to and merged into, with one writer at a time."""
+"""Parquet tables that can be replaced, appended to and merged into, with one writer at a time.
+
+Parquet has no ``MERGE``, so a merge overwrites the partitions that hold a changed row. Doing that
+in place would lose them to a crash. The new rows therefore go to a staging table first, and the
+next write finishes copying whatever a crash left half done.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from minutebars.functions.clock import local_date
-from minutebars.operators.rows import latest_per_key
-from minutebars.schemas import DATE, INSTANT, struct
+from minutebars.operators.rows import latest_per_key, no_rows
 from minutebars.session import cached
 from minutebars.sources.files import Folder
+from minutebars.sources.layout import DAY, LOAD, Layout
+
+FIRST_LOAD = "base"
 
-DAY = "trade_date"
+# Reduces rows to one for each value of the given columns.
+Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -25,63 +33,9 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The shape of a table.
-
-    Among rows with the same ``key``, the last by the ``version`` columns wins; without any, the key
-    must determine the row. ``hidden`` columns are stored but not shown to readers. With
-    ``partition_time`` the table has a folder for each day of that column.
-    """
-
-    schema: StructType
-    key: Sequence[str] = ()
-    version: Sequence[str] = ()
-    hidden: Sequence[str] = ()
-    partition_time: str | None = None
-
-    @property
-    def shown(self) -> list[str]:
-        """The columns that readers see."""
-        return [name for name in self.schema.names if name not in self.hidden]
-
-    @property
-    def partitions(self) -> list[str]:
-        """The partition column, if there is one."""
-        return [DAY] if self.partition_time else []
-
-    @property
-    def stored_schema(self) -> StructType:
-        """The schema with the partition column."""
-        added = (name for name in self.partitions if name not in self.schema.names)
-        return struct(self.schema, **dict.fromkeys(added, DATE))
-
-    def day(self) -> Column:
-        """The partition of a row. Instants go by their UTC date."""
-        time = F.col(self.partition_time)
-        is_instant = self.schema[self.partition_time].dataType == INSTANT
-        return local_date(time, "UTC") if is_instant else time.cast("date")
-
-    def for_storage(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the stored columns."""
-        placed = rows.withColumn(DAY, self.day()) if self.partition_time else rows
-        return placed.select(*self.stored_schema.names)
-
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The winning row of each key."""
-        if self.version:
-            return latest_per_key(rows, self.key, self.version)
-        return rows.dropDuplicates(list(self.key))
-
-
 @dataclass(frozen=True)
 class Table:
-    """A table in a folder, which the catalog may know as ``catalog_name``.
-
-    Parquet has no ``MERGE``, so a merge reads and rewrites the days it touches, and no others.
-    Overwriting them in place would lose them to a crash, so the new rows first go to a journal
-    folder beside the table. The next write finishes whatever a crash left half done.
-    """
+    """A table in the folder ``path``, which the catalog may know as ``catalog_name``."""
 
     path: str
     layout: Layout
@@ -93,20 +47,11 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, without the bookkeeping columns."""
-        return self.stored(spark).select(*self.layout.shown)
+        return self._scan_days(spark, None).select(*self.layout.shown)
 
     def stored(self, spark: SparkSession, days: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days, with the hidden columns."""
-        schema = self.layout.stored_schema
-        if days is None:
-            paths = [] if self.is_empty(spark) else [self.path]
-        else:
-            paths = [self._day_path(day) for day in sorted({*days} & {*self.days(spark)})]
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return spark.range(0).select(*nulls).select(*self.layout.schema.names)
-        rows = spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.select(*self.layout.schema.names)
+        return self._scan_days(spark, days).select(*self.layout.schema.names)
 
     def days(self, spark: SparkSession) -> list[str]:
         """The days that have a folder."""
@@ -114,16 +59,11 @@ class Table:
 
     def days_of(self, rows: DataFrame) -> list[str] | None:
         """The days on which ``rows`` fall, or None if the table has no partitions."""
-        if not self.layout.partition_time:
+        if not self.layout.partitions:
             return None
         days = rows.select(self.layout.day().alias(DAY)).distinct()
         return [day for (day,) in days.select(F.col(DAY).cast("string")).collect()]
 
-    def stored_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which ``rows`` fall."""
-        spark = rows.sparkSession
-        return self.stored(spark, None if self.is_empty(spark) else self.days_of(rows))
-
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """What ``append_stream`` has written and will write, as a stream."""
         return spark.readStream.schema(self.layout.stored_schema).parquet(self.path)
@@ -135,100 +75,169 @@ class Table:
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Stored files are never rewritten."""
-        if self.is_empty(rows.sparkSession):
+        spark = rows.sparkSession
+        if self.is_empty(spark):
             self._write(rows, "append")
             return
         with cached(rows):
-            held = self.stored_beside(rows)
-            self._write(rows.join(held, list(self.layout.key), "left_anti"), "append")
+            held = self.stored(spark, self.days_of(rows))
+            unseen = rows.join(held, list(self.layout.key), "left_anti")
+            self._write(unseen, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
-        self.recover(rows.sparkSession)
-        self._write(rows, "overwrite", "static")
+        spark = rows.sparkSession
+        self.recover(spark)
+        self._write(rows.withColumn(LOAD, F.lit(FIRST_LOAD)), "overwrite", "static")
+        if self.catalog_name and self.layout.partitions:
+            spark.sql(f"REPAIR TABLE {self.catalog_name} SYNC PARTITIONS")
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless an earlier run has finished doing so."""
+        staging = self._staging(rows.sparkSession)
         self.recover(rows.sparkSession)
-        journal = self._journal(rows.sparkSession)
-        if not journal.has("seeded"):
+        if not staging.has("seeded"):
             self.replace(rows)
-            journal.mark("seeded")
+            staging.mark("seeded")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, each replacing an older version of its key. Repeating it is harmless."""
-        self.merge(self.layout.winners(rows.select(*self.layout.schema.names)), self.layout.winners)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        load_id: str | None = None,
-        reach: Callable[[DataFrame], Sequence[str] | None] | None = None,
-    ) -> bool:
-        """Rewrite the days of ``rows`` as ``combine`` of their stored and their new rows.
-
-        Where ``combine`` adds up, pass a ``load_id``: the latest load is then applied once however
-        often it is repeated, and False tells that it was skipped. ``reach`` names the stored days
-        that the rows can affect, if these are not just their own.
+        if self.layout.version:
+            newest = partial(latest_per_key, order=self.layout.version)
+            self.merge(self.layout.winners(rows), newest)
+        else:
+            self.append_new(self.layout.winners(rows))
+
+    def merge(self, rows: DataFrame, combine: Combine, load_id: str | None = None) -> None:
+        """Insert ``rows``, one per key, and ``combine`` those whose key is stored with that row.
+
+        Where ``combine`` adds up, a load must not be merged twice: give it a ``load_id`` and ask
+        ``has_applied`` first. The latest load can then be merged again if it was interrupted.
         """
         spark = rows.sparkSession
-        journal = self._journal(spark)
+        rows = rows.select(*self.layout.schema.names)
         self.recover(spark)
-        if load_id and journal.has(f"rows/_applied-{load_id}"):
-            return False
-        if self.is_empty(spark) or (load_id and journal.has(f"first-{load_id}")):
-            if load_id:
-                journal.mark(f"first-{load_id}")
-            self._write(rows, "overwrite")
-            return True
-        with cached(rows):
-            days = (reach or self.days_of)(rows)
-            self.rewrite(combine(self.stored(spark, days).unionByName(rows)), days, load_id)
-        return True
+        if self.layout.by_load:
+            self._merge_by_load(rows, combine, load_id or str(uuid.uuid4()))
+        elif self.is_empty(spark):
+            self.rewrite(rows, load_id=load_id)
+        else:
+            with cached(rows):
+                days = self.days_of(rows)
+                merged = combine(self.stored(spark, days).union(rows), self.layout.key)
+                self.rewrite(merged, days, load_id)
 
     def rewrite(
         self, rows: DataFrame, days: Sequence[str] | None = None, load_id: str | None = None
     ) -> None:
         """Make ``rows``, which may be read from this table, the content of ``days`` or of all."""
+        if self.layout.by_load:
+            raise ValueError("a table that is kept by load changes only by merging")
         spark = rows.sparkSession
-        if self.is_empty(spark):
+        if load_id is None and self.is_empty(spark):
             self._write(rows, "overwrite")
             return
-        journal = self._journal(spark)
-        staged = save(rows.select(*self.layout.schema.names), f"{journal.uri}/rows")
-        if self.layout.partition_time:
-            covered = self.days(spark) if days is None else days
-            for day in {*covered} - {*self.days_of(staged)}:
-                journal.mark(f"rows/_emptied={day}")
-        journal.mark(f"rows/_pending-{load_id or 'load'}")
+        held = self.days(spark)
+        self._overwrite_safely(rows, load_id, [day for day in held if days is None or day in days])
+
+    def has_applied(self, spark: SparkSession, load_id: str) -> bool:
+        """Whether the last load that changed stored rows was ``load_id``."""
         self.recover(spark)
+        return self._staging(spark).has(f"rows/_applied={load_id}")
 
     def recover(self, spark: SparkSession) -> None:
-        """Copy a journal that is complete, but not known to be applied, into the table."""
-        journal = self._journal(spark)
-        pending = journal.last_name("rows/_pending-*")
+        """Copy staged rows that are complete, but not known to be applied, into the table."""
+        staging = self._staging(spark)
+        pending = staging.last_name("rows/_pending=*")
         if pending is None:
             return
-        staged = spark.read.schema(self.layout.schema).parquet(f"{journal.uri}/rows")
+        staged = spark.read.schema(self.layout.stored_schema).parquet(f"{staging.uri}/rows")
         self._write(staged, "overwrite")
-        for marker in journal.names("rows/_emptied=*"):
-            save(staged.drop(DAY).limit(0), self._day_path(marker.partition("=")[2]))
-        journal.rename(f"rows/{pending}", f"rows/{pending.replace('pending', 'applied', 1)}")
+        for marker in staging.names("rows/_emptied=*"):
+            save(staged.drop(DAY).limit(0), f"{self.path}/{DAY}={marker.partition('=')[2]}")
+        staging.rename(f"rows/{pending}", f"rows/_applied={pending.partition('=')[2]}")
 
-    def _journal(self, spark: SparkSession) -> Folder:
-        return Folder(spark, f"{self.path}_journal")
+    def _merge_by_load(self, rows: DataFrame, combine: Combine, load_id: str) -> None:
+        """Put new keys in this load's own partitions, and rewrite only those that hold the others.
 
-    def _day_path(self, day: str) -> str:
-        return f"{self.path}/{DAY}={day}"
+        An earlier attempt at this load is never read, only overwritten, so it cannot count twice.
+        """
+        spark, key = rows.sparkSession, list(self.layout.key)
+        as_new = rows.withColumn(LOAD, F.lit(load_id))
+        if self.is_empty(spark):
+            self._write(as_new, "overwrite")
+            self._register(spark, [(day, load_id) for day in self.days(spark)])
+            return
+        with cached(rows):
+            days = self.days_of(rows)
+            held = self._scan_days(spark, days).where(F.col(LOAD) != load_id)
+            hit = held.join(rows, key, "left_semi").select(F.col(DAY).cast("string"), LOAD)
+            homes = hit.distinct().collect()
+            if homes:
+                affected = self._scan(spark, [f"{self.path}/{_folder(*home)}" for home in homes])
+                placed = rows.join(affected.select(*key, LOAD), key, "left").fillna({LOAD: load_id})
+                both = affected.select(*placed.columns).union(placed)
+                self._overwrite_safely(combine(both, [*key, LOAD]), load_id)
+            else:
+                self._write(as_new, "overwrite")
+        self._register(spark, homes + [(day, load_id) for day in days])
+
+    def _overwrite_safely(
+        self, rows: DataFrame, load_id: str | None, replaced_days: Sequence[str] = ()
+    ) -> None:
+        """Overwrite the partitions of ``rows``, and empty the other ``replaced_days``."""
+        spark = rows.sparkSession
+        staging = self._staging(spark)
+        staged = save(self.layout.for_storage(rows), f"{staging.uri}/rows")
+        if replaced_days:
+            for day in set(replaced_days).difference(self.days_of(staged)):
+                staging.mark(f"rows/_emptied={day}")
+        staging.mark(f"rows/_pending={load_id or uuid.uuid4()}")
+        self.recover(spark)
+
+    def _staging(self, spark: SparkSession) -> Folder:
+        return Folder(spark, f"{self.path}_staging")
+
+    def _scan_days(self, spark: SparkSession, days: Sequence[str] | None) -> DataFrame:
+        """Naming the days' folders, unlike filtering on them, avoids listing the whole table."""
+        if days is None:
+            return self._scan(spark, [] if self.is_empty(spark) else [self.path])
+        held = sorted(set(days).intersection(self.days(spark)))
+        return self._scan(spark, [f"{self.path}/{DAY}={day}" for day in held])
+
+    def _scan(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        schema = self.layout.stored_schema
+        if not folders:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _as_load(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+        if not self.layout.by_load:
+            return rows
+        return rows.withColumn(LOAD, F.lit(load_id or _new_load_id()))
 
     def _write(self, rows: DataFrame, mode: str, overwriting: str = "dynamic") -> None:
-        """Rebalancing gives a small day one file and spreads a large day over many tasks."""
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         partitions = self.layout.partitions
         placed = self.layout.for_storage(rows)
         if partitions:
             placed = placed.hint("rebalance", *partitions)
         writer = placed.write.mode(mode).option("partitionOverwriteMode", overwriting)
         writer.partitionBy(*partitions).parquet(self.path)
-        if self.catalog_name and partitions:
-            rows.sparkSession.catalog.recoverPartitions(self.catalog_name)
+
+    def _register(self, spark: SparkSession, partitions: Sequence[tuple[str, str]]) -> None:
+        """Tell the catalog which of these days and loads exist, so that SQL sees their rows."""
+        if self.catalog_name is None:
+            return
+        table = Folder(spark, self.path)
+        clauses = [
+            f"PARTITION ({DAY} = '{day}', {LOAD} = '{load_id}')"
+            for day, load_id in partitions
+            if table.has(_folder(day, load_id))
+        ]
+        if clauses:
+            spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+
+def _folder(day: str, load_id: str) -> str:
+    return f"{DAY}={day}/{LOAD}={load_id}"

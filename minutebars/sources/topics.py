@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from minutebars.market import TOPIC
@@ -18,14 +18,25 @@ from minutebars.schemas import MESSAGE
 from minutebars.sources.files import Folder
 from minutebars.sources.landed import stream_files
 
+# A publication is written here first. Readers pass over names that begin with an underscore.
+_DRAFT = "_draft"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files. Each publication is a subfolder that appears all at once."""
+    """Messages in Parquet files. Each publication is a subfolder that appears all at once.
+
+    It takes one producer at a time. A publication is named after its last position, so a listing
+    tells where the log ends.
+    """
 
     path: str
     batch_bytes: int | None = None
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the folder, so that consumers can start before anything is published."""
+        Folder(spark, self.path).create()
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""
         return spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(self.path)
@@ -34,33 +45,30 @@ class FolderTopic:
         """All messages and those still to come, as a stream."""
         return stream_files(spark, self.path, MESSAGE, self.batch_bytes)
 
-    def create(self, spark: SparkSession) -> None:
-        """Make the folder, so that consumers can start before anything is published."""
-        Folder(spark, self.path).create()
-
-    def publish(self, messages: DataFrame, order: Sequence[str], load_id: str | None = None) -> None:
-        """Append messages in ``order``, once per ``load_id``.
+    def line_up(self, bars: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Number ``bars`` in ``order`` from the end of the log, unless they bring their ``seq``.
 
-        Messages are numbered on from the end of the log, unless they bring a ``seq`` of their own.
-        A publication is named after its last position, so a listing tells where the log ends.
+        The sort is range-partitioned and every task numbers its own rows, so positions have gaps.
         """
-        spark = messages.sparkSession
-        folder = Folder(spark, self.path)
-        load_id = load_id or uuid.uuid4().hex
-        if folder.has(f"*-{load_id}"):
-            return
-        if "seq" not in messages.columns:
-            end = int((folder.last_name("upto-*") or "upto-0").split("-")[1])
-            position = F.monotonically_increasing_id() + end + 1
-            messages = messages.orderBy(*order).withColumn("seq", position)
-
-        incoming = f"_incoming-{uuid.uuid4().hex}"
-        stamped = messages.select("seq", F.current_timestamp().alias("sent_at"), "key", "value")
-        stamped.write.parquet(f"{self.path}/{incoming}")
-        written = spark.read.schema(MESSAGE).parquet(f"{self.path}/{incoming}/part-*")
-        last = written.agg(F.max("seq")).first()[0]
-        if last is not None:
-            folder.rename(incoming, f"upto-{max(last, 0):019d}-{load_id}")
+        if "seq" in bars.columns:
+            return bars
+        last = Folder(bars.sparkSession, self.path).last_name("upto-*")
+        end = int(last.split("-")[1]) if last else 0
+        return bars.orderBy(*order).withColumn("seq", F.monotonically_increasing_id() + end + 1)
+
+    def send(self, messages: DataFrame, load_id: str | None = None) -> None:
+        """Append messages to the log. Of several attempts at one ``load_id``, the first counts."""
+        log_end = Observation()
+        (
+            messages.select("seq", F.current_timestamp().alias("sent_at"), "key", "value")
+            .observe(log_end, F.max("seq").alias("seq"))
+            .write.mode("overwrite")
+            .parquet(f"{self.path}/{_DRAFT}")
+        )
+        folder = Folder(messages.sparkSession, self.path)
+        last, load_id = log_end.get["seq"], load_id or uuid.uuid4()
+        if last is not None and not folder.has(f"upto-*-{load_id}"):
+            folder.rename(_DRAFT, f"upto-{max(last, 0):019d}-{load_id}")
 
 
 @dataclass(frozen=True)
@@ -76,17 +84,18 @@ class KafkaTopic:
         subscription = {"subscribe": self.name, "startingOffsets": "earliest"}
         return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
 
+    def sink_options(self) -> dict[str, str]:
+        """The writer's options."""
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
+
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
         """Kafka's records under this library's names. One symbol's offsets are one partition's."""
-        return records.withColumnsRenamed({"offset": "seq", "timestamp": "sent_at"}).select(
-            *MESSAGE.names
-        )
+        renamed = records.withColumnsRenamed({"offset": "seq", "timestamp": "sent_at"})
+        return renamed.select(*MESSAGE.names)
 
-    @staticmethod
-    def as_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Keys and values to send. The broker keeps a key in order only if one task sends it."""
-        return messages.repartition("key").sortWithinPartitions(*order).select("key", "value")
+    def create(self, spark: SparkSession) -> None:
+        """Nothing: topics are the broker's to create."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages."""
@@ -97,21 +106,23 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**self.source_options())
         return self.as_messages(reader.load())
 
-    def create(self, spark: SparkSession) -> None:
-        """Nothing: topics are the broker's to create."""
+    def line_up(self, bars: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Put each symbol's bars in ``order`` in one task, as only then the broker keeps it."""
+        return bars.repartition("symbol").sortWithinPartitions(*order)
 
-    def publish(self, messages: DataFrame, order: Sequence[str], load_id: str | None = None) -> None:
-        """Send messages, each symbol's in ``order``. A load that is repeated is sent again."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        self.as_records(messages, order).write.format("kafka").options(**options).save()
+    def send(self, messages: DataFrame, load_id: str | None = None) -> None:
+        """Send messages. A load that is repeated is sent again."""
+        messages.select("key", "value").write.format("kafka").options(**self.sink_options()).save()
 
 
 Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[/name][?option=value]``, or else in a folder."""
+    """The topic at ``kafka://host:port[/name][?option=value]`` or ``folder[?batch_bytes=N]``."""
     parts = urlsplit(address)
+    options = dict(parse_qsl(parts.query))
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.strip("/") or TOPIC, dict(parse_qsl(parts.query)))
-    return FolderTopic(address)
+        return KafkaTopic(parts.netloc, parts.path.strip("/") or TOPIC, options)
+    sizes = {name: int(value) for name, value in options.items()}
+    return FolderTopic(address.partition("?")[0], **sizes)

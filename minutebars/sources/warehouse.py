@@ -17,31 +17,43 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from minutebars import schemas
 from minutebars.market import NAMESPACE
+from minutebars.operators.rows import no_rows
 from minutebars.sources.files import Folder
-from minutebars.sources.tables import Layout, Table
+from minutebars.sources.layout import Layout
+from minutebars.sources.tables import Table
 
 FACTS = "stock_data_fact"
 CALENDAR = "date_dim"
 COMPANIES = "stock_info_dim"
 EXCHANGES = "exchange_info_dim"
 
-LAYOUTS = {
+_POSITIONED_BAR = schemas.struct(schemas.BAR, seq=schemas.LONG)
+
+# The tables of the keyed store, in which a row replaces the one with the same key.
+KEYED = {
     FACTS: Layout(
-        schemas.struct(schemas.BAR, seq=schemas.LONG),
+        _POSITIONED_BAR,
         key=schemas.BAR_KEY,
         version=["seq"],
         hidden=["seq"],
         partition_time="date",
+        by_load=True,
     ),
     CALENDAR: Layout(schemas.CALENDAR, key=["datetime"]),
     COMPANIES: Layout(schemas.COMPANY, key=["symbol"]),
     EXCHANGES: Layout(schemas.EXCHANGE, key=["exchange"]),
 }
 
+# The tables of the append-only store, which keeps every row that it is given.
+APPEND_ONLY = {
+    FACTS: Layout(_POSITIONED_BAR, hidden=["seq"], partition_time="date"),
+    CALENDAR: Layout(schemas.CALENDAR),
+}
+
 
 @dataclass(frozen=True)
 class FolderStore:
-    """The star schema as Parquet tables under ``root``, known to the catalog by ``namespace``."""
+    """Parquet tables under ``root``, known to the catalog by ``namespace``."""
 
     root: str
     namespace: str = NAMESPACE
@@ -51,11 +63,11 @@ class FolderStore:
         """A store whose namespace is named after its folder, so that it collides with no other."""
         return cls(root, f"{NAMESPACE}_{zlib.crc32(root.encode()):08x}")
 
-    def table(self, name: str) -> Table:
-        """One of the four tables."""
-        return Table(f"{self.root}/{name}", LAYOUTS[name], f"`{self.namespace}`.{name}")
+    def table(self, name: str, layouts: Mapping[str, Layout] = KEYED) -> Table:
+        """The table ``name``."""
+        return Table(f"{self.root}/{name}", layouts[name], f"`{self.namespace}`.{name}")
 
-    def create(self, spark: SparkSession) -> None:
+    def create(self, spark: SparkSession, layouts: Mapping[str, Layout] = KEYED) -> None:
         """Create the namespace and the tables that are absent. Existing rows stay."""
         root = Folder(spark, self.root)
         root.create()
@@ -63,43 +75,49 @@ class FolderStore:
         location = Folder(spark, spark.catalog.getDatabase(f"`{self.namespace}`").locationUri).uri
         if location != root.uri:
             raise ValueError(f"the namespace {self.namespace} already lives in {location}")
-        for table in map(self.table, LAYOUTS):
-            partitions = ", ".join(table.layout.partitions)
-            folder = Folder(spark, table.path)
-            folder.create()
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table.catalog_name}"
-                f" ({table.layout.stored_schema.toDDL()}) USING parquet LOCATION {{at}}"
-                + (f" PARTITIONED BY ({partitions})" if partitions else "")
-                + " TBLPROPERTIES (key = {key})",
-                at=folder.uri,
-                key=",".join(table.layout.key),
-            )
-            if partitions and not table.is_empty(spark):
-                spark.catalog.recoverPartitions(table.catalog_name)
+        for name in layouts:
+            table = self.table(name, layouts)
+            if not spark.catalog.tableExists(table.catalog_name):
+                _declare(spark, table)
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """A row per column that readers see, as the catalog has it, with its table's row count."""
-        return reduce(DataFrame.unionByName, (self._describe(spark, name) for name in LAYOUTS))
-
-    def _describe(self, spark: SparkSession, name: str) -> DataFrame:
-        table = self.table(name)
-        spark.catalog.refreshTable(table.catalog_name)
-        rows = spark.table(table.catalog_name).drop(*table.layout.hidden, *table.layout.partitions)
-        key = spark.sql(f"SHOW TBLPROPERTIES {table.catalog_name} (key)").first()["value"]
-        key_positions = {column: place for place, column in enumerate(key.split(","), 1)}
-        columns = (
-            F.struct(
-                F.lit(column.name).alias("column_name"),
-                F.lit(place).alias("column_position"),
-                F.lit(column.dataType.simpleString()).alias("data_type"),
-                F.lit(key_positions.get(column.name)).cast("int").alias("key_position"),
-            )
-            for place, column in enumerate(rows.schema, 1)
-        )
-        return rows.agg(F.count("*").alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.inline(F.array(*columns)), "row_count"
+        return reduce(DataFrame.unionByName, (_describe(spark, self.table(name)) for name in KEYED))
+
+
+def _declare(spark: SparkSession, table: Table) -> None:
+    """Enter a table in the catalog, with any rows that its folder already holds."""
+    layout = table.layout
+    folder = Folder(spark, table.path)
+    folder.create()
+    partitioning = f"PARTITIONED BY ({', '.join(layout.partitions)})" if layout.partitions else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table.catalog_name} ({layout.stored_schema.toDDL()})"
+        f" USING parquet {partitioning} LOCATION {{at}} TBLPROPERTIES (key = {{key}})",
+        at=folder.uri,
+        key=",".join(layout.key),
+    )
+    if layout.partitions and not table.is_empty(spark):
+        spark.catalog.recoverPartitions(table.catalog_name)
+
+
+def _describe(spark: SparkSession, table: Table) -> DataFrame:
+    spark.catalog.refreshTable(table.catalog_name)
+    rows = spark.table(table.catalog_name).drop(*table.layout.hidden, *table.layout.partitions)
+    key = spark.sql(f"SHOW TBLPROPERTIES {table.catalog_name} (key)").first()["value"]
+    key_positions = {column: place for place, column in enumerate(key.split(","), 1)}
+    columns = (
+        F.struct(
+            F.lit(table.catalog_name.rpartition(".")[2]).alias("table_name"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(place).alias("column_position"),
+            F.lit(column.dataType.simpleString()).alias("data_type"),
+            F.lit(key_positions.get(column.name)).cast("int").alias("key_position"),
         )
+        for place, column in enumerate(rows.schema, 1)
+    )
+    counted = rows.agg(F.count("*").alias("row_count"))
+    return counted.select(F.inline(F.array(*columns)), "row_count")
 
 
 @dataclass(frozen=True)
@@ -112,7 +130,8 @@ class ConnectorTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows."""
-        return spark.read.format(self.format).options(**self.options).load()
+        rows = spark.read.format(self.format).options(**self.options).load()
+        return rows.select(*self.layout.shown)
 
     def append(self, rows: DataFrame) -> None:
         """Insert ``rows``."""
@@ -138,18 +157,19 @@ class ConnectorStore:
     format: str
     options: Mapping[str, str] = field(repr=False)
 
-    def table(self, name: str) -> ConnectorTable:
-        """One of the four tables."""
+    def table(self, name: str, layouts: Mapping[str, Layout] = KEYED) -> ConnectorTable:
+        """The table ``name``."""
         options = {option: value.replace("{table}", name) for option, value in self.options.items()}
-        return ConnectorTable(self.format, options, LAYOUTS[name])
+        return ConnectorTable(self.format, options, layouts[name])
 
-    def create(self, spark: SparkSession) -> None:
+    def create(self, spark: SparkSession, layouts: Mapping[str, Layout] = KEYED) -> None:
         """Write no rows to each table: SQL connectors create it, and all fail if out of reach."""
-        for name, layout in LAYOUTS.items():
-            self.table(name).append(spark.createDataFrame([], layout.schema))
+        for name, layout in layouts.items():
+            self.table(name, layouts).append(no_rows(spark, layout.schema))
 
 
 Store = FolderStore | ConnectorStore
+Sink = Table | ConnectorTable
 
 
 def open_store(address: str) -> Store:

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from minutebars import schemas
+from minutebars.functions.clock import as_utc_instant
 from minutebars.operators import messages
-from minutebars.operators.calendar import calendar_of
-from minutebars.sources.tables import Layout, Table
+from minutebars.operators.calendar import bar_times, calendar_attributes, calendar_of
+from minutebars.operators.rows import no_rows
+from minutebars.sources.layout import Layout
+from minutebars.sources.tables import Table
 from minutebars.sources.topics import Topic
-from minutebars.sources.warehouse import CALENDAR, FACTS, ConnectorTable, Store
-from minutebars.streaming.calendar import new_calendar_rows
+from minutebars.sources.warehouse import APPEND_ONLY, CALENDAR, FACTS, KEYED, Sink, Store
+from minutebars.streaming.copies import drop_copies, drop_recent_copies
 from minutebars.streaming.runner import Runner, each_batch
 
 log = logging.getLogger(__name__)
@@ -27,8 +30,6 @@ log = logging.getLogger(__name__)
 DECODED = Layout(schemas.struct(schemas.REJECTED_MESSAGE, schemas.BAR))
 QUARANTINE = Layout(schemas.REJECTED_MESSAGE)
 
-Sink = Table | ConnectorTable
-
 
 def fact_upsert(bars: DataFrame, table: Sink) -> DataStreamWriter:
     """Keep one bar per time and symbol: the one that is last in the log."""
@@ -45,9 +46,16 @@ def calendar_upsert(bars: DataFrame, table: Sink) -> DataStreamWriter:
     return each_batch(bars.select("date"), lambda batch, _: table.upsert(calendar_of(batch)))
 
 
-def calendar_append(bars: DataFrame, table: Sink, memory: str | None = None) -> DataStreamWriter:
+def calendar_append(bars: DataFrame, table: Sink) -> DataStreamWriter:
     """Keep one calendar row per bar time in a table without a key, relying on the query's state."""
-    return table.append_stream(new_calendar_rows(bars, memory))
+    return table.append_stream(calendar_attributes(drop_copies(bar_times(bars))))
+
+
+def recent_calendar_append(bars: DataFrame, table: Sink, memory: str) -> DataStreamWriter:
+    """Like ``calendar_append``, but forget, and ignore, times ``memory`` behind the newest."""
+    instant = as_utc_instant(F.col("datetime"))
+    times = drop_recent_copies(bar_times(bars), ["datetime"], instant, memory)
+    return table.append_stream(calendar_attributes(times))
 
 
 @dataclass(frozen=True)
@@ -72,10 +80,10 @@ class WarehouseLoad:
     def sinks(self) -> dict[str, Sink]:
         """The table of each sink."""
         return {
-            "fact_append": self.append_store.table(FACTS),
-            "calendar_append": self.append_store.table(CALENDAR),
-            "fact_upsert": self.keyed_store.table(FACTS),
-            "calendar_upsert": self.keyed_store.table(CALENDAR),
+            "fact_append": self.append_store.table(FACTS, APPEND_ONLY),
+            "calendar_append": self.append_store.table(CALENDAR, APPEND_ONLY),
+            "fact_upsert": self.keyed_store.table(FACTS, KEYED),
+            "calendar_upsert": self.keyed_store.table(CALENDAR, KEYED),
         }
 
     def run(self, spark: SparkSession, every: str | None = None) -> list[str]:
@@ -83,16 +91,17 @@ class WarehouseLoad:
 
         If the keyed store is out of reach, its sinks are left out and catch up in a later run.
         """
-        self.append_store.create(spark)
+        self.append_store.create(spark, APPEND_ONLY)
         writers = {"fact_append": fact_append, "calendar_append": calendar_append}
         try:
-            self.keyed_store.create(spark)
+            self.keyed_store.create(spark, KEYED)
         except (OSError, Py4JJavaError, PySparkException) as error:
-            log.warning("skipping the keyed sinks, as their store is unreachable: %s", error)
+            cause = error.java_exception if isinstance(error, Py4JJavaError) else error
+            log.warning("skipping the keyed sinks, as their store is unreachable: %s", cause)
         else:
             writers |= {"fact_upsert": fact_upsert, "calendar_upsert": calendar_upsert}
 
-        runner = Runner(self.work_dir, every)
+        runner = Runner(spark, self.work_dir, every)
         decoded = Table(f"{self.work_dir}/decoded", DECODED)
 
         def queries() -> Iterator[StreamingQuery]:
@@ -106,27 +115,39 @@ class WarehouseLoad:
         runner.wait(queries())
         return list(writers)
 
-    def contents(self, spark: SparkSession, sinks: Iterable[str]) -> DataFrame:
-        """The bar time, symbol, close and volume of every row of ``sinks``, labelled ``sink``."""
-
-        def labelled(name: str) -> DataFrame:
-            rows = self.sinks[name].read(spark).withColumn("sink", F.lit(name))
-            if "datetime" in rows.columns:
-                return rows.select("sink", "datetime")
-            return rows.select("sink", F.col("date").alias("datetime"), "symbol", "close", "volume")
-
-        return reduce(
-            lambda rows, more: rows.unionByName(more, allowMissingColumns=True), map(labelled, sinks)
+    def totals_by_time(self, spark: SparkSession, sinks: Iterable[str]) -> DataFrame:
+        """Per sink and bar time: its rows, and for facts their symbols, closes and volumes."""
+        return (
+            self._contents(spark, sinks)
+            .groupBy("sink", "datetime")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.nullif(F.count_distinct("symbol"), F.lit(0)).alias("symbol_count"),
+                F.sum("close").alias("close_sum"),
+                F.sum("volume").alias("volume_sum"),
+            )
         )
 
     def sizes(self, spark: SparkSession) -> DataFrame:
         """Each sink's row count and total volume, which show how far one lags behind another."""
 
         def size(name: str) -> DataFrame:
-            rows = self.sinks[name].read(spark)
-            volume = F.sum("volume") if "volume" in rows.columns else F.lit(None).cast("double")
-            return rows.agg(
-                F.lit(name).alias("sink"), F.count("*").alias("row_count"), volume.alias("volume_sum")
+            return self._contents(spark, [name]).agg(
+                F.lit(name).alias("sink"),
+                F.count("*").alias("row_count"),
+                F.sum("volume").alias("volume_sum"),
             )
 
-        return reduce(DataFrame.unionByName, map(size, self.sinks))
+        return reduce(DataFrame.union, map(size, self.sinks))
+
+    def _contents(self, spark: SparkSession, sinks: Iterable[str]) -> DataFrame:
+        """The rows of ``sinks`` in one shape. Calendar rows have a time and otherwise nulls."""
+
+        def labelled(name: str) -> DataFrame:
+            rows = self.sinks[name].read(spark)
+            if "datetime" in rows.columns:
+                times = rows.select(F.col("datetime").alias("date"))
+                rows = no_rows(spark, schemas.BAR).unionByName(times, allowMissingColumns=True)
+            return rows.withColumnRenamed("date", "datetime").withColumn("sink", F.lit(name))
+
+        return reduce(DataFrame.union, map(labelled, sinks))

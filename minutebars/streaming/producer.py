@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,22 +18,28 @@ from minutebars.streaming.runner import each_batch
 log = logging.getLogger(__name__)
 
 
-def publish(
-    bars: DataFrame,
-    topic: Topic,
-    order: Sequence[str] = polls.PUBLISHING_ORDER,
-    load_id: str | None = None,
-) -> int:
+def publish(bars: DataFrame, topic: Topic, order: Sequence[str], load_id: str | None = None) -> int:
     """Publish a message per bar. Bars that cannot be encoded are skipped; returns how many."""
     topic.create(bars.sparkSession)
-    with cached(messages.encode(bars).select(*order, "key", "value")) as encoded:
-        total, good = encoded.agg(F.count("*"), F.count("value")).first()
-        if good:
-            topic.publish(encoded.where(F.col("value").isNotNull()), order, load_id)
-    log.info("published %d bars", good)
-    if good < total:
-        log.warning("skipped %d bars that cannot be encoded", total - good)
-    return total - good
+    tally = Observation()
+    encoded = messages.encode(topic.line_up(bars, order)).observe(
+        tally, F.count("*").alias("bars"), F.count("value").alias("messages")
+    )
+    topic.send(encoded.where(F.col("value").isNotNull()), load_id)
+
+    counts = tally.get
+    skipped = counts["bars"] - counts["messages"]
+    log.info("published %d bars", counts["messages"])
+    if skipped:
+        log.warning("skipped %d bars that cannot be encoded", skipped)
+    return skipped
+
+
+def publish_due(due: DataFrame, topic: Topic, load_id: str | None = None) -> int:
+    """Publish the due bars of polls, in the order in which they were polled."""
+    # Sorting reads its input twice, the first time to choose the ranges.
+    with cached(due):
+        return publish(due, topic, polls.PUBLISHING_ORDER, load_id)
 
 
 def publish_polls(
@@ -42,13 +48,13 @@ def publish_polls(
     topic: Topic,
     schedule: PollSchedule = SCHEDULE,
 ) -> DataStreamWriter:
-    """A writer that publishes the due bars of a stream of answers, in the order of their polls.
+    """A writer that publishes the due bars of a stream of answers.
 
     The symbol list is read anew for every batch, so refreshing it needs no restart.
     """
 
     def publish_batch(due: DataFrame, load_id: str) -> None:
-        publish(polls.only_symbols(due, read_symbols()), topic, load_id=load_id)
+        publish_due(polls.only_symbols(due, read_symbols()), topic, load_id)
 
     topic.create(answers.sparkSession)
     return each_batch(polls.due_bars(answers, schedule), publish_batch)

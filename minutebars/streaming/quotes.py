@@ -10,27 +10,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from minutebars import schemas
-from minutebars.operators import bars as bar_steps
 from minutebars.operators import deliveries
-from minutebars.schemas import BAR, BAR_KEY, DOUBLE, INSTANT, LONG, NUMBERS, STRING, WALL_CLOCK, struct
+from minutebars.operators.bars import daily, is_sound
+from minutebars.operators.rows import lookup
+from minutebars.schemas import (
+    BAR,
+    BAR_KEY,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    INSTANT,
+    INT,
+    LONG,
+    NUMBERS,
+    OHLCV,
+    STRING,
+    WALL_CLOCK,
+    doubles,
+    struct,
+)
 from minutebars.session import cached
-from minutebars.sources.tables import Layout, Table
+from minutebars.sources.layout import Layout
+from minutebars.sources.tables import Table
 from minutebars.streaming.runner import each_batch
 
-BOARD = Layout(struct(struct(symbol=STRING, date=WALL_CLOCK, **dict.fromkeys(NUMBERS, DOUBLE)), seq=LONG, message_count=LONG), key=["symbol"], version=["message_count"])
+BOARD = Layout(
+    struct(symbol=STRING, date=WALL_CLOCK, **doubles(NUMBERS), seq=LONG, message_count=LONG),
+    key=["symbol"],
+    version=["message_count"],
+)
 DAILY_BARS = Layout(
-    struct(struct(symbol=STRING, trade_date=schemas.DATE), schemas.OHLCV, bar_count=LONG),
+    struct(symbol=STRING, trade_date=DATE, **doubles(OHLCV), bar_count=LONG),
     key=["symbol", "trade_date"],
     partition_time="trade_date",
 )
 BAR_VERSIONS = Layout(
-    struct(struct(seq=LONG), BAR, version_no=schemas.INT),
+    struct(seq=LONG, date=WALL_CLOCK, symbol=STRING, **doubles(NUMBERS), version_no=INT),
     key=[*BAR_KEY, "seq"],
     partition_time="date",
 )
 LAST_CLOSES = Layout(
-    struct(seq=LONG, symbol=STRING, date=WALL_CLOCK, close=DOUBLE), key=["symbol"], version=["date"]
+    struct(seq=LONG, symbol=STRING, date=WALL_CLOCK, close=DOUBLE),
+    key=["symbol"],
+    version=["date"],
 )
 ALERTS = Layout(
     struct(LAST_CLOSES.schema, previous_date=WALL_CLOCK, previous_close=DOUBLE),
@@ -38,28 +60,30 @@ ALERTS = Layout(
     partition_time="date",
 )
 DELIVERY_EVENTS = Layout(
-    struct(date=WALL_CLOCK, symbol=STRING, is_poll=schemas.BOOLEAN, id=LONG, at=INSTANT, ts=INSTANT),
+    struct(date=WALL_CLOCK, symbol=STRING, is_poll=BOOLEAN, id=LONG, at=INSTANT, ts=INSTANT),
     key=[*BAR_KEY, "is_poll", "id"],
     partition_time="date",
 )
 DELIVERY_OUTCOMES = Layout(
-    struct(poll_id=LONG, ts=INSTANT, symbol=STRING, match_count=LONG, first_seq=LONG, date=WALL_CLOCK),
+    struct(poll_id=LONG, ts=INSTANT, symbol=STRING, match_count=LONG, first_seq=LONG),
     key=["poll_id", "ts", "symbol"],
-    hidden=["date"],
-    partition_time="date",
+    version=["match_count"],
+    partition_time="ts",
+    by_load=True,
 )
 
 
 def latest_quotes(bars: DataFrame, board: Table) -> DataStreamWriter:
     """Keep each symbol's newest bar and its count of messages, in one row of state per symbol."""
     quotes = bars.groupBy("symbol").agg(
-        F.max(F.struct("date", "seq", *NUMBERS)).alias("newest"), F.count("*").alias("message_count")
+        F.max(F.struct("date", "seq", *NUMBERS)).alias("newest"),
+        F.count("*").alias("message_count"),
     )
     changed = quotes.select("symbol", "newest.*", "message_count")
     return each_batch(changed, lambda batch, _: board.upsert(batch)).outputMode("update")
 
 
-def daily_bars(bars: DataFrame, facts: Table, daily: Table) -> DataStreamWriter:
+def daily_bars(bars: DataFrame, facts: Table, totals: Table) -> DataStreamWriter:
     """Keep daily bars current under corrections.
 
     A correction can lower a high or void a day's only bar, which no running total can undo. The
@@ -67,34 +91,35 @@ def daily_bars(bars: DataFrame, facts: Table, daily: Table) -> DataStreamWriter:
     """
 
     def update(batch: DataFrame, _: str) -> None:
+        spark = batch.sparkSession
         with cached(batch):
             days = facts.days_of(batch)
             facts.upsert(batch)
-        current = facts.stored(batch.sparkSession, days).where(bar_steps.is_sound())
-        daily.rewrite(bar_steps.daily(current), days)
+        totals.recover(spark)
+        totals.rewrite(daily(facts.stored(spark, days).where(is_sound())), days)
 
-    return each_batch(bars, update)
+    return each_batch(bars.select(*facts.layout.schema.names), update)
 
 
 def distinct_versions(bars: DataFrame, versions: Table) -> DataStreamWriter:
     """Append new bars and real corrections, dropping the copies that retries send.
 
-    The versions stored so far are put in front of each batch, which continues their numbering.
+    The stored versions of a batch's bars are put in front of it, which continues their numbering.
+    If the batch is redone, they meet their own messages, which then count as copies.
     """
 
     def update(batch: DataFrame, _: str) -> None:
         with cached(batch):
-            known = batch
-            if not versions.is_empty(batch.sparkSession):
-                held = versions.stored_beside(batch).join(batch, list(BAR_KEY), "left_semi")
-                known = held.select(*batch.columns).union(batch).distinct()
+            held = versions.stored(batch.sparkSession, versions.days_of(batch))
+            earlier = lookup(held, batch.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
+            known = earlier.select(*batch.columns).union(batch)
             versions.append_new(deliveries.distinct_versions(known))
 
     return each_batch(bars.select("seq", *BAR.names), update)
 
 
 def price_jump_alerts(
-    bars: DataFrame, last_closes: Table, alerts: Table, limit: float = 0.02
+    bars: DataFrame, last_closes: Table, alerts: Table, limit: float
 ) -> DataStreamWriter:
     """Append an alert for each close that lies over ``limit`` from its symbol's last known one.
 
@@ -104,8 +129,8 @@ def price_jump_alerts(
     def update(batch: DataFrame, _: str) -> None:
         spark = batch.sparkSession
         last_closes.recover(spark)
-        known = last_closes.stored(spark).unionByName(batch)
-        with cached(batch), cached(deliveries.advancing_closes(known)) as closes:
+        known = last_closes.stored(spark).union(batch)
+        with cached(deliveries.advancing_closes(known)) as closes:
             alerts.append_new(deliveries.price_jumps(closes, limit))
             last_closes.rewrite(last_closes.layout.winners(closes))
 
@@ -113,13 +138,13 @@ def price_jump_alerts(
 
 
 def delivery_check(
-    expected: DataFrame, bars: DataFrame, events: Table, outcomes: Table, tolerance_minutes: int = 10
+    expected: DataFrame, bars: DataFrame, events: Table, outcomes: Table, tolerance_minutes: int
 ) -> DataStreamWriter:
     """Keep, for every bar that a poll should have published, the messages that delivered it.
 
-    Both streams are logged by bar day, and the days that a batch touches are matched afresh. Unlike
-    an outer stream-stream join, this reports the newest polls without waiting for a watermark, and
-    it does not matter how far one stream runs ahead of the other.
+    Both streams go into one log, and the bars that a batch touches are matched afresh from it.
+    Unlike an outer stream-stream join, this reports the newest polls without waiting for a
+    watermark, and it does not matter how far one stream runs ahead of the other.
     """
     polled = expected.withColumnsRenamed({"poll_id": "id", "polled_at": "at"})
     sent = bars.select(*BAR_KEY, F.col("seq").alias("id"), F.col("sent_at").alias("at"))
@@ -128,12 +153,16 @@ def delivery_check(
     )
 
     def update(batch: DataFrame, _: str) -> None:
-        with cached(batch):
-            days = events.days_of(batch)
-            events.append_new(batch.distinct())
-        logged = events.stored(batch.sparkSession, days)
-        polls = logged.where("is_poll").withColumnsRenamed({"id": "poll_id", "at": "polled_at"})
-        messages = logged.where("NOT is_poll").withColumnsRenamed({"id": "seq", "at": "sent_at"})
-        outcomes.rewrite(deliveries.match_deliveries(polls, messages, tolerance_minutes), days)
+        with cached(batch.distinct()) as arrivals:
+            days = events.days_of(arrivals)
+            events.append_new(arrivals)
+            touched = arrivals.select(*BAR_KEY).distinct()
+            logged = lookup(events.stored(batch.sparkSession, days), touched, BAR_KEY, "left_semi")
+            matched = deliveries.match_deliveries(
+                logged.where("is_poll").withColumnsRenamed({"id": "poll_id", "at": "polled_at"}),
+                logged.where("NOT is_poll").withColumnsRenamed({"id": "seq", "at": "sent_at"}),
+                tolerance_minutes,
+            )
+            outcomes.upsert(matched)
 
     return each_batch(both, update)

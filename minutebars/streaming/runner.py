@@ -3,17 +3,33 @@
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from minutebars.session import overridden
 
 log = logging.getLogger(__name__)
 
+# No query holds rows back for a watermark, so a batch without data would have nothing to write.
+_QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Stateful streams switch adaptive execution off, but the work inside a batch needs it for skew.
+_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+_POLL_SECONDS = 1
+
 
 class StreamFailure(RuntimeError):
     """One or more queries failed. ``causes`` holds the error of each, by its name."""
@@ -28,21 +44,29 @@ class Runner:
     """Runs queries, each with its own progress under ``<folder>/checkpoints``.
 
     With ``every``, such as ``"1 minute"``, they run until stopped. Without it they catch up with
-    what has arrived and end, and the next run carries on from there.
+    what has arrived and end, and the next run carries on from there. ``large_state`` keeps the
+    state of new queries in RocksDB, which is slower than the heap but not limited by it.
     """
 
+    spark: SparkSession
     folder: str
     every: str | None = None
+    large_state: bool = False
+
+    def run(self, **writers: DataStreamWriter) -> None:
+        """Start the named writers side by side and wait for them."""
+        self.wait(self.start(name, writer) for name, writer in writers.items())
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query that is known by its checkpoint folder, which ends in ``name``."""
         checkpoint = f"{self.folder}/checkpoints/{name}"
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         named = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
-        return named.trigger(**trigger).start()
+        with overridden(self.spark, _QUERY_SETTINGS | (_STATE_ON_DISK if self.large_state else {})):
+            return named.trigger(**trigger).start()
 
     def start_upstream(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query whose output others read. When catching up, it must end before they start."""
+        """Start a query whose output others read. When catching up, it ends before they start."""
         query = self.start(name, writer)
         if not self.every:
             self.wait([query])
@@ -54,28 +78,26 @@ class Runner:
         While catching up, the others finish first. Endless ones are stopped at the first failure,
         so that the process ends and whatever supervises it can tell.
         """
-        running, failures = [], {}
+        running: deque[StreamingQuery] = deque()
+        failures = {}
         try:
             running.extend(queries)
             while running and not (failures and self.every):
-                query = running[0]
                 try:
-                    ended = query.awaitTermination(1)
+                    if running[0].awaitTermination(_POLL_SECONDS):
+                        running.popleft()
+                    else:
+                        running.rotate(-1)
                 except StreamingQueryException as error:
-                    log.error("%s failed: %s", query.name, error)
-                    failures[query.name.rpartition("/")[2]] = error
-                    ended = True
-                running = running[1:] if ended else [*running[1:], query]
+                    name = running.popleft().name.rpartition("/")[2]
+                    log.error("%s failed: %s", name, error)
+                    failures[name] = error
         finally:
             for query in running:
                 query.stop()
         if failures:
             raise StreamFailure(failures) from next(iter(failures.values()))
 
-    def run(self, **writers: DataStreamWriter) -> None:
-        """Start the named writers side by side and wait for them."""
-        self.wait(self.start(name, writer) for name, writer in writers.items())
-
 
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """A writer that calls ``handle(batch, load_id)``. A batch that is redone keeps its id."""
@@ -83,8 +105,7 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> D
     def run(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Stateful streams switch adaptive execution off, but batch work needs it to split skew.
-        with overridden(spark, {"spark.sql.adaptive.enabled": "true"}):
+        with overridden(spark, _BATCH_SETTINGS):
             handle(batch, f"{query_id}-{number}")
 
     return stream.writeStream.foreachBatch(run)

@@ -7,53 +7,65 @@ watermark, and a trade with a wrong time in the future cannot close them early.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from minutebars.functions.clock import add_elapsed, floor_instant, local_date
-from minutebars.market import SCHEDULE
-from minutebars.operators import ticks as tick_steps
-from minutebars.schemas import DOUBLE, INSTANT, LONG, OHLCV, STRING, TICK, struct
-from minutebars.sources.tables import Layout, Table
+from minutebars.operators import spans
+from minutebars.operators.ticks import add_up_trading, sector_windows, usable_ticks
+from minutebars.schemas import DOUBLE, INSTANT, LONG, OHLCV, STRING, TICK, doubles, struct
+from minutebars.session import cached
+from minutebars.sources.layout import Layout
+from minutebars.sources.tables import Table
+from minutebars.streaming.copies import drop_recent_copies
 from minutebars.streaming.runner import each_batch
 
 # How far out of arrival order the feed's files may land. Tick ids are remembered this long.
 ARRIVAL_DISORDER = "1 hour"
 
-_TRADE = struct(ts=INSTANT, tick_id=LONG, price=DOUBLE)
-
 LATE_TICKS = Layout(TICK)
 MINUTE_BARS = Layout(
     struct(
-        struct(symbol=STRING, bar_start=INSTANT),
-        OHLCV,
+        symbol=STRING,
+        bar_start=INSTANT,
+        **doubles(OHLCV),
         tick_count=LONG,
-        first=_TRADE,
-        last=_TRADE,
-        shares=LONG,
+        first=spans.TRADE,
+        last=spans.TRADE,
     ),
     key=["symbol", "bar_start"],
-    hidden=["first", "last", "shares"],
+    hidden=["first", "last"],
     partition_time="bar_start",
+    by_load=True,
 )
 SECTOR_WINDOWS = Layout(
     struct(
-        struct(window_start=INSTANT, sector=STRING, exchange=STRING),
-        struct(tick_count=LONG, shares=LONG, turnover=DOUBLE),
+        window_start=INSTANT,
+        sector=STRING,
+        exchange=STRING,
+        tick_count=LONG,
+        shares=LONG,
+        turnover=DOUBLE,
     ),
     key=["window_start", "sector", "exchange"],
     partition_time="window_start",
 )
 BURSTS = Layout(
     struct(
-        struct(symbol=STRING, first_ts=INSTANT, last_ts=INSTANT, open=DOUBLE, close=DOUBLE),
-        struct(tick_count=LONG, shares=LONG, first=_TRADE, last=_TRADE, high=DOUBLE, low=DOUBLE),
+        symbol=STRING,
+        first_ts=INSTANT,
+        last_ts=INSTANT,
+        **doubles(["open", "high", "low", "close"]),
+        tick_count=LONG,
+        shares=LONG,
+        first=spans.TRADE,
+        last=spans.TRADE,
     ),
     key=["symbol", "first_ts"],
-    hidden=["first", "last", "high", "low"],
+    hidden=["high", "low", "first", "last"],
     partition_time="last_ts",
 )
 
@@ -67,88 +79,70 @@ def timely_trades(ticks: DataFrame, since: Column, lag_minutes: int) -> DataFram
 
     Lateness is read from the tick itself, so it does not depend on how batches fall.
     """
-    return (
-        tick_steps.usable_ticks(ticks)
-        .where(~_is_late(since, lag_minutes))
-        .withWatermark("received_at", ARRIVAL_DISORDER)
-        .dropDuplicates(["tick_id", "received_at"])
-    )
-
-
-def _merge_batches(
-    trades: DataFrame,
-    table: Table,
-    summarise: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
-    reach: Callable[[DataFrame], list[str]] | None = None,
+    timely = usable_ticks(ticks).where(~_is_late(since, lag_minutes))
+    return drop_recent_copies(timely, ["tick_id"], F.col("received_at"), ARRIVAL_DISORDER)
+
+
+def _each_batch_once(
+    trades: DataFrame, table: Table, update: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    def update(batch: DataFrame, load_id: str) -> None:
-        if not table.merge(summarise(batch), combine, load_id, reach):
+    """A writer that passes over a redone batch which ``table`` already counts."""
+
+    def update_once(batch: DataFrame, load_id: str) -> None:
+        if table.has_applied(batch.sparkSession, load_id):
             # The state of a batch is saved only if its rows are read.
             batch.write.format("noop").mode("append").save()
+        else:
+            update(batch, load_id)
 
-    return each_batch(trades, update)
+    return each_batch(trades, update_once)
 
 
-def minute_bars(
-    ticks: DataFrame, table: Table, lag_minutes: int = SCHEDULE.lag_minutes
-) -> DataStreamWriter:
+def minute_bars(ticks: DataFrame, table: Table, lag_minutes: int) -> DataStreamWriter:
     """Keep one-minute bars, each of which takes ticks until it is ``lag_minutes`` old."""
 
-    def as_bars(spans: DataFrame) -> DataFrame:
-        return spans.select(*MINUTE_BARS.key, *tick_steps.span_as_bar(), *MINUTE_BARS.hidden)
+    def combine(bars: DataFrame, key: Sequence[str]) -> DataFrame:
+        return spans.as_bars(spans.merge(bars.withColumnRenamed("volume", "shares"), key))
 
-    return _merge_batches(
-        timely_trades(ticks, floor_instant(F.col("ts")), lag_minutes),
-        table,
-        summarise=lambda batch: as_bars(tick_steps.spans_every(batch, 1)),
-        combine=lambda bars: as_bars(tick_steps.merge_spans(bars, "bar_start")),
-    )
+    def update(batch: DataFrame, load_id: str) -> None:
+        table.merge(spans.as_bars(spans.every(batch, 1)), combine, load_id)
 
+    trades = timely_trades(ticks, floor_instant(F.col("ts")), lag_minutes)
+    return _each_batch_once(trades, table, update)
 
-def late_ticks(
-    ticks: DataFrame, table: Table, lag_minutes: int = SCHEDULE.lag_minutes
-) -> DataStreamWriter:
+
+def late_ticks(ticks: DataFrame, table: Table, lag_minutes: int) -> DataStreamWriter:
     """Set aside, as they came, the usable ticks that arrived after their minute bar was closed."""
     late = _is_late(floor_instant(F.col("ts")), lag_minutes)
-    return table.append_stream(tick_steps.usable_ticks(ticks).where(late))
+    return table.append_stream(usable_ticks(ticks).where(late))
 
 
 def sector_activity(
-    ticks: DataFrame,
-    read_companies: Callable[[], DataFrame],
-    table: Table,
-    lag_minutes: int = SCHEDULE.lag_minutes,
+    ticks: DataFrame, read_companies: Callable[[], DataFrame], table: Table, lag_minutes: int
 ) -> DataStreamWriter:
     """Keep each sector's trading in sliding windows, reading the companies anew for every batch."""
-    return _merge_batches(
-        timely_trades(ticks, F.col("ts"), lag_minutes),
-        table,
-        summarise=lambda batch: tick_steps.sector_windows(batch, read_companies()),
-        combine=tick_steps.merge_sector_windows,
-    )
+
+    def update(batch: DataFrame, load_id: str) -> None:
+        table.merge(sector_windows(batch, read_companies()), add_up_trading, load_id)
+
+    return _each_batch_once(timely_trades(ticks, F.col("ts"), lag_minutes), table, update)
 
 
 def trading_bursts(
-    ticks: DataFrame, table: Table, quiet_minutes: int = 5, lag_minutes: int = SCHEDULE.lag_minutes
+    ticks: DataFrame, table: Table, lag_minutes: int, quiet_minutes: int
 ) -> DataStreamWriter:
     """Keep each symbol's bursts of trades, open ones included. A new trade may join two."""
 
-    def as_bursts(spans: DataFrame) -> DataFrame:
-        ends = {"first_ts": "first.ts", "last_ts": "last.ts", "open": "first.price", "close": "last.price"}
-        return spans.withColumns({name: F.col(field) for name, field in ends.items()})
-
-    def days_in_reach(bursts: DataFrame) -> list[str]:
-        """A new burst can absorb stored ones that end from shortly before its start onwards."""
-        earliest = local_date(add_elapsed(F.min("first_ts"), -quiet_minutes), "UTC")
-        first_day = bursts.agg(earliest.cast("string")).first()[0]
-        held = table.days(bursts.sparkSession)
-        return [day for day in held if first_day is not None and day >= first_day]
-
-    return _merge_batches(
-        timely_trades(ticks, F.col("ts"), lag_minutes),
-        table,
-        summarise=lambda batch: as_bursts(tick_steps.bursts(batch, quiet_minutes)),
-        combine=lambda bursts: as_bursts(tick_steps.chain_spans(bursts, quiet_minutes)),
-        reach=days_in_reach,
-    )
+    def update(batch: DataFrame, load_id: str) -> None:
+        spark = batch.sparkSession
+        with cached(spans.every(batch, quiet_minutes)) as steps:
+            # A new trade can only reach the bursts that end from one quiet spell before it on.
+            reach = local_date(add_elapsed(F.min("first.ts"), -quiet_minutes), "UTC")
+            first_day = steps.agg(reach.cast("string")).first()[0]
+            if first_day is None:
+                return
+            days = [day for day in table.days(spark) if day >= first_day]
+            known = table.stored(spark, days).unionByName(steps, allowMissingColumns=True)
+            table.rewrite(spans.as_bursts(spans.chain(known, quiet_minutes)), days, load_id)
+
+    return _each_batch_once(timely_trades(ticks, F.col("ts"), lag_minutes), table, update)

@@ -68,7 +68,8 @@ def payload(at: datetime, symbol: object = "AAA.WA", close: object = 10.5, **cha
     """A bar message; ``changes`` replace or add fields."""
     millis = (at - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
     prices = dict.fromkeys(("Close", "High", "Low", "Open"), close)
-    return json.dumps({"Date": millis, "Symbol": symbol, **prices, "Volume": 1.0, **changes}).encode()
+    fields = {"Date": millis, "Symbol": symbol, **prices, "Volume": 1.0}
+    return json.dumps(fields | changes).encode()
 
 
 def message(seq: int, time: str, symbol: str = "AAA.WA", close: float | None = 10.5) -> tuple:

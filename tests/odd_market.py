@@ -20,6 +20,7 @@ MICROSECOND = timedelta(microseconds=1)
 SYMBOLS = ["QOVX.WA", "ZULQ.WA", "FLAT.WA", "1BB.WA", 'Ż"Ó.WA']
 ANY_SYMBOL = [*SYMBOLS, "QOVX.WA", "QOVX.WA", "qovx.wa", "QOVX.WA ", "", None]
 BAD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.5]
+DAMAGE = [{"Date": "abc"}, {"Date": -1}, {"Date": 1.5}, {"Low": "1"}, {"Symbol": 7}, {"x": [{}]}]
 EDGES = [
     clock("2024-03-10 02:00"),
     clock("2024-03-31 01:00"),
@@ -51,7 +52,8 @@ def _with_copies(random: Random, rows: list[tuple]) -> list[tuple]:
 
 
 def trade_ticks(random: Random) -> list[tuple]:
-    delays = [0 * SECOND, SECOND, 9 * MINUTE, 16 * MINUTE - MICROSECOND, 16 * MINUTE, -9000 * MINUTE]
+    lag = 16 * MINUTE
+    delays = [0 * SECOND, SECOND, 9 * MINUTE, lag - MICROSECOND, lag, -9000 * MINUTE]
     rows = []
     for tick_id in random.sample(range(-(2**62), 2**62 - 1), 1200):
         ts = utc(_near_an_edge(random).isoformat())
@@ -73,7 +75,8 @@ def stored_bars(random: Random) -> list[tuple]:
     rows = []
     for load_seq, (date, symbol, level) in zip(random.sample(range(2**25), len(keys)), keys):
         close = 7.1 if symbol == "FLAT.WA" else level * random.choice([10.0, 10.5, 11.0])
-        numbers = [close, close + 1, close - 1, close, random.choice([0.0, 1.0, 1.0, 2.0, 5.0, 50.0])]
+        volume = random.choice([0.0, 1.0, 1.0, 2.0, 5.0, 50.0])
+        numbers = [close, close + 1, close - 1, close, volume]
         if random.random() < 0.1:
             numbers[random.randrange(5)] = random.choice(BAD_NUMBERS)
         rows.append((load_seq, date, symbol, *numbers))
@@ -81,13 +84,12 @@ def stored_bars(random: Random) -> list[tuple]:
 
 
 def bar_messages(random: Random) -> list[tuple]:
-    damage = [{"Date": "abc"}, {"Date": -1}, {"Date": 1.5}, {"Low": "1"}, {"Symbol": 7}, {"x": [{}]}]
     delays = [6 * MINUTE - MICROSECOND, 6 * MINUTE, 16 * MINUTE, 26 * MINUTE, 26.5 * MINUTE]
     rows = []
     for seq in random.sample(range(2**25), 1500):
         at = random.choice(POLLED_MINUTES[5:8]) if random.random() < 0.4 else _near_an_edge(random)
         close = random.choice([10.0, 10.0, 10.2, 9.8, 11.0, 0.0, None])
-        changes = random.choice(damage) if random.random() < 0.1 else {}
+        changes = random.choice(DAMAGE) if random.random() < 0.1 else {}
         value = payload(at, random.choice(ANY_SYMBOL), close, **changes)
         if random.random() < 0.05:
             value = random.choice([None, b"", b"{}", b"\xff", value[:-1], value + b"x", b"[1]"])
@@ -132,7 +134,8 @@ def listing_pages(random: Random) -> list[tuple]:
     weights = [8] * 5 + [1] * 60
     rows = []
     for page_id in random.sample(range(1000), 40):
-        page = listing_page(list(zip(random.sample(names, 5), random.choices(tickers, weights, k=5))))
+        listed = zip(random.sample(names, 5), random.choices(tickers, weights, k=5), strict=True)
+        page = listing_page(list(listed))
         html = random.choice([page] * 8 + [None, "", listing_page([])])
         fetched_at = utc(random.choice(EDGES).isoformat())
         rows.append((page_id, f"https://listings.example/{random.randrange(3)}", fetched_at, html))
@@ -140,7 +143,8 @@ def listing_pages(random: Random) -> list[tuple]:
 
 
 def _description(random: Random) -> tuple:
-    return "Alfa", random.choice(["Energy", " ENERGY", "Tech", None]), "Oil", random.choice(["X1", "X9", None])
+    sector = random.choice(["Energy", " ENERGY", "Tech", None])
+    return "Alfa", sector, "Oil", random.choice(["X1", "X9", None])
 
 
 def stock_info(random: Random) -> list[tuple]:
@@ -169,7 +173,7 @@ def tables() -> dict[str, list[tuple]]:
     )
     return {
         **{draw.__name__: draw(Random(draw.__name__)) for draw in drawn},
-        "tracked_symbols": [(symbol,) for symbol in (*SYMBOLS[2:], "QOVX.WA", "QOVX.WA", "IDLE.WA")],
+        "tracked_symbols": [(name,) for name in (*SYMBOLS[2:], "QOVX.WA", "QOVX.WA", "IDLE.WA")],
         "watchlist": [("QOVX.WA",), ("FLAT.WA",), ("IDLE.WA",)],
         "exchange_info": [("X1", "Poland", "PLN"), ("X2", None, None)],
     }
