@@ -68,6 +68,8 @@ _OPTIONS = {
     "days": {"type": int, "help": "number of local dates to look back over"},
     "interval": {"help": "bar interval, such as 1m, 1h, 1d, 1wk or 1mo"},
     "intervals": {"nargs": "+", "help": "bar intervals, such as 1m, 1h, 1d, 1wk or 1mo"},
+    "lags": {"nargs": "+", "type": int, "help": "candidate lags, in minutes"},
+    "compact_before": {"type": date.fromisoformat, "help": "compact keyed facts of earlier days"},
     "columns": {"nargs": "+", "help": "tickers to export"},
     "limit": {"type": float, "help": "move, as a fraction of the last close, that raises an alert"},
     "tolerance_minutes": {"type": int, "help": "how far from its poll a message may be sent"},

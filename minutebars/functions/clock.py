@@ -64,6 +64,11 @@ def add_elapsed(instant: Column, minute_count: int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + minute_count * MICROS_PER_MINUTE)
 
 
+def whole_minutes_between(start: Column, end: Column) -> Column:
+    """The elapsed minutes from the instant ``start`` to the instant ``end``, rounded down."""
+    return F.floor((F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_MINUTE)
+
+
 def floor_instant(instant: Column, minute_count: int = 1) -> Column:
     """The start of the UTC-aligned span of ``minute_count`` minutes that holds ``instant``."""
     micros = F.unix_micros(instant)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from minutebars.functions import clock
 from minutebars.functions.intervals import BarInterval
 from minutebars.functions.numbers import all_of, is_finite
-from minutebars.operators.rows import latest_per_key
+from minutebars.operators.ordered import position_chunk, with_previous
+from minutebars.operators.rows import latest_per_key, lookup
 from minutebars.schemas import BAR, BAR_KEY, NUMBERS
 
 
@@ -74,6 +75,21 @@ def compact(stored: DataFrame) -> DataFrame:
     )
 
 
+def corrections(versions: DataFrame, position: str) -> DataFrame:
+    """The versions whose numbers differ from the ``previous`` ones of their key, by ``position``.
+
+    Rows that share a position must be copies. Few keys have two, and only those are put in order.
+    """
+    resent = (
+        versions.groupBy(*BAR_KEY)
+        .agg((F.min(position) < F.max(position)).alias("resent"))
+        .where("resent")
+    )
+    rivals = lookup(versions.select(position, *BAR.names), resent, BAR_KEY, "left_semi").distinct()
+    compared = with_previous(rivals, BAR_KEY, [position], position_chunk(position), numbers())
+    return compared.where(F.col("previous") != numbers())
+
+
 def merge_with_action(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of a key's stored and incoming bar the one with the higher ``seq``, with a ``merge_action``.
 

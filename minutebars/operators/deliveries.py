@@ -9,19 +9,28 @@ from minutebars.functions import clock
 from minutebars.functions.numbers import is_finite
 from minutebars.market import SCHEDULE, PollSchedule
 from minutebars.operators import ordered
-from minutebars.operators.bars import numbers, trade_week
+from minutebars.operators.bars import corrections, trade_week
 from minutebars.operators.polls import due_bars
 from minutebars.operators.rows import lookup
-from minutebars.schemas import BAR, BAR_KEY
+from minutebars.schemas import BAR, BAR_KEY, NUMBERS
 
 
 def distinct_versions(bars: DataFrame) -> DataFrame:
-    """The bars that differ from the one before them under the same key, numbered per key."""
+    """The bars that differ from the one before them under the same key, numbered per key.
+
+    An aggregate finds every key's first version. Only the few keys that were sent more than once
+    are put in order to find the others.
+    """
+    firsts = bars.groupBy(*BAR_KEY).agg(
+        F.min("seq").alias("seq"),
+        *(F.min_by(name, "seq").alias(name) for name in NUMBERS),
+        F.lit(1).alias("version_no"),
+    )
     chunk = ordered.position_chunk("seq")
-    compared = ordered.with_previous(bars, BAR_KEY, ["seq"], chunk, numbers())
-    changed = compared.where(~F.col("previous").eqNullSafe(numbers())).select("seq", *BAR.names)
-    numbered = ordered.with_row_number(changed, BAR_KEY, ["seq"], chunk, "version_no")
-    return numbered.withColumn("version_no", F.col("version_no").cast("int"))
+    changes = corrections(bars, "seq").drop("previous")
+    numbered = ordered.with_row_number(changes, BAR_KEY, ["seq"], chunk, "version_no")
+    later = numbered.withColumn("version_no", F.col("version_no").cast("int") + 1)
+    return firsts.unionByName(later).select("seq", *BAR.names, "version_no")
 
 
 def advancing_closes(bars: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.functions.clock import floor_clock, minute_of_day
+from minutebars.functions.markup import strip_space
 from minutebars.functions.numbers import all_of, any_of, is_finite
 from minutebars.market import SESSION_MINUTES
-from minutebars.operators.bars import has_key, numbers, trade_date, within_range
-from minutebars.operators.ordered import position_chunk, with_previous
-from minutebars.operators.rows import lookup, lookup_by_day
-from minutebars.schemas import BAR, BAR_KEY, NUMBERS, PRICES
+from minutebars.operators.bars import corrections, has_key, numbers, trade_date, within_range
+from minutebars.operators.rows import lookup_by_day
+from minutebars.schemas import BAR_KEY, NUMBERS, PRICES
 from minutebars.session import materialize
 
 
@@ -31,18 +31,7 @@ def violations(bars: DataFrame, session: range = SESSION_MINUTES) -> DataFrame:
 
 
 def revisions(stored: DataFrame) -> DataFrame:
-    """A row per number that a later load of a bar changed, with the old and the new value.
-
-    Few bars are ever loaded twice, and only those are put in order.
-    """
-    keyed = stored.where(has_key()).select("load_seq", *BAR.names)
-    reloaded = (
-        keyed.groupBy(*BAR_KEY)
-        .agg((F.min("load_seq") < F.max("load_seq")).alias("reloaded"))
-        .where("reloaded")
-    )
-    versions = lookup(keyed, reloaded, BAR_KEY, "left_semi").dropDuplicates(["load_seq"])
-    compared = with_previous(versions, BAR_KEY, ["load_seq"], position_chunk("load_seq"), numbers())
+    """A row per number that a later load of a bar changed, with the old and the new value."""
     fields = (
         F.struct(
             F.lit(name).alias("field_name"),
@@ -52,7 +41,7 @@ def revisions(stored: DataFrame) -> DataFrame:
         for name in NUMBERS
     )
     return (
-        compared.where(F.col("previous") != numbers())
+        corrections(stored.where(has_key()), "load_seq")
         .select("load_seq", *BAR_KEY, F.inline(F.array(*fields)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .select("load_seq", "field_name", *BAR_KEY, "old_value", "new_value")
@@ -116,6 +105,35 @@ def coverage(tracked: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def misspellings(tracked: DataFrame, stored: DataFrame) -> DataFrame:
+    """The untracked symbols that are a tracked one in another case or with white space around it.
+
+    ``recoverable_bars`` counts the minutes that only the misspelling has. Few rows are misspelled,
+    and they are picked before any shuffle.
+    """
+    keys = stored.where(has_key()).select(*BAR_KEY)
+    strays = materialize(
+        keys.withColumn("tracked_symbol", F.upper(strip_space(F.col("symbol"))))
+        .where(F.col("symbol") != F.col("tracked_symbol"))
+        .distinct()
+    )
+    proper_key = ["date", "tracked_symbol"]
+    twins = keys.toDF(*proper_key).join(strays, proper_key, "left_semi").distinct()
+    symbols = tracked.select("symbol").distinct()
+    return (
+        strays.join(twins.withColumn("twin", F.lit(True)), proper_key, "left")
+        .groupBy("symbol", "tracked_symbol")
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.count_if(F.col("twin").isNull()).alias("recoverable_bars"),
+            F.min("date").alias("first_bar"),
+            F.max("date").alias("last_bar"),
+        )
+        .join(symbols.toDF("tracked_symbol"), "tracked_symbol", "left_semi")
+        .join(symbols, "symbol", "left_anti")
+    )
+
+
 def orphan_keys(stored: DataFrame, companies: DataFrame, exchanges: DataFrame) -> DataFrame:
     """The keys that lead from facts to no company or from companies to no exchange.
 

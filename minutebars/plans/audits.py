@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from minutebars.operators import bars, gaps, messages, quality, ticks
+from minutebars.operators import bars, gaps, messages, quality, ticks, timing
 from minutebars.plans.inputs import read_bars, read_trades
 from minutebars.session import job_folder
 from minutebars.sources.landed import read_table
@@ -41,6 +43,16 @@ def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_misspelled_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored symbols that miss a tracked one only by case or padding, and the bars they hide.
+
+    Symbols compare exactly everywhere, so these bars are absent from their company's reports.
+    """
+    return quality.misspellings(
+        read_table(spark, data_dir, "tracked_symbols"), read_table(spark, data_dir, "stored_bars")
+    )
+
+
 def star_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broken links from facts to companies to exchanges, and the facts that each affects."""
     tables = ("stored_bars", "stock_info", "exchange_info")
@@ -60,6 +72,21 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.field_profile(read_table(spark, data_dir, "bar_messages"))
 
 
+def bar_restatements_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the provider still changes a bar of each age, which shows if the lag is safe.
+
+    The producer publishes a minute only once, so any later change never reaches the warehouse.
+    """
+    return timing.restatements_by_age(read_table(spark, data_dir, "watchlist_polls"))
+
+
+def tick_lateness_by_lag(
+    spark: SparkSession, data_dir: str, lags: Sequence[int] = (2, 5, 16, 60, 1440)
+) -> DataFrame:
+    """Per day, the trades and bars that live bar building would lose at each of several lags."""
+    return timing.lateness_by_lag(read_table(spark, data_dir, "trade_ticks"), lags)
+
+
 def ticks_against_last_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-check every trade's price against its symbol's last completed stored bar."""
     return ticks.against_last_bar(read_trades(spark, data_dir), read_bars(spark, data_dir))

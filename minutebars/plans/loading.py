@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,11 +175,13 @@ def load_warehouse_stream(
     keyed_store: Store | None = None,
     append_store: Store | None = None,
     every: str | None = None,
+    compact_before: date | None = None,
 ) -> DataFrame:
     """Feed facts and calendar to a keyed and an append-only store; sum up each sink per time.
 
     This is the consumer. It creates missing tables, quarantines invalid messages and lets each of
     the four sinks keep its own progress. If the keyed store is unreachable, the other two go on.
+    With ``compact_before``, it ends by gathering the keyed facts of earlier days into few files.
     """
     folder = job_folder(spark, out_dir)
     load = loader.WarehouseLoad(
@@ -188,6 +191,8 @@ def load_warehouse_stream(
         folder,
     )
     sinks = load.run(spark, every)
+    if compact_before and "fact_upsert" in sinks:
+        load.sinks["fact_upsert"].compact(spark, compact_before)
     return load.totals_by_time(spark, sinks)
 
 

@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-
-def build_session(app_name: str = "minutebars") -> SparkSession:
-    """A session for the command line. Master, memory and parallelism come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+# No result depends on these. They tidy up checkpoints, split hot join keys even at the price of
+# another shuffle, let streams share generated code and Python workers, and speed up planning.
+RECOMMENDED = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings. Master and memory come from ``spark-submit``."""
+    chosen = {**RECOMMENDED, **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -35,9 +35,10 @@ class Folder:
         """Whether any entry matches a glob ``pattern``."""
         return len(self._matches(pattern)) > 0
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob ``pattern``."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+    def values(self, name: str) -> list[str]:
+        """The sorted values of the entries that are called ``<name>=<value>``."""
+        entries = (status.getPath().getName() for status in self._matches(f"{name}=*"))
+        return [entry.partition("=")[2] for entry in entries]
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name among the entries that match a glob ``pattern``."""

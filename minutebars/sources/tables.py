@@ -1,8 +1,7 @@
 """Parquet tables that can be replaced, appended to and merged into, with one writer at a time.
 
-Parquet has no ``MERGE``, so a merge overwrites the partitions that hold a changed row. Doing that
-in place would lose them to a crash. The new rows therefore go to a staging table first, and the
-next write finishes copying whatever a crash left half done.
+Parquet has no ``MERGE``, so a merge finds the partitions that hold a changed row by a join, and
+overwrites just those.
 """
 
 from __future__ import annotations
@@ -10,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,10 @@ from minutebars.operators.rows import latest_per_key, no_rows
 from minutebars.session import cached
 from minutebars.sources.files import Folder
 from minutebars.sources.layout import DAY, LOAD, Layout
+from minutebars.sources.staging import Staging, write_partitions
 
-FIRST_LOAD = "base"
+# The load under which whole days are kept once they have been replaced or compacted.
+BASE_LOAD = "base"
 
 # Reduces rows to one for each value of the given columns.
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -55,7 +57,7 @@ class Table:
 
     def days(self, spark: SparkSession) -> list[str]:
         """The days that have a folder."""
-        return [name.partition("=")[2] for name in Folder(spark, self.path).names(f"{DAY}=*")]
+        return Folder(spark, self.path).values(DAY)
 
     def days_of(self, rows: DataFrame) -> list[str] | None:
         """The days on which ``rows`` fall, or None if the table has no partitions."""
@@ -77,28 +79,27 @@ class Table:
         """Append the rows whose key is not stored yet. Stored files are never rewritten."""
         spark = rows.sparkSession
         if self.is_empty(spark):
-            self._write(rows, "append")
+            write_partitions(rows, self.path, self.layout, "append")
             return
         with cached(rows):
             held = self.stored(spark, self.days_of(rows))
             unseen = rows.join(held, list(self.layout.key), "left_anti")
-            self._write(unseen, "append")
+            write_partitions(unseen, self.path, self.layout, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
-        spark = rows.sparkSession
-        self.recover(spark)
-        self._write(rows.withColumn(LOAD, F.lit(FIRST_LOAD)), "overwrite", "static")
-        if self.catalog_name and self.layout.partitions:
-            spark.sql(f"REPAIR TABLE {self.catalog_name} SYNC PARTITIONS")
+        self._settled_staging(rows.sparkSession)
+        write_partitions(_in_load(rows, BASE_LOAD), self.path, self.layout, "overwrite", "static")
+        self._sync_catalog(rows.sparkSession)
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless an earlier run has finished doing so."""
-        staging = self._staging(rows.sparkSession)
-        self.recover(rows.sparkSession)
-        if not staging.has("seeded"):
+        parent, _, name = self.path.rpartition("/")
+        beside = Folder(rows.sparkSession, parent)
+        if not beside.has(f"_{name}_seeded"):
             self.replace(rows)
-            staging.mark("seeded")
+            beside.mark(f"_{name}_seeded")
+        self._settled_staging(rows.sparkSession)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, each replacing an older version of its key. Repeating it is harmless."""
@@ -116,9 +117,9 @@ class Table:
         """
         spark = rows.sparkSession
         rows = rows.select(*self.layout.schema.names)
-        self.recover(spark)
+        staging = self._settled_staging(spark)
         if self.layout.by_load:
-            self._merge_by_load(rows, combine, load_id or str(uuid.uuid4()))
+            self._merge_by_load(rows, combine, load_id or str(uuid.uuid4()), staging)
         elif self.is_empty(spark):
             self.rewrite(rows, load_id=load_id)
         else:
@@ -131,41 +132,45 @@ class Table:
         self, rows: DataFrame, days: Sequence[str] | None = None, load_id: str | None = None
     ) -> None:
         """Make ``rows``, which may be read from this table, the content of ``days`` or of all."""
-        if self.layout.by_load:
-            raise ValueError("a table that is kept by load changes only by merging")
         spark = rows.sparkSession
+        staging = self._settled_staging(spark)
         if load_id is None and self.is_empty(spark):
-            self._write(rows, "overwrite")
+            self.replace(rows)
             return
-        held = self.days(spark)
-        self._overwrite_safely(rows, load_id, [day for day in held if days is None or day in days])
+        held = staging.hold(_in_load(rows, BASE_LOAD))
+        cleared = {day for day in self.days(spark) if days is None or day in days}
+        if cleared and not self.layout.by_load:
+            cleared -= set(self.days_of(held))
+        staging.commit(load_id or str(uuid.uuid4()), cleared)
+        self._sync_catalog(spark)
+
+    def compact(self, spark: SparkSession, before: date) -> list[str]:
+        """Gather the many small loads of each day ``before`` a date into one; returns those days.
+
+        A correction then rewrites its whole day, so leave out the days that still get many.
+        """
+        self._settled_staging(spark)
+        table = Folder(spark, self.path)
+        past = (day for day in self.days(spark) if day < before.isoformat())
+        scattered = [day for day in past if len(table.values(f"{DAY}={day}/{LOAD}")) > 1]
+        if scattered:
+            self.rewrite(self.stored(spark, scattered), scattered)
+        return scattered
 
     def has_applied(self, spark: SparkSession, load_id: str) -> bool:
         """Whether the last load that changed stored rows was ``load_id``."""
-        self.recover(spark)
-        return self._staging(spark).has(f"rows/_applied={load_id}")
-
-    def recover(self, spark: SparkSession) -> None:
-        """Copy staged rows that are complete, but not known to be applied, into the table."""
-        staging = self._staging(spark)
-        pending = staging.last_name("rows/_pending=*")
-        if pending is None:
-            return
-        staged = spark.read.schema(self.layout.stored_schema).parquet(f"{staging.uri}/rows")
-        self._write(staged, "overwrite")
-        for marker in staging.names("rows/_emptied=*"):
-            save(staged.drop(DAY).limit(0), f"{self.path}/{DAY}={marker.partition('=')[2]}")
-        staging.rename(f"rows/{pending}", f"rows/_applied={pending.partition('=')[2]}")
+        return self._settled_staging(spark).has_applied(load_id)
 
-    def _merge_by_load(self, rows: DataFrame, combine: Combine, load_id: str) -> None:
+    def _merge_by_load(
+        self, rows: DataFrame, combine: Combine, load_id: str, staging: Staging
+    ) -> None:
         """Put new keys in this load's own partitions, and rewrite only those that hold the others.
 
         An earlier attempt at this load is never read, only overwritten, so it cannot count twice.
         """
         spark, key = rows.sparkSession, list(self.layout.key)
-        as_new = rows.withColumn(LOAD, F.lit(load_id))
         if self.is_empty(spark):
-            self._write(as_new, "overwrite")
+            write_partitions(_in_load(rows, load_id), self.path, self.layout, "overwrite")
             self._register(spark, [(day, load_id) for day in self.days(spark)])
             return
         with cached(rows):
@@ -177,26 +182,17 @@ class Table:
                 affected = self._scan(spark, [f"{self.path}/{_folder(*home)}" for home in homes])
                 placed = rows.join(affected.select(*key, LOAD), key, "left").fillna({LOAD: load_id})
                 both = affected.select(*placed.columns).union(placed)
-                self._overwrite_safely(combine(both, [*key, LOAD]), load_id)
+                staging.hold(combine(both, [*key, LOAD]))
+                staging.commit(load_id)
             else:
-                self._write(as_new, "overwrite")
+                write_partitions(_in_load(rows, load_id), self.path, self.layout, "overwrite")
         self._register(spark, homes + [(day, load_id) for day in days])
 
-    def _overwrite_safely(
-        self, rows: DataFrame, load_id: str | None, replaced_days: Sequence[str] = ()
-    ) -> None:
-        """Overwrite the partitions of ``rows``, and empty the other ``replaced_days``."""
-        spark = rows.sparkSession
-        staging = self._staging(spark)
-        staged = save(self.layout.for_storage(rows), f"{staging.uri}/rows")
-        if replaced_days:
-            for day in set(replaced_days).difference(self.days_of(staged)):
-                staging.mark(f"rows/_emptied={day}")
-        staging.mark(f"rows/_pending={load_id or uuid.uuid4()}")
-        self.recover(spark)
-
-    def _staging(self, spark: SparkSession) -> Folder:
-        return Folder(spark, f"{self.path}_staging")
+    def _settled_staging(self, spark: SparkSession) -> Staging:
+        """The table's staging area, once any change that a crash interrupted has been finished."""
+        staging = Staging(spark, self.path, self.layout)
+        staging.finish()
+        return staging
 
     def _scan_days(self, spark: SparkSession, days: Sequence[str] | None) -> DataFrame:
         """Naming the days' folders, unlike filtering on them, avoids listing the whole table."""
@@ -211,22 +207,12 @@ class Table:
             return no_rows(spark, schema)
         return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _as_load(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        if not self.layout.by_load:
-            return rows
-        return rows.withColumn(LOAD, F.lit(load_id or _new_load_id()))
-
-    def _write(self, rows: DataFrame, mode: str, overwriting: str = "dynamic") -> None:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        partitions = self.layout.partitions
-        placed = self.layout.for_storage(rows)
-        if partitions:
-            placed = placed.hint("rebalance", *partitions)
-        writer = placed.write.mode(mode).option("partitionOverwriteMode", overwriting)
-        writer.partitionBy(*partitions).parquet(self.path)
+    def _sync_catalog(self, spark: SparkSession) -> None:
+        if self.catalog_name and self.layout.partitions:
+            spark.sql(f"REPAIR TABLE {self.catalog_name} SYNC PARTITIONS")
 
     def _register(self, spark: SparkSession, partitions: Sequence[tuple[str, str]]) -> None:
-        """Tell the catalog which of these days and loads exist, so that SQL sees their rows."""
+        """Tell the catalog which of these days and loads exist, without listing all the others."""
         if self.catalog_name is None:
             return
         table = Folder(spark, self.path)
@@ -239,5 +225,9 @@ class Table:
             spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
+def _in_load(rows: DataFrame, load_id: str) -> DataFrame:
+    return rows.withColumn(LOAD, F.lit(load_id))
+
+
 def _folder(day: str, load_id: str) -> str:
     return f"{DAY}={day}/{LOAD}={load_id}"

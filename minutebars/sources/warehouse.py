@@ -7,6 +7,7 @@ import os
 import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from functools import reduce
 from pathlib import Path
 from string import Template
@@ -146,6 +147,10 @@ class ConnectorTable:
         """Write each key's newest row, for a store in which a write replaces its primary key."""
         self.append(self.layout.winners(rows))
 
+    def compact(self, spark: SparkSession, before: date) -> list[str]:
+        """Nothing: a database looks after its own files."""
+        return []
+
 
 @dataclass(frozen=True)
 class ConnectorStore:

@@ -91,12 +91,11 @@ def daily_bars(bars: DataFrame, facts: Table, totals: Table) -> DataStreamWriter
     """
 
     def update(batch: DataFrame, _: str) -> None:
-        spark = batch.sparkSession
         with cached(batch):
             days = facts.days_of(batch)
             facts.upsert(batch)
-        totals.recover(spark)
-        totals.rewrite(daily(facts.stored(spark, days).where(is_sound())), days)
+        current = facts.stored(batch.sparkSession, days)
+        totals.rewrite(daily(current.where(is_sound())), days)
 
     return each_batch(bars.select(*facts.layout.schema.names), update)
 
@@ -123,16 +122,18 @@ def price_jump_alerts(
 ) -> DataStreamWriter:
     """Append an alert for each close that lies over ``limit`` from its symbol's last known one.
 
-    Alerts are stored before the last closes move on, so a batch that is redone loses none.
+    Alerts are stored before the last closes move on. A batch that is redone therefore either
+    finds the same closes and the same alerts again, or finds that it was finished.
     """
 
-    def update(batch: DataFrame, _: str) -> None:
+    def update(batch: DataFrame, load_id: str) -> None:
         spark = batch.sparkSession
-        last_closes.recover(spark)
+        if last_closes.has_applied(spark, load_id):
+            return
         known = last_closes.stored(spark).union(batch)
         with cached(deliveries.advancing_closes(known)) as closes:
             alerts.append_new(deliveries.price_jumps(closes, limit))
-            last_closes.rewrite(last_closes.layout.winners(closes))
+            last_closes.rewrite(last_closes.layout.winners(closes), load_id=load_id)
 
     return each_batch(bars.select(*LAST_CLOSES.schema.names), update)
 

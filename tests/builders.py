@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -61,7 +62,11 @@ def land(data_dir: Path, name: str, rows: Sequence[tuple] | pa.Table) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow(rows, LANDED[name])
-    pq.write_table(table, folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    number = len(list(folder.iterdir()))
+    file = folder / f"{number:04d}.parquet"
+    pq.write_table(table, file)
+    # Streams take files oldest first, so no two may share a time.
+    os.utime(file, (file.stat().st_mtime + number,) * 2)
 
 
 def payload(at: datetime, symbol: object = "AAA.WA", close: object = 10.5, **changes) -> bytes:
@@ -77,6 +82,11 @@ def message(seq: int, time: str, symbol: str = "AAA.WA", close: float | None = 1
     return seq, utc("2024-01-02 18:00"), payload(clock(f"2024-01-02 {time}"), symbol, close)
 
 
+def stored_bar(load_seq: int, at: datetime, symbol: str, close: float, volume: float = 1) -> tuple:
+    """A row of ``stored_bars`` whose four prices are equal."""
+    return load_seq, at, symbol, close, close, close, close, volume
+
+
 def listing_page(companies: Sequence[tuple[str, str]]) -> str:
     """A page that lists ``(name, ticker)`` pairs."""
     rows = (f"<tr><td>{name}</td><td>-</td><td>{ticker}</td></tr>" for name, ticker in companies)

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from minutebars.plans.sql import with_views
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of every table in ``data_dir``."""
@@ -44,9 +46,22 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name} differs: {first[0]} instead of {first[1]}")
 
 
+def query(statement: str, data_dir: str | Path) -> pa.Table:
+    """The result of ``statement``, which may mention the shared views, on ``data_dir``."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_views(statement)).to_arrow_table()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     """``result`` holds the rows, at least one, that ``statement`` gives on ``data_dir``."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_rows(result.toArrow(), expected)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it. Once ``rows`` were collected, it is the one that ran."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )

@@ -3,32 +3,48 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
+from minutebars.session import build_session
 from tests import odd_market
 
+# Every example is a Spark job, so there are few large ones and failures are not shrunk.
 settings.register_profile(
-    "spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 
+# Test jobs are too short for the JVM's optimizing compiler to pay off.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JOBS_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory) -> SparkSession:
     """A session in a zone that is neither UTC nor the exchange's, as no result may depend on it."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        "minutebars tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -44,8 +60,48 @@ def market_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_market_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd_market")
     odd_market.land_all(folder)
     return str(folder)
+
+
+@pytest.fixture(params=["odd_dir", "large_market_dir"])
+def any_dir(request) -> str:
+    """The odd market, and then the largest ordinary one."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def job_pool() -> Iterator[ThreadPoolExecutor]:
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def started_checks() -> dict[pytest.Item, Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, job_pool, started_checks) -> Callable[[Callable[[str], None]], None]:
+    """Run ``check(name)`` for a test that is parametrized by a job's ``name``.
+
+    One small job leaves most cores idle, so the first case of a test starts all selected cases.
+    Each case still passes or fails by itself.
+    """
+
+    def run(check: Callable[[str], None]) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case not in started_checks:
+                started_checks[case] = job_pool.submit(check, case.callspec.params["name"])
+        started_checks[request.node].result()
+
+    return run

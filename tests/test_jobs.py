@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from minutebars.cli import jobs
 from minutebars.plans import sql
 from tests.builders import LANDED, land
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
 JOBS = jobs()
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -20,17 +23,27 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+def check_against_sql(spark, data_dir: str, name: str) -> None:
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, sql.statement(name), data_dir)
+    plan = physical_plan(result)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
 @pytest.mark.parametrize("name", sql.stated_jobs())
-def test_job_matches_sql(spark, market_dir, name):
-    assert_matches_sql(JOBS[name](spark, market_dir), sql.statement(name), market_dir)
+def test_job_matches_sql(spark, market_dir, side_by_side, name):
+    side_by_side(partial(check_against_sql, spark, market_dir))
 
 
 @pytest.mark.parametrize("name", sql.stated_jobs())
-def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), sql.statement(name), odd_dir)
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, side_by_side, name):
+    side_by_side(partial(check_against_sql, spark, odd_dir))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    described_columns = 26 if name == "create_warehouse_schema" else 0
-    assert len(JOBS[name](spark, empty_dir).collect()) == described_columns
+def test_job_runs_on_empty_tables(spark, empty_dir, side_by_side, name):
+    def check(job: str) -> None:
+        described_columns = 26 if job == "create_warehouse_schema" else 0
+        assert len(JOBS[job](spark, empty_dir).collect()) == described_columns
+
+    side_by_side(check)
