@@ -32,14 +32,24 @@ def clock_seconds(clock: Column) -> Column:
     return (clock - _epoch()).cast("decimal(19, 6)")
 
 
+def clock_micros(clock: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to ``clock``."""
+    return F.unix_micros(as_utc_instant(clock))
+
+
 def earliness(clock: Column) -> Column:
     """A sort key that is larger the earlier ``clock`` is."""
     return _epoch() - clock
 
 
+def wall_micros(instant: Column, zone: str) -> Column:
+    """What the clocks of ``zone`` show at ``instant``, as microseconds from 1970-01-01 00:00."""
+    return F.unix_micros(F.from_utc_timestamp(instant, zone))
+
+
 def wall_clock(instant: Column, zone: str) -> Column:
     """What the clocks of ``zone`` show at ``instant``."""
-    return clock_from_micros(F.unix_micros(F.from_utc_timestamp(instant, zone)))
+    return clock_from_micros(wall_micros(instant, zone))
 
 
 def as_utc_instant(clock: Column) -> Column:

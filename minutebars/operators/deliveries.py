@@ -26,9 +26,8 @@ def distinct_versions(bars: DataFrame) -> DataFrame:
         *(F.min_by(name, "seq").alias(name) for name in NUMBERS),
         F.lit(1).alias("version_no"),
     )
-    chunk = ordered.position_chunk("seq")
     changes = corrections(bars, "seq").drop("previous")
-    numbered = ordered.with_row_number(changes, BAR_KEY, ["seq"], chunk, "version_no")
+    numbered = ordered.with_row_number(changes, BAR_KEY, ["seq"], F.col("chunk"), "version_no")
     later = numbered.withColumn("version_no", F.col("version_no").cast("int") + 1)
     return firsts.unionByName(later).select("seq", *BAR.names, "version_no")
 

@@ -19,13 +19,17 @@ from minutebars.functions import clock
 Fold = Callable[[str], Column]
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
-_POSITION_CHUNK_BITS = 22
+_WIDEST_POSITION_CHUNK = 4e6
 _SMALLEST_WEIGHT = 1e-180
 
 
-def position_chunk(name: str) -> Column:
-    """Chunks of a log position, each holding at most about four million distinct positions."""
-    return F.shiftright(name, _POSITION_CHUNK_BITS)
+def position_chunk_width(position: str) -> Column:
+    """Aggregate: a chunk width for a key's log positions, however densely these are numbered.
+
+    A key then has about as many chunks as rows in each, and no chunk has over four million.
+    """
+    span = F.max(position).cast("double") - F.min(position) + 1
+    return F.least(span / F.sqrt(F.count("*")), F.lit(_WIDEST_POSITION_CHUNK))
 
 
 def with_running(
@@ -65,7 +69,7 @@ def with_running(
 
 
 def with_row_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: Column, name: str
 ) -> DataFrame:
     """Number each key's rows from 1."""
     return with_running(rows, keys, order, chunk, {name: (F.sum, F.lit(1).cast("long"))})
@@ -130,9 +134,8 @@ def with_nearby_minutes(
     def day(offset: int) -> Column:
         return F.unix_date((F.col(time) + clock.minutes(offset)).cast("date"))
 
-    micros = F.unix_micros(clock.as_utc_instant(F.col(time)))
     return (
-        rows.withColumn("_micros", micros)
+        rows.withColumn("_micros", clock.clock_micros(F.col(time)))
         .withColumn("_chunk", F.explode(F.sequence(day(-after), day(before))))
         .withColumns(columns(Window.partitionBy(*keys, "_chunk").orderBy("_micros")))
         .where(F.col("_chunk") == day(0))
@@ -146,18 +149,31 @@ def as_of_join(
     """Give each event the other columns of its key's latest state at or before its ``time``.
 
     States must be unique per key and time. Events without one keep their row and get nulls. Both
-    sides are sorted into one timeline, so no event is ever paired with more than one state.
+    sides are sorted into one timeline, so no event is ever paired with more than one state. Every
+    chunk that has events is also given the last state from before it.
     """
     attributes = [name for name in states.columns if name not in (*keys, time)]
-    changes = states.select(
-        *keys, time, F.struct(time, *attributes).alias("_state"), F.lit(False).alias("_event")
-    )
-    timeline = events.withColumn("_event", F.lit(True)).unionByName(
-        changes, allowMissingColumns=True
+    happenings = events.withColumns({"_chunk": chunk, "_event": F.lit(True)})
+    state = F.struct(time, *attributes)
+    changes = states.select(*keys, chunk.alias("_chunk"), state.alias("_state"))
+
+    def latest_state(partition: Sequence[str], *order: str | Column) -> Column:
+        in_order = Window.partitionBy(*partition).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last("_state", ignorenulls=True).over(so_far)
+
+    chunk_starts = happenings.select(*keys, "_chunk", "_event").distinct()
+    chunk_ends = changes.groupBy(*keys, "_chunk").agg(F.max("_state").alias("_state"))
+    carried = (
+        chunk_starts.unionByName(chunk_ends, allowMissingColumns=True)
+        .withColumn("_state", latest_state(keys, "_chunk", F.asc_nulls_last("_event")))
+        .where("_event")
+        .drop("_event")
     )
-    latest = {"_state": (F.max, F.col("_state"))}
+    known = changes.unionByName(carried).withColumn(time, F.col("_state")[time])
     return (
-        with_running(timeline, keys, [time, "_event"], chunk, latest)
+        happenings.unionByName(known, allowMissingColumns=True)
+        .withColumn("_state", latest_state([*keys, "_chunk"], time, F.asc_nulls_first("_event")))
         .where("_event")
         .select(*events.columns, *(F.col("_state")[name].alias(name) for name in attributes))
     )

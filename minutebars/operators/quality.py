@@ -108,8 +108,7 @@ def coverage(tracked: DataFrame, stored: DataFrame) -> DataFrame:
 def misspellings(tracked: DataFrame, stored: DataFrame) -> DataFrame:
     """The untracked symbols that are a tracked one in another case or with white space around it.
 
-    ``recoverable_bars`` counts the minutes that only the misspelling has. Few rows are misspelled,
-    and they are picked before any shuffle.
+    ``recoverable_bars`` counts the minutes that only the misspelling has.
     """
     keys = stored.where(has_key()).select(*BAR_KEY)
     strays = materialize(
@@ -118,7 +117,7 @@ def misspellings(tracked: DataFrame, stored: DataFrame) -> DataFrame:
         .distinct()
     )
     proper_key = ["date", "tracked_symbol"]
-    twins = keys.toDF(*proper_key).join(strays, proper_key, "left_semi").distinct()
+    twins = keys.toDF(*proper_key).distinct().join(strays, proper_key, "left_semi")
     symbols = tracked.select("symbol").distinct()
     return (
         strays.join(twins.withColumn("twin", F.lit(True)), proper_key, "left")

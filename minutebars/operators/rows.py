@@ -28,10 +28,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join ``rows``, of which one key may hold a large part, to a ``table`` grouped by ``keys``.
 
     Adaptive execution broadcasts a table that proves small, and otherwise splits a large key over
-    many tasks. It splits only if both sides come straight from the join's own shuffle, which a
-    freshly grouped table would skip. Rebalancing it first restores that shape.
+    many tasks. It does neither if that would cost a shuffle, as it does when the join shares its
+    partitioning with the step before or after it. So the partitioning is hidden on both sides.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    joined = rows.join(_without_partitioning(table, keys), list(keys), how)
+    return _without_partitioning(joined, keys)
+
+
+def _without_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows. Keys that come out of a generator are new columns to the planner."""
+    others = (name for name in rows.columns if name not in keys)
+    return rows.select(F.inline(F.array(F.struct(*keys))), *others)
 
 
 def lookup_by_day(rows: DataFrame, days: DataFrame, day: str, how: str = "inner") -> DataFrame:
@@ -40,10 +47,11 @@ def lookup_by_day(rows: DataFrame, days: DataFrame, day: str, how: str = "inner"
 
 
 def evaluate_once(rows: DataFrame) -> DataFrame:
-    """The same rows, with later filters kept from being pushed below this point.
+    """The same rows, with later steps kept from being merged into the steps that compute them.
 
     Catalyst pushes a filter under a projection by copying the projected expressions into it, which
-    repeats a costly parse once per mention. It does not push filters under a generator.
+    repeats a costly parse once per mention. It also tailors an aggregate to each of its readers,
+    which then no longer share its shuffle. It does neither across a generator.
     """
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 

@@ -16,6 +16,7 @@ from minutebars.functions.numbers import is_positive
 from minutebars.market import ZONE
 from minutebars.operators import spans
 from minutebars.operators.ordered import as_of_join, with_running
+from minutebars.operators.rows import evaluate_once
 from minutebars.schemas import OHLCV
 
 # A symbol's trades are spread over tasks in chunks of this many minutes.
@@ -54,7 +55,8 @@ def interval_bars(rows: DataFrame, intervals: Sequence[str], zone: str = ZONE) -
     """
     wanted = [BarInterval.parse(label) for label in dict.fromkeys(intervals)]
     step = common_minutes(wanted)
-    steps = spans.every(rows.withColumn("shares", F.col("shares").cast("double")), step)
+    sized = rows.withColumn("shares", F.col("shares").cast("double"))
+    steps = evaluate_once(spans.every(sized, step))
     parts = [
         steps.withColumn("bar_interval", F.lit(interval.label))
         for interval in wanted
@@ -108,15 +110,15 @@ def running_vwap(rows: DataFrame, zone: str = ZONE) -> DataFrame:
 
 def against_last_bar(rows: DataFrame, bars: DataFrame, zone: str = ZONE) -> DataFrame:
     """Compare each trade's price with the close of its symbol's last completed minute bar."""
-    traded_at = clock.wall_clock(F.col("ts"), zone)
+    traded_at = clock.wall_micros(F.col("ts"), zone)
     events = rows.select("tick_id", "symbol", "price", traded_at.alias("at"))
     completed = bars.select(
         "symbol",
-        (F.col("date") + clock.minutes(1)).alias("at"),
+        (clock.clock_micros(F.col("date")) + clock.MICROS_PER_MINUTE).alias("at"),
         F.col("date").alias("bar_date"),
         F.col("close").alias("bar_close"),
     )
-    chunk = clock.floor_clock(F.col("at"), CHUNK_MINUTES)
+    chunk = F.floor(F.col("at") / (CHUNK_MINUTES * clock.MICROS_PER_MINUTE))
     return as_of_join(events, completed, ["symbol"], "at", chunk).select(
         "tick_id",
         "symbol",

@@ -5,9 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebars.operators import bars, messages, returns, ticks
-from minutebars.sources.landed import read_table, table_path
+from minutebars.sources.landed import read_table, table_bytes, table_path
 from minutebars.sources.topics import FolderTopic, Topic
 
+# Spark gives a task no less of a file than the first size. The second holds a second's scraping.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SCRAPING_TASK_BYTES = 128 * 2**10
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing pages. They compress so well that a small table is worth spreading over cores."""
+    pages = read_table(spark, data_dir, "listing_pages")
+    size = table_bytes(spark, data_dir, "listing_pages")
+    cores = spark.sparkContext.defaultParallelism
+    if not _SCRAPING_TASK_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
+        return pages
+    return pages.repartition(min(cores, size // _SCRAPING_TASK_BYTES + 1), "page_id")
+
 
 def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable trade once."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from minutebars.market import LISTING_TABLE_CLASS, SYMBOL_SUFFIX
 from minutebars.operators import companies, listings
+from minutebars.plans.inputs import read_pages
 from minutebars.schemas import COMPANY, INSTANT, LONG, struct
 from minutebars.session import job_folder
 from minutebars.sources.landed import read_table
@@ -26,7 +27,7 @@ def extract_listing_rows(
     spark: SparkSession, data_dir: str, table_class: str = LISTING_TABLE_CLASS
 ) -> DataFrame:
     """Every cell of the company table on every stored page."""
-    pages = read_table(spark, data_dir, "listing_pages").select("page_id", "html")
+    pages = read_pages(spark, data_dir).select("page_id", "html")
     return listings.table_rows(pages, table_class)
 
 
@@ -38,19 +39,19 @@ def refresh_symbol_list(
     suffix: str = SYMBOL_SUFFIX,
 ) -> DataFrame:
     """Scrape the stored pages into the table of symbols to poll, replacing any earlier one."""
-    pages = read_table(spark, data_dir, "listing_pages").select("page_id", "html")
+    pages = read_pages(spark, data_dir).select("page_id", "html")
     symbols = listings.listed_symbols(pages, table_class, suffix)
     return save(symbols, f"{job_folder(spark, out_dir)}/symbols")
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """New listings, delistings and renames between successive fetches of each page."""
-    return listings.changes(listings.listed_symbols(read_table(spark, data_dir, "listing_pages")))
+    return listings.changes(listings.listed_symbols(read_pages(spark, data_dir)))
 
 
 def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that belong to one company through chains of renames and ticker changes."""
-    pages = read_table(spark, data_dir, "listing_pages").select("html")
+    pages = read_pages(spark, data_dir).select("html")
     return listings.identity_groups(listings.listed_symbols(pages))
 
 
@@ -62,7 +63,7 @@ def merge_listing_into_stock_info(
     dimension = Table(f"{folder}/{COMPANIES}", KEYED[COMPANIES])
     dimension.seed(read_table(spark, data_dir, "stock_info"))
 
-    listed = listings.listed_symbols(read_table(spark, data_dir, "listing_pages"))
+    listed = listings.listed_symbols(read_pages(spark, data_dir))
     merged = companies.merge_names(dimension.read(spark), listings.newest_names(listed))
     outcome = save(merged, f"{folder}/listing_merge")
     dimension.rewrite(outcome)

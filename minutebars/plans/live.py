@@ -12,8 +12,7 @@ from minutebars.market import SCHEDULE, PollSchedule
 from minutebars.operators.deliveries import expected_bars
 from minutebars.plans.inputs import stream_bars
 from minutebars.session import job_folder
-from minutebars.sources.files import Folder
-from minutebars.sources.landed import read_table, stream_table, table_path
+from minutebars.sources.landed import read_table, stream_table, table_bytes
 from minutebars.sources.tables import Table
 from minutebars.sources.topics import Topic
 from minutebars.sources.warehouse import FACTS, KEYED
@@ -129,8 +128,8 @@ def stream_delivery_check(
 
 def _tick_runner(spark: SparkSession, data_dir: str, folder: str, every: str | None) -> Runner:
     """Tick ids are remembered on the heap only while catching up with a small feed."""
-    feed = Folder(spark, table_path(data_dir, "trade_ticks"))
-    return Runner(spark, folder, every, large_state=bool(every) or feed.size() > LARGE_FEED_BYTES)
+    large = bool(every) or table_bytes(spark, data_dir, "trade_ticks") > LARGE_FEED_BYTES
+    return Runner(spark, folder, every, large_state=large)
 
 
 def stream_ticks_to_bars(

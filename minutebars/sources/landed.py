@@ -29,6 +29,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a landed table's files."""
+    return Folder(spark, table_path(data_dir, name)).size()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All of a landed table."""
     reader = spark.read.schema(DECLARED[name]) if name in DECLARED else spark.read

@@ -2,50 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebars.session import ship_with_tasks
 
-ship_with_tasks(__name__)
-
-
-def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
-
-
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Let every task drop its own copies.
+def _thinned(rows: DataFrame, key: str) -> DataFrame:
+    """Let every task drop most of its own copies.
 
     Streaming de-duplication has no partial step, so all copies of a row would otherwise be
     shuffled to the one task that holds its state.
     """
-    return rows.mapInArrow(_distinct_in_batch, rows.schema)
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(first_of_each, rows.schema)
 
 
-def drop_copies(rows: DataFrame) -> DataFrame:
-    """Every distinct row once. All are remembered, so a copy may come at any time."""
-    return _thinned(rows).dropDuplicates()
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """A row per ``key``, a number or time that is never null. A copy may come however late."""
+    return _thinned(rows, key).dropDuplicates([key])
 
 
-def drop_recent_copies(
-    rows: DataFrame, key: Sequence[str], instant: Column, memory: str
-) -> DataFrame:
-    """Every ``key`` once, remembered until the newest ``instant`` is ``memory`` ahead of its own.
+def drop_recent_copies(rows: DataFrame, key: str, instant: Column, memory: str) -> DataFrame:
+    """A row per ``key``, remembered until the newest ``instant`` is ``memory`` ahead of its own.
 
     Copies must agree in ``instant``. A row that comes later than that is dropped, copy or not.
     """
     # The watermark starts at the epoch, and would drop rows up to then even from the first batch.
     event_time = F.greatest(instant, F.timestamp_seconds(F.lit(1)))
     return (
-        _thinned(rows)
+        _thinned(rows, key)
         .withColumn("event_time", event_time)
         .withWatermark("event_time", memory)
-        .dropDuplicates([*key, "event_time"])
+        .dropDuplicates([key, "event_time"])
         .drop("event_time")
     )

@@ -48,13 +48,13 @@ def calendar_upsert(bars: DataFrame, table: Sink) -> DataStreamWriter:
 
 def calendar_append(bars: DataFrame, table: Sink) -> DataStreamWriter:
     """Keep one calendar row per bar time in a table without a key, relying on the query's state."""
-    return table.append_stream(calendar_attributes(drop_copies(bar_times(bars))))
+    return table.append_stream(calendar_attributes(drop_copies(bar_times(bars), "datetime")))
 
 
 def recent_calendar_append(bars: DataFrame, table: Sink, memory: str) -> DataStreamWriter:
     """Like ``calendar_append``, but forget, and ignore, times ``memory`` behind the newest."""
     instant = as_utc_instant(F.col("datetime"))
-    times = drop_recent_copies(bar_times(bars), ["datetime"], instant, memory)
+    times = drop_recent_copies(bar_times(bars), "datetime", instant, memory)
     return table.append_stream(calendar_attributes(times))
 
 

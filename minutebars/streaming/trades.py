@@ -80,7 +80,7 @@ def timely_trades(ticks: DataFrame, since: Column, lag_minutes: int) -> DataFram
     Lateness is read from the tick itself, so it does not depend on how batches fall.
     """
     timely = usable_ticks(ticks).where(~_is_late(since, lag_minutes))
-    return drop_recent_copies(timely, ["tick_id"], F.col("received_at"), ARRIVAL_DISORDER)
+    return drop_recent_copies(timely, "tick_id", F.col("received_at"), ARRIVAL_DISORDER)
 
 
 def _each_batch_once(

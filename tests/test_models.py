@@ -180,8 +180,17 @@ def test_planted_feed_errors_are_flagged_and_a_split_is_not(spark):
 
     suspects = anomalies.suspect_bars(bars.sound_bars(frame(spark, rows, STORED_BAR)))
 
-    assert [(row.date, row.cause) for row in suspects.collect()] == [
-        (times[100], "isolated_price"),
-        (times[30], "wide_range"),
-        (times[200], "outsized_volume"),
+    assert tuples(suspects, "rank_no", "date", "cause") == [
+        (1, times[100], "isolated_price"),
+        (2, times[30], "wide_range"),
+        (3, times[200], "outsized_volume"),
     ]
+
+
+def test_hundredfold_prices_in_the_feed_are_among_few_suspects(spark, large_market_dir):
+    suspects = learning.score_anomalous_bars(spark, large_market_dir).toPandas()
+    sound = query("SELECT symbol, date, close FROM sound_bars", large_market_dir).to_pandas()
+    hundredfold = sound[sound.close > 50 * sound.groupby("symbol").close.transform("median")]
+    assert list(suspects.rank_no) == list(range(1, len(suspects) + 1))
+    assert len(suspects) < 0.01 * len(sound)
+    assert len(hundredfold.merge(suspects, on=["symbol", "date"])) >= 0.9 * len(hundredfold) > 0

@@ -45,9 +45,9 @@ def shuffle_keys(rows) -> list[list[str]]:
 )
 def test_hot_symbol_is_split_when_nothing_can_be_broadcast(spark, skewed, join):
     with overridden(spark, AS_IF_LARGE):
-        joined = join(skewed)
-        assert joined.toArrow().num_rows == 90_000
-    assert "skew=true" in physical_plan(joined)
+        regrouped = join(skewed).groupBy("symbol", "id").count()
+        assert regrouped.toArrow().num_rows == 90_000
+    assert "skew=true" in physical_plan(regrouped)
 
 
 def test_look_back_filters_at_the_scan(spark, market_dir):
@@ -88,6 +88,11 @@ def test_trades_are_never_shuffled_by_symbol_alone(spark, market_dir, job):
     assert "bar_start" in steps
 
 
+def test_all_intervals_share_one_grouping_of_the_trades(spark, market_dir):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(shuffle_keys(prices.ticks_to_interval_bars(spark, market_dir))) == 3
+
+
 def test_each_task_keeps_only_its_top_movers_before_the_shuffle(spark, market_dir):
     plan = physical_plan(markets.top_movers_daily(spark, market_dir))
     assert "row_number(), 10, Partial" in plan
