@@ -29,7 +29,7 @@ def distinct_versions(bars: DataFrame) -> DataFrame:
     changes = corrections(bars, "seq").drop("previous")
     numbered = ordered.with_row_number(changes, BAR_KEY, ["seq"], F.col("chunk"), "version_no")
     later = numbered.withColumn("version_no", F.col("version_no").cast("int") + 1)
-    return firsts.unionByName(later).select("seq", *BAR.names, "version_no")
+    return firsts.unionByName(later.drop("chunk")).select("seq", *BAR.names, "version_no")
 
 
 def advancing_closes(bars: DataFrame) -> DataFrame:
