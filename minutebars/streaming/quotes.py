@@ -72,6 +72,14 @@ DELIVERY_OUTCOMES = Layout(
     by_load=True,
 )
 
+# What a delivery event's number and time mean for each kind of event.
+_AS_POLL = {"id": "poll_id", "at": "polled_at"}
+_AS_MESSAGE = {"id": "seq", "at": "sent_at"}
+
+
+def _of_same_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return lookup(stored, batch.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
+
 
 def latest_quotes(bars: DataFrame, board: Table) -> DataStreamWriter:
     """Keep each symbol's newest bar and its count of messages, in one row of state per symbol."""
@@ -110,8 +118,7 @@ def distinct_versions(bars: DataFrame, versions: Table) -> DataStreamWriter:
     def update(batch: DataFrame, _: str) -> None:
         with cached(batch):
             held = versions.stored(batch.sparkSession, versions.days_of(batch))
-            earlier = lookup(held, batch.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
-            known = earlier.select(*batch.columns).union(batch)
+            known = _of_same_bars(held, batch).select(*batch.columns).union(batch)
             versions.append_new(deliveries.distinct_versions(known))
 
     return each_batch(bars.select("seq", *BAR.names), update)
@@ -147,23 +154,24 @@ def delivery_check(
     Unlike an outer stream-stream join, this reports the newest polls without waiting for a
     watermark, and it does not matter how far one stream runs ahead of the other.
     """
-    polled = expected.withColumnsRenamed({"poll_id": "id", "polled_at": "at"})
-    sent = bars.select(*BAR_KEY, F.col("seq").alias("id"), F.col("sent_at").alias("at"))
-    both = polled.withColumn("is_poll", F.lit(True)).unionByName(
-        sent.withColumn("is_poll", F.lit(False)), allowMissingColumns=True
-    )
+
+    def as_events(rows: DataFrame, names: dict[str, str], is_poll: bool) -> DataFrame:
+        common = {event_name: F.col(own_name) for event_name, own_name in names.items()}
+        return rows.withColumns({**common, "is_poll": F.lit(is_poll)})
+
+    polled, sent = as_events(expected, _AS_POLL, True), as_events(bars, _AS_MESSAGE, False)
+    both = polled.unionByName(sent, allowMissingColumns=True).select(*events.layout.schema.names)
 
     def update(batch: DataFrame, _: str) -> None:
-        with cached(batch.distinct()) as arrivals:
-            days = events.days_of(arrivals)
-            events.append_new(arrivals)
-            touched = arrivals.select(*BAR_KEY).distinct()
-            logged = lookup(events.stored(batch.sparkSession, days), touched, BAR_KEY, "left_semi")
-            matched = deliveries.match_deliveries(
-                logged.where("is_poll").withColumnsRenamed({"id": "poll_id", "at": "polled_at"}),
-                logged.where("NOT is_poll").withColumnsRenamed({"id": "seq", "at": "sent_at"}),
-                tolerance_minutes,
-            )
-            outcomes.upsert(matched)
+        with cached(batch):
+            events.append_new(batch.distinct())
+            same_days = events.stored(batch.sparkSession, events.days_of(batch))
+            with cached(_of_same_bars(same_days, batch)) as logged:
+                matched = deliveries.match_deliveries(
+                    logged.where("is_poll").withColumnsRenamed(_AS_POLL),
+                    logged.where("NOT is_poll").withColumnsRenamed(_AS_MESSAGE),
+                    tolerance_minutes,
+                )
+                outcomes.upsert(matched)
 
     return each_batch(both, update)
