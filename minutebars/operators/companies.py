@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from minutebars.functions.clock import floor_instant, local_date, local_midnight
+from minutebars.functions.clock import local_date, local_midnight
 from minutebars.market import ZONE
 from minutebars.operators import ordered
+from minutebars.operators.cuts import Cuts
 from minutebars.operators.rows import latest_per_key, lookup
-from minutebars.operators.ticks import CHUNK_MINUTES
 from minutebars.schemas import COMPANY_FIELDS
 from minutebars.session import materialize
 
@@ -85,9 +85,11 @@ def turnover_as_of(
         .groupBy("symbol", "trade_date", lookup_time.alias("ts"))
         .agg(tick_count, turnover)
     )
-    chunk = floor_instant(F.col("ts"), CHUNK_MINUTES)
+    timeline = lots.select("symbol", "ts").union(updates.select("symbol", "updated_at"))
+    cuts = Cuts.drawn_from(timeline, F.unix_micros("ts"), tie=F.lit(0))
+    lots, states = cuts.with_chunk(lots), cuts.with_chunk(states)
     return (
-        ordered.as_of_join(lots, states, ["symbol"], "ts", chunk)
+        ordered.as_of_join(lots, states, ["symbol"], "ts", F.col("chunk"))
         .groupBy("symbol", "trade_date", "updated")
         .agg(tick_count, turnover)
         .join(companies.select("symbol", placement("original")), "symbol", "left")

@@ -3,7 +3,8 @@
 A window partitioned by symbol sends a symbol's whole history to one task, and one symbol can be a
 third of the feed. These operators cut each key into *chunks*, such as days, work on the chunks in
 parallel, and pass only a few rows per chunk through a second, per-key window. Results equal those
-of the plain window. A chunk expression must never decrease along the order.
+of the plain window. A chunk expression must never decrease along the order. Where no calendar
+period is sure to fit a task, ``cuts`` derives the chunks from the data.
 """
 
 from __future__ import annotations
@@ -152,7 +153,7 @@ def as_of_join(
     sides are sorted into one timeline, so no event is ever paired with more than one state. Every
     chunk that has events is also given the last state from before it.
     """
-    attributes = [name for name in states.columns if name not in (*keys, time)]
+    attributes = [name for name in states.columns if name not in events.columns]
     happenings = events.withColumns({"_chunk": chunk, "_event": F.lit(True)})
     state = F.struct(time, *attributes)
     changes = states.select(*keys, chunk.alias("_chunk"), state.alias("_state"))

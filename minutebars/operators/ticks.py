@@ -15,12 +15,13 @@ from minutebars.functions.intervals import BarInterval, common_minutes
 from minutebars.functions.numbers import is_positive
 from minutebars.market import ZONE
 from minutebars.operators import spans
+from minutebars.operators.cuts import Cuts
 from minutebars.operators.ordered import as_of_join, with_running
 from minutebars.operators.rows import evaluate_once
 from minutebars.schemas import OHLCV
 
-# A symbol's trades are spread over tasks in chunks of this many minutes.
-CHUNK_MINUTES = 5
+# Stands in for the tick id of a bar, which comes before every trade of the same time.
+_BEFORE_ANY_TICK = -(2**63)
 
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:
@@ -83,24 +84,21 @@ def interval_bars(rows: DataFrame, intervals: Sequence[str], zone: str = ZONE) -
     )
 
 
-def running_vwap(rows: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Give each trade its day's volume, range and volume-weighted average price so far."""
+def running_vwap(ticks: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Give each usable tick its day's volume, range and volume-weighted average price so far."""
+    cuts = Cuts.drawn_from(ticks, F.unix_micros("ts"), F.col("tick_id"))
+    rows = cuts.with_chunk(trades(ticks))
+    rows = rows.withColumn("trade_date", clock.local_date(F.col("ts"), zone))
+    session = ["symbol", "trade_date"]
     totals = {
         "running_shares": (F.sum, F.col("shares")),
         "running_high": (F.max, F.col("price")),
         "running_low": (F.min, F.col("price")),
         "turnover": (F.sum, F.col("price") * F.col("shares")),
     }
-    return with_running(
-        rows.withColumn("trade_date", clock.local_date(F.col("ts"), zone)),
-        keys=["symbol", "trade_date"],
-        order=["ts", "tick_id"],
-        chunk=clock.floor_instant(F.col("ts"), CHUNK_MINUTES),
-        totals=totals,
-    ).select(
+    return with_running(rows, session, ["ts", "tick_id"], F.col("chunk"), totals).select(
         "tick_id",
-        "symbol",
-        "trade_date",
+        *session,
         "running_shares",
         "running_high",
         "running_low",
@@ -108,18 +106,19 @@ def running_vwap(rows: DataFrame, zone: str = ZONE) -> DataFrame:
     )
 
 
-def against_last_bar(rows: DataFrame, bars: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Compare each trade's price with the close of its symbol's last completed minute bar."""
+def against_last_bar(ticks: DataFrame, bars: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Compare each usable tick's price with the close of its symbol's last completed minute bar."""
     traded_at = clock.wall_micros(F.col("ts"), zone)
-    events = rows.select("tick_id", "symbol", "price", traded_at.alias("at"))
     completed = bars.select(
         "symbol",
         (clock.clock_micros(F.col("date")) + clock.MICROS_PER_MINUTE).alias("at"),
+        F.lit(_BEFORE_ANY_TICK).alias("tick_id"),
         F.col("date").alias("bar_date"),
         F.col("close").alias("bar_close"),
     )
-    chunk = F.floor(F.col("at") / (CHUNK_MINUTES * clock.MICROS_PER_MINUTE))
-    return as_of_join(events, completed, ["symbol"], "at", chunk).select(
+    cuts = Cuts.drawn_from(ticks.withColumn("at", traded_at), F.col("at"), F.col("tick_id"))
+    events = cuts.with_chunk(trades(ticks).withColumn("at", traded_at))
+    return as_of_join(events, cuts.with_chunk(completed), ["symbol"], "at", F.col("chunk")).select(
         "tick_id",
         "symbol",
         "bar_date",

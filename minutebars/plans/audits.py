@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebars.operators import bars, gaps, messages, quality, ticks, timing
-from minutebars.plans.inputs import read_bars, read_trades
+from minutebars.plans.inputs import read_bars
 from minutebars.session import job_folder
 from minutebars.sources.landed import read_table
 from minutebars.sources.tables import save
@@ -89,4 +89,5 @@ def tick_lateness_by_lag(
 
 def ticks_against_last_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-check every trade's price against its symbol's last completed stored bar."""
-    return ticks.against_last_bar(read_trades(spark, data_dir), read_bars(spark, data_dir))
+    feed = read_table(spark, data_dir, "trade_ticks")
+    return ticks.against_last_bar(feed, read_bars(spark, data_dir))

@@ -47,7 +47,7 @@ def ticks_to_interval_bars(
 
 def running_session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every trade the day's running volume, range and volume-weighted average price."""
-    return ticks.running_vwap(read_trades(spark, data_dir))
+    return ticks.running_vwap(read_table(spark, data_dir, "trade_ticks"))
 
 
 def daily_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from minutebars.operators.cuts import Cuts
 from minutebars.operators.polls import only_symbols
 from minutebars.operators.rows import lookup
-from minutebars.plans import audits, estimates, loading, markets, prices, publishing
+from minutebars.plans import audits, estimates, loading, markets, prices, publishing, sql
 from minutebars.session import overridden
-from tests.compare import physical_plan
+from tests import odd_market
+from tests.builders import land, utc
+from tests.compare import assert_matches_sql, physical_plan
 
 # Small rows then behave like a table that is too large to broadcast or to give to one task.
 AS_IF_LARGE = {
@@ -50,6 +54,27 @@ def test_hot_symbol_is_split_when_nothing_can_be_broadcast(spark, skewed, join):
     assert "skew=true" in physical_plan(regrouped)
 
 
+def test_one_crowded_instant_is_cut_into_small_chunks_in_order(skewed):
+    cuts = Cuts.drawn_from(skewed, micros=F.lit(0), tie=F.col("id"))
+    rows = cuts.with_chunk(skewed).orderBy("id").toPandas()
+    assert len(rows) == 90_000
+    assert rows.groupby("symbol").chunk.is_monotonic_increasing.all()
+    assert rows.groupby(["symbol", "chunk"]).size().max() < len(rows) / 10
+
+
+@pytest.mark.parametrize(
+    "job",
+    [prices.running_session_vwap, audits.ticks_against_last_bar, markets.sector_turnover_as_of],
+)
+def test_cutting_a_crowded_hour_changes_no_result(spark, tmp_path, job):
+    odd_market.land_all(tmp_path)
+    auction = utc("2024-12-31 23:00")
+    times = [auction + timedelta(seconds=max(0, number - 4_000) / 10) for number in range(8_000)]
+    crowd = [(number, "QOVX.WA", at, 9 + number % 7, 5, at) for number, at in enumerate(times)]
+    land(tmp_path, "trade_ticks", crowd)
+    assert_matches_sql(job(spark, str(tmp_path)), sql.statement(job.__name__), tmp_path)
+
+
 def test_look_back_filters_at_the_scan(spark, market_dir):
     with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(prices.bar_history_lookback(spark, market_dir))
