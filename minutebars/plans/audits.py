@@ -16,13 +16,20 @@ from minutebars.sources.tables import save
 def validate_bar_values(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store which rules of a one-minute price bar each current bar breaks."""
+    """Store which rules of a one-minute price bar each current bar breaks.
+
+    The rules are ``missing_value``, ``nonpositive_price``, ``outside_range``, ``negative_volume``,
+    ``off_minute`` and ``outside_session``.
+    """
     current = bars.current_bars(read_table(spark, data_dir, "stored_bars"))
     return save(quality.violations(current), f"{job_folder(spark, out_dir)}/bar_violations")
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every correction that was made to a stored bar, field by field."""
+    """Every correction that was made to a stored bar, field by field.
+
+    A bar that was merely resent gives no row, while a change back to an older value does.
+    """
     return quality.revisions(read_table(spark, data_dir, "stored_bars"))
 
 
@@ -32,12 +39,18 @@ def find_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of a session in which no symbol has a bar, which point to a stopped feed."""
+    """The stretches of a session in which no symbol has a bar, which point to a stopped feed.
+
+    Stretches under five minutes are ordinary lulls, and days without any bar are holidays.
+    """
     return gaps.feed_outages(read_table(spark, data_dir, "stored_bars"))
 
 
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the tracked symbols with the stored ones, exposing silent, stale and untracked."""
+    """Compare the tracked symbols with the stored ones, exposing silent, stale and untracked.
+
+    ``stale_days`` counts the market days since a symbol's last bar.
+    """
     return quality.coverage(
         read_table(spark, data_dir, "tracked_symbols"), read_table(spark, data_dir, "stored_bars")
     )
@@ -54,13 +67,19 @@ def find_misspelled_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The broken links from facts to companies to exchanges, and the facts that each affects."""
+    """The broken links from facts to companies to exchanges, and the facts that each affects.
+
+    Nothing enforces these links, and reports show the affected facts under nulls.
+    """
     tables = ("stored_bars", "stock_info", "exchange_info")
     return quality.orphan_keys(*(read_table(spark, data_dir, name) for name in tables))
 
 
 def reconcile_topic_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the warehouse holds what the topic delivered, on the days that both cover."""
+    """Check that the warehouse holds what the topic delivered, on the days that both cover.
+
+    Per day and symbol, it counts the bars that match, differ, or exist on one side only.
+    """
     return quality.reconcile(
         messages.latest_bars(read_table(spark, data_dir, "bar_messages")),
         bars.current_bars(read_table(spark, data_dir, "stored_bars")),
@@ -68,7 +87,10 @@ def reconcile_topic_with_warehouse(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that producers really send, which a fixed schema would hide."""
+    """The fields and types that producers really send, which a fixed schema would hide.
+
+    There is a row per day, field and JSON type, with its share of that day's messages.
+    """
     return messages.field_profile(read_table(spark, data_dir, "bar_messages"))
 
 
@@ -88,6 +110,9 @@ def tick_lateness_by_lag(
 
 
 def ticks_against_last_bar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-check every trade's price against its symbol's last completed stored bar."""
+    """Cross-check every trade's price against its symbol's last completed stored bar.
+
+    A ``price_ratio`` far from 1 points to an error in one of the two feeds.
+    """
     feed = read_table(spark, data_dir, "trade_ticks")
     return ticks.against_last_bar(feed, read_bars(spark, data_dir))

@@ -26,7 +26,11 @@ DATED_COMPANIES = Layout(
 def extract_listing_rows(
     spark: SparkSession, data_dir: str, table_class: str = LISTING_TABLE_CLASS
 ) -> DataFrame:
-    """Every cell of the company table on every stored page."""
+    """Every cell of the company table on every stored page.
+
+    There is a row per table row below the header, with the text of its cells as it stands. Pages
+    without the table give nothing.
+    """
     pages = read_pages(spark, data_dir).select("page_id", "html")
     return listings.table_rows(pages, table_class)
 
@@ -38,19 +42,31 @@ def refresh_symbol_list(
     table_class: str = LISTING_TABLE_CLASS,
     suffix: str = SYMBOL_SUFFIX,
 ) -> DataFrame:
-    """Scrape the stored pages into the table of symbols to poll, replacing any earlier one."""
+    """Scrape the stored pages into the table of symbols to poll, replacing any earlier one.
+
+    There is a row per table row with a ticker, so a symbol repeats across pages. Broken pages and
+    short rows are passed over.
+    """
     pages = read_pages(spark, data_dir).select("page_id", "html")
     symbols = listings.listed_symbols(pages, table_class, suffix)
     return save(symbols, f"{job_folder(spark, out_dir)}/symbols")
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New listings, delistings and renames between successive fetches of each page."""
+    """New listings, delistings and renames between successive fetches of each page.
+
+    A fetch without any company, such as an error page, is ignored rather than read as a mass
+    delisting.
+    """
     return listings.changes(listings.listed_symbols(read_pages(spark, data_dir)))
 
 
 def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that belong to one company through chains of renames and ticker changes."""
+    """The symbols that belong to one company through chains of renames and ticker changes.
+
+    Two symbols are linked if they were ever listed under one name. Joining on ``group_symbol``
+    brings their histories together.
+    """
     pages = read_pages(spark, data_dir).select("html")
     return listings.identity_groups(listings.listed_symbols(pages))
 
@@ -58,7 +74,11 @@ def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_listing_into_stock_info(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Add newly listed symbols to the company dimension and refresh its names."""
+    """Add newly listed symbols to the company dimension and refresh its names.
+
+    Only each address's newest page counts. Sector, industry and exchange are never changed, and
+    ``merge_action`` tells what this run did to each row.
+    """
     folder = job_folder(spark, out_dir)
     dimension = Table(f"{folder}/{COMPANIES}", KEYED[COMPANIES])
     dimension.seed(read_table(spark, data_dir, "stock_info"))
@@ -71,7 +91,11 @@ def merge_listing_into_stock_info(
 
 
 def upsert_stock_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply late and repeated company updates, so that each symbol has its newest record."""
+    """Apply late and repeated company updates, so that each symbol has its newest record.
+
+    An update is a whole record, so its nulls overwrite known values. Updates without a symbol are
+    set aside in a table of their own.
+    """
     folder = job_folder(spark, out_dir)
     dimension = Table(f"{folder}/current_stock_info", DATED_COMPANIES)
     never_updated = {"updated_at": F.lit(None).cast(INSTANT), "update_id": F.lit(None).cast(LONG)}
@@ -84,7 +108,10 @@ def upsert_stock_info(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stock_info_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every version of each company's description with the period in which it held."""
+    """Store every version of each company's description with the period in which it held.
+
+    Reports as of a past date join on these periods, which neither overlap nor leave gaps.
+    """
     history = companies.history(
         read_table(spark, data_dir, "stock_info"), read_table(spark, data_dir, "stock_info_updates")
     )

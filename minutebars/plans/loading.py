@@ -35,7 +35,10 @@ log = logging.getLogger(__name__)
 
 
 def decode_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as typed columns, with nulls where a payload or a field cannot be read."""
+    """Every message as typed columns, with nulls where a payload or a field cannot be read.
+
+    No message is dropped, and a field of the wrong type does not spoil the others.
+    """
     return messages.decode(read_table(spark, data_dir, "bar_messages")).select("seq", *BAR.names)
 
 
@@ -220,8 +223,5 @@ def listing_to_warehouse(
     runner.run(listed_topic=producer.publish_polls(answers, lambda: symbols, topic, schedule))
 
     bars = stream_bars(spark, data_dir, topic)
-    runner.run(
-        listed_facts=loader.fact_upsert(bars, facts),
-        listed_calendar=loader.calendar_upsert(bars, calendar),
-    )
+    runner.run(listed_facts=loader.keyed_upsert(bars, facts, calendar))
     return facts.read(spark)

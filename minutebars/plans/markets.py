@@ -24,7 +24,10 @@ def sector_daily_summary(
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each exchange's totals at every level of the calendar, from all time down to the day."""
+    """Each exchange's totals at every level of the calendar, from all time down to the day.
+
+    ``grain`` names the level, and the finer parts of the date are null.
+    """
     return reports.calendar_rollup(
         read_daily(spark, data_dir), read_table(spark, data_dir, "stock_info")
     )
@@ -57,19 +60,28 @@ def sector_index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each symbol's daily returns follow the whole market."""
+    """How strongly each symbol's daily returns follow the whole market.
+
+    The market's return is each day's median. A symbol needs ten returns.
+    """
     return returns.betas(read_returns(spark, data_dir))
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's correlation with each watchlist symbol, to find peers and hedges."""
+    """Every symbol's correlation with each watchlist symbol, to find peers and hedges.
+
+    A pair needs returns on 20 common days, and is correlated over just those.
+    """
     return returns.correlations_with(
         read_returns(spark, data_dir), read_table(spark, data_dir, "watchlist")
     )
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups within each industry whose prices move together, directly or through others."""
+    """The groups within each industry whose prices move together, directly or through others.
+
+    Two symbols are linked if their returns correlate above 0.75 over at least 15 common days.
+    """
     return comovement.comovement_groups(
         read_returns(spark, data_dir), read_table(spark, data_dir, "stock_info")
     )

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from minutebars.market import symbol_of
+from minutebars.market import ZONE, symbol_of
 from minutebars.operators import bars, corporate_actions, indicators, reports, returns, ticks
 from minutebars.operators.polls import only_symbols
 from minutebars.plans.inputs import read_bars, read_daily, read_trades
@@ -30,23 +30,39 @@ def bar_history_lookback(
     as_of: datetime = LOOKBACK_AS_OF,
     days: int = 1,
     interval: str = "1m",
+    zone: str = ZONE,
 ) -> DataFrame:
-    """The tracked symbols' bars of the last days, from the trades that were known at an instant."""
-    known = ticks.known_at(read_table(spark, data_dir, "trade_ticks"), as_of, days)
-    history = ticks.interval_bars(ticks.trades(known), [interval])
+    """The tracked symbols' bars of the last days, from the trades that were known at an instant.
+
+    It answers the producer's history request from raw trades. Trades that arrived after ``as_of``
+    are left out, so the answer can be reproduced later.
+    """
+    known = ticks.known_at(read_table(spark, data_dir, "trade_ticks"), as_of, days, zone)
+    history = ticks.interval_bars(ticks.trades(known), [interval], zone)
     tracked = only_symbols(history, read_table(spark, data_dir, "tracked_symbols"))
     return tracked.select("symbol", "bar_start", *OHLCV)
 
 
 def ticks_to_interval_bars(
-    spark: SparkSession, data_dir: str, intervals: Sequence[str] = ("1m", "1h", "1d")
+    spark: SparkSession,
+    data_dir: str,
+    intervals: Sequence[str] = ("1m", "1h", "1d"),
+    zone: str = ZONE,
 ) -> DataFrame:
-    """The whole bar history, built from the trades at each of several intervals."""
-    return ticks.interval_bars(read_trades(spark, data_dir), intervals)
+    """The whole bar history, built from the trades at each of several intervals.
+
+    ``bar_start`` is an instant and ``date`` its wall clock, so the hour that autumn repeats gives
+    two bars with one date.
+    """
+    return ticks.interval_bars(read_trades(spark, data_dir), intervals, zone)
 
 
 def running_session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every trade the day's running volume, range and volume-weighted average price."""
+    """Give every trade the day's running volume, range and volume-weighted average price.
+
+    This is the usual benchmark for executions. Trades count in the order in which they happened,
+    not in which they arrived.
+    """
     return ticks.running_vwap(read_table(spark, data_dir, "trade_ticks"))
 
 
@@ -58,12 +74,18 @@ def daily_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def resample_bars(
     spark: SparkSession, data_dir: str, intervals: Sequence[str] = ("5m", "15m", "1h", "1wk", "1mo")
 ) -> DataFrame:
-    """The stored minute bars at the coarser intervals that charts use."""
+    """The stored minute bars at the coarser intervals that charts use.
+
+    Intervals follow the wall clock. Weeks begin on Monday.
+    """
     return bars.resample(read_bars(spark, data_dir), intervals)
 
 
 def fill_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A regular minute series, with the last price carried through quiet minutes."""
+    """A regular minute series, with the last price carried through quiet minutes.
+
+    Nothing is carried overnight or backwards. ``minutes_stale`` tells the age of the price.
+    """
     return bars.minute_grid(read_bars(spark, data_dir))
 
 
@@ -85,7 +107,10 @@ def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's return, split into the overnight gap and the move during the day."""
+    """Each day's return, split into the overnight gap and the move during the day.
+
+    The previous day is the symbol's last one with bars, however old. Splits are not adjusted.
+    """
     return returns.with_returns(read_daily(spark, data_dir))
 
 
@@ -95,12 +120,18 @@ def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar's 20-bar moving average, volatility bands and high-low channel."""
+    """Every bar's 20-bar moving average, volatility bands and high-low channel.
+
+    The bands lie two standard deviations from the average. A symbol's first 19 bars have nulls.
+    """
     return indicators.price_bands(read_bars(spark, data_dir))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily volatility, measured from its bar-to-bar moves."""
+    """Each symbol's daily volatility, measured from its bar-to-bar moves.
+
+    Overnight moves do not count, and the figure is not annualised.
+    """
     return indicators.realized_volatility(read_bars(spark, data_dir))
 
 

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from minutebars.market import SCHEDULE, SYMBOL_SUFFIX, PollSchedule
+from minutebars.market import SCHEDULE, SYMBOL_SUFFIX, ZONE, PollSchedule
 from minutebars.operators import bars, corporate_actions, gaps, messages, polls
 from minutebars.schemas import BAR
 from minutebars.session import job_folder
@@ -17,30 +17,44 @@ from minutebars.streaming import producer
 from minutebars.streaming.runner import Runner
 
 
-def unpivot_wide_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watchlist's wide answers as one bar per poll, minute and symbol."""
+def unpivot_wide_history(
+    spark: SparkSession, data_dir: str, zone: str = ZONE, suffix: str = SYMBOL_SUFFIX
+) -> DataFrame:
+    """The watchlist's wide answers as one bar per poll, minute and symbol.
+
+    Empty cells, dividends and splits are dropped, and NaN becomes null.
+    """
     answers = read_table(spark, data_dir, "watchlist_polls")
-    return polls.long_bars(answers).select("poll_id", *BAR.names)
+    return polls.long_bars(answers, zone, suffix).select("poll_id", *BAR.names)
 
 
 def poll_gate_and_target(
     spark: SparkSession, data_dir: str, schedule: PollSchedule = SCHEDULE
 ) -> DataFrame:
-    """Explain each poll: did it pass the gate, which minute did it want, and did it get it?"""
+    """Explain each poll: did it pass the gate, which minute did it want, and did it get it?
+
+    This is the first place to look when a minute is missing from the topic.
+    """
     return polls.explain_polls(read_table(spark, data_dir, "universe_polls"), schedule)
 
 
 def audit_poll_schedule(
     spark: SparkSession, data_dir: str, schedule: PollSchedule = SCHEDULE
 ) -> DataFrame:
-    """Per day, how often the watchlist's poller missed or repeated a minute."""
+    """Per day, how often the watchlist's poller missed or repeated a minute.
+
+    Days without any poll are included, as they are the worst misses.
+    """
     return gaps.poll_audit(read_table(spark, data_dir, "watchlist_polls"), schedule)
 
 
 def extract_corporate_actions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the dividends and splits that the answers report and messages leave out."""
+    """Store the dividends and splits that the answers report and messages leave out.
+
+    Many polls report the same action. It counts once, with the amount that was reported last.
+    """
     actions = corporate_actions.actions(read_table(spark, data_dir, "universe_polls"))
     return save(actions, f"{job_folder(spark, out_dir)}/corporate_actions")
 
@@ -53,7 +67,10 @@ def publish_watchlist_bars(
     schedule: PollSchedule = SCHEDULE,
     suffix: str = SYMBOL_SUFFIX,
 ) -> DataFrame:
-    """Publish the delayed minute of every watchlist poll in trading hours; read the topic back."""
+    """Publish the delayed minute of every watchlist poll in trading hours; read the topic back.
+
+    This is the producer as a batch job. Every run publishes all due bars again.
+    """
     topic = topic or FolderTopic(f"{job_folder(spark, out_dir)}/topic")
     answers = read_table(spark, data_dir, "watchlist_polls")
     producer.publish_due(polls.due_bars(answers, schedule, suffix), topic)
@@ -69,7 +86,11 @@ def publish_universe_stream(
     every: str | None = None,
     batch_bytes: int | None = None,
 ) -> DataFrame:
-    """Publish the delayed minute of every tracked symbol as polls land; read the topic back."""
+    """Publish the delayed minute of every tracked symbol as polls land; read the topic back.
+
+    This is the producer as a stream. After a stop it carries on with the polls that it has not
+    published yet.
+    """
     folder = job_folder(spark, out_dir)
     topic = topic or FolderTopic(f"{folder}/topic")
     answers = stream_table(spark, data_dir, "universe_polls", batch_bytes)
@@ -82,7 +103,10 @@ def publish_universe_stream(
 def republish_stored_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: Topic | None = None
 ) -> DataFrame:
-    """Refill a topic with the warehouse's current bars, each at the position of its load."""
+    """Refill a topic with the warehouse's current bars, each at the position of its load.
+
+    This feeds a new consumer with more history than the live topic retains.
+    """
     topic = topic or FolderTopic(f"{job_folder(spark, out_dir)}/refilled_topic")
     current = bars.current_bars(read_table(spark, data_dir, "stored_bars"))
     producer.publish(current.withColumnRenamed("load_seq", "seq"), topic, order=["seq"])

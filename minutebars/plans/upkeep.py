@@ -30,7 +30,10 @@ _BEFORE_THE_TOPIC = -(2**63)
 def build_calendar_dimension(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the calendar dimension from the timestamps of the stored bars."""
+    """Rebuild the calendar dimension from the timestamps of the stored bars.
+
+    It holds only the timestamps that occur, and replaces any earlier calendar.
+    """
     calendar = Table(f"{job_folder(spark, out_dir)}/{CALENDAR}", KEYED[CALENDAR])
     calendar.replace(calendar_of(read_table(spark, data_dir, "stored_bars")))
     return calendar.read(spark)
@@ -39,7 +42,10 @@ def build_calendar_dimension(
 def compact_stored_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the keyed facts from the append-only ones, setting aside rows without a key."""
+    """Rebuild the keyed facts from the append-only ones, setting aside rows without a key.
+
+    Each key keeps the numbers that were loaded last, and counts its versions and its stored rows.
+    """
     folder = job_folder(spark, out_dir)
     stored = read_table(spark, data_dir, "stored_bars")
     compacted = Table(f"{folder}/compacted_bars", COMPACTED)
@@ -72,7 +78,11 @@ def backfill_missed_bars(
     out_dir: str | None = None,
     schedule: PollSchedule = SCHEDULE,
 ) -> DataFrame:
-    """Recover the bars that some poll returned but that reached neither topic nor warehouse."""
+    """Recover the bars that some poll returned but that reached neither topic nor warehouse.
+
+    An answer also holds the minutes before its own, so later polls cover for a skipped one. The
+    bars are appended to a backfill table, once.
+    """
     offered = polls.settled_bars(
         read_table(spark, data_dir, "universe_polls"),
         read_table(spark, data_dir, "tracked_symbols"),

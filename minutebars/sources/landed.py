@@ -55,7 +55,8 @@ def stream_files(
     A micro-batch takes all files that are waiting, or about ``batch_bytes`` of them. Set that only
     where files land in the feed's own order.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    # By default Spark passes over a file that lands with a modification time of over a week ago.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if Folder(spark, path).is_file():

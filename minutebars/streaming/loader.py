@@ -18,6 +18,7 @@ from minutebars.functions.clock import as_utc_instant
 from minutebars.operators import messages
 from minutebars.operators.calendar import bar_times, calendar_attributes, calendar_of
 from minutebars.operators.rows import no_rows
+from minutebars.session import cached
 from minutebars.sources.layout import Layout
 from minutebars.sources.tables import Table
 from minutebars.sources.topics import Topic
@@ -46,6 +47,17 @@ def calendar_upsert(bars: DataFrame, table: Sink) -> DataStreamWriter:
     return each_batch(bars.select("date"), lambda batch, _: table.upsert(calendar_of(batch)))
 
 
+def keyed_upsert(bars: DataFrame, facts: Sink, calendar: Sink) -> DataStreamWriter:
+    """Feed both keyed tables from one read. The calendar goes first, so no fact lacks its row."""
+
+    def update(batch: DataFrame, _: str) -> None:
+        with cached(batch):
+            calendar.upsert(calendar_of(batch))
+            facts.upsert(batch)
+
+    return each_batch(bars, update)
+
+
 def calendar_append(bars: DataFrame, table: Sink) -> DataStreamWriter:
     """Keep one calendar row per bar time in a table without a key, relying on the query's state."""
     return table.append_stream(calendar_attributes(drop_copies(bar_times(bars), "datetime")))

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
+from minutebars.market import NAMESPACE
 from minutebars.session import build_session
 from tests import odd_market
 
@@ -78,6 +79,13 @@ def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def default_namespace(spark) -> Iterator[str]:
+    """Lets a module's tests create the default namespace, and frees it for the next module."""
+    yield NAMESPACE
+    spark.sql(f"DROP DATABASE IF EXISTS {NAMESPACE} CASCADE")
+
+
 @pytest.fixture(scope="module")
 def job_pool() -> Iterator[ThreadPoolExecutor]:
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)

@@ -30,6 +30,8 @@ EDGES = [
     clock("2024-12-31 23:00"),
     clock("2025-01-01 00:00"),
 ]
+# The start and the end, in UTC, of the default look-back.
+LOOKBACK_EDGES = [clock("2025-01-14 23:00"), clock("2025-01-15 15:00")]
 POLLED_MINUTES = [
     clock(f"{day} {time}")
     for day in ("2024-10-27", "2024-12-30", "2025-01-04")
@@ -41,9 +43,9 @@ def _number(random: Random) -> float | None:
     return random.choice(BAD_NUMBERS if random.random() < 0.1 else [10.0, 10.125, 10.5, 1 / 3])
 
 
-def _near_an_edge(random: Random) -> datetime:
+def _near_an_edge(random: Random, edges: list[datetime] = EDGES) -> datetime:
     offset = random.choice([0 * SECOND] * 9 + [MICROSECOND, 30 * SECOND])
-    return random.choice(EDGES) + random.randint(-35, 35) * MINUTE + offset
+    return random.choice(edges) + random.randint(-35, 35) * MINUTE + offset
 
 
 def _with_copies(random: Random, rows: list[tuple]) -> list[tuple]:
@@ -55,8 +57,8 @@ def trade_ticks(random: Random) -> list[tuple]:
     lag = 16 * MINUTE
     delays = [0 * SECOND, SECOND, 9 * MINUTE, lag - MICROSECOND, lag, -9000 * MINUTE]
     rows = []
-    for tick_id in random.sample(range(-(2**62), 2**62 - 1), 1200):
-        ts = utc(_near_an_edge(random).isoformat())
+    for tick_id in random.sample(range(-(2**62), 2**62 - 1), 1600):
+        ts = utc(_near_an_edge(random, EDGES + LOOKBACK_EDGES).isoformat())
         shares = random.choice([1, 1, 5, 70, 3_000_000_000, 0, -4, None])
         stamped = None if random.random() < 0.02 else ts
         symbol = random.choice(ANY_SYMBOL)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -19,6 +20,12 @@ def test_every_job_explains_itself(capsys, name):
     assert "data_dir" in capsys.readouterr().out
 
 
+def test_job_catalogue_is_up_to_date():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    for name, job in cli.jobs().items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0]} |" in catalogue
+
+
 def test_producer_options_reach_the_consumer_through_a_topic(spark, odd_dir, tmp_path):
     topic, result = f"--topic={tmp_path}/topic", f"{tmp_path}/result"
     gate = ["--zone=UTC", "--first-poll=08:16", "--last-poll=08:16", "--weekdays-only"]

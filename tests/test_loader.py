@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -147,6 +148,15 @@ def test_compacted_facts_stay_visible_to_sql(spark, tmp_path):
     assert count_by_sql(spark, store, FACTS) == 4
 
 
+def test_file_that_lands_with_an_old_time_is_still_loaded(spark, tmp_path):
+    land(tmp_path, "bar_messages", BATCHES[0])
+    loading.stream_fact_append(spark, str(tmp_path), f"{tmp_path}/out")
+    land(tmp_path, "bar_messages", BATCHES[2])
+    os.utime(tmp_path / "bar_messages.parquet" / "0001.parquet", (1, 1))
+    assert loading.stream_fact_append(spark, str(tmp_path), f"{tmp_path}/out").count() == 4
+
+
+@pytest.mark.usefixtures("default_namespace")
 def test_namespace_that_lives_elsewhere_is_not_taken_over(spark, odd_dir, tmp_path):
     loading.create_warehouse_schema(spark, odd_dir, f"{tmp_path}/first")
     assert len(spark.catalog.listTables("dw_stock")) == 4

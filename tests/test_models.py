@@ -14,7 +14,7 @@ from minutebars.models import anomalies, forecasts, sectors
 from minutebars.operators import bars, factors
 from minutebars.plans import learning, markets
 from minutebars.plans.inputs import read_bars, read_daily, read_returns
-from minutebars.schemas import STORED_BAR
+from minutebars.schemas import PRICES, STORED_BAR
 from minutebars.sources.landed import read_table
 from tests.builders import clock, frame, stored_bar, tuples
 from tests.compare import assert_same_rows, query
@@ -187,10 +187,15 @@ def test_planted_feed_errors_are_flagged_and_a_split_is_not(spark):
     ]
 
 
-def test_hundredfold_prices_in_the_feed_are_among_few_suspects(spark, large_market_dir):
-    suspects = learning.score_anomalous_bars(spark, large_market_dir).toPandas()
-    sound = query("SELECT symbol, date, close FROM sound_bars", large_market_dir).to_pandas()
-    hundredfold = sound[sound.close > 50 * sound.groupby("symbol").close.transform("median")]
-    assert list(suspects.rank_no) == list(range(1, len(suspects) + 1))
-    assert len(suspects) < 0.01 * len(sound)
-    assert len(hundredfold.merge(suspects, on=["symbol", "date"])) >= 0.9 * len(hundredfold) > 0
+def test_decimal_errors_planted_in_the_feed_top_the_ranking(spark, large_market_dir):
+    planted = F.pmod(F.xxhash64("symbol", "date"), F.lit(1_000)) == 0
+    factor = F.when(planted, F.when(F.minute("date") < 30, 10).otherwise(0.1)).otherwise(1)
+    feed = read_bars(spark, large_market_dir)
+    damaged = feed.withColumns({name: F.col(name) * factor for name in PRICES})
+
+    ranking = anomalies.suspect_bars(damaged).withColumn("planted", planted).toPandas()
+
+    error_count = feed.where(planted).count()
+    assert list(ranking.rank_no) == list(range(1, len(ranking) + 1))
+    assert ranking.planted[:error_count].sum() >= 0.95 * error_count > 0
+    assert len(ranking) < 0.01 * feed.count()

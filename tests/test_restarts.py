@@ -69,6 +69,7 @@ def test_stream_survives_stops_and_redone_batches(spark, tmp_path, side_by_side,
     side_by_side(partial(check_stream_with_crashes, spark, tmp_path))
 
 
+@pytest.mark.usefixtures("default_namespace")
 @pytest.mark.parametrize("name", BATCH_WRITERS)
 def test_rerun_in_the_same_folder_changes_nothing(spark, odd_dir, tmp_path, side_by_side, name):
     def check(job: str) -> None:
