@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 # No result depends on these. They tidy up checkpoints, split hot join keys even at the price of
 # another shuffle, let streams share generated code and Python workers, and speed up planning.
@@ -61,7 +62,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the cache for several actions. Lost blocks are recomputed."""
-    rows.persist()
+    # Without this, even a small batch is cached in as many pieces as there are shuffle partitions.
+    with overridden(rows.sparkSession, {_ADAPTIVE_CACHE: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -11,6 +11,7 @@ from datetime import date
 from functools import reduce
 from pathlib import Path
 from string import Template
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,8 @@ class FolderStore:
         root = Folder(spark, self.root)
         root.create()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {{at}}", at=root.uri)
-        location = Folder(spark, spark.catalog.getDatabase(f"`{self.namespace}`").locationUri).uri
+        database = spark.catalog.getDatabase(f"`{self.namespace}`")
+        location = Folder(spark, unquote(database.locationUri)).uri
         if location != root.uri:
             raise ValueError(f"the namespace {self.namespace} already lives in {location}")
         for name in layouts:

@@ -158,7 +158,7 @@ def test_file_that_lands_with_an_old_time_is_still_loaded(spark, tmp_path):
 
 @pytest.mark.usefixtures("default_namespace")
 def test_namespace_that_lives_elsewhere_is_not_taken_over(spark, odd_dir, tmp_path):
-    loading.create_warehouse_schema(spark, odd_dir, f"{tmp_path}/first")
+    loading.create_warehouse_schema(spark, odd_dir, f"{tmp_path}/first store")
     assert len(spark.catalog.listTables("dw_stock")) == 4
     with pytest.raises(ValueError, match="already lives in"):
         FolderStore(f"{tmp_path}/second").create(spark)
