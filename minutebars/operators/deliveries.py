@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions import clock
@@ -14,6 +14,9 @@ from minutebars.operators.polls import due_bars
 from minutebars.operators.rows import lookup
 from minutebars.schemas import BAR, BAR_KEY, NUMBERS
 
+# The polls and messages of one bar are spread over tasks in chunks of a tenth of a second.
+_CHUNK_MICROS = 100_000
+
 
 def distinct_versions(bars: DataFrame) -> DataFrame:
     """The bars that differ from the one before them under the same key, numbered per key.
@@ -72,34 +75,42 @@ def expected_bars(polls: DataFrame, schedule: PollSchedule = SCHEDULE) -> DataFr
 def match_deliveries(expected: DataFrame, sent: DataFrame, tolerance_minutes: int) -> DataFrame:
     """Count the messages of each expected bar that were sent within the tolerance of its poll.
 
-    Messages are reduced before they meet the polls. Those sent at a time that suits all polls of
-    their bar become one row and those that suit none are dropped, however many there are.
+    ``expected`` holds each poll's bar once. All polls of a bar fall within one minute, so each of
+    their windows includes the first poll's time. Two running totals that start there, one backwards
+    and one forwards, count every window without pairing polls with messages.
     """
-    key = list(BAR_KEY)
-    sent_at = F.col("sent_at")
-
-    def within(earliest_poll: str, latest_poll: str) -> Column:
-        return sent_at.between(
-            clock.add_elapsed(F.col(earliest_poll), -tolerance_minutes),
-            clock.add_elapsed(F.col(latest_poll), tolerance_minutes),
-        )
-
-    polled = expected.groupBy(*key).agg(
-        F.min("polled_at").alias("first_poll"), F.max("polled_at").alias("last_poll")
-    )
-    stands_for = F.when(within("last_poll", "first_poll"), F.col("first_poll")).otherwise(sent_at)
+    if tolerance_minutes < 1:
+        raise ValueError("the tolerance must be at least one minute")
+    bar, direction = [*BAR_KEY, "ts"], F.col("direction")
+    tolerance = tolerance_minutes * clock.MICROS_PER_MINUTE
+    folds = {"match_count": F.sum, "first_seq": F.min}
+
+    centres = expected.groupBy(*bar).agg(F.unix_micros(F.min("polled_at")).alias("centre"))
+    offset = F.unix_micros("sent_at") - F.col("centre")
     arrivals = (
-        lookup(sent, polled, key)
-        .where(within("first_poll", "last_poll"))
-        .groupBy(*(F.col(name).alias(f"sent_{name}") for name in key), stands_for.alias("sent_at"))
-        .agg(F.count("*").alias("messages"), F.min("seq").alias("seq"))
+        lookup(sent.select(*BAR_KEY, "seq", "sent_at"), centres, BAR_KEY)
+        .where(F.abs(offset) <= tolerance + clock.MICROS_PER_MINUTE)
+        .withColumn("direction", F.when(offset > 0, 1).otherwise(-1))
+        .groupBy(*bar, direction, (direction * F.unix_micros("sent_at")).alias("reach"))
+        .agg(F.count("*").alias("match_count"), F.min("seq").alias("first_seq"))
     )
-    same_bar = [F.col(name) == F.col(f"sent_{name}") for name in key]
-    return (
-        expected.join(arrivals, [*same_bar, within("polled_at", "polled_at")], "left")
-        .groupBy("poll_id", "ts", *key)
-        .agg(
-            F.coalesce(F.sum("messages"), F.lit(0)).alias("match_count"),
-            F.min("seq").alias("first_seq"),
-        )
+    window_ends = (
+        expected.select(*bar, "polled_at", F.lit(0).alias("match_count"))
+        .distinct()
+        .withColumn("direction", F.explode(F.lit([-1, 1])))
+        .withColumn("reach", direction * F.unix_micros("polled_at") + tolerance)
+    )
+    counted = ordered.with_running(
+        arrivals.unionByName(window_ends, allowMissingColumns=True),
+        keys=[*bar, "direction"],
+        order=["reach", F.asc_nulls_first("polled_at")],
+        chunk=F.floor(F.col("reach") / _CHUNK_MICROS),
+        totals={name: (fold, F.col(name)) for name, fold in folds.items()},
+    )
+    window = ["symbol", "ts", "polled_at"]
+    totals = (
+        counted.where(F.col("polled_at").isNotNull())
+        .groupBy(*window)
+        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
     )
+    return lookup(expected, totals, window).select("poll_id", "ts", "symbol", *folds)
