@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from itertools import count
 
 import numpy as np
@@ -15,6 +15,8 @@ from minutebars.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+LINKS_PER_TASK = 500_000
+
 
 def smallest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For each of the nodes ``0 .. size - 1``, the smallest node that the links connect it to."""
@@ -27,29 +29,29 @@ def smallest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.nda
     return root
 
 
-def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every node of a batch of links, the lowest-ranked node it reaches within that batch."""
-    for batch in batches:
-        ends = pa.concat_arrays([batch["left"], batch["right"]])
-        ranks = pa.concat_arrays([batch["left_rank"], batch["right_rank"]])
-        codes = ends.dictionary_encode().indices.to_numpy()
-        mention = np.unique(codes, return_index=True)[1]
-        by_rank = np.argsort(ranks.to_numpy()[mention])
-        left, right = np.split(np.argsort(by_rank)[codes], 2)
-        nodes = mention[by_rank]
-        leaders = nodes[smallest_connected(left, right, len(nodes))]
-        yield pa.record_batch(
-            {"node": ends.take(nodes), "leader": ends.take(leaders), "rank": ranks.take(leaders)}
-        )
+def _local_leaders(links: pa.Table) -> pa.Table:
+    """For every node of some links, the lowest-ranked node that it reaches by those links."""
+    ends = pa.concat_arrays(links["left"].chunks + links["right"].chunks)
+    ranks = pa.concat_arrays(links["left_rank"].chunks + links["right_rank"].chunks)
+    codes = ends.dictionary_encode().indices.to_numpy()
+    mention = np.unique(codes, return_index=True)[1]
+    by_rank = np.argsort(ranks.to_numpy()[mention])
+    left, right = np.split(np.argsort(by_rank)[codes], 2)
+    nodes = mention[by_rank]
+    leaders = nodes[smallest_connected(left, right, len(nodes))]
+    return pa.table(
+        {"node": ends.take(nodes), "leader": ends.take(leaders), "rank": ranks.take(leaders)}
+    )
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _leaders(links: DataFrame, seed: int, parts: int) -> DataFrame:
     """Let every linked node follow the lowest-ranked node near it, under a fresh ranking."""
     node_type = links.schema["left"].dataType.simpleString()
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("left", "right")}
     return (
-        links.withColumns(ranks)
-        .mapInArrow(_local_leaders, f"node {node_type}, leader {node_type}, rank long")
+        links.withColumns({**ranks, "part": F.pmod(F.xxhash64("left", "right"), F.lit(parts))})
+        .groupBy("part")
+        .applyInArrow(_local_leaders, f"node {node_type}, leader {node_type}, rank long")
         .groupBy("node")
         .agg(F.min_by("leader", "rank").alias("leader"))
     )
@@ -62,22 +64,27 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, column: str) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, links: DataFrame, column: str, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Add a ``component`` label that nodes share exactly if a chain of links joins them.
 
     ``links`` has the columns ``left`` and ``right``. The graph is contracted by random ranks (see
     Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), so even a long
     chain needs only logarithmically many passes, and the links never grow. A hub's links stay
-    spread over tasks: only one row per node and batch is shuffled to choose its leader.
+    spread over tasks: only one row per node and task is shuffled to choose its leader.
     """
     labelled = nodes.withColumn("component", F.col(column))
     for seed in count():
         ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
         links = materialize(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
-        if links.isEmpty():
+        parts = math.ceil(links.count() / links_per_task)
+        if parts > 0:
+            leaders = materialize(_leaders(links, seed, parts))
+            labelled = _follow(labelled, "component", leaders)
+        # A single part has seen every link, so contracting by its leaders would leave none.
+        if parts <= 1:
             break
-        leaders = materialize(_leaders(links, seed))
-        labelled = _follow(labelled, "component", leaders)
         links = _follow(_follow(links, "left", leaders), "right", leaders)
     return labelled
 
