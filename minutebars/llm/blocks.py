@@ -78,7 +78,8 @@ class Blocks:
             .groupBy("bucket")
             .applyInArrow(_answers, "block long, bucket long, counts binary")
         )
-        return self._grouped(self.docs).cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+        answered = self._grouped(self.docs).cogroup(answers.groupBy("block"))
+        return answered.applyInArrow(finish, schema)
 
     def with_rows(
         self, rows: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -128,4 +129,5 @@ def _answers(questions: pa.Table) -> pa.Table:
     key = np.unique(keys, return_inverse=True)[1]
     totals = np.bincount(key, unpacked(questions["counts"], np.uint32)[0])
     totals = np.minimum(totals, np.iinfo(np.uint32).max).astype(np.uint32)
-    return questions.select(["block", "bucket"]).append_column("counts", packed(totals[key], bounds))
+    answers = packed(totals[key], bounds)
+    return questions.select(["block", "bucket"]).append_column("counts", answers)

@@ -1,8 +1,8 @@
 r"""Conversations as training texts with a loss mask, and back, with Spark expressions only.
 
 A message is ``<|im_start|>role\ntext<|im_end|>\n``. Adjacent turns of one role are merged into one
-message, with ``<|im_sep|>`` between their texts. Within a text, a backslash is put after every ``<``
-that stands before ``|`` or a backslash, so no text can forge a marker and every text can be
+message, with ``<|im_sep|>`` between their texts. Within a text, a backslash is put after every
+``<`` that stands before ``|`` or a backslash, so no text can forge a marker and every text can be
 restored. Roles are percent-encoded, which leaves ordinary ones as they are.
 """
 

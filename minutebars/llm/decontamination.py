@@ -113,7 +113,7 @@ def _matches(
 
 
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> Words:
-    # A byte table blanks the frequent ASCII marks much faster than the pattern for all others would.
+    # A byte table blanks the frequent ASCII marks much faster than a pattern would.
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM\x00-\x7F]", " ")
     data, bounds = arrays.unpacked(texts)
     blanks = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
@@ -148,7 +148,8 @@ class _Pieces:
             rows, starts = tokens.windows(length)
             windows = hashes.at(starts, length)
             likely = np.flatnonzero(self.seen[windows >> self.shift])
-            first, end = (np.searchsorted(self.hashes, windows[likely], s) for s in ("left", "right"))
+            first = np.searchsorted(self.hashes, windows[likely], "left")
+            end = np.searchsorted(self.hashes, windows[likely], "right")
             hit = np.repeat(likely, end - first)
             hits.append(np.stack([rows[hit], starts[hit], arrays.ranges(first, end - first)]))
         rows, starts, piece = np.concatenate(hits, axis=1)

@@ -81,13 +81,13 @@ def url_verdicts(
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every document's findings as ``kind:start:end``, and count and digest the strong ones."""
+    """List every document's findings as ``kind:start:end``; count and digest the strong ones."""
 
     def only(*names: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*names))
 
     def listed(spans: Column) -> Column:
-        spelled = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spelled = F.transform(spans, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(spelled, ",")
 
     base = [kind.name for kind in BASE_KINDS]
@@ -111,7 +111,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and digest the turns and the trained text found."""
-    spelled = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    spelled = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     return read_back(format_conversations(turns)).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
@@ -125,7 +125,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def source_mix(
     spark: SparkSession, data_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS
 ) -> DataFrame:
-    """Show how many words a mix takes from every document, with ``weights`` dealt to the sources."""
+    """Show how many words a mix takes from every document, with ``weights`` dealt to sources."""
     return plan_mix(read_table(spark, data_dir, "documents"), repeating_weights(weights)).taken()
 
 

@@ -60,7 +60,7 @@ class Mix:
     block_words: int
 
     def taken(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Each input row's ``size`` and words ``taken``, with its source's size and ``target``."""
         row = "pool", "key", "number", "size"
         taken = self._passages("left").groupBy(*row).agg(F.sum("n_words").alias("taken"))
         return lookup(taken, self.sources, ["pool"]).select(
@@ -81,7 +81,8 @@ class Mix:
         def cut(all_words: Column) -> Column:
             def with_text(passage: Column) -> Column:
                 first, count = (passage[name].cast("int") for name in ("first_word", "n_words"))
-                return passage.withField("text", F.concat_ws(" ", F.slice(all_words, first + 1, count)))
+                own_words = F.slice(all_words, first + 1, count)
+                return passage.withField("text", F.concat_ws(" ", own_words))
 
             return F.transform("passages", with_text)
 
@@ -138,7 +139,8 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     """Where a pseudorandom permutation of ``0 .. size - 1``, chosen by ``key``, sends ``index``.
 
     Each round pairs the numbers up and swaps each pair or not (Hoang, Morris and Rogaway, "An
-    enciphering scheme based on a card shuffle", 2012). That is exact for any size, and needs no sort.
+    enciphering scheme based on a card shuffle", 2012). That is exact for any size, and needs no
+    sort.
     """
 
     def shuffled(secret: Column) -> Column:
@@ -186,7 +188,7 @@ def _targets(
         .withColumn("cap", F.col("source_size") * max_epochs)
         .withColumn("level", F.try_divide(to_share, F.sum("weight").over(backwards)))
         .withColumn("level", F.nvl(F.max("level").over(everything), F.lit(0.0)))
-        .withColumn("target", F.least(F.col("cap").cast("double"), F.col("level") * F.col("weight")))
+        .withColumn("target", F.least("cap", F.col("level") * F.col("weight")))
         .withColumn("quota", F.round("target").cast("long"))
         .withColumn("tickets", _div(quota, size) * _blocks_for(size, block_words) + last_pass)
         .withColumn("first_ticket", _sum_before("tickets", by_room))
@@ -225,7 +227,7 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
     def numbers(first: Column, end: Column, step: int) -> Column:
         return F.explode(F.sequence(first, end - 1, F.lit(step).cast("long")))
 
-    # Tickets are spelled out in two steps, with a shuffle between, or one task would make a source's.
+    # The shuffle between the two steps keeps one task from making all tickets of a source.
     end = F.col("first_ticket") + F.col("tickets")
     place = permuted(F.col("ticket"), F.col("all_tickets"), F.lit(seed))
     return (
@@ -233,13 +235,14 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
         .withColumn("run", numbers(F.col("first_ticket"), end, shard_blocks))
         .repartition("run")
         .withColumn("ticket", numbers(F.col("run"), F.least(F.col("run") + shard_blocks, end), 1))
-        .groupBy("pool", "source_size", "quota", "all_tickets", _div(place, shard_blocks).alias("shard"))
+        .withColumn("shard", _div(place, shard_blocks))
+        .groupBy("pool", "source_size", "quota", "all_tickets", "shard")
         .count()
     )
 
 
 def _slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
-    """The block for every slot. A source's draws count up from shard to shard, epoch after epoch."""
+    """The block for every slot. A source's draws count up from shard to shard."""
     progress = F.col("shard") * shard_blocks / F.col("all_tickets")
     counts = _laid_out(_shard_counts(sources, shard_blocks, seed), progress, ["shard"], "count")
     last = F.col("offset") + F.col("count") - 1
@@ -251,11 +254,13 @@ def _slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -
     # The short block keeps the last turn, so the words given before any draw are known.
     given = epoch * size + turn * block_words
     shuffled = permuted(turn, full_blocks, F.struct(F.lit(seed), "pool", epoch))
-    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "pool", "draw"), "pool", "draw")
+    lot = F.xxhash64(F.lit(seed), "pool", "draw")
+    in_shard = Window.partitionBy("shard").orderBy(lot, "pool", "draw")
+    length = F.least(F.lit(block_words), size - turn * block_words, F.col("quota") - given)
     return draws.select(
         "shard",
         (F.row_number().over(in_shard) - 1).alias("slot"),
         "pool",
         F.when(turn < full_blocks, shuffled).otherwise(turn).alias("block"),
-        F.least(F.lit(block_words), size - turn * block_words, F.col("quota") - given).alias("length"),
+        length.alias("length"),
     )

@@ -48,7 +48,7 @@ MEASURES = {
 
 @dataclass(frozen=True)
 class Rule:
-    """A measure must lie from ``low`` through ``high`` in texts of at least ``from_words`` words."""
+    """A measure must lie from ``low`` through ``high`` in texts of ``from_words`` words or more."""
 
     measure: str
     low: float | None = None
@@ -109,7 +109,8 @@ def verdict(text: Column, rules: Sequence[Rule], stop_words: Collection[str]) ->
     counters = _counters(text, stop_words)
 
     def counted(parts: Column) -> Column:
-        return F.struct(*(count(parts).cast("long").alias(name) for name, count in counters.items()))
+        counts = (count(parts).cast("long").alias(name) for name, count in counters.items())
+        return F.struct(*counts)
 
     def judged(counts: Column) -> Column:
         broken = F.array(*(F.when(rule.broken(counts), rule.measure) for rule in rules))

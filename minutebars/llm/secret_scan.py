@@ -80,8 +80,9 @@ def find_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = RE
     """``doc_id`` and the ``spans`` of each row: ``start``, ``kind`` and ``end`` of every finding.
 
     Spans count code points from 0, exclude their end, and are sorted by start and then in the order
-    of ``kinds``. A weak secret needs an identifier or an endpoint within ``reach`` in its paragraph,
-    and a weak identifier or endpoint needs a secret there. Only the findings are shuffled.
+    of ``kinds``. A weak secret needs an identifier or an endpoint within ``reach`` in its
+    paragraph, and a weak identifier or endpoint needs a secret there. Only the findings are
+    shuffled.
 
     A null text is empty and has no spans. Every row is scanned by itself, also if its id is null or
     repeated. Other columns are ignored.
@@ -108,14 +109,15 @@ def mask_secrets(
         _findings(docs, kinds, reach)
         .withColumn("masked_to", masked_to)
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.when(opens, gap))).alias("gaps"), F.max("end").alias("tail"))
+        .agg(F.collect_list(F.when(opens, gap)).alias("gaps"), F.max("end").alias("tail"))
+        .withColumn("gaps", F.sort_array("gaps"))
     )
     text = F.col("row.text")
-    pieces = F.transform("gaps", lambda at: F.substr(text, at["start"] + 1, at["end"] - at["start"]))
+    pieces = F.transform("gaps", lambda at: F.substr(text, at.start + 1, at.end - at.start))
     masked = F.array_join(F.array_append(pieces, F.substr(text, F.col("tail") + 1)), mask)
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(clear, "key", "left")
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     row = F.col("row").withField("text", F.coalesce(masked, text))
-    return rows.select(row.alias("row")).select("row.*")
+    return rows.join(clear, "key", "left").select(row.alias("row")).select("row.*")
 
 
 def _findings(docs: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
@@ -161,7 +163,8 @@ def _parts(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     in_kind = Window.partitionBy("key", "rank").orderBy("number")
     in_text = Window.partitionBy("key").orderBy("start")
     return (
-        rows.withColumns({"kind": of_kind("name"), "role": of_kind("role"), "weak": of_kind("weak")})
+        rows.withColumn("kind", of_kind("name"))
+        .withColumns({"role": of_kind("role"), "weak": of_kind("weak")})
         .withColumn("end", F.sum("advance").over(in_kind))
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(F.col("role").isNull()).over(in_text))
@@ -188,4 +191,5 @@ def _matches(text: Column, kind: Kind, rank: int) -> Column:
     matches = F.arrays_zip(gaps, groups(0).alias("whole"), groups(kind.group).alias("part"))
     matches = F.filter(matches, lambda match: match["whole"].isNotNull())
     cued = reduce(operator.or_, (text.contains(cue) for cue in kind.cues))
-    return F.when(cued & text.rlike(kind.pattern), F.transform(matches, measured)).otherwise(F.array())
+    found = F.when(cued & text.rlike(kind.pattern), F.transform(matches, measured))
+    return found.otherwise(F.array())

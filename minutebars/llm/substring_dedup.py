@@ -2,10 +2,10 @@
 
 Every window of ``width`` words is an *edge*, from the *node* of all its words but the last to the
 node of all but the first. Edges that occur once are dropped, which leaves each document as a few
-*walks* through the graph of repeated edges. Cutting the walks at the nodes where they branch, merge,
-begin or end gives the graph's maximal nonbranching *paths* (Minkin, Pham and Medvedev, "TwoPaCo",
-2017). Any two occurrences of an edge then lie in two whole occurrences of the same path, so a long
-repeat is settled by one comparison instead of one per window, and without any iteration.
+*walks* through the graph of repeated edges. Cutting the walks at the nodes where they branch,
+merge, begin or end gives the graph's maximal nonbranching *paths* (Minkin, Pham and Medvedev,
+"TwoPaCo", 2017). Any two occurrences of an edge then lie in two whole occurrences of the same path,
+so a long repeat is settled by one comparison instead of one per window, and without any iteration.
 """
 
 from __future__ import annotations

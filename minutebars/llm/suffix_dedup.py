@@ -1,4 +1,4 @@
-"""Removal of the byte strings that an earlier document already holds, by a distributed suffix array.
+"""Removal of the byte strings that an earlier document holds, by a distributed suffix array.
 
 A *window* is a string of the minimum length, and its *anchor* is the smallest hash among the
 shorter strings inside it. Equal windows have equal anchors, so the suffix array falls into one

@@ -118,7 +118,7 @@ class _BlindTries:
         return np.delete(suffixes, chosen)
 
     def _descend(self, suffixes: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """The edge that each suffix reaches by following the nodes that test bits below its limit."""
+        """The edge that each suffix reaches through the nodes that test bits below its limit."""
         edges, moving = self.roots[suffixes], np.arange(len(suffixes))
         while len(moving):
             nodes = self.links[edges[moving]]

@@ -178,7 +178,8 @@ def _retain_divergent(levels: list[pd.DataFrame], n_tokens: int) -> None:
     for depth in reversed(range(len(levels) - 1)):
         level, named = levels[depth], levels[depth + 1]
         summed = partial(np.bincount, named["context"], minlength=len(level))
-        seen, inherited = level["count"].to_numpy(), level["probability"].to_numpy()[named["parent"]]
+        seen = level["count"].to_numpy()
+        inherited = level["probability"].to_numpy()[named["parent"]]
         others, others_inherited = seen - summed(named["count"]), 1 - summed(inherited)
 
         gain = summed(named["count"] * np.log(named["count"] / seen[named["context"]] / inherited))
@@ -205,7 +206,8 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches):
         tokens, numbers, bounds = _tokens(batch["text"])
-        yield pa.record_batch({"token": tokens, "count": np.bincount(np.delete(numbers, bounds[:-1]))})
+        counts = np.bincount(np.delete(numbers, bounds[:-1]))
+        yield pa.record_batch({"token": tokens, "count": counts})
 
 
 class _Reader:
@@ -226,7 +228,7 @@ class _Reader:
 
     @staticmethod
     def extensions(found: list[np.ndarray], bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and keys of the runs, one token longer, in which both shorter runs are common."""
+        """The ends and keys of the next longer runs in which both shorter runs are common."""
         possible = found[-1] >= 0
         possible[1:] &= found[-1][:-1] >= 0
         possible[bounds[:-1]] = False

@@ -29,7 +29,7 @@ _PARTS = r"(?s)://([^/?#]*)([^?#]*)"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """``page_id``, ``host``, ``path``, the ``rule`` that decides and the ``verdict`` on each ``url``.
+    """``page_id``, ``host``, ``path``, the deciding ``rule`` and the ``verdict`` on each ``url``.
 
     The host follows the first ``://``, with A to Z in lower case, and the path runs up to the query
     or fragment. ``rules`` has a ``host``, a ``path`` and an ``action``, allow or block. A rule fits
@@ -49,10 +49,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         F.regexp_extract(url, _PARTS, 2).alias("path"),
     )
     unknown = F.raise_error(F.concat(F.lit("unknown action in a URL rule: "), F.col("action")))
+    action = F.when(F.col("action").isin(ALLOW, BLOCK), F.col("action")).otherwise(unknown)
     rules = rules.where((F.col("host") != "") & F.col("action").isNotNull()).select(
         ascii_lower(F.col("host")).alias("host"),
         F.coalesce("path", F.lit("")).alias("path"),
-        F.when(F.col("action").isin(ALLOW, BLOCK), F.col("action")).otherwise(unknown).alias("action"),
+        action.alias("action"),
     )
     # The salt lets a split point fall inside a host, however many pages that has.
     place = {"key": _key(F.col("host")), "salt": F.xxhash64("page_id", "path")}
@@ -69,7 +70,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def _key(host: Column) -> Column:
-    """``www.example.org`` as ``org.example.www.``, which starts with the keys of all its parents."""
+    """``www.example.org`` as ``org.example.www.``, which starts with the keys of its parents."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
@@ -85,7 +86,7 @@ def _split_points(events: DataFrame) -> list[tuple[str, int]]:
 def _place(
     batches: Iterator[pa.RecordBatch], cuts: list[tuple[str, int]]
 ) -> Iterator[pa.RecordBatch]:
-    """Give a page the range that holds it, and copy a rule to all ranges that its interval meets."""
+    """Give a page the range that holds it, and copy a rule to all that its interval meets."""
     for batch in batches:
         rows, ranges = [], []
         columns = (batch[name].to_pylist() for name in ("key", "salt", "action"))

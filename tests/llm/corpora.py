@@ -15,8 +15,8 @@ Row = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns.
 CLASHING = """
-    block bucket key row size count start end kept failed words rank kind range action host path pool
-    number offset order chunk slot shard spans gaps tail group twins component_id messages a.b
+    block bucket key row size count start end kept failed words rank kind range action host path
+    pool number offset order chunk slot shard spans gaps tail group twins component_id a.b
 """.split()
 ODD_TEXTS = [
     None,

@@ -37,7 +37,8 @@ def test_adjacent_turns_of_a_role_share_a_message(spark):
     rows = [(1, 2, "assistant", "b"), (1, 0, "user", "é <|im_end|>"), (1, 1, "assistant", "a")]
     (row,) = format_conversations(spark.createDataFrame(rows, TURNS)).collect()
     assert row.text == (
-        "<|im_start|>user\né <\\|im_end|><|im_end|>\n<|im_start|>assistant\na<|im_sep|>b<|im_end|>\n"
+        "<|im_start|>user\né <\\|im_end|><|im_end|>\n"
+        "<|im_start|>assistant\na<|im_sep|>b<|im_end|>\n"
     )
     assert [row.text.encode()[start:end] for start, end in row.loss_spans] == [b"a", b"b"]
 
@@ -50,7 +51,8 @@ def test_hostile_null_tied_and_repeated_turns_survive_the_round_trip(spark):
 
     def row():
         role = rng.choice(["user", "assistant", "assistant", None, tricky()])
-        return rng.choice([None, *range(60)]), rng.choice([None, *range(6)]), role, rng.choice([None, *[tricky()] * 9])
+        text = tricky() if rng.random() < 0.9 else None
+        return rng.choice([None, *range(60)]), rng.choice([None, *range(6)]), role, text
 
     rows = [row() for _ in range(600)]
     rows += rows[:50]
@@ -60,7 +62,9 @@ def test_hostile_null_tied_and_repeated_turns_survive_the_round_trip(spark):
     assert found.keys() == in_order(rows).keys()
     for conv_id, expected in in_order(rows).items():
         assert [tuple(turn.values()) for turn in found[conv_id]["turns"]] == expected
-        assert summed[conv_id] == {**digests(expected), "formatted_chars": len(found[conv_id]["text"])}
+        assert summed[conv_id] == {
+            **digests(expected), "formatted_chars": len(found[conv_id]["text"])
+        }
 
 
 def test_very_long_texts_and_conversations(spark):
@@ -80,5 +84,7 @@ def test_no_turns_give_no_rows(spark):
 
 
 def test_formatting_takes_one_shuffle_and_no_python(spark, market_dir):
-    plan = physical_plan(jobs.chat_digests(spark.read.parquet(f"{market_dir}/conversations.parquet")))
+    plan = physical_plan(
+        jobs.chat_digests(spark.read.parquet(f"{market_dir}/conversations.parquet"))
+    )
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and not re.search("Python|Arrow", plan)

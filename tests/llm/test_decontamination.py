@@ -21,7 +21,9 @@ def matrix_distance(pattern, text):
     for end, symbol in enumerate(text, 1):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            column.append(
+                min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1)
+            )
         best = min(best, (column[-1], end))
     return best
 
@@ -59,7 +61,9 @@ def test_matches_brute_force_however_the_benchmark_is_cut(spark, percent, part_b
         for item in items
         for edits in range(0, len(item.split()) // 2, 2)
     ]
-    texts += [*ODD_TEXTS, items[3].upper().replace(" ", "!! “"), " ".join(rng.choices("abc", k=300))]
+    texts += [
+        *ODD_TEXTS, items[3].upper().replace(" ", "!! “"), " ".join(rng.choices("abc", k=300))
+    ]
     docs, items = list(enumerate(texts)), list(enumerate([*items, None, ""]))
     tables = with_clashes(documents(spark, docs)), with_clashes(benchmark(spark, items))
     found = find_leaks(*tables, edit_percent=percent, part_bytes=part_bytes)
@@ -70,16 +74,22 @@ def test_an_item_is_found_at_the_end_of_a_long_text_but_not_across_two(spark):
     rng = random.Random(1)
     item = prose(rng, 30).split()
     rows = [(1, " ".join(item[:15])), (2, " ".join(item[15:])), (3, " ".join([prose(rng, 200_000), *item]))]
-    found = find_leaks(documents(spark, rows, partitions=1), benchmark(spark, [(7, " ".join(item))]))
+    found = find_leaks(
+        documents(spark, rows, partitions=1), benchmark(spark, [(7, " ".join(item))])
+    )
     assert found.collect() == [(3, 7, 30, 0, 200_030)]
 
 
 def test_null_and_repeated_ids_count_row_by_row(spark):
     rng = random.Random(2)
     item, clean = prose(rng, 20), prose(rng, 20)
-    docs = with_clashes(documents(spark, [(1, item), (1, item), (1, clean), (None, item), (None, None)]))
+    docs = with_clashes(
+        documents(spark, [(1, item), (1, item), (1, clean), (None, item), (None, None)])
+    )
     items = benchmark(spark, [(None, item)])
-    assert Counter(row[:2] for row in find_leaks(docs, items).collect()) == {(1, None): 2, (None, None): 1}
+    assert Counter(
+        row[:2] for row in find_leaks(docs, items).collect()
+    ) == {(1, None): 2, (None, None): 1}
     kept = drop_leaks(docs, items)
     assert kept.columns == docs.columns
     assert {row[:2] for row in kept.collect()} == {(1, clean), (None, None)}
@@ -93,7 +103,9 @@ def test_an_empty_side_gives_no_match(spark):
 
 def test_job_finds_every_verbatim_item_and_only_true_matches(spark, market_dir):
     docs, items = (
-        dict(zip(*pq.read_table(f"{market_dir}/{name}.parquet").select([0, 1]).to_pydict().values()))
+        dict(
+            zip(*pq.read_table(f"{market_dir}/{name}.parquet").select([0, 1]).to_pydict().values())
+        )
         for name in ("documents", "benchmark")
     )
     found = jobs.benchmark_leaks(spark, market_dir).collect()

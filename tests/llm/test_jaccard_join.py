@@ -10,7 +10,16 @@ import pytest
 from minutebars.llm import jobs, sql
 from minutebars.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_matches_sql
-from tests.llm.corpora import by_id, documents, edited, lowered, prose, tangled, with_clashes, words_of
+from tests.llm.corpora import (
+    by_id,
+    documents,
+    edited,
+    lowered,
+    prose,
+    tangled,
+    with_clashes,
+    words_of,
+)
 
 
 def brute_force(rows, width=5, percent=80):
@@ -59,7 +68,9 @@ def test_threshold_case_chains_long_texts_and_odd_ids(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(random.Random(6), 50)
-    docs = with_clashes(documents(spark, [(3, text), (2, text), (2, text), (None, text), (4, None)]))
+    docs = with_clashes(
+        documents(spark, [(3, text), (2, text), (2, text), (None, text), (4, None)])
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert {id_: row["text"] for id_, row in by_id(kept).items()} == {2: text, 4: None}

@@ -38,7 +38,9 @@ def assert_meets_targets(rows):
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     targets = water_filled(sizes, dict(zip(ordered, cycle([5, 2, 1]))))
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert abs(taken[row.source] - row.target) <= 0.5
         epochs = taken[row.source] // max(row.source_size, 1)
         assert epochs * row.size <= row.taken <= min(epochs + 1, 3) * row.size
@@ -48,7 +50,9 @@ def assert_meets_targets(rows):
 def rows():
     rng = random.Random(1)
     counts = {"B": 4, "a": 150, "b": 30, "c": 17, "é": 40, "😀": 1, "": 9, None: 25}
-    texts = [(source, prose(rng, rng.randrange(90))) for source, n in counts.items() for _ in range(n)]
+    texts = [
+        (source, prose(rng, rng.randrange(90))) for source, n in counts.items() for _ in range(n)
+    ]
     texts += [("blank", None), ("a", prose(rng, 3000)), *(("b", text) for text in ODD_TEXTS)]
     return [(doc_id, *text) for doc_id, text in enumerate(texts)]
 
@@ -73,7 +77,9 @@ def test_permutations_are_one_to_one_and_differ_by_key(spark, size):
 
 def test_every_source_gives_its_target_and_repeats_evenly(mix, rows):
     taken = mix.taken().collect()
-    assert sorted((row.doc_id, row.size) for row in taken) == [(n, len(words_of(t))) for n, _, t in rows]
+    assert sorted((row.doc_id, row.size) for row in taken) == [
+        (n, len(words_of(t))) for n, _, t in rows
+    ]
     assert_meets_targets(taken)
 
 
@@ -116,7 +122,9 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_partitioning(spark, mix, doc
 
 
 def test_named_weights_repeated_rows_and_a_very_long_text(spark):
-    rows = [(1, "a", "x y")] * 2 + [(None, "a", None)] * 2 + [(2, "b", "z " * 200_000), (3, None, "w")]
+    rows = [(1, "a", "x y")] * 2 + [(None, "a", None)] * 2 + [
+        (2, "b", "z " * 200_000), (3, None, "w")
+    ]
     docs = spark.createDataFrame(rows, DOCS)
     mix = plan_mix(docs, named_weights({"a": 1, "b": 1}), share=0.5)
     taken = Counter((row.doc_id, row.taken) for row in mix.taken().collect())

@@ -37,9 +37,12 @@ def brute_force(text, reach):
     def complete(part, other):
         between = text[min(part[1], other[1]) : max(part[0], other[0])]
         together = len(between) <= reach and not re.search(r"\n[ \t\r]*\n", between)
-        return together and part[:2] != other[:2] and (part[3].role == SECRET) != (other[3].role == SECRET)
+        complementary = (part[3].role == SECRET) != (other[3].role == SECRET)
+        return together and complementary and part[:2] != other[:2]
 
-    found = [part for part in parts if not part[3].weak or any(complete(part, other) for other in parts)]
+    found = [
+        part for part in parts if not part[3].weak or any(complete(part, other) for other in parts)
+    ]
     found.sort(key=lambda part: (part[0], part[2]))
     return [{"start": start, "kind": kind.name, "end": end} for start, end, _, kind in found]
 
@@ -90,7 +93,9 @@ def test_very_long_texts(spark):
 
 def test_null_and_repeated_ids_and_an_empty_table(spark):
     docs = documents(spark, [(1, HEX), (1, HEX), (1, f" {HEX}"), (None, HEX), (None, "clean")])
-    found = Counter((row.doc_id, *(span.start for span in row.spans)) for row in find_secrets(docs).collect())
+    found = Counter(
+        (row.doc_id, *(span.start for span in row.spans)) for row in find_secrets(docs).collect()
+    )
     assert found == {(1, 0): 2, (1, 1): 1, (None, 0): 1, (None,): 1}
     masked = Counter(map(tuple, mask_secrets(docs, mask="#").collect()))
     assert masked == {(1, "#"): 2, (1, " #"): 1, (None, "#"): 1, (None, "clean"): 1}
@@ -116,4 +121,6 @@ def test_job_counts_and_digests_the_strong_kinds(spark, tmp_path):
         listed = [span[2] for span in spans]
         assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row["spans"].split(","))
-        assert [row[f"n_{name}"] for name in strong] == [sum(s[1] == n for s in spans) for n in range(3)]
+        assert [row[f"n_{name}"] for name in strong] == [
+            sum(s[1] == n for s in spans) for n in range(3)
+        ]

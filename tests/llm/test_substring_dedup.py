@@ -35,8 +35,10 @@ def test_matches_brute_force(spark, seed, width):
 def test_walks_are_cut_where_they_merge_branch_or_end(spark):
     walks = [(1, 0, 8, "a b c d e f g h"), (2, 10, 6, "x c d e f y"), (3, 0, 4, "p q r s")]
     table = spark.createDataFrame(walks, "doc_id long, start long, length long, text string")
-    paths = {(row.doc_id, row.start, row.length): row.digest for row in nonbranching_paths(table, 3).collect()}
-    assert sorted(paths) == [(1, 0, 4), (1, 2, 4), (1, 4, 4), (2, 10, 3), (2, 11, 4), (2, 13, 3), (3, 0, 4)]
+    paths = {row[:3]: row.digest for row in nonbranching_paths(table, 3).collect()}
+    assert sorted(paths) == [
+        (1, 0, 4), (1, 2, 4), (1, 4, 4), (2, 10, 3), (2, 11, 4), (2, 13, 3), (3, 0, 4)
+    ]
     assert paths[1, 2, 4] == paths[2, 11, 4] and len(set(paths.values())) == 6
 
 

@@ -43,12 +43,16 @@ class PlainTree:
         if token in named:
             smoothed = self.counts[*context, token] + PRIOR_WEIGHT * inherited
             return smoothed / (self.counts[context] + PRIOR_WEIGHT)
-        left = [1 - sum(self.probability(at, each) for each in named) for at in (context, context[1:])]
+        left = [
+            1 - sum(self.probability(at, each) for each in named) for at in (context, context[1:])
+        ]
         return inherited * left[0] / left[1]
 
     def diverges(self, context):
         seen, named = self.counts[context], self.named[context]
-        cells = [(self.counts[*context, each], self.probability(context[1:], each)) for each in named]
+        cells = [
+            (self.counts[*context, each], self.probability(context[1:], each)) for each in named
+        ]
         cells.append((seen - sum(n for n, _ in cells), 1 - sum(p for _, p in cells)))
         gain = sum(n * math.log(n / seen / p) for n, p in cells if n)
         return gain > len(cells) / 2 * math.log(self.n_tokens)
@@ -63,7 +67,9 @@ class PlainTree:
             "n_tokens": len(steps),
             "n_known": sum(self.counts[token,] > 0 for _, token in steps),
             "base_score": sum(math.log10(self.probability((), token)) for _, token in steps),
-            "score": sum(math.log10(self.probability(self.state(at), token)) for at, token in steps),
+            "score": sum(
+                math.log10(self.probability(self.state(at), token)) for at, token in steps
+            ),
         }
 
 
@@ -109,7 +115,9 @@ def test_scores_match_the_plain_tree_and_beat_the_root_on_new_texts(spark, train
 
 
 def test_no_level_outgrows_the_inverse_of_the_least_probability(spark):
-    tree = train(documents(spark, enumerate(stock_phrases(4, 100))), min_probability=0.05, min_count=1)
+    tree = train(
+        documents(spark, enumerate(stock_phrases(4, 100))), min_probability=0.05, min_count=1
+    )
     assert len(tree.levels) == 4 and all(0 < len(level) <= 20 for level in tree.levels)
     assert tree.n_distinct > 100
 

@@ -50,7 +50,8 @@ def test_matches_brute_force_on_nested_rules(spark, seed):
 def test_odd_urls_ids_and_rules(spark):
     urls = [
         *[None, "", "example.net/en/", "://", "x://net/", "x://net", "x://subnet/", "x://.net/"],
-        *["HTTP://A.Example.NET/en/1?to=x://org/fr/", "x://example.net/EN/", "x://a.net?/", "x://É.net/\n"],
+        *["HTTP://A.Example.NET/en/1?to=x://org/fr/", "x://example.net/EN/", "x://a.net?/"],
+        "x://É.net/\n",
         *["x://example.net:80/", "x://example.net./", f"x://{'a.' * 50_000}org/fr/{'b' * 100_000}"],
     ]
     pages = [*enumerate(urls), (None, "x://net/"), (4, "x://net/")]
@@ -62,7 +63,8 @@ def test_odd_urls_ids_and_rules(spark):
 
 
 def test_empty_tables(spark):
-    pages, rules = spark.createDataFrame([(1, "x://net/")], PAGES), spark.createDataFrame(jobs.URL_RULES, RULES)
+    pages = spark.createDataFrame([(1, "x://net/")], PAGES)
+    rules = spark.createDataFrame(jobs.URL_RULES, RULES)
     assert judge_urls(pages, rules.limit(0)).collect() == [(1, "net", "/", None, "allow")]
     assert judge_urls(pages.limit(0), rules).collect() == []
 
@@ -74,7 +76,9 @@ def test_an_unknown_action_raises(spark):
 
 
 def test_one_host_spreads_over_all_tasks(spark):
-    pages = spark.range(20_000).select(F.col("id").alias("page_id"), F.lit("x://hot.net/").alias("url"))
+    pages = spark.range(20_000).select(
+        F.col("id").alias("page_id"), F.lit("x://hot.net/").alias("url")
+    )
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         judged = judge_urls(pages, spark.createDataFrame(jobs.URL_RULES, RULES))
         tasks = judged.groupBy(F.spark_partition_id(), "verdict").count().collect()
@@ -83,4 +87,6 @@ def test_one_host_spreads_over_all_tasks(spark):
 
 
 def test_job_matches_its_sql(spark, large_market_dir):
-    assert_matches_sql(jobs.url_verdicts(spark, large_market_dir), sql.URL_VERDICTS, large_market_dir)
+    assert_matches_sql(
+        jobs.url_verdicts(spark, large_market_dir), sql.URL_VERDICTS, large_market_dir
+    )
