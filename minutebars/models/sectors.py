@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from minutebars.operators.rows import join_by_day
 from minutebars.session import materialize
 
 # Daily log moves are clipped to the first size. Those beyond the second are splits or errors.
@@ -58,7 +59,7 @@ def infer_sectors(daily: DataFrame, companies: DataFrame, min_days: int = 21) ->
     excess_distance = F.sum(centroid * (centroid - 2 * F.col("move")))
     candidate = F.when(F.max(others) > 0, F.struct(excess_distance.alias("distance"), "sector"))
     return (
-        moves.join(sums, "day", "left")
+        join_by_day(moves, sums, "day", "left")
         .groupBy("symbol", "known_sector", "sector")
         .agg(candidate.alias("candidate"))
         .groupBy("symbol", "known_sector")

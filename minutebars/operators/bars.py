@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from minutebars.functions import clock
 from minutebars.functions.intervals import BarInterval
 from minutebars.functions.numbers import all_of, is_finite
-from minutebars.operators.ordered import position_chunk_width, with_previous
+from minutebars.operators.cuts import Cuts
+from minutebars.operators.ordered import with_previous
 from minutebars.operators.rows import latest_per_key, lookup
 from minutebars.schemas import BAR, BAR_KEY, NUMBERS
 
@@ -79,21 +80,17 @@ def corrections(versions: DataFrame, position: str) -> DataFrame:
     """The versions whose numbers differ from the ``previous`` ones of their key, by ``position``.
 
     Rows that share a position must be copies. Few keys have two, and only those are put in order.
-    The ``chunk`` of each row is returned with it, for further ordered steps.
+    A storm of retries is cut into chunks wherever its positions lie. The ``chunk`` of each row is
+    returned with it, for further ordered steps.
     """
     resent = (
         versions.groupBy(*BAR_KEY)
-        .agg(
-            (F.min(position) < F.max(position)).alias("resent"),
-            position_chunk_width(position).alias("width"),
-        )
+        .agg((F.min(position) < F.max(position)).alias("resent"))
         .where("resent")
     )
-    rivals = (
-        lookup(versions, resent, BAR_KEY)
-        .select(position, *BAR.names, F.rint(F.col(position) / F.col("width")).alias("chunk"))
-        .distinct()
-    )
+    cuts = Cuts.drawn_from(versions, clock.clock_micros(F.col("date")), F.col(position))
+    rivals = lookup(versions, resent, BAR_KEY).select(position, *BAR.names).distinct()
+    rivals = cuts.with_chunk(rivals)
     compared = with_previous(rivals, BAR_KEY, [position], F.col("chunk"), numbers())
     return compared.where(F.col("previous") != numbers())
 

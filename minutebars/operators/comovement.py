@@ -4,6 +4,10 @@ Each pair is correlated over the days that just these two share, which no index
 An industry is therefore cut into blocks of bounded size, and every two blocks meet in a task of
 their own as a few matrix products. A task emits no pairs, only one link per symbol that ties it to
 its group within those two blocks. An industry of any size spreads evenly over the cluster.
+
+Two exact savings keep most blocks from meeting. Identical series count once. And after each block
+has met the first, symbols are dealt anew by the groups found so far, whose own blocks need not
+meet.
 """
 
 from __future__ import annotations
@@ -11,11 +15,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.functions.matrices import daily_series, series_days, series_matrix
-from minutebars.operators.graph import smallest_connected, symbol_groups
+from minutebars.operators.graph import connected_components, smallest_connected, symbol_groups
 from minutebars.operators.rows import lookup
 from minutebars.session import materialize, ship_with_tasks
 
@@ -64,22 +68,71 @@ def comovement_groups(
 ) -> DataFrame:
     """Group an industry's symbols that chains of correlations above ``threshold`` connect."""
     industries = companies.select("symbol", "industry").where(F.col("industry").isNotNull())
+    value = F.col("daily_return")
+    varies = F.var_pop(value) > _ROUNDING_NOISE * F.avg(value * value)
     members = materialize(
         returns.groupBy("symbol")
-        .agg(daily_series(F.col("daily_return")).alias("series"))
+        .agg(F.sort_array(daily_series(value)).alias("series"), varies.alias("varies"))
         .where(F.size("series") >= min_days)
         .join(industries, "symbol")
     )
-    sizes = members.groupBy("industry").agg(F.ceil(F.count("*") / block_symbols).alias("blocks"))
-    links = (
-        lookup(members, sizes, ["industry"])
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("lower", F.least("block", "partner"))
-        .withColumn("upper", F.greatest("block", "partner"))
-        .groupBy("industry", "lower", "upper")
-        .applyInArrow(
+    # A series that varies has a correlation of 1 with its copies. One that does not has none.
+    linkable = members.where(F.col("varies") & F.lit(threshold < 1))
+    distinct = linkable.groupBy("industry", "series").agg(F.min("symbol").alias("symbol"))
+    firsts = materialize(distinct)
+    copies = lookup(linkable, firsts.withColumnRenamed("symbol", "left"), ["industry", "series"])
+
+    def links_of(tiles: DataFrame) -> DataFrame:
+        return tiles.groupBy("industry", "lower", "upper").applyInArrow(
             lambda tile: _tile_links(tile, min_days, threshold), "left string, right string"
         )
-    )
+
+    sizes = firsts.groupBy("industry").agg(F.ceil(F.count("*") / block_symbols).alias("blocks"))
+    dealt = lookup(firsts, sizes, ["industry"])
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
+    early = materialize(links_of(_first_tiles(dealt)))
+    unfinished = dealt.where(F.col("blocks") > 1).drop("block", "blocks")
+    links = copies.select("left", F.col("symbol").alias("right")).union(early)
+    if not unfinished.isEmpty():
+        grouped = materialize(connected_components(unfinished, early, "symbol"))
+        links = links.union(links_of(remaining_tiles(grouped, block_symbols)))
     return symbol_groups(members.select("symbol", "industry"), links)
+
+
+def _meeting(symbols: DataFrame, partners: Column) -> DataFrame:
+    """Copy each symbol into the tiles in which its ``block`` meets the blocks ``partners``."""
+    tile = {"lower": F.least("block", "partner"), "upper": F.greatest("block", "partner")}
+    copied = symbols.withColumn("partner", F.explode(partners)).withColumns(tile)
+    return copied.select("industry", "lower", "upper", "block", "symbol", "series")
+
+
+def _all_blocks() -> Column:
+    return F.sequence(F.lit(0), F.col("blocks") - 1)
+
+
+def _first_tiles(dealt: DataFrame) -> DataFrame:
+    """Every block with the first, which is a random sample and so finds all large groups."""
+    return _meeting(dealt, F.when(F.col("block") == 0, _all_blocks()).otherwise(F.array(F.lit(0))))
+
+
+def remaining_tiles(grouped: DataFrame, block_symbols: int) -> DataFrame:
+    """The tiles in which any two symbols of an industry meet, unless they share a ``component``.
+
+    A component that fills a block gets a run of blocks of its own, and these skip each other.
+    """
+    sizes = grouped.groupBy("industry", "component").count()
+    shelf = F.when(F.col("count") >= block_symbols, F.col("component"))
+    shelved = lookup(grouped, sizes, ["industry", "component"]).withColumn("shelf", F.array(shelf))
+    of_industry = Window.partitionBy("industry")
+    shelves = (
+        shelved.groupBy("industry", "shelf")
+        .agg(F.ceil(F.count("*") / block_symbols).alias("own"))
+        .withColumn("first", F.sum("own").over(of_industry.orderBy("shelf")) - F.col("own"))
+        .withColumn("blocks", F.sum("own").over(of_industry))
+    )
+    placed = lookup(shelved, shelves, ["industry", "shelf"])
+    first, end = F.col("first"), F.col("first") + F.col("own")
+    mixed = F.col("shelf")[0].isNull()
+    partners = F.filter(_all_blocks(), lambda other: mixed | (other < first) | (other >= end))
+    block = first + F.pmod(F.xxhash64("symbol"), "own")
+    return _meeting(placed.withColumn("block", block), partners)

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from minutebars.functions.clock import MICROS_PER_MINUTE
 from minutebars.session import materialize
 
+# At most twice as many are ever drawn, so 20,000 tasks have under 20 MB of cuts to broadcast.
 CUTS_PER_TASK = 10
 # An hour that draws fewer cuts than this is well under a task's share of the rows.
 CROWDED_CUTS = 3
-# All symbols together never have more cuts than this, which is a few megabytes to broadcast.
-MAX_CUTS = 30_000
 
 
 def _placed(rows: DataFrame, micros: Column, tie: Column) -> DataFrame:
@@ -43,8 +42,8 @@ class Cuts:
         cheaper likeness of the real input, such as the same table before it is cleaned.
         """
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(CUTS_PER_TASK * tasks, MAX_CUTS // 2)
-        drawn = rows.sample(wanted / max(rows.count(), wanted), seed=0).limit(MAX_CUTS)
+        wanted = CUTS_PER_TASK * tasks
+        drawn = rows.sample(wanted / max(rows.count(), wanted), seed=0).limit(2 * wanted)
         table = materialize(
             _placed(drawn, micros, tie)
             .groupBy("symbol", "_hour")

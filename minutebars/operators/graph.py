@@ -89,9 +89,11 @@ def connected_components(
     return labelled
 
 
-def symbol_groups(symbols: DataFrame, links: DataFrame) -> DataFrame:
+def symbol_groups(
+    symbols: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Add the smallest symbol and the size of the linked group that each symbol belongs to."""
-    members = materialize(connected_components(symbols, links, "symbol"))
+    members = materialize(connected_components(symbols, links, "symbol", links_per_task))
     groups = members.groupBy("component").agg(
         F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size")
     )

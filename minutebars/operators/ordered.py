@@ -20,19 +20,9 @@ from minutebars.functions import clock
 Fold = Callable[[str], Column]
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
-_WIDEST_POSITION_CHUNK = 4e6
 _SMALLEST_WEIGHT = 1e-180
 
 
-def position_chunk_width(position: str) -> Column:
-    """Aggregate: a chunk width for a key's log positions, however densely these are numbered.
-
-    A key then has about as many chunks as rows in each, and no chunk has over four million.
-    """
-    span = F.max(position).cast("double") - F.min(position) + 1
-    return F.least(span / F.sqrt(F.count("*")), F.lit(_WIDEST_POSITION_CHUNK))
-
-
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.functions.numbers import correlation, varies
-from minutebars.operators.rows import lookup_by_day
+from minutebars.operators.rows import join_by_day, lookup_by_day
 from minutebars.session import materialize
 
 _BRACKET_ACCURACY = 10_000
@@ -129,7 +129,7 @@ def correlations_with(returns: DataFrame, watchlist: DataFrame, min_days: int =
         {"symbol": "watch_symbol", "daily_return": "watch_return"}
     )
     return (
-        returns.join(watched, "trade_date")
+        join_by_day(returns, watched, "trade_date")
         .where(F.col("symbol") != F.col("watch_symbol"))
         .groupBy("watch_symbol", "symbol")
         .agg(

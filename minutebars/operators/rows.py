@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from minutebars.session import materialize
+
+BROADCAST_ROWS = 500_000
+_SALTS = 64
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is last by ``order``. Rows that tie on it must be copies.
@@ -46,6 +51,22 @@ def lookup_by_day(rows: DataFrame, days: DataFrame, day: str, how: str = "inner"
     return rows.join(F.broadcast(days), day, how)
 
 
+def join_by_day(
+    rows: DataFrame, table: DataFrame, day: str, how: str = "inner", most: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with several short rows per date, without a task for each date.
+
+    The table is broadcast if a count shows at ``most`` so many rows. Otherwise each date is split
+    over many tasks, all of which get its rows of the table.
+    """
+    table = materialize(table)
+    if table.count() <= most:
+        return rows.join(F.broadcast(table), day, how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [day, "_salt"], how).drop("_salt")
+
+
 def evaluate_once(rows: DataFrame) -> DataFrame:
     """The same rows, with later steps kept from being merged into the steps that compute them.
 

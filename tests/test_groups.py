@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import pairwise
 from random import Random
 
 import pytest
 
-from minutebars.operators.comovement import comovement_groups
+from minutebars.operators.comovement import comovement_groups, remaining_tiles
 from minutebars.operators.graph import symbol_groups
 from minutebars.plans import sql
 from minutebars.plans.inputs import read_returns
-from minutebars.session import overridden
 from minutebars.sources.landed import read_table
 from tests.builders import frame, tuples
 from tests.compare import assert_matches_sql
@@ -34,9 +34,8 @@ def test_groups_equal_those_of_merging_sets(spark, shape):
 
     symbols = frame(spark, [(node,) for node in NODES], "symbol string")
     links = frame(spark, GRAPHS[shape], "left string, right string")
-    # With tiny batches no task sees enough links to settle a group by itself.
-    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        groups = tuples(symbol_groups(symbols, links))
+    # With so few links no task sees enough to settle a group by itself.
+    groups = tuples(symbol_groups(symbols, links, links_per_task=7))
     assert groups == [(node, min(group), len(group)) for node, group in group_of.items()]
 
 
@@ -45,3 +44,26 @@ def test_cutting_an_industry_into_blocks_loses_no_link(spark, large_market_dir):
     companies = read_table(spark, large_market_dir, "stock_info")
     groups = comovement_groups(returns, companies, block_symbols=3)
     assert_matches_sql(groups, sql.statement("comovement_groups"), large_market_dir)
+
+
+def test_blocks_of_one_known_group_never_meet(spark):
+    rows = [
+        (node, "mining", [0], "large" if number >= 2 else node) for number, node in enumerate(NODES)
+    ]
+    grouped = frame(
+        spark, rows, "symbol string, industry string, series array<int>, component string"
+    )
+    tiles = tuples(remaining_tiles(grouped, block_symbols=30).select("lower", "upper").distinct())
+    assert tiles == [(0, block) for block in range(11)]
+
+
+def test_identical_series_form_a_group_unless_they_are_flat(spark):
+    steps = {"A": 0.01, "B": 0.01, "C": 0.01, "D": -0.01, "E": 0.0, "F": 0.0}
+    days = [date(2024, 1, day) for day in range(1, 21)]
+    rows = [(symbol, at, 0.1 + step * at.day) for symbol, step in steps.items() for at in days]
+    returns = frame(spark, rows, "symbol string, trade_date date, daily_return double")
+    companies = frame(
+        spark, [(symbol, "mining") for symbol in steps], "symbol string, industry string"
+    )
+    groups = tuples(comovement_groups(returns, companies), "symbol", "group_symbol")
+    assert "".join(first for _, first in groups) == "AAADEF"
