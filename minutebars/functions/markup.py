@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,17 +65,26 @@ def table_rows(table: Column) -> Column:
     return F.regexp_extract_all(outline, F.lit(r"(?i)<xtr>((?:[^<]++|<(?!x/?tr>))*+)"), 1)
 
 
-def cell_texts(row: Column) -> Column:
-    """The text of each ``td`` of a row, without tags and comments and with entities decoded."""
+def cell_texts(row: Column, positions: Sequence[int] | None = None) -> Column:
+    """The text of each ``td`` of a row, without tags and comments and with entities decoded.
+
+    With ``positions``, just those cells are decoded and returned, null for any that the row lacks.
+    """
     cells = F.regexp_extract_all(row, F.lit(r"(?i)<xtd>((?:[^<]++|<(?!x/?t))*+)"), 1)
+    if positions is not None:
+        wanted = F.transform(F.array(cells), lambda of: F.array(*(F.get(of, n) for n in positions)))
+        cells = wanted[0]
     return F.arrow_udf(_decode_entities, "array<string>")(cells)
 
 
 def _decode_entities(rows: pa.Array) -> pa.Array:
-    """Decode each run of text by itself, as an entity cannot span a tag, and join a cell's runs."""
-    cells = rows.flatten().to_numpy(zero_copy_only=False)
-    texts = ["".join(map(html.unescape, cell.split("<x>"))) for cell in cells]
-    return pa.ListArray.from_arrays(rows.offsets, pa.array(texts, rows.type.value_type))
+    """Join each cell's runs of text. In the few cells with an entity, each run is decoded first."""
+    cells = rows.flatten()
+    escaped = pc.match_substring(cells, "&").fill_null(False)
+    runs = (cell.split("<x>") for cell in cells.filter(escaped).to_pylist())
+    decoded = pa.array(["".join(map(html.unescape, cell)) for cell in runs], cells.type)
+    texts = pc.replace_with_mask(pc.replace_substring(cells, "<x>", ""), escaped, decoded)
+    return pa.ListArray.from_arrays(rows.offsets, texts)
 
 
 def strip_space(text: Column) -> Column:

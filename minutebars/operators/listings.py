@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,13 @@ TICKER_CELL = 2
 _FETCH_ORDER = ("fetched_at", "page_id")
 
 
-def table_rows(pages: DataFrame, table_class: str = LISTING_TABLE_CLASS) -> DataFrame:
+def table_rows(
+    pages: DataFrame, table_class: str = LISTING_TABLE_CLASS, positions: Sequence[int] | None = None
+) -> DataFrame:
     """The ``cells`` of every row of each page's company table, below its header row.
 
     ``row_no`` counts from 1. The page's columns other than ``html`` pass through. Pages without
-    the table give nothing, and no page is an error.
+    the table give nothing, and no page is an error. ``positions`` picks some of the cells.
     """
     page_columns = [name for name in pages.columns if name != "html"]
     rows = markup.table_rows(markup.first_table(F.col("html"), table_class))
@@ -32,7 +36,7 @@ def table_rows(pages: DataFrame, table_class: str = LISTING_TABLE_CLASS) -> Data
         pages.where(F.col("html").contains(table_class))
         .select(*page_columns, F.posexplode(rows).alias("row_no", "row"))
         .where(F.col("row_no") > 0)
-        .select(*page_columns, "row_no", markup.cell_texts(F.col("row")).alias("cells"))
+        .select(*page_columns, "row_no", markup.cell_texts(F.col("row"), positions).alias("cells"))
     )
 
 
@@ -40,12 +44,9 @@ def listed_symbols(
     pages: DataFrame, table_class: str = LISTING_TABLE_CLASS, suffix: str = SYMBOL_SUFFIX
 ) -> DataFrame:
     """The ``symbol`` and ``name`` of every table row that has a ticker. Repeats stay."""
-
-    def cell(position: int) -> Column:
-        return markup.strip_space(F.get("cells", position))
-
-    rows = table_rows(pages, table_class)
-    stripped = rows.withColumns({"symbol": cell(TICKER_CELL), "name": cell(NAME_CELL)})
+    rows = table_rows(pages, table_class, [TICKER_CELL, NAME_CELL])
+    ticker, name = (markup.strip_space(F.col("cells")[index]) for index in (0, 1))
+    stripped = rows.withColumns({"symbol": ticker, "name": name})
     return (
         evaluate_once(stripped.drop("cells"))
         .where(F.col("symbol") != "")
