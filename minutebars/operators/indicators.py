@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from minutebars.functions import clock
 from minutebars.operators import ordered
 from minutebars.operators.bars import trade_date, trade_week
-from minutebars.operators.rows import evaluate_once
 
 
 def price_bands(bars: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFrame:
@@ -100,37 +99,6 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     )
 
 
-def volume_spikes(
-    bars: DataFrame, lookback_minutes: int = 60, min_history: int = 5, factor: float = 5.0
-) -> DataFrame:
-    """The bars whose volume is over ``factor`` times the median of the minutes before them."""
-    date, volume, median = F.col("date"), F.col("volume"), F.col("median_volume")
-
-    def history(in_order: WindowSpec) -> dict[str, Column]:
-        recent = in_order.rangeBetween(-lookback_minutes * clock.MICROS_PER_MINUTE, -1)
-        return {"history": F.collect_list(volume).over(recent)}
-
-    count = F.size("history")
-    middle = [F.get("history", F.shiftright(count - offset, 1)) for offset in (0, 1)]
-    return (
-        ordered.with_nearby_minutes(bars, ["symbol"], "date", history, before=lookback_minutes)
-        .where(count >= min_history)
-        .where(volume > factor * F.array_min("history"))
-        .select("symbol", date, volume, F.sort_array("history").alias("history"))
-        .transform(evaluate_once)
-        .withColumn("median_volume", (middle[0] + middle[1]) / 2)
-        .where((median > 0) & (volume > factor * median))
-        .select(
-            "symbol",
-            date,
-            volume,
-            count.cast("long").alias("history_count"),
-            median,
-            (volume / median).alias("spike_ratio"),
-        )
-    )
-
-
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """The fast and slow exponential averages of close, their difference and its own average.
 

@@ -8,7 +8,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebars.market import ZONE, symbol_of
-from minutebars.operators import bars, corporate_actions, indicators, reports, returns, ticks
+from minutebars.operators import (
+    backtest,
+    bars,
+    corporate_actions,
+    indicators,
+    reports,
+    returns,
+    spikes,
+    ticks,
+)
 from minutebars.operators.polls import only_symbols
 from minutebars.plans.inputs import read_bars, read_daily, read_trades
 from minutebars.schemas import OHLCV
@@ -142,9 +151,19 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars whose volume is over five times the median of the preceding hour."""
-    return indicators.volume_spikes(read_bars(spark, data_dir))
+    return spikes.volume_spikes(read_bars(spark, data_dir))
 
 
 def macd_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12- and 26-bar exponential averages and their signal, over a symbol's whole history."""
     return indicators.macd(read_bars(spark, data_dir))
+
+
+def backtest_breakout_trades(
+    spark: SparkSession, data_dir: str, channel_bars: int = 20, trail: float = 0.99
+) -> DataFrame:
+    """List every trade that an intraday breakout rule with a trailing stop would have made.
+
+    It buys after a close above the last 20 highs, and sells 1% below the peak or at the day's end.
+    """
+    return backtest.breakout_trades(read_bars(spark, data_dir), channel_bars, trail)

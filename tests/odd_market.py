@@ -74,6 +74,8 @@ def stored_bars(random: Random) -> list[tuple]:
         level = random.uniform(1, 3)
         noon = clock("2024-10-28 12:00") + timedelta(days=day)
         keys += [(noon, symbol, level) for symbol in SYMBOLS if random.random() < 0.95]
+    rally = [1 + minute / 10 for minute in range(90)]
+    keys += [(clock("2024-12-04 23:00") + n * MINUTE, "1BB.WA", at) for n, at in enumerate(rally)]
     rows = []
     for load_seq, (date, symbol, level) in zip(random.sample(range(2**25), len(keys)), keys):
         close = 7.1 if symbol == "FLAT.WA" else level * random.choice([10.0, 10.5, 11.0])
