@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, time
@@ -30,6 +31,7 @@ from minutebars.plans import (
 from minutebars.session import build_session
 from minutebars.sources.topics import open_topic
 from minutebars.sources.warehouse import open_store
+from minutebars.streaming.loader import SinksSkipped
 from minutebars.streaming.runner import StreamFailure
 
 log = logging.getLogger(__name__)
@@ -49,11 +51,11 @@ _JOB_MODULES = (
 _STORE_HELP = "a folder, or a JSON file with a connector's format and options"
 _OPTIONS = {
     "out_dir": {"help": "folder for tables and checkpoints; give it again to rerun or resume"},
-    "topic": {"type": open_topic, "help": "folder[?batch_bytes=N] or kafka://host:port/name"},
+    "topic": {"type": open_topic, "help": "[records:]folder[?batch_bytes=N] or kafka://host/name"},
     "keyed_store": {"type": open_store, "help": _STORE_HELP},
     "append_store": {"type": open_store, "help": _STORE_HELP},
     "every": {"help": 'keep running, with a batch every "1 minute" or so, instead of catching up'},
-    "batch_bytes": {"type": int, "help": "input per micro-batch, if files land in feed order"},
+    "batch_bytes": {"type": int, "help": "most input per micro-batch"},
     "namespace": {"help": "the warehouse's database in the catalog"},
     "table_class": {"help": "class of the company table on listing pages"},
     "suffix": {"help": "what is added to a ticker to make a symbol"},
@@ -69,7 +71,10 @@ _OPTIONS = {
     "interval": {"help": "bar interval, such as 1m, 1h, 1d, 1wk or 1mo"},
     "intervals": {"nargs": "+", "help": "bar intervals, such as 1m, 1h, 1d, 1wk or 1mo"},
     "lags": {"nargs": "+", "type": int, "help": "candidate lags, in minutes"},
-    "compact_before": {"type": date.fromisoformat, "help": "compact keyed facts of earlier days"},
+    "keep_from": {"type": datetime.fromisoformat, "help": "wall clock before which bars expire"},
+    "min_score": {"type": float, "help": "least score of a bar that is listed"},
+    "channel_bars": {"type": int, "help": "number of earlier highs that a close has to exceed"},
+    "trail": {"type": float, "help": "fraction of its peak below which a position is sold"},
     "columns": {"nargs": "+", "help": "tickers to export"},
     "limit": {"type": float, "help": "move, as a fraction of the last close, that raises an alert"},
     "tolerance_minutes": {"type": int, "help": "how far from its poll a message may be sent"},
@@ -120,7 +125,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that ``arguments`` name. The exit code is 1 if one of its streams failed."""
+    """Run the job that ``arguments`` name.
+
+    The exit code is 1 if one of its streams failed, and 3 if it had to leave out some sinks.
+    """
     parser = build_parser()
     settings = vars(parser.parse_args(arguments))
     name, save_to = settings.pop("job"), settings.pop("save")
@@ -133,7 +141,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("minutebars").setLevel(logging.INFO)
     try:
-        result = jobs()[name](build_session(f"minutebars {name}"), **settings)
+        with warnings.catch_warnings(record=True, action="always", category=SinksSkipped) as caught:
+            result = jobs()[name](build_session(f"minutebars {name}"), **settings)
     except StreamFailure as failure:
         log.error("%s %s", name, failure)
         return 1
@@ -141,4 +150,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(save_to)
     else:
         result.show(truncate=False)
-    return 0
+    return 3 if any(warning.category is SinksSkipped for warning in caught) else 0

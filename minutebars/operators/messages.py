@@ -14,7 +14,7 @@ from minutebars.operators.rows import (
     lookup_by_day,
     lowercase_columns,
 )
-from minutebars.schemas import BAR, BAR_KEY, NUMBERS, PAYLOAD, REJECTED_MESSAGE
+from minutebars.schemas import BAR, BAR_KEY, NUMBERS, PAYLOAD
 from minutebars.session import materialize
 
 _UNTYPED_PAYLOAD = f"struct<{', '.join(f'{name}: variant' for name in PAYLOAD.names)}>"
@@ -80,13 +80,13 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
-    """The bars of the valid messages, with the ``seq`` and ``sent_at`` of each."""
-    return decoded.where(F.col("reject_reason").isNull()).select("seq", "sent_at", *BAR.names)
+    """The bars of the valid messages, with all that stood beside each payload, such as ``seq``."""
+    return decoded.where(F.col("reject_reason").isNull()).drop("value", "reject_reason")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The invalid messages, with their untouched payload and the reason."""
-    return decoded.where(F.col("reject_reason").isNotNull()).select(*REJECTED_MESSAGE.names)
+    return decoded.where(F.col("reject_reason").isNotNull()).drop(*BAR.names)
 
 
 def drop_valid_payloads(decoded: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.functions.clock import add_elapsed, floor_instant
+from minutebars.operators.rows import lookup
 from minutebars.schemas import DOUBLE, INSTANT, LONG, struct
 
 # Structs compare field by field, so trades are ordered by time and then by number.
@@ -60,6 +61,20 @@ def chain(spans: DataFrame, quiet_minutes: int) -> DataFrame:
     return merge(numbered, ["symbol", "burst_no"]).drop("burst_no")
 
 
+def extend(bursts: DataFrame, steps: DataFrame, quiet_minutes: int) -> DataFrame:
+    """Add new spans to ``bursts``. Only those that they can reach are sorted again."""
+    reach = steps.groupBy("symbol").agg(
+        add_elapsed(F.min("first.ts"), -quiet_minutes).alias("since"),
+        add_elapsed(F.max("last.ts"), quiet_minutes).alias("until"),
+    )
+    reached = (F.col("last.ts") >= F.col("since")) & (F.col("first.ts") <= F.col("until"))
+    columns = steps.drop("bar_start").columns
+    bursts = lookup(bursts, reach, ["symbol"], "left")
+    affected = bursts.where(reached).select(columns)
+    chained = chain(affected.union(steps.select(columns)), quiet_minutes)
+    return bursts.where(~reached.eqNullSafe(True)).select(columns).unionByName(chained)
+
+
 def as_bars(spans: DataFrame) -> DataFrame:
     """Add the ``open``, ``close`` and ``volume`` that a bar shows."""
     return spans.withColumns(

@@ -12,7 +12,7 @@ from minutebars.market import SCHEDULE, PollSchedule
 from minutebars.operators.deliveries import expected_bars
 from minutebars.plans.inputs import stream_bars
 from minutebars.session import job_folder
-from minutebars.sources.landed import read_table, stream_table, table_bytes
+from minutebars.sources.landed import read_table, stream_table
 from minutebars.sources.tables import Table
 from minutebars.sources.topics import Topic
 from minutebars.sources.warehouse import FACTS, KEYED
@@ -22,9 +22,6 @@ from minutebars.streaming.runner import Runner
 # The topic retains nothing from before this instant, so earlier polls cannot be checked.
 TOPIC_START = datetime(2024, 12, 27, tzinfo=UTC)
 
-# A trade feed of this size has about ten million ticks, whose ids fill 2 GB of heap.
-LARGE_FEED_BYTES = 128 * 2**20
-
 
 def stream_latest_quote(
     spark: SparkSession,
@@ -126,12 +123,6 @@ def stream_delivery_check(
     return outcomes.read(spark)
 
 
-def _tick_runner(spark: SparkSession, data_dir: str, folder: str, every: str | None) -> Runner:
-    """Tick ids are remembered on the heap only while catching up with a small feed."""
-    large = bool(every) or table_bytes(spark, data_dir, "trade_ticks") > LARGE_FEED_BYTES
-    return Runner(spark, folder, every, large_state=large)
-
-
 def stream_ticks_to_bars(
     spark: SparkSession,
     data_dir: str,
@@ -148,7 +139,7 @@ def stream_ticks_to_bars(
     bars = Table(f"{folder}/live_minute_bars", trades.MINUTE_BARS)
     late = Table(f"{folder}/late_ticks", trades.LATE_TICKS)
     ticks = stream_table(spark, data_dir, "trade_ticks", batch_bytes)
-    _tick_runner(spark, data_dir, folder, every).run(
+    Runner(spark, folder, every).run(
         live_minute_bars=trades.minute_bars(ticks, bars, lag_minutes),
         late_ticks=trades.late_ticks(ticks, late, lag_minutes),
     )
@@ -172,7 +163,7 @@ def stream_sector_activity(
     ticks = stream_table(spark, data_dir, "trade_ticks", batch_bytes)
     companies = partial(read_table, spark, data_dir, "stock_info")
     writer = trades.sector_activity(ticks, companies, windows, lag_minutes)
-    _tick_runner(spark, data_dir, folder, every).run(sector_windows=writer)
+    Runner(spark, folder, every).run(sector_windows=writer)
     return windows.read(spark)
 
 
@@ -194,5 +185,5 @@ def stream_trading_bursts(
     bursts = Table(f"{folder}/trading_bursts", trades.BURSTS)
     ticks = stream_table(spark, data_dir, "trade_ticks", batch_bytes)
     writer = trades.trading_bursts(ticks, bursts, lag_minutes, quiet_minutes)
-    _tick_runner(spark, data_dir, folder, every).run(trading_bursts=writer)
+    Runner(spark, folder, every).run(trading_bursts=writer)
     return bursts.read(spark)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from minutebars.market import LISTING_TABLE_CLASS, NAMESPACE, SCHEDULE, SYMBOL_SUFFIX, PollSchedule
-from minutebars.operators import messages
+from minutebars.operators import messages, repairs
 from minutebars.operators.calendar import calendar_of
 from minutebars.plans.inputs import landed_topic, stream_bars
 from minutebars.plans.listings import refresh_symbol_list
-from minutebars.schemas import BAR
+from minutebars.schemas import BAR, LONG, MESSAGE, STRING, struct
 from minutebars.session import cached, job_folder
+from minutebars.sources.files import Folder
 from minutebars.sources.landed import read_table, stream_table
+from minutebars.sources.layout import Layout
 from minutebars.sources.tables import Table, save
 from minutebars.sources.topics import FolderTopic, Topic
 from minutebars.sources.warehouse import (
@@ -33,6 +35,9 @@ from minutebars.streaming.runner import Runner
 
 log = logging.getLogger(__name__)
 
+RECOVERED = Layout(struct(BAR, seq=LONG, repairs=ArrayType(STRING)), key=["seq"])
+UNREPAIRED = Layout(struct(MESSAGE, reject_reason=STRING), key=["seq"])
+
 
 def decode_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as typed columns, with nulls where a payload or a field cannot be read.
@@ -61,15 +66,56 @@ def quarantine_bad_messages(
     return quarantine.select("seq", "sent_at", "reject_reason", size)
 
 
+def _warehouse(
+    spark: SparkSession, out_dir: str | None, namespace: str, may_join_trial: bool = False
+) -> FolderStore:
+    """The keyed store under ``out_dir``, or else the one in which ``namespace`` already lives.
+
+    Failing both, it is a trial store in a new folder, which holds the namespace until the next one.
+    A load may join a trial that has only been created, but never one that has progress of its own.
+    """
+    if out_dir is None and (held := FolderStore.holding(spark, namespace)):
+        unused = not Folder(spark, _home(held)).has("checkpoints")
+        if not held.trial or (may_join_trial and unused):
+            return held
+    return FolderStore(f"{job_folder(spark, out_dir)}/keyed_store", namespace, out_dir is None)
+
+
+def _home(store: FolderStore) -> str:
+    """The folder in which the loads of a keyed store keep their progress and their other tables."""
+    return store.root.removesuffix("/keyed_store")
+
+
+def repair_rejected_messages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Recover the bars of invalid messages by repairs that need no guess, and set the rest aside.
+
+    The result has a row per invalid message. Recovered bars are stored with the names of their
+    repairs, the other messages with their untouched payload, and a rerun adds to neither table.
+    """
+    folder = job_folder(spark, out_dir)
+    recovered = Table(f"{folder}/recovered_bars", RECOVERED)
+    quarantine = Table(f"{folder}/unrepaired_messages", UNREPAIRED)
+    invalid = messages.rejected(messages.decode(read_table(spark, data_dir, "bar_messages")))
+    with cached(repairs.repair(invalid)) as tried:
+        recovered.append_new(tried.where("recovered"))
+        quarantine.append_new(tried.where("NOT recovered"))
+    success = F.lit(True).alias("recovered")
+    saved = recovered.read(spark).select("seq", success, "repairs", *BAR.names)
+    lost = quarantine.read(spark).select("seq", F.lit(False).alias("recovered"))
+    return saved.unionByName(lost, allowMissingColumns=True)
+
+
 def create_warehouse_schema(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str = NAMESPACE
 ) -> DataFrame:
     """Create the star schema if absent, load its two descriptive dimensions and describe it.
 
-    The result has a row per table and column. Without ``out_dir`` the warehouse is a throwaway,
-    and gets a namespace of its own instead of taking up ``namespace``.
+    The result has a row per table and column. ``load_warehouse_stream`` fills the same tables if
+    it is given the same ``out_dir`` and ``namespace``.
     """
-    store = FolderStore(out_dir, namespace) if out_dir else FolderStore.at(job_folder(spark, None))
+    store = _warehouse(spark, out_dir, namespace)
     store.create(spark)
     store.table(COMPANIES).seed(read_table(spark, data_dir, "stock_info"))
     store.table(EXCHANGES).seed(read_table(spark, data_dir, "exchange_info"))
@@ -97,6 +143,30 @@ def stream_fact_upsert(
     return facts.read(spark)
 
 
+def load_keyed_facts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topic: Topic | None = None,
+    keyed_store: Store | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Load a topic of any number of partitions into keyed facts; show each bar's winning message.
+
+    A correction wins by the broker's time, even from another partition with lower offsets, and
+    records may be delivered again. Each invalid one is quarantined once. ``source_no`` and ``seq``
+    are a message's partition and offset.
+    """
+    folder = job_folder(spark, out_dir)
+    store = keyed_store or FolderStore.at(f"{folder}/keyed_store")
+    store.create(spark)
+    quarantine = Table(f"{folder}/rejected_records", loader.QUARANTINE)
+    records = (topic or landed_topic(data_dir)).read_stream(spark)
+    writer = loader.checked_fact_upsert(records, store.table(FACTS), quarantine)
+    Runner(spark, folder, every).run(checked_facts=writer)
+    return store.table(FACTS).stored(spark).select(*BAR.names, "source_no", "seq")
+
+
 def stream_fact_append(
     spark: SparkSession,
     data_dir: str,
@@ -178,25 +248,27 @@ def load_warehouse_stream(
     keyed_store: Store | None = None,
     append_store: Store | None = None,
     every: str | None = None,
-    compact_before: date | None = None,
+    namespace: str = NAMESPACE,
+    batch_bytes: int = loader.SINK_BATCH_BYTES,
 ) -> DataFrame:
     """Feed facts and calendar to a keyed and an append-only store; sum up each sink per time.
 
     This is the consumer. It creates missing tables, quarantines invalid messages and lets each of
     the four sinks keep its own progress. If the keyed store is unreachable, the other two go on.
-    With ``compact_before``, it ends by gathering the keyed facts of earlier days into few files.
+    Whenever the bars reach a new day, it gathers the keyed facts of earlier days into few files.
     """
+    if keyed_store is None:
+        keyed_store = _warehouse(spark, out_dir, namespace, may_join_trial=True)
+        out_dir = _home(keyed_store)
     folder = job_folder(spark, out_dir)
     load = loader.WarehouseLoad(
         topic or landed_topic(data_dir),
-        keyed_store or FolderStore.at(f"{folder}/keyed_store"),
+        keyed_store,
         append_store or FolderStore.at(f"{folder}/append_store"),
         folder,
+        batch_bytes,
     )
-    sinks = load.run(spark, every)
-    if compact_before and "fact_upsert" in sinks:
-        load.sinks["fact_upsert"].compact(spark, compact_before)
-    return load.totals_by_time(spark, sinks)
+    return load.totals_by_time(spark, load.run(spark, every))
 
 
 def listing_to_warehouse(

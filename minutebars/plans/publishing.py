@@ -69,7 +69,7 @@ def publish_watchlist_bars(
 ) -> DataFrame:
     """Publish the delayed minute of every watchlist poll in trading hours; read the topic back.
 
-    This is the producer as a batch job. Every run publishes all due bars again.
+    This is the producer as a batch job, for replays: every run publishes all due bars again.
     """
     topic = topic or FolderTopic(f"{job_folder(spark, out_dir)}/topic")
     answers = read_table(spark, data_dir, "watchlist_polls")
@@ -77,6 +77,29 @@ def publish_watchlist_bars(
     return messages.payload_fields(topic.read(spark)).drop("seq")
 
 
+def publish_watchlist_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topic: Topic | None = None,
+    schedule: PollSchedule = SCHEDULE,
+    suffix: str = SYMBOL_SUFFIX,
+    every: str | None = None,
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """Publish the delayed minute of the watchlist's wide answers as they land; read the topic back.
+
+    The symbols are the columns that the answers have at the start. After a stop it takes up only
+    the polls that have landed since, however long ago they ran, and repeats none.
+    """
+    folder = job_folder(spark, out_dir)
+    topic = topic or FolderTopic(f"{folder}/topic")
+    answers = stream_table(spark, data_dir, "watchlist_polls", batch_bytes)
+    writer = producer.publish_polls(answers, None, topic, schedule, suffix)
+    Runner(spark, folder, every).run(publish_watchlist=writer)
+    return messages.payload_fields(topic.read(spark)).drop("seq")
+
+
 def publish_universe_stream(
     spark: SparkSession,
     data_dir: str,
@@ -105,9 +128,10 @@ def republish_stored_bars(
 ) -> DataFrame:
     """Refill a topic with the warehouse's current bars, each at the position of its load.
 
-    This feeds a new consumer with more history than the live topic retains.
+    This feeds a new consumer with more history than the live topic retains. A rerun adds to a
+    folder topic only the positions that it lacks.
     """
     topic = topic or FolderTopic(f"{job_folder(spark, out_dir)}/refilled_topic")
     current = bars.current_bars(read_table(spark, data_dir, "stored_bars"))
-    producer.publish(current.withColumnRenamed("load_seq", "seq"), topic, order=["seq"])
+    producer.publish(current.withColumnRenamed("load_seq", "seq"), topic, order=())
     return messages.payload_fields(topic.read(spark)).withColumnRenamed("seq", "load_seq")

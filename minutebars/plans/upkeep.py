@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutebars.market import SCHEDULE, PollSchedule
-from minutebars.operators import bars, messages, polls
+from minutebars.operators import bars, messages, polls, retention
 from minutebars.operators.calendar import calendar_of
-from minutebars.schemas import BAR, BAR_KEY, LONG, STRING, struct
-from minutebars.session import job_folder
+from minutebars.schemas import BAR, BAR_KEY, LONG, STORED_BAR, STRING, struct
+from minutebars.session import job_folder, materialize
 from minutebars.sources.landed import read_table
 from minutebars.sources.layout import Layout
 from minutebars.sources.tables import Table, save
@@ -20,8 +21,14 @@ from minutebars.sources.warehouse import CALENDAR, FACTS, KEYED
 COMPACTED = Layout(
     struct(BAR, version_count=LONG, row_count=LONG), key=BAR_KEY, partition_time="date"
 )
-MERGED_FACTS = replace(KEYED[FACTS], schema=struct(KEYED[FACTS].schema, merge_action=STRING))
+MERGED_FACTS = replace(
+    KEYED[FACTS], schema=struct(BAR, seq=LONG, merge_action=STRING), version=["seq"], hidden=["seq"]
+)
 BACKFILL = Layout(BAR, key=BAR_KEY, partition_time="date")
+LOADED_BARS = Layout(STORED_BAR, partition_time="date")
+
+# The wall clock before which bars have outlived their retention.
+KEEP_FROM = datetime(2024, 12, 5)
 
 # History that was loaded before the topic yields to any message.
 _BEFORE_THE_TOPIC = -(2**63)
@@ -95,3 +102,31 @@ def backfill_missed_bars(
     backfill = Table(f"{job_folder(spark, out_dir)}/backfilled_bars", BACKFILL)
     backfill.append_new(offered.join(delivered, list(BAR_KEY), "left_anti"))
     return backfill.read(spark)
+
+
+def archive_expired_bars(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_from: datetime = KEEP_FROM
+) -> DataFrame:
+    """Move old bars to an archive, drop unused calendar rows, and sum up all three tables by day.
+
+    Each symbol's latest bar stays however old it is. Only the days up to ``keep_from`` are
+    rewritten. The archive is written first and every step can be repeated, so a run that follows an
+    interrupted one neither loses nor doubles a row.
+    """
+    folder = job_folder(spark, out_dir)
+    facts, archive = (Table(f"{folder}/{name}_bars", LOADED_BARS) for name in ("kept", "archived"))
+    calendar = Table(f"{folder}/kept_calendar", KEYED[CALENDAR])
+    landed = read_table(spark, data_dir, "stored_bars")
+    facts.seed(landed)
+    calendar.seed(calendar_of(landed))
+    archive.seed(landed.limit(0))
+
+    days = [day for day in facts.days(spark) if day <= keep_from.date().isoformat()]
+    latest = materialize(retention.latest_dates(facts.read(spark)))
+    old = retention.with_expiry(facts.stored(spark, days), latest, keep_from)
+    expired = old.where("expired").drop("expired")
+    archived = archive.stored(spark, days).join(expired, "load_seq", "left_anti")
+    archive.rewrite(archived.unionByName(expired), days)
+    facts.rewrite(old.where("NOT expired"), days)
+    calendar.rewrite(retention.needed_times(calendar.read(spark), facts.read(spark)))
+    return retention.sizes_by_day(facts.read(spark), archive.read(spark), calendar.read(spark))

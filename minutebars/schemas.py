@@ -45,7 +45,13 @@ PAGE = struct(page_id=LONG, url=STRING, fetched_at=INSTANT, html=STRING)
 SYMBOL = struct(symbol=STRING)
 
 MESSAGE = struct(seq=LONG, sent_at=INSTANT, value=BINARY)
-REJECTED_MESSAGE = struct(MESSAGE, reject_reason=STRING)
+# A log position orders only what one writer sent in one go. So a message on a topic may say when
+# and where it arose: in which poll, or on which partition of a broker. Null comes first.
+SOURCE = struct(source_time=INSTANT, source_no=LONG)
+TOPIC_MESSAGE = struct(MESSAGE, SOURCE)
+MESSAGE_ORDER = (*SOURCE.names, "seq")
+REJECTED_MESSAGE = struct(TOPIC_MESSAGE, reject_reason=STRING)
+BROKER_RECORD = struct(partition=INT, offset=LONG, timestamp=INSTANT, value=BINARY)
 
 # The JSON object inside a message. Date is the bar's wall-clock time, counted in epoch
 # milliseconds as if it were UTC.

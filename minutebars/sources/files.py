@@ -22,10 +22,6 @@ class Folder:
         """Whether a plain file stands where the folder would be."""
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes of all files in and below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         if not self._files.mkdirs(self._path):

@@ -15,6 +15,7 @@ DECLARED = {
     "universe_polls": schemas.PACKED_POLL,
     "bar_messages": schemas.MESSAGE,
     "stored_bars": schemas.STORED_BAR,
+    "staged_bars": schemas.STORED_BAR,
     "listing_pages": schemas.PAGE,
     "tracked_symbols": schemas.SYMBOL,
     "watchlist": schemas.SYMBOL,
@@ -29,11 +30,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The size of a landed table's files."""
-    return Folder(spark, table_path(data_dir, name)).size()
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All of a landed table."""
     reader = spark.read.schema(DECLARED[name]) if name in DECLARED else spark.read
@@ -44,7 +40,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """A landed table, and the files that land in it later, as a stream."""
-    return stream_files(spark, table_path(data_dir, name), DECLARED[name], batch_bytes)
+    schema = DECLARED.get(name) or read_table(spark, data_dir, name).schema
+    return stream_files(spark, table_path(data_dir, name), schema, batch_bytes)
 
 
 def stream_files(

@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from minutebars.functions.clock import local_date
+from minutebars.functions.clock import MICROS_PER_MINUTE, clock_micros, local_date
 from minutebars.operators.rows import latest_per_key
-from minutebars.schemas import DATE, INSTANT, STRING, struct
+from minutebars.schemas import DATE, INSTANT, LONG, STRING, struct
 
 DAY = "trade_date"
 LOAD = "load_id"
+# Parquet readers skip files by the range of a plain number, but not by that of a timestamp.
+MINUTE = "epoch_minute"
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class Layout:
         version: Of two rows with the same key, the later by these columns wins. Without any, the
             key must determine the row.
         hidden: Bookkeeping columns that readers do not see.
-        partition_time: The table has a folder for each day of this column.
+        partition_time: The table has a folder for each day of this column, and stores its minute.
         by_load: Each day has a subfolder for every load that brought new keys, so that a
             correction rewrites one load's rows rather than the whole day.
     """
@@ -57,9 +59,10 @@ class Layout:
 
     @property
     def stored_schema(self) -> StructType:
-        """The schema with the partition columns."""
-        types = {DAY: DATE, LOAD: STRING}
-        added = {name: types[name] for name in self.partitions if name not in self.schema.names}
+        """The schema with the columns that say where a row is kept."""
+        types = {MINUTE: LONG, DAY: DATE, LOAD: STRING}
+        derived = [MINUTE, *self.partitions] if self.partitions else []
+        added = {name: types[name] for name in derived if name not in self.schema.names}
         return struct(self.schema, **added)
 
     def day(self) -> Column:
@@ -68,14 +71,27 @@ class Layout:
         is_instant = self.schema[self.partition_time].dataType == INSTANT
         return local_date(time, "UTC") if is_instant else time.cast("date")
 
+    def minute(self) -> Column:
+        """The number of a row's minute, counted from the start of 1970."""
+        time = F.col(self.partition_time)
+        is_instant = self.schema[self.partition_time].dataType == INSTANT
+        micros = F.unix_micros(time) if is_instant else clock_micros(time.cast("timestamp_ntz"))
+        return F.floor(micros / MICROS_PER_MINUTE)
+
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with null in the hidden columns that they lack."""
+        absent = (self.schema[name] for name in self.hidden if name not in rows.columns)
+        return rows.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in absent))
+
     def for_storage(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the stored columns."""
-        placed = rows.withColumn(DAY, self.day()) if self.partition_time else rows
-        return placed.select(*self.stored_schema.names)
+        if self.partition_time:
+            rows = rows.withColumns({MINUTE: self.minute(), DAY: self.day()})
+        return self.completed(rows).select(*self.stored_schema.names)
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The winning row of each key."""
-        rows = rows.select(*self.schema.names)
+        rows = self.completed(rows).select(*self.schema.names)
         if self.version:
             return latest_per_key(rows, self.key, self.version)
         return rows.dropDuplicates(list(self.key))

@@ -11,20 +11,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from minutebars.functions.numbers import any_of
 from minutebars.operators.rows import latest_per_key, no_rows
 from minutebars.session import cached
 from minutebars.sources.files import Folder
-from minutebars.sources.layout import DAY, LOAD, Layout
+from minutebars.sources.layout import DAY, LOAD, MINUTE, Layout
 from minutebars.sources.staging import Staging, write_partitions
 
 # The load under which whole days are kept once they have been replaced or compacted.
 BASE_LOAD = "base"
 
+# A batch's times are covered by so many ranges, so that a few stray ones do not widen a scan.
+_TIME_RANGES = 16
+
 # Reduces rows to one for each value of the given columns.
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -61,14 +66,17 @@ class Table:
 
     def days_of(self, rows: DataFrame) -> list[str] | None:
         """The days on which ``rows`` fall, or None if the table has no partitions."""
-        if not self.layout.partitions:
-            return None
-        days = rows.select(self.layout.day().alias(DAY)).distinct()
-        return [day for (day,) in days.select(F.col(DAY).cast("string")).collect()]
+        return self._extent(rows)[0]
+
+    def stored_near(self, rows: DataFrame) -> DataFrame:
+        """Stored rows that include all from the times of ``rows``. Other files are not read."""
+        days, in_time = self._extent(rows)
+        return self._scan_days(rows.sparkSession, days).where(in_time)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """What ``append_stream`` has written and will write, as a stream."""
-        return spark.readStream.schema(self.layout.stored_schema).parquet(self.path)
+    def read_stream(self, spark: SparkSession, batch_bytes: int) -> DataFrame:
+        """What ``append_stream`` has written and will write, about ``batch_bytes`` at a time."""
+        reader = spark.readStream.schema(self.layout.stored_schema)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(self.path)
 
     def append_stream(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once, by the commit log of Spark's file sink."""
@@ -77,15 +85,26 @@ class Table:
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Stored files are never rewritten."""
-        spark = rows.sparkSession
-        if self.is_empty(spark):
+        if self.is_empty(rows.sparkSession):
             write_partitions(rows, self.path, self.layout, "append")
             return
         with cached(rows):
-            held = self.stored(spark, self.days_of(rows))
-            unseen = rows.join(held, list(self.layout.key), "left_anti")
+            held = self.stored_near(rows).select(F.struct(*self.layout.key).alias("_key"))
+            unseen = rows.join(held, F.struct(*self.layout.key) == F.col("_key"), "left_anti")
             write_partitions(unseen, self.path, self.layout, "append")
 
+    def new_in_load(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """The ``rows`` whose key no other load has stored. A redone load gets the same again."""
+        self._settled_staging(rows.sparkSession)
+        if self.is_empty(rows.sparkSession):
+            return rows
+        others = self.stored_near(rows).where(F.col(LOAD) != load_id)
+        return rows.join(others, list(self.layout.key), "left_anti")
+
+    def put_load(self, rows: DataFrame, load_id: str) -> None:
+        """Store ``rows``, whose keys are new, in place of any earlier attempt at the same load."""
+        write_partitions(_in_load(rows, load_id), self.path, self.layout, "overwrite")
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
         self._settled_staging(rows.sparkSession)
@@ -101,11 +120,11 @@ class Table:
             beside.mark(f"_{name}_seeded")
         self._settled_staging(rows.sparkSession)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Insert ``rows``, each replacing an older version of its key. Repeating it is harmless."""
         if self.layout.version:
             newest = partial(latest_per_key, order=self.layout.version)
-            self.merge(self.layout.winners(rows), newest)
+            self.merge(self.layout.winners(rows), newest, load_id)
         else:
             self.append_new(self.layout.winners(rows))
 
@@ -144,15 +163,17 @@ class Table:
         staging.commit(load_id or str(uuid.uuid4()), cleared)
         self._sync_catalog(spark)
 
-    def compact(self, spark: SparkSession, before: date) -> list[str]:
+    def compact(self, spark: SparkSession, before: date, open_load: str = "") -> list[str]:
         """Gather the many small loads of each day ``before`` a date into one; returns those days.
 
-        A correction then rewrites its whole day, so leave out the days that still get many.
+        A correction then rewrites its whole day, so leave out the days that still get many. The
+        days of an ``open_load``, which may yet be redone, are left as they are.
         """
         self._settled_staging(spark)
         table = Folder(spark, self.path)
         past = (day for day in self.days(spark) if day < before.isoformat())
-        scattered = [day for day in past if len(table.values(f"{DAY}={day}/{LOAD}")) > 1]
+        loads = {day: table.values(f"{DAY}={day}/{LOAD}") for day in past}
+        scattered = [day for day, own in loads.items() if len(own) > 1 and open_load not in own]
         if scattered:
             self.rewrite(self.stored(spark, scattered), scattered)
         return scattered
@@ -170,12 +191,12 @@ class Table:
         """
         spark, key = rows.sparkSession, list(self.layout.key)
         if self.is_empty(spark):
-            write_partitions(_in_load(rows, load_id), self.path, self.layout, "overwrite")
+            self.put_load(rows, load_id)
             self._register(spark, [(day, load_id) for day in self.days(spark)])
             return
         with cached(rows):
-            days = self.days_of(rows)
-            held = self._scan_days(spark, days).where(F.col(LOAD) != load_id)
+            days, in_time = self._extent(rows)
+            held = self._scan_days(spark, days).where(in_time & (F.col(LOAD) != load_id))
             hit = held.join(rows, key, "left_semi").select(F.col(DAY).cast("string"), LOAD)
             homes = hit.distinct().collect()
             if homes:
@@ -185,8 +206,27 @@ class Table:
                 staging.hold(combine(both, [*key, LOAD]))
                 staging.commit(load_id)
             else:
-                write_partitions(_in_load(rows, load_id), self.path, self.layout, "overwrite")
-        self._register(spark, homes + [(day, load_id) for day in days])
+                self.put_load(rows, load_id)
+        self._register(spark, [(day, load_id) for day in days])
+
+    def _extent(self, rows: DataFrame) -> tuple[list[str] | None, Column]:
+        """The days of ``rows`` and a filter for their minutes, from one collected row per hour."""
+        if not self.layout.partitions:
+            return None, F.lit(True)
+        minute = self.layout.minute()
+        hours = (
+            rows.groupBy(self.layout.day().alias(DAY), F.floor(minute / 60))
+            .agg(F.min(minute).alias("first"), F.max(minute).alias("last"))
+            .select("first", "last", F.col(DAY).cast("string"))
+        )
+        hours = sorted(hours.collect())
+        if not hours:
+            return [], F.lit(False)
+        gaps = [(earlier.last, later.first) for earlier, later in pairwise(hours)]
+        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _TIME_RANGES - 1])
+        ends = [hours[0].first, *(end for gap in widest for end in gap), hours[-1].last]
+        in_time = any_of(map(F.col(MINUTE).between, ends[::2], ends[1::2]))
+        return sorted({hour[DAY] for hour in hours}), in_time
 
     def _settled_staging(self, spark: SparkSession) -> Staging:
         """The table's staging area, once any change that a crash interrupted has been finished."""

@@ -1,6 +1,6 @@
 """The topic between producer and consumers: on a Kafka broker, or a folder that stands for one.
 
-Both are read as ``(seq, sent_at, value)``, where a later message of a symbol has a higher ``seq``.
+All are read as ``schemas.TOPIC_MESSAGE``, and of two messages the later by ``MESSAGE_ORDER`` wins.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from minutebars.market import TOPIC
-from minutebars.schemas import MESSAGE
+from minutebars.schemas import BROKER_RECORD, SOURCE, TOPIC_MESSAGE
 from minutebars.sources.files import Folder
 from minutebars.sources.landed import stream_files
 
@@ -39,28 +39,29 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""
-        return spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(self.path)
+        return spark.read.schema(TOPIC_MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All messages and those still to come, as a stream."""
-        return stream_files(spark, self.path, MESSAGE, self.batch_bytes)
+        return stream_files(spark, self.path, TOPIC_MESSAGE, self.batch_bytes)
 
     def line_up(self, bars: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Number ``bars`` in ``order`` from the end of the log, unless they bring their ``seq``.
+        """Number ``bars`` in ``order`` from the end of the log.
 
         The sort is range-partitioned and every task numbers its own rows, so positions have gaps.
+        Bars that bring their own ``seq`` keep it, and are left out if the log already has it.
         """
-        if "seq" in bars.columns:
-            return bars
         last = Folder(bars.sparkSession, self.path).last_name("upto-*")
+        if "seq" in bars.columns:
+            return bars.join(self.read(bars.sparkSession), "seq", "left_anti") if last else bars
         end = int(last.split("-")[1]) if last else 0
         return bars.orderBy(*order).withColumn("seq", F.monotonically_increasing_id() + end + 1)
 
     def send(self, messages: DataFrame, load_id: str | None = None) -> None:
         """Append messages to the log. Of several attempts at one ``load_id``, the first counts."""
-        log_end = Observation()
+        log_end, source = Observation(), (name for name in SOURCE.names if name in messages.columns)
         (
-            messages.select("seq", F.current_timestamp().alias("sent_at"), "key", "value")
+            messages.select("seq", F.current_timestamp().alias("sent_at"), "key", "value", *source)
             .observe(log_end, F.max("seq").alias("seq"))
             .write.mode("overwrite")
             .parquet(f"{self.path}/{_DRAFT}")
@@ -90,9 +91,14 @@ class KafkaTopic:
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
-        """Kafka's records under this library's names. One symbol's offsets are one partition's."""
-        renamed = records.withColumnsRenamed({"offset": "seq", "timestamp": "sent_at"})
-        return renamed.select(*MESSAGE.names)
+        """Kafka's records under this library's names.
+
+        Offsets of different partitions say nothing about each other. A message is therefore known
+        by its partition and offset, and ordered by the broker's time before these.
+        """
+        source = {"source_time": F.col("timestamp"), "source_no": F.col("partition").cast("long")}
+        renamed = {"offset": "seq", "timestamp": "sent_at"}
+        return records.withColumns(source).withColumnsRenamed(renamed).select(*TOPIC_MESSAGE.names)
 
     def create(self, spark: SparkSession) -> None:
         """Nothing: topics are the broker's to create."""
@@ -107,22 +113,47 @@ class KafkaTopic:
         return self.as_messages(reader.load())
 
     def line_up(self, bars: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Put each symbol's bars in ``order`` in one task, as only then the broker keeps it."""
-        return bars.repartition("symbol").sortWithinPartitions(*order)
+        """Put each symbol's bars in ``order`` in one task, as only then the broker keeps it.
+
+        Bars that need no order stay spread over all tasks.
+        """
+        return bars.repartition("symbol").sortWithinPartitions(*order) if order else bars
 
     def send(self, messages: DataFrame, load_id: str | None = None) -> None:
         """Send messages. A load that is repeated is sent again."""
         messages.select("key", "value").write.format("kafka").options(**self.sink_options()).save()
 
 
-Topic = FolderTopic | KafkaTopic
+@dataclass(frozen=True)
+class RecordDump:
+    """A broker's records in Parquet files, with their partitions and offsets. It is only read."""
+
+    path: str
+    batch_bytes: int | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages."""
+        records = spark.read.schema(BROKER_RECORD).parquet(self.path, recursiveFileLookup=True)
+        return KafkaTopic.as_messages(records)
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """All messages and those still to come, as a stream."""
+        records = stream_files(spark, self.path, BROKER_RECORD, self.batch_bytes)
+        return KafkaTopic.as_messages(records)
+
+
+Topic = FolderTopic | KafkaTopic | RecordDump
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[/name][?option=value]`` or ``folder[?batch_bytes=N]``."""
+    """The topic at ``kafka://host:port[/name][?option=value]`` or ``folder[?batch_bytes=N]``.
+
+    ``records:`` in front of a folder marks it as a dump of a broker's records.
+    """
     parts = urlsplit(address)
     options = dict(parse_qsl(parts.query))
     if parts.scheme == "kafka":
         return KafkaTopic(parts.netloc, parts.path.strip("/") or TOPIC, options)
     sizes = {name: int(value) for name, value in options.items()}
-    return FolderTopic(address.partition("?")[0], **sizes)
+    kind = RecordDump if parts.scheme == "records" else FolderTopic
+    return kind(address.partition("?")[0].removeprefix("records:"), **sizes)

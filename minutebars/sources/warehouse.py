@@ -5,9 +5,8 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import date
 from functools import reduce
 from pathlib import Path
 from string import Template
@@ -15,11 +14,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from minutebars import schemas
 from minutebars.market import NAMESPACE
 from minutebars.operators.rows import no_rows
+from minutebars.sources.connectors import ConnectorTable, namespace_ddl, table_ddl
 from minutebars.sources.files import Folder
 from minutebars.sources.layout import Layout
 from minutebars.sources.tables import Table
@@ -29,15 +28,17 @@ CALENDAR = "date_dim"
 COMPANIES = "stock_info_dim"
 EXCHANGES = "exchange_info_dim"
 
-_POSITIONED_BAR = schemas.struct(schemas.BAR, seq=schemas.LONG)
+_POSITIONED_BAR = schemas.struct(schemas.BAR, schemas.SOURCE, seq=schemas.LONG)
+# The comment on the namespace of a trial store.
+_TRIAL = "trial warehouse"
 
 # The tables of the keyed store, in which a row replaces the one with the same key.
 KEYED = {
     FACTS: Layout(
         _POSITIONED_BAR,
         key=schemas.BAR_KEY,
-        version=["seq"],
-        hidden=["seq"],
+        version=schemas.MESSAGE_ORDER,
+        hidden=schemas.MESSAGE_ORDER,
         partition_time="date",
         by_load=True,
     ),
@@ -46,38 +47,56 @@ KEYED = {
     EXCHANGES: Layout(schemas.EXCHANGE, key=["exchange"]),
 }
 
-# The tables of the append-only store, which keeps every row that it is given.
+# The tables of the append-only store, in which no row is ever replaced.
 APPEND_ONLY = {
-    FACTS: Layout(_POSITIONED_BAR, hidden=["seq"], partition_time="date"),
-    CALENDAR: Layout(schemas.CALENDAR),
+    FACTS: Layout(_POSITIONED_BAR, hidden=schemas.MESSAGE_ORDER, partition_time="date"),
+    CALENDAR: KEYED[CALENDAR],
 }
 
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Parquet tables under ``root``, known to the catalog by ``namespace``."""
+    """Parquet tables under ``root``, known to the catalog by ``namespace``.
+
+    A ``trial`` store gives up its namespace, though not its files, when another asks for it.
+    """
 
     root: str
     namespace: str = NAMESPACE
+    trial: bool = False
 
     @classmethod
     def at(cls, root: str) -> FolderStore:
         """A store whose namespace is named after its folder, so that it collides with no other."""
         return cls(root, f"{NAMESPACE}_{zlib.crc32(root.encode()):08x}")
 
+    @classmethod
+    def holding(cls, spark: SparkSession, namespace: str) -> FolderStore | None:
+        """The store in which the catalog has ``namespace``, if it has that at all."""
+        if not spark.catalog.databaseExists(f"`{namespace}`"):
+            return None
+        database = spark.catalog.getDatabase(f"`{namespace}`")
+        root = Folder(spark, unquote(database.locationUri)).uri
+        return cls(root, namespace, trial=database.description == _TRIAL)
+
     def table(self, name: str, layouts: Mapping[str, Layout] = KEYED) -> Table:
         """The table ``name``."""
         return Table(f"{self.root}/{name}", layouts[name], f"`{self.namespace}`.{name}")
 
     def create(self, spark: SparkSession, layouts: Mapping[str, Layout] = KEYED) -> None:
         """Create the namespace and the tables that are absent. Existing rows stay."""
-        root = Folder(spark, self.root)
+        root, namespace = Folder(spark, self.root), f"`{self.namespace}`"
         root.create()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {{at}}", at=root.uri)
-        database = spark.catalog.getDatabase(f"`{self.namespace}`")
-        location = Folder(spark, unquote(database.locationUri)).uri
-        if location != root.uri:
-            raise ValueError(f"the namespace {self.namespace} already lives in {location}")
+        comment = f"'{_TRIAL if self.trial else ''}'"
+        creation = f"CREATE DATABASE IF NOT EXISTS {namespace} COMMENT {comment} LOCATION {{at}}"
+        spark.sql(creation, at=root.uri)
+        holder = FolderStore.holding(spark, self.namespace)
+        if holder.root != root.uri:
+            if not holder.trial:
+                raise ValueError(f"the namespace {self.namespace} already lives in {holder.root}")
+            _forget_tables(spark, namespace)
+            spark.sql(f"ALTER DATABASE {namespace} SET LOCATION {{at}}", at=root.uri)
+            spark.sql(f"COMMENT ON DATABASE {namespace} IS {comment}")
         for name in layouts:
             table = self.table(name, layouts)
             if not spark.catalog.tableExists(table.catalog_name):
@@ -104,9 +123,16 @@ def _declare(spark: SparkSession, table: Table) -> None:
         spark.catalog.recoverPartitions(table.catalog_name)
 
 
+def _forget_tables(spark: SparkSession, namespace: str) -> None:
+    """Take the star schema out of the catalog. Its tables are external, so their files stay."""
+    for name in (f"{namespace}.{table}" for table in KEYED):
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {name}")
+
+
 def _describe(spark: SparkSession, table: Table) -> DataFrame:
-    spark.catalog.refreshTable(table.catalog_name)
-    rows = spark.table(table.catalog_name).drop(*table.layout.hidden, *table.layout.partitions)
+    bookkeeping = set(table.layout.stored_schema.names).difference(table.layout.shown)
+    declared = spark.table(table.catalog_name).drop(*bookkeeping).schema
     key = spark.sql(f"SHOW TBLPROPERTIES {table.catalog_name} (key)").first()["value"]
     key_positions = {column: place for place, column in enumerate(key.split(","), 1)}
     columns = (
@@ -117,62 +143,61 @@ def _describe(spark: SparkSession, table: Table) -> DataFrame:
             F.lit(column.dataType.simpleString()).alias("data_type"),
             F.lit(key_positions.get(column.name)).cast("int").alias("key_position"),
         )
-        for place, column in enumerate(rows.schema, 1)
+        for place, column in enumerate(declared, 1)
     )
-    counted = rows.agg(F.count("*").alias("row_count"))
+    counted = table.read(spark).agg(F.count("*").alias("row_count"))
     return counted.select(F.inline(F.array(*columns)), "row_count")
 
 
-@dataclass(frozen=True)
-class ConnectorTable:
-    """A table behind a Spark data source. A micro-batch that is redone is written again."""
-
-    format: str
-    options: Mapping[str, str] = field(repr=False)
-    layout: Layout
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows."""
-        rows = spark.read.format(self.format).options(**self.options).load()
-        return rows.select(*self.layout.shown)
-
-    def append(self, rows: DataFrame) -> None:
-        """Insert ``rows``."""
-        writer = rows.select(*self.layout.shown).write.format(self.format)
-        writer.options(**self.options).mode("append").save()
-
-    def append_stream(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that inserts each micro-batch."""
-        return stream.writeStream.foreachBatch(lambda batch, _: self.append(batch))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Write each key's newest row, for a store in which a write replaces its primary key."""
-        self.append(self.layout.winners(rows))
-
-    def compact(self, spark: SparkSession, before: date) -> list[str]:
-        """Nothing: a database looks after its own files."""
-        return []
-
-
 @dataclass(frozen=True)
 class ConnectorStore:
     """A database that Spark reaches through a data source such as ``jdbc``.
 
-    ``{table}`` in an option's value stands for the table's name, as in ``dbtable=dw.{table}``.
+    Attributes:
+        format: The data source.
+        options: Its options, in whose values ``{table}`` stands for the table's name.
+        replaces_by_key: Whether a write replaces the row with the same primary key, as it does in
+            Cassandra. Most connectors only insert, and are refused as the keyed store.
+        namespace: The schema or keyspace that ``ddl`` creates.
+        dialect: The language of ``ddl``, ``sql`` or ``cql``.
+        execute: Runs one statement on the database, which Spark's writers cannot. Without it, the
+            keyed tables must have been created from ``ddl`` beforehand.
     """
 
     format: str
     options: Mapping[str, str] = field(repr=False)
+    replaces_by_key: bool = False
+    namespace: str = NAMESPACE
+    dialect: str = "sql"
+    execute: Callable[[str], object] | None = field(default=None, repr=False)
 
     def table(self, name: str, layouts: Mapping[str, Layout] = KEYED) -> ConnectorTable:
         """The table ``name``."""
+        if layouts is KEYED and not self.replaces_by_key:
+            raise ValueError(f"a {self.format} store cannot upsert unless it replaces_by_key")
         options = {option: value.replace("{table}", name) for option, value in self.options.items()}
         return ConnectorTable(self.format, options, layouts[name])
 
+    def ddl(self) -> list[str]:
+        """The statements that create the namespace and the keyed tables, with their keys."""
+        tables = (table_ddl(f"{self.namespace}.{n}", KEYED[n], self.dialect) for n in KEYED)
+        return [namespace_ddl(self.namespace, self.dialect), *tables]
+
     def create(self, spark: SparkSession, layouts: Mapping[str, Layout] = KEYED) -> None:
-        """Write no rows to each table: SQL connectors create it, and all fail if out of reach."""
-        for name, layout in layouts.items():
-            self.table(name, layouts).append(no_rows(spark, layout.schema))
+        """Create the tables that are absent, and fail if the database is out of reach.
+
+        SQL connectors create a table when no rows are written to it, but without a key. So keyed
+        tables come from ``ddl`` only, and are read to see that they are there.
+        """
+        tables = [self.table(name, layouts) for name in layouts]
+        if layouts is not KEYED:
+            for table in tables:
+                table.append(no_rows(spark, table.layout.schema))
+            return
+        for statement in self.ddl() if self.execute else ():
+            self.execute(statement)
+        for table in tables:
+            table.read(spark)
 
 
 Store = FolderStore | ConnectorStore
@@ -182,7 +207,7 @@ Sink = Table | ConnectorTable
 def open_store(address: str) -> Store:
     """The store that a ``.json`` file describes, or else the one in the folder ``address``.
 
-    The file holds ``root`` and ``namespace``, or a connector's ``format`` and ``options``. In an
+    The file holds ``root`` and ``namespace``, or the attributes of a ``ConnectorStore``. In an
     option, ``${NAME}`` stands for an environment variable, which keeps secrets out of the file.
     """
     if not address.endswith(".json"):
@@ -194,4 +219,4 @@ def open_store(address: str) -> Store:
         name: Template(str(value)).substitute(os.environ)
         for name, value in settings["options"].items()
     }
-    return ConnectorStore(settings["format"], options)
+    return ConnectorStore(**settings | {"options": options})

@@ -1,46 +1,33 @@
-"""Dropping repeated rows from a stream, across micro-batches and restarts."""
+"""Passing on each value of a stream once, across micro-batches and restarts.
 
-from __future__ import annotations
+Streaming ``dropDuplicates`` has no partial step, so it shuffles all copies of a value to the one
+task that holds its state. An aggregate lets every task drop its own copies first. Its result has to
+be written in update mode.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _thinned(rows: DataFrame, key: str) -> DataFrame:
-    """Let every task drop most of its own copies.
-
-    Streaming de-duplication has no partial step, so all copies of a row would otherwise be
-    shuffled to the one task that holds its state.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return rows.mapInArrow(first_of_each, rows.schema)
-
-
-def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """A row per ``key``, a number or time that is never null. A copy may come however late."""
-    return _thinned(rows, key).dropDuplicates([key])
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row in the first batch that has it. A copy may come however late."""
+    batch_time = F.current_timestamp()
+    return (
+        rows.withColumn("seen", batch_time)
+        .groupBy(*rows.columns)
+        .agg(F.min("seen").alias("first_seen"))
+        .where(F.col("first_seen") == batch_time)
+        .drop("first_seen")
+    )
 
 
-def drop_recent_copies(rows: DataFrame, key: str, instant: Column, memory: str) -> DataFrame:
-    """A row per ``key``, remembered until the newest ``instant`` is ``memory`` ahead of its own.
+def drop_recent_copies(rows: DataFrame, instant: Column, memory: str) -> DataFrame:
+    """Like ``drop_copies``, but forget a row once the newest ``instant`` is ``memory`` past it.
 
-    Copies must agree in ``instant``. A row that comes later than that is dropped, copy or not.
+    A row that comes later than that is dropped, copy or not.
     """
     # The watermark starts at the epoch, and would drop rows up to then even from the first batch.
-    event_time = F.greatest(instant, F.timestamp_seconds(F.lit(1)))
-    return (
-        _thinned(rows, key)
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", memory)
-        .dropDuplicates([key, "event_time"])
-        .drop("event_time")
-    )
+    timed = rows.withColumn("event_time", F.greatest(instant, F.timestamp_seconds(F.lit(1))))
+    return drop_copies(timed.withWatermark("event_time", memory)).drop("event_time")

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+import warnings
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,22 +18,59 @@ from minutebars.operators import messages
 from minutebars.operators.calendar import bar_times, calendar_attributes, calendar_of
 from minutebars.operators.rows import no_rows
 from minutebars.session import cached
+from minutebars.sources.connectors import is_outage
 from minutebars.sources.layout import Layout
 from minutebars.sources.tables import Table
 from minutebars.sources.topics import Topic
 from minutebars.sources.warehouse import APPEND_ONLY, CALENDAR, FACTS, KEYED, Sink, Store
+from minutebars.streaming.compaction import DayCloser
 from minutebars.streaming.copies import drop_copies, drop_recent_copies
 from minutebars.streaming.runner import Runner, each_batch
 
 log = logging.getLogger(__name__)
 
+# No sink takes more decoded input in one batch, so a large backlog is merged in parts.
+SINK_BATCH_BYTES = 64 * 2**30
+
 DECODED = Layout(schemas.struct(schemas.REJECTED_MESSAGE, schemas.BAR))
-QUARANTINE = Layout(schemas.REJECTED_MESSAGE)
+QUARANTINE = Layout(schemas.REJECTED_MESSAGE, key=["source_no", "seq"])
+
+
+class SinksSkipped(RuntimeWarning):
+    """A store did not answer, so its sinks were left to catch up in a later run."""
 
 
 def fact_upsert(bars: DataFrame, table: Sink) -> DataStreamWriter:
-    """Keep one bar per time and symbol: the one that is last in the log."""
-    return each_batch(bars, lambda batch, _: table.upsert(batch))
+    """Keep one bar per time and symbol: that of the latest message."""
+    return each_batch(bars, _upserting(table))
+
+
+def checked_fact_upsert(records: DataFrame, table: Sink, quarantine: Table) -> DataStreamWriter:
+    """Like ``fact_upsert``, from undecoded messages that may be delivered more than once.
+
+    An invalid message goes into the ``quarantine``, once for each source and position.
+    """
+    upsert = _upserting(table)
+
+    def update(batch: DataFrame, load_id: str) -> None:
+        with cached(batch):
+            quarantine.upsert(messages.rejected(batch))
+            upsert(messages.accepted(batch), load_id)
+
+    return each_batch(messages.drop_valid_payloads(messages.decode(records)), update)
+
+
+def _upserting(facts: Sink) -> Callable[[DataFrame, str], None]:
+    """Upserts a batch, and compacts closed days as it goes. A database tends its own files."""
+    if not isinstance(facts, Table):
+        return facts.upsert
+    closer = DayCloser(facts)
+
+    def update(batch: DataFrame, load_id: str) -> None:
+        closer.before(batch, load_id)
+        facts.upsert(batch, load_id)
+
+    return update
 
 
 def fact_append(bars: DataFrame, table: Sink) -> DataStreamWriter:
@@ -49,25 +85,31 @@ def calendar_upsert(bars: DataFrame, table: Sink) -> DataStreamWriter:
 
 def keyed_upsert(bars: DataFrame, facts: Sink, calendar: Sink) -> DataStreamWriter:
     """Feed both keyed tables from one read. The calendar goes first, so no fact lacks its row."""
+    upsert = _upserting(facts)
 
-    def update(batch: DataFrame, _: str) -> None:
+    def update(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
             calendar.upsert(calendar_of(batch))
-            facts.upsert(batch)
+            upsert(batch, load_id)
 
     return each_batch(bars, update)
 
 
 def calendar_append(bars: DataFrame, table: Sink) -> DataStreamWriter:
-    """Keep one calendar row per bar time in a table without a key, relying on the query's state."""
-    return table.append_stream(calendar_attributes(drop_copies(bar_times(bars), "datetime")))
+    """Append one calendar row per bar time. The query's state remembers the times it has seen."""
+    return _append_calendar(drop_copies(bar_times(bars)), table)
 
 
 def recent_calendar_append(bars: DataFrame, table: Sink, memory: str) -> DataStreamWriter:
     """Like ``calendar_append``, but forget, and ignore, times ``memory`` behind the newest."""
     instant = as_utc_instant(F.col("datetime"))
-    times = drop_recent_copies(bar_times(bars), "datetime", instant, memory)
-    return table.append_stream(calendar_attributes(times))
+    return _append_calendar(drop_recent_copies(bar_times(bars), instant, memory), table)
+
+
+def _append_calendar(new_times: DataFrame, table: Sink) -> DataStreamWriter:
+    # A batch that is redone brings its times again, and finds that it has stored them.
+    writer = each_batch(calendar_attributes(new_times), lambda batch, _: table.append_new(batch))
+    return writer.outputMode("update")
 
 
 @dataclass(frozen=True)
@@ -75,13 +117,16 @@ class WarehouseLoad:
     """Loads a topic into four sinks and a quarantine, each of which keeps its own progress.
 
     One query parses the topic into a table under ``work_dir``, and the sinks follow that table. So
-    each message is parsed once rather than five times, and still no sink waits for another.
+    each message is parsed once rather than five times, and still no sink waits for another. A sink
+    takes about ``batch_bytes`` of that table at a time, or as much as the topic gives if that is
+    less.
     """
 
     topic: Topic
     keyed_store: Store
     append_store: Store
     work_dir: str
+    batch_bytes: int = SINK_BATCH_BYTES
 
     @property
     def quarantine(self) -> Table:
@@ -101,25 +146,29 @@ class WarehouseLoad:
     def run(self, spark: SparkSession, every: str | None = None) -> list[str]:
         """Load what has arrived, or with ``every`` keep loading. Returns the sinks that ran.
 
-        If the keyed store is out of reach, its sinks are left out and catch up in a later run.
+        If the keyed store does not answer, its sinks are left out with a ``SinksSkipped`` warning,
+        and catch up in a later run. Any other error is raised.
         """
         self.append_store.create(spark, APPEND_ONLY)
         writers = {"fact_append": fact_append, "calendar_append": calendar_append}
         try:
             self.keyed_store.create(spark, KEYED)
-        except (OSError, Py4JJavaError, PySparkException) as error:
-            cause = error.java_exception if isinstance(error, Py4JJavaError) else error
-            log.warning("skipping the keyed sinks, as their store is unreachable: %s", cause)
+        except Exception as error:
+            if not is_outage(error):
+                raise
+            log.warning("the keyed store is unreachable: %s", error)
+            warnings.warn("the keyed sinks were skipped", SinksSkipped, stacklevel=2)
         else:
             writers |= {"fact_upsert": fact_upsert, "calendar_upsert": calendar_upsert}
 
         runner = Runner(spark, self.work_dir, every)
         decoded = Table(f"{self.work_dir}/decoded", DECODED)
+        limit = min(self.batch_bytes, getattr(self.topic, "batch_bytes", None) or self.batch_bytes)
 
         def queries() -> Iterator[StreamingQuery]:
             parsed = messages.drop_valid_payloads(messages.decode(self.topic.read_stream(spark)))
             yield runner.start_upstream("decode", decoded.append_stream(parsed))
-            rows = decoded.read_stream(spark)
+            rows = decoded.read_stream(spark, limit)
             for name, writer in writers.items():
                 yield runner.start(name, writer(messages.accepted(rows), self.sinks[name]))
             yield runner.start("quarantine", self.quarantine.append_stream(messages.rejected(rows)))

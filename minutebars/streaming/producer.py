@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from minutebars.market import SCHEDULE, PollSchedule
+from minutebars.market import SCHEDULE, SYMBOL_SUFFIX, PollSchedule
 from minutebars.operators import messages, polls
 from minutebars.session import cached
 from minutebars.sources.topics import Topic
@@ -36,25 +36,31 @@ def publish(bars: DataFrame, topic: Topic, order: Sequence[str], load_id: str |
 
 
 def publish_due(due: DataFrame, topic: Topic, load_id: str | None = None) -> int:
-    """Publish the due bars of polls, in the order in which they were polled."""
+    """Publish the due bars of polls, in the order in which they were polled.
+
+    Each message names its poll, so a poll that lands late cannot replace the bars of a newer one.
+    """
+    source = {"source_time": F.col("polled_at"), "source_no": F.col("poll_id")}
     # Sorting reads its input twice, the first time to choose the ranges.
     with cached(due):
-        return publish(due, topic, polls.PUBLISHING_ORDER, load_id)
+        return publish(due.withColumns(source), topic, polls.PUBLISHING_ORDER, load_id)
 
 
 def publish_polls(
     answers: DataFrame,
-    read_symbols: Callable[[], DataFrame],
+    read_symbols: Callable[[], DataFrame] | None,
     topic: Topic,
     schedule: PollSchedule = SCHEDULE,
+    suffix: str = SYMBOL_SUFFIX,
 ) -> DataStreamWriter:
-    """A writer that publishes the due bars of a stream of answers.
+    """A writer that publishes the due bars of a stream of wide or packed answers.
 
-    The symbol list is read anew for every batch, so refreshing it needs no restart.
+    A symbol list, if any, is read anew for every batch, so refreshing it needs no restart.
     """
 
     def publish_batch(due: DataFrame, load_id: str) -> None:
-        publish_due(polls.only_symbols(due, read_symbols()), topic, load_id)
+        wanted = polls.only_symbols(due, read_symbols()) if read_symbols else due
+        publish_due(wanted, topic, load_id)
 
     topic.create(answers.sparkSession)
-    return each_batch(polls.due_bars(answers, schedule), publish_batch)
+    return each_batch(polls.due_bars(answers, schedule, suffix), publish_batch)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from minutebars.operators import deliveries
-from minutebars.operators.bars import daily, is_sound
+from minutebars.operators.bars import daily, is_sound, trade_date
 from minutebars.operators.rows import lookup
 from minutebars.schemas import (
     BAR,
@@ -32,6 +32,7 @@ from minutebars.schemas import (
 from minutebars.session import cached
 from minutebars.sources.layout import Layout
 from minutebars.sources.tables import Table
+from minutebars.streaming.compaction import DayCloser
 from minutebars.streaming.runner import each_batch
 
 BOARD = Layout(
@@ -77,8 +78,8 @@ _AS_POLL = {"id": "poll_id", "at": "polled_at"}
 _AS_MESSAGE = {"id": "seq", "at": "sent_at"}
 
 
-def _of_same_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return lookup(stored, batch.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
+def _of_same_bars(table: Table, batch: DataFrame) -> DataFrame:
+    return lookup(table.stored_near(batch), batch.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
 
 
 def latest_quotes(bars: DataFrame, board: Table) -> DataStreamWriter:
@@ -95,15 +96,23 @@ def daily_bars(bars: DataFrame, facts: Table, totals: Table) -> DataStreamWriter
     """Keep daily bars current under corrections.
 
     A correction can lower a high or void a day's only bar, which no running total can undo. The
-    days that a batch touches are therefore summed afresh from the keyed minute bars.
+    daily bars that a batch touches, and only these, are summed afresh from the keyed minute bars.
     """
+    closer, key = DayCloser(facts), list(totals.layout.key)
 
-    def update(batch: DataFrame, _: str) -> None:
+    def update(batch: DataFrame, load_id: str) -> None:
+        spark = batch.sparkSession
+        if totals.has_applied(spark, load_id):
+            return
         with cached(batch):
+            closer.before(batch, load_id)
+            facts.upsert(batch, load_id)
             days = facts.days_of(batch)
-            facts.upsert(batch)
-        current = facts.stored(batch.sparkSession, days)
-        totals.rewrite(daily(current.where(is_sound())), days)
+            touched = batch.select("symbol", trade_date().alias("trade_date")).distinct()
+            minutes = facts.stored(spark, days).withColumn("trade_date", trade_date())
+            summed = daily(lookup(minutes.where(is_sound()), touched, key, "left_semi"))
+            untouched = totals.stored(spark, days).join(touched, key, "left_anti")
+            totals.rewrite(untouched.union(summed.select(untouched.columns)), days, load_id)
 
     return each_batch(bars.select(*facts.layout.schema.names), update)
 
@@ -117,8 +126,7 @@ def distinct_versions(bars: DataFrame, versions: Table) -> DataStreamWriter:
 
     def update(batch: DataFrame, _: str) -> None:
         with cached(batch):
-            held = versions.stored(batch.sparkSession, versions.days_of(batch))
-            known = _of_same_bars(held, batch).select(*batch.columns).union(batch)
+            known = _of_same_bars(versions, batch).select(*batch.columns).union(batch)
             versions.append_new(deliveries.distinct_versions(known))
 
     return each_batch(bars.select("seq", *BAR.names), update)
@@ -165,8 +173,7 @@ def delivery_check(
     def update(batch: DataFrame, _: str) -> None:
         with cached(batch):
             events.append_new(batch.distinct())
-            same_days = events.stored(batch.sparkSession, events.days_of(batch))
-            with cached(_of_same_bars(same_days, batch)) as logged:
+            with cached(_of_same_bars(events, batch)) as logged:
                 matched = deliveries.match_deliveries(
                     logged.where("is_poll").withColumnsRenamed(_AS_POLL),
                     logged.where("NOT is_poll").withColumnsRenamed(_AS_MESSAGE),

@@ -17,12 +17,6 @@ log = logging.getLogger(__name__)
 
 # No query holds rows back for a watermark, so a batch without data would have nothing to write.
 _QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # Stateful streams switch adaptive execution off, but the work inside a batch needs it for skew.
 _BATCH_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -44,14 +38,12 @@ class Runner:
     """Runs queries, each with its own progress under ``<folder>/checkpoints``.
 
     With ``every``, such as ``"1 minute"``, they run until stopped. Without it they catch up with
-    what has arrived and end, and the next run carries on from there. ``large_state`` keeps the
-    state of new queries in RocksDB, which is slower than the heap but not limited by it.
+    what has arrived and end, and the next run carries on from there.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
-    large_state: bool = False
 
     def run(self, **writers: DataStreamWriter) -> None:
         """Start the named writers side by side and wait for them."""
@@ -62,7 +54,7 @@ class Runner:
         checkpoint = f"{self.folder}/checkpoints/{name}"
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         named = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
-        with overridden(self.spark, _QUERY_SETTINGS | (_STATE_ON_DISK if self.large_state else {})):
+        with overridden(self.spark, _QUERY_SETTINGS):
             return named.trigger(**trigger).start()
 
     def start_upstream(self, name: str, writer: DataStreamWriter) -> StreamingQuery:

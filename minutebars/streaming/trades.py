@@ -1,8 +1,8 @@
 """Live tables over the trade feed.
 
-Spark's state only drops copies of ticks. Each micro-batch is then summed up and merged into the
-stored table, so the newest bars, windows and bursts are there at once instead of waiting for a
-watermark, and a trade with a wrong time in the future cannot close them early.
+The ids of counted ticks are kept in a table, so a copy is known however late and in whatever order
+its file lands. Each micro-batch is summed up and merged into the stored table, so the newest bars,
+windows and bursts are there at once. There is no watermark that a wrong time could move.
 """
 
 from __future__ import annotations
@@ -20,12 +20,15 @@ from minutebars.schemas import DOUBLE, INSTANT, LONG, OHLCV, STRING, TICK, doubl
 from minutebars.session import cached
 from minutebars.sources.layout import Layout
 from minutebars.sources.tables import Table
-from minutebars.streaming.copies import drop_recent_copies
+from minutebars.streaming.compaction import DayCloser
 from minutebars.streaming.runner import each_batch
 
-# How far out of arrival order the feed's files may land. Tick ids are remembered this long.
-ARRIVAL_DISORDER = "1 hour"
-
+COUNTED_TICKS = Layout(
+    struct(tick_id=LONG, received_at=INSTANT),
+    key=["tick_id"],
+    partition_time="received_at",
+    by_load=True,
+)
 LATE_TICKS = Layout(TICK)
 MINUTE_BARS = Layout(
     struct(
@@ -75,40 +78,48 @@ def _is_late(since: Column, lag_minutes: int) -> Column:
 
 
 def timely_trades(ticks: DataFrame, since: Column, lag_minutes: int) -> DataFrame:
-    """Every usable tick once, if it arrived less than ``lag_minutes`` after ``since``.
+    """The usable ticks, copies included, that arrived less than ``lag_minutes`` after ``since``.
 
     Lateness is read from the tick itself, so it does not depend on how batches fall.
     """
-    timely = usable_ticks(ticks).where(~_is_late(since, lag_minutes))
-    return drop_recent_copies(timely, "tick_id", F.col("received_at"), ARRIVAL_DISORDER)
+    return usable_ticks(ticks).where(~_is_late(since, lag_minutes))
 
 
-def _each_batch_once(
+def _each_tick_once(
     trades: DataFrame, table: Table, update: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """A writer that passes over a redone batch which ``table`` already counts."""
+    """A writer that gives ``update`` each trade once, and passes over a batch that ``table`` has.
+
+    Copies are identical, so only the ids that arrived in the batch's own minutes are read.
+    """
+    counted = Table(f"{table.path}_tick_ids", COUNTED_TICKS)
+    closer = DayCloser(counted)
 
     def update_once(batch: DataFrame, load_id: str) -> None:
         if table.has_applied(batch.sparkSession, load_id):
-            # The state of a batch is saved only if its rows are read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            update(batch, load_id)
+            return
+        closer.before(batch, load_id)
+        with cached(counted.new_in_load(batch.distinct(), load_id)) as fresh:
+            counted.put_load(fresh, load_id)
+            update(fresh, load_id)
 
     return each_batch(trades, update_once)
 
 
 def minute_bars(ticks: DataFrame, table: Table, lag_minutes: int) -> DataStreamWriter:
     """Keep one-minute bars, each of which takes ticks until it is ``lag_minutes`` old."""
+    closer = DayCloser(table)
 
     def combine(bars: DataFrame, key: Sequence[str]) -> DataFrame:
         return spans.as_bars(spans.merge(bars.withColumnRenamed("volume", "shares"), key))
 
     def update(batch: DataFrame, load_id: str) -> None:
-        table.merge(spans.as_bars(spans.every(batch, 1)), combine, load_id)
+        bars = spans.as_bars(spans.every(batch, 1))
+        closer.before(bars, load_id)
+        table.merge(bars, combine, load_id)
 
     trades = timely_trades(ticks, floor_instant(F.col("ts")), lag_minutes)
-    return _each_batch_once(trades, table, update)
+    return _each_tick_once(trades, table, update)
 
 
 def late_ticks(ticks: DataFrame, table: Table, lag_minutes: int) -> DataStreamWriter:
@@ -125,7 +136,7 @@ def sector_activity(
     def update(batch: DataFrame, load_id: str) -> None:
         table.merge(sector_windows(batch, read_companies()), add_up_trading, load_id)
 
-    return _each_batch_once(timely_trades(ticks, F.col("ts"), lag_minutes), table, update)
+    return _each_tick_once(timely_trades(ticks, F.col("ts"), lag_minutes), table, update)
 
 
 def trading_bursts(
@@ -142,7 +153,7 @@ def trading_bursts(
             if first_day is None:
                 return
             days = [day for day in table.days(spark) if day >= first_day]
-            known = table.stored(spark, days).unionByName(steps, allowMissingColumns=True)
-            table.rewrite(spans.as_bursts(spans.chain(known, quiet_minutes)), days, load_id)
+            bursts = spans.extend(table.stored(spark, days), steps, quiet_minutes)
+            table.rewrite(spans.as_bursts(bursts), days, load_id)
 
-    return _each_batch_once(timely_trades(ticks, F.col("ts"), lag_minutes), table, update)
+    return _each_tick_once(timely_trades(ticks, F.col("ts"), lag_minutes), table, update)

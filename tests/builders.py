@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import os
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
@@ -16,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from minutebars import schemas
+from minutebars.cli import jobs
 from minutebars.market import LISTING_TABLE_CLASS, ZONE
 from minutebars.plans.prices import WATCHLIST_COLUMNS
 from minutebars.sources.landed import DECLARED
@@ -93,6 +97,16 @@ def listing_page(companies: Sequence[tuple[str, str]]) -> str:
     return f'<table class="{LISTING_TABLE_CLASS}"><tr><th>Name</th></tr>{"".join(rows)}</table>'
 
 
+def independent_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """All jobs by name, each with a namespace of its own, so that they can run side by side."""
+    return {
+        name: partial(job, namespace=f"dw_{uuid.uuid4().hex}")
+        if "namespace" in inspect.signature(job).parameters
+        else job
+        for name, job in jobs().items()
+    }
+
+
 def forget_last_commits(out_dir: Path) -> None:
     """Leave every checkpoint as a crash would just before its last batch was acknowledged."""
     for commits in out_dir.glob("checkpoints/*/commits"):

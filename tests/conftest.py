@@ -79,9 +79,9 @@ def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def default_namespace(spark) -> Iterator[str]:
-    """Lets a module's tests create the default namespace, and frees it for the next module."""
+    """Lets a test create the default namespace, and frees it for the next."""
     yield NAMESPACE
     spark.sql(f"DROP DATABASE IF EXISTS {NAMESPACE} CASCADE")
 

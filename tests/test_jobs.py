@@ -5,13 +5,13 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from minutebars.cli import jobs
 from minutebars.plans import sql
-from tests.builders import LANDED, land
+from tests.builders import LANDED, independent_jobs, land
 from tests.compare import assert_matches_sql, physical_plan
 
-JOBS = jobs()
+JOBS = independent_jobs()
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -23,11 +23,34 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+def assert_scalable(rows) -> None:
+    plan = physical_plan(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def inspected_writes(spark):
+    """A job that stores its result does its real work there, so those plans are checked as well."""
+    write, checkpoint = DataFrameWriter.parquet, type(spark.range(0)).checkpoint
+
+    def checked_write(writer, path):
+        assert_scalable(writer._df)
+        write(writer, path)
+
+    def checked_checkpoint(rows):
+        assert_scalable(rows)
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        patch.setattr(type(spark.range(0)), "checkpoint", checked_checkpoint)
+        yield
+
+
 def check_against_sql(spark, data_dir: str, name: str) -> None:
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, sql.statement(name), data_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
 
 
 @pytest.mark.parametrize("name", sql.stated_jobs())

@@ -7,14 +7,13 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import date
 
 import pytest
 
 from minutebars.plans import loading
 from minutebars.sources.topics import FolderTopic
 from minutebars.sources.warehouse import CALENDAR, FACTS, ConnectorStore, FolderStore, open_store
-from minutebars.streaming.loader import WarehouseLoad
+from minutebars.streaming.loader import SinksSkipped, WarehouseLoad
 from minutebars.streaming.runner import Runner, StreamFailure, each_batch
 from tests.builders import clock, land, message, payload, tuples, utc
 
@@ -50,7 +49,7 @@ def count_by_sql(spark, store: FolderStore, name: str) -> int:
 
 
 def refuse(*_):
-    raise OSError("the store went away")
+    raise ConnectionError("the store went away")
 
 
 def test_keyed_sinks_catch_up_after_an_outage(spark, tmp_path, load):
@@ -60,8 +59,9 @@ def test_keyed_sinks_catch_up_after_an_outage(spark, tmp_path, load):
 
     for batch in BATCHES[1:]:
         land(tmp_path, "bar_messages", batch)
-    outage = replace(load, keyed_store=FolderStore.at("offline://keyed"))
-    assert outage.run(spark) == ["fact_append", "calendar_append"]
+    outage = replace(load, keyed_store=ConnectorStore("orc", {}, True, execute=refuse))
+    with pytest.warns(SinksSkipped):
+        assert outage.run(spark) == ["fact_append", "calendar_append"]
     assert counts(spark, load) == (9, 6, 3, 2)
 
     load.run(spark)
@@ -120,27 +120,23 @@ def test_one_failure_stops_all_endless_queries(spark, tmp_path, load):
     assert not spark.streams.active
 
 
-def test_connector_store_gets_only_the_published_columns(spark, tmp_path, load):
-    land(tmp_path, "bar_messages", BATCHES[0] + BATCHES[1])
-    connected = replace(
-        load,
-        keyed_store=ConnectorStore("orc", {"path": f"{tmp_path}/keyed/{{table}}"}),
-        append_store=ConnectorStore("orc", {"path": f"{tmp_path}/append/{{table}}"}),
-    )
-    connected.run(spark)
-    assert counts(spark, connected) == (5, 3, 4, 3)
-    stored_columns = spark.read.orc(f"{tmp_path}/append/{FACTS}").columns
-    assert stored_columns == ["date", "symbol", "close", "high", "low", "open", "volume"]
+def test_every_sink_takes_a_backlog_in_limited_batches(spark, tmp_path, load):
+    for batch in BATCHES[:3]:
+        land(tmp_path, "bar_messages", batch)
+    replace(load, topic=replace(load.topic, batch_bytes=1)).run(spark)
+    assert all((tmp_path / f"work/checkpoints/{sink}/commits/2").exists() for sink in load.sinks)
+    assert counts(spark, load) == (6, 4, 5, 4)
 
 
-def test_compacted_facts_stay_visible_to_sql(spark, tmp_path):
+def test_closed_days_are_compacted_within_the_stream_and_stay_visible_to_sql(spark, tmp_path):
     store = FolderStore.at(f"{tmp_path}/keyed")
-    for batch in (BATCHES[0], BATCHES[2]):
+    next_day = 11, utc("2024-01-03 09:16"), payload(clock("2024-01-03 10:00"))
+    for batch in (BATCHES[0][:2], BATCHES[2], [next_day]):
         land(tmp_path, "bar_messages", batch)
-        loading.load_warehouse_stream(
-            spark, str(tmp_path), str(tmp_path), keyed_store=store, compact_before=date(2024, 1, 3)
-        )
-    assert len(list((tmp_path / "keyed" / FACTS).rglob("part-*.parquet"))) == 1
+    topic = FolderTopic(f"{tmp_path}/bar_messages.parquet", batch_bytes=1)
+    loading.load_warehouse_stream(spark, str(tmp_path), str(tmp_path), topic, store)
+    closed_day = tmp_path / "keyed" / FACTS / "trade_date=2024-01-02"
+    assert len(list(closed_day.rglob("part-*.parquet"))) == 1
     assert count_by_sql(spark, store, FACTS) == 4
 
     spark.sql(f"DROP TABLE {store.namespace}.{FACTS}")
@@ -156,12 +152,28 @@ def test_file_that_lands_with_an_old_time_is_still_loaded(spark, tmp_path):
     assert loading.stream_fact_append(spark, str(tmp_path), f"{tmp_path}/out").count() == 4
 
 
-@pytest.mark.usefixtures("default_namespace")
-def test_namespace_that_lives_elsewhere_is_not_taken_over(spark, odd_dir, tmp_path):
-    loading.create_warehouse_schema(spark, odd_dir, f"{tmp_path}/first store")
-    assert len(spark.catalog.listTables("dw_stock")) == 4
-    with pytest.raises(ValueError, match="already lives in"):
-        FolderStore(f"{tmp_path}/second").create(spark)
+@pytest.mark.parametrize("given_to", [(), ("create",), ("create", "load")])
+def test_facts_and_dimensions_meet_in_one_namespace(
+    spark, odd_dir, tmp_path, default_namespace, given_to
+):
+    folders = dict.fromkeys(given_to, f"{tmp_path}/first store")
+    loading.create_warehouse_schema(spark, odd_dir, folders.get("create"))
+    loading.load_warehouse_stream(spark, odd_dir, folders.get("load"))
+    star = "SELECT * FROM dw_stock.stock_data_fact JOIN dw_stock.stock_info_dim USING (symbol)"
+    assert spark.sql(star).count() > 0
+    assert len(spark.catalog.listTables(default_namespace)) == 4
+    if given_to:
+        with pytest.raises(ValueError, match="already lives in"):
+            FolderStore(f"{tmp_path}/second").create(spark)
+
+
+def test_trial_warehouses_of_two_feeds_stay_apart(spark, tmp_path, default_namespace):
+    results = []
+    for feed, batch in zip("ab", (BATCHES[0], BATCHES[2]), strict=True):
+        land(tmp_path / feed, "bar_messages", batch)
+        results.append(loading.load_warehouse_stream(spark, str(tmp_path / feed)))
+    assert [result.count() for result in results] == [4 * 2, 4 * 1]
+    assert spark.table(f"{default_namespace}.{FACTS}").count() == 1
 
 
 def test_store_settings_take_secrets_from_the_environment(tmp_path, monkeypatch):
@@ -169,7 +181,7 @@ def test_store_settings_take_secrets_from_the_environment(tmp_path, monkeypatch)
     options = {"url": "jdbc:example://db", "password": "${DB_PASSWORD}", "dbtable": "dw.{table}"}
     monkeypatch.setenv("DB_PASSWORD", "not-a-secret")
     settings = tmp_path / "store.json"
-    settings.write_text(json.dumps({"format": "jdbc", "options": options}))
+    settings.write_text(json.dumps({"format": "jdbc", "options": options, "replaces_by_key": True}))
 
     table = open_store(str(settings)).table(CALENDAR)
     assert table.options == options | {"password": "not-a-secret", "dbtable": "dw.date_dim"}

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from minutebars.market import PollSchedule
 from minutebars.operators import messages, polls
 from minutebars.operators.rows import lowercase_columns
+from minutebars.plans.loading import listing_to_warehouse
 from minutebars.schemas import STORED_BAR
 from minutebars.session import overridden
 from minutebars.sources.topics import FolderTopic, KafkaTopic, open_topic
 from minutebars.streaming.producer import publish
-from tests.builders import clock, frame, stored_bar, tuples, utc, warsaw
+from tests.builders import clock, frame, land, listing_page, stored_bar, tuples, utc, warsaw
 
 TEN = clock("2024-01-02 10:00")
 POLL = "poll_id long, polled_at timestamp, ts timestamp"
@@ -139,9 +140,9 @@ def test_topic_addresses():
 
 def test_broker_records_become_messages(spark):
     sent = utc("2024-01-02 09:16")
-    schema = "key binary, value binary, topic string, offset long, timestamp timestamp"
-    records = frame(spark, [(b"A", b"{}", "stock_data", 41, sent)], schema)
-    assert tuples(KafkaTopic.as_messages(records)) == [(41, sent, b"{}")]
+    schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    records = frame(spark, [(b"A", b"{}", 3, 41, sent)], schema)
+    assert tuples(KafkaTopic.as_messages(records)) == [(41, sent, b"{}", sent, 3)]
 
 
 def test_one_task_sends_all_of_a_symbol_to_the_broker_in_order(spark):
@@ -152,3 +153,23 @@ def test_one_task_sends_all_of_a_symbol_to_the_broker_in_order(spark):
     for _, of_symbol in rows.groupby("symbol"):
         assert of_symbol["task"].nunique() == 1
         assert of_symbol["load_seq"].is_monotonic_increasing
+
+
+def test_bars_that_need_no_order_reach_the_broker_without_a_shuffle(spark):
+    bars = frame(spark, [stored_bar(1, TEN, "AAA.WA", 1)], STORED_BAR)
+    assert KafkaTopic("one.example:9092").line_up(bars, ()) is bars
+
+
+def test_newest_poll_wins_in_whichever_order_polls_land(spark, tmp_path):
+    def poll(poll_id: int, second: int, symbol: str, close: float) -> tuple:
+        cell = symbol, close, close, close, close, 1.0, 0.0, 0.0
+        return poll_id, warsaw(f"2024-01-02 10:16:{second:02d}"), warsaw("2024-01-02 10:00"), [cell]
+
+    page = listing_page([("First", "AAA"), ("Second", "BBB"), ("Third", "CCC")])
+    land(tmp_path, "listing_pages", [(1, "listing", utc("2024-01-01"), page)])
+    first = [poll(1, 40, "AAA.WA", 20), poll(2, 5, "BBB.WA", 10), poll(9, 5, "CCC.WA", 20)]
+    second = [poll(3, 5, "AAA.WA", 10), poll(4, 40, "BBB.WA", 20), poll(8, 5, "CCC.WA", 10)]
+    for polled in (first, second):
+        land(tmp_path, "universe_polls", polled)
+        facts = listing_to_warehouse(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(facts, "close") == [(20,)] * 3

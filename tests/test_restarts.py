@@ -8,18 +8,21 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from minutebars.cli import jobs
 from minutebars.plans import sql
+from minutebars.sources.tables import Table
 from tests import odd_market
-from tests.builders import LANDED, arrow, forget_last_commits, land
+from tests.builders import LANDED, arrow, forget_last_commits, independent_jobs, land, tuples, utc
 from tests.compare import assert_matches_sql, assert_same_rows
 
-JOBS = jobs()
+JOBS = independent_jobs()
 STREAMS = [
     *(name for name in sql.stated_jobs() if "stream" in name.split("_")),
     "listing_to_warehouse",
+    "load_keyed_facts",
 ]
+TRADE_STREAMS = ["stream_ticks_to_bars", "stream_sector_activity", "stream_trading_bursts"]
 BATCH_WRITERS = [
+    "archive_expired_bars",
     "backfill_missed_bars",
     "build_calendar_dimension",
     "compact_stored_bars",
@@ -29,12 +32,15 @@ BATCH_WRITERS = [
     "merge_topic_into_facts",
     "quarantine_bad_messages",
     "refresh_symbol_list",
+    "repair_rejected_messages",
+    "republish_stored_bars",
     "upsert_stock_info",
 ]
 ARRIVAL_ORDER = {
     "bar_messages": ["seq"],
     "trade_ticks": ["received_at"],
     "universe_polls": ["polled_at", "poll_id"],
+    "watchlist_polls": ["polled_at", "poll_id"],
 }
 PARTS = 3
 
@@ -54,9 +60,9 @@ def feed_in_parts() -> list[dict[str, pa.Table]]:
     return parts
 
 
-def check_stream_with_crashes(spark, folder: Path, name: str) -> None:
+def check_stream_with_crashes(spark, folder: Path, parts: list[dict], name: str) -> None:
     data_dir, out_dir = folder / name / "landed", folder / name / "out"
-    for part in feed_in_parts():
+    for part in parts:
         forget_last_commits(out_dir)
         for table, rows in part.items():
             land(data_dir, table, rows)
@@ -66,10 +72,9 @@ def check_stream_with_crashes(spark, folder: Path, name: str) -> None:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_survives_stops_and_redone_batches(spark, tmp_path, side_by_side, name):
-    side_by_side(partial(check_stream_with_crashes, spark, tmp_path))
+    side_by_side(partial(check_stream_with_crashes, spark, tmp_path, feed_in_parts()))
 
 
-@pytest.mark.usefixtures("default_namespace")
 @pytest.mark.parametrize("name", BATCH_WRITERS)
 def test_rerun_in_the_same_folder_changes_nothing(spark, odd_dir, tmp_path, side_by_side, name):
     def check(job: str) -> None:
@@ -87,13 +92,37 @@ def test_merging_the_same_listing_again_keeps_every_value(spark, odd_dir, tmp_pa
     assert_same_rows(second.drop_columns("merge_action"), first.drop_columns("merge_action"))
 
 
-def test_small_batches_with_state_on_disk_give_the_same_bars(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("minutebars.plans.live.LARGE_FEED_BYTES", 0)
-    for part in feed_in_parts():
-        land(tmp_path, "trade_ticks", part["trade_ticks"])
+@pytest.mark.parametrize(
+    "name", [*TRADE_STREAMS, "listing_to_warehouse", "publish_watchlist_stream"]
+)
+def test_files_that_land_in_reverse_give_the_same_result(spark, tmp_path, side_by_side, name):
+    first, middle, last = feed_in_parts()
+    parts = [first | last, middle, {table: first[table] for table in ARRIVAL_ORDER}]
+    side_by_side(partial(check_stream_with_crashes, spark, tmp_path, parts))
 
-    bars = JOBS["stream_ticks_to_bars"](spark, str(tmp_path), str(tmp_path / "out"), batch_bytes=1)
 
-    assert_matches_sql(bars, sql.statement("stream_ticks_to_bars"), tmp_path)
-    last_batch = tmp_path / "out" / "checkpoints" / "live_minute_bars" / "offsets" / str(PARTS - 1)
-    assert "RocksDB" in last_batch.read_text()
+@pytest.mark.parametrize("name", TRADE_STREAMS)
+def test_no_trade_is_lost_to_dealt_files_or_a_far_future(spark, tmp_path, side_by_side, name):
+    def check(job: str) -> None:
+        ticks, future = odd_market.tables()["trade_ticks"], utc("2099-01-01 10:00")
+        land(tmp_path / job, "trade_ticks", [(-7, "AAA.WA", future, 1.0, 1, future), *ticks[::3]])
+        land(tmp_path / job, "stock_info", odd_market.tables()["stock_info"])
+        for rows in (ticks[1::3], ticks[2::3] + ticks[::2]):
+            land(tmp_path / job, "trade_ticks", rows)
+        result = JOBS[job](spark, str(tmp_path / job), str(tmp_path / job / "out"), batch_bytes=1)
+        assert_matches_sql(result, sql.statement(job), tmp_path / job)
+        assert list((tmp_path / job / "out").glob("checkpoints/*/commits/2"))
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("finished_steps", [1, 2])
+def test_interrupted_archiving_loses_and_doubles_nothing(
+    spark, market_dir, tmp_path, monkeypatch, finished_steps
+):
+    steps = iter([Table.rewrite] * finished_steps)
+    archive = partial(JOBS["archive_expired_bars"], spark, market_dir, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Table, "rewrite", lambda *arguments: next(steps)(*arguments))
+        archive()
+    assert_matches_sql(archive(), sql.statement("archive_expired_bars"), market_dir)

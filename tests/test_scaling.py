@@ -8,13 +8,16 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from minutebars.operators import spikes
+from minutebars.operators.bars import corrections, daily
 from minutebars.operators.cuts import Cuts
 from minutebars.operators.polls import only_symbols
-from minutebars.operators.rows import lookup
-from minutebars.plans import audits, estimates, loading, markets, prices, publishing, sql
+from minutebars.operators.rows import join_by_day, lookup
+from minutebars.plans import audits, estimates, live, loading, markets, prices, publishing, sql
 from minutebars.session import overridden
+from minutebars.sources.landed import read_table
 from tests import odd_market
-from tests.builders import land, utc
+from tests.builders import clock, land, message, stored_bar, tuples, utc
 from tests.compare import assert_matches_sql, physical_plan
 
 # Small rows then behave like a table that is too large to broadcast or to give to one task.
@@ -75,6 +78,54 @@ def test_cutting_a_crowded_hour_changes_no_result(spark, tmp_path, job):
     assert_matches_sql(job(spark, str(tmp_path)), sql.statement(job.__name__), tmp_path)
 
 
+def test_a_storm_of_retries_is_cut_up_despite_a_far_off_position(spark, tmp_path):
+    positions = [*range(20_000), 2**62]
+    storm = [
+        stored_bar(seq, clock("2024-01-02 10:00"), "AAA.WA", 1 + seq // 3 % 5) for seq in positions
+    ]
+    land(tmp_path, "stored_bars", storm)
+    changes = corrections(read_table(spark, str(tmp_path), "stored_bars"), "load_seq").toPandas()
+    assert changes.groupby("chunk").size().max() < len(changes) / 8
+    history = audits.bar_revision_history(spark, str(tmp_path))
+    assert_matches_sql(history, sql.statement("bar_revision_history"), tmp_path)
+
+
+def test_dense_bars_are_cut_into_hours_and_give_the_same_spikes(spark, tmp_path):
+    times = [clock("2024-01-02 18:00") + timedelta(seconds=2.5 * n) for n in range(20_000)]
+    dense = [stored_bar(n, at, "AAA.WA", 1, 1.1 ** (n * n % 53)) for n, at in enumerate(times)]
+    land(tmp_path, "stored_bars", dense)
+    chunks = spikes.chunked(read_table(spark, str(tmp_path), "stored_bars"), 3_600_000_000)
+    assert chunks.toPandas()["opens"].cumsum().value_counts().max() == 3 * 3600 / 2.5
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
+        found = prices.volume_spikes(spark, str(tmp_path))
+        assert_matches_sql(found, sql.statement("volume_spikes"), tmp_path)
+
+
+@pytest.mark.parametrize("most", [100, 1])
+def test_a_day_is_never_one_task_of_a_join(spark, skewed, most):
+    rows, table = skewed.withColumn("day", F.col("id") % 3), spark.range(2).toDF("day")
+    with overridden(spark, AS_IF_LARGE):
+        joined = join_by_day(rows, table, "day", most=most)
+        assert ["day"] not in shuffle_keys(joined)
+        assert ("Broadcast" in physical_plan(joined)) == (most > 1)
+        assert joined.count() == 60_000
+
+
+def test_a_batch_of_one_symbol_sums_up_only_that_symbol_again(spark, tmp_path, monkeypatch):
+    summed = []
+
+    def watched(bars):
+        summed.append(tuples(bars, "symbol"))
+        return daily(bars)
+
+    monkeypatch.setattr("minutebars.streaming.quotes.daily", watched)
+    for batch in ([message(1, "10:00"), message(2, "10:00", "BBB.WA")], [message(3, "10:01")]):
+        land(tmp_path, "bar_messages", batch)
+        totals = live.stream_daily_bars(spark, str(tmp_path), f"{tmp_path}/out")
+    assert summed[1] == [("AAA.WA",)] * 2
+    assert tuples(totals, "symbol", "bar_count") == [("AAA.WA", 2), ("BBB.WA", 1)]
+
+
 def test_look_back_filters_at_the_scan(spark, market_dir):
     with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(prices.bar_history_lookback(spark, market_dir))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from minutebars.sources.files import Folder
 from minutebars.sources.layout import Layout
 from minutebars.sources.tables import Table
 from tests.builders import clock, frame, tuples
+from tests.compare import physical_plan
 
 MONDAY, TUESDAY = clock("2024-01-08 10:00"), clock("2024-01-09 10:00")
 WHOLE = Layout(
@@ -150,3 +152,23 @@ def test_compaction_gathers_past_days_and_keeps_their_versions(spark, tmp_path,
 def test_only_a_keyed_and_dated_table_can_be_kept_by_load():
     with pytest.raises(ValueError, match="needs a key and a partition time"):
         replace(WHOLE, by_load=True)
+
+
+def test_a_batch_reads_only_the_minutes_around_its_own(spark, tmp_path, rows):
+    table = Table(f"{tmp_path}/bars", BY_LOAD)
+    times = [MONDAY + timedelta(minutes=30 * step) for step in range(60)]
+    table.upsert(rows(*((at, "A", 1, 1) for at in times)))
+    near = table.stored_near(
+        rows((times[0], "B", 2, 2), (times[9], "B", 2, 2), (times[50], "B", 2, 2))
+    )
+    assert tuples(near, "date") == [(times[0],), (times[9],), (times[50],)]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(epoch_minute", physical_plan(near))
+
+
+def test_a_redone_load_finds_its_keys_new_again_and_is_spared_by_compaction(spark, tmp_path, rows):
+    table = Table(f"{tmp_path}/bars", BY_LOAD)
+    table.put_load(rows((MONDAY, "A", 1, 1)), "load-1")
+    table.put_load(rows((MONDAY, "B", 2, 2)), "load-2")
+    assert table.compact(spark, before=date(2024, 1, 9), open_load="load-2") == []
+    batch = rows((MONDAY, "A", 1, 1), (MONDAY, "B", 2, 2))
+    assert tuples(table.new_in_load(batch, "load-2"), "symbol") == [("B",)]
