@@ -19,7 +19,7 @@ from minutebars.llm.jaccard_join import drop_near_duplicates
 from minutebars.llm.jobs import SOURCE_WEIGHTS
 from minutebars.llm.mixing import plan_mix, repeating_weights
 from minutebars.llm.quality_rules import drop_low_quality
-from minutebars.llm.secret_scan import mask_secrets
+from minutebars.llm.secret_scan import MASK, mask_secrets
 from minutebars.session import build_session, job_folder
 from minutebars.sources.files import Folder
 from minutebars.sources.landed import read_table
@@ -41,8 +41,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text, and bring ``n_chars`` up to date."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask the credentials in every text, and count ``n_chars`` anew where there is a mask."""
+    n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
+    return mask_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
