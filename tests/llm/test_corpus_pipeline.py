@@ -34,7 +34,7 @@ def test_stages_remove_what_is_planted_and_a_rerun_resumes(spark, tmp_path, monk
         14: " | ".join(prose(rng, 80).split()),
         **dict(enumerate(ODD_TEXTS, 15)),
     }
-    rows = [(n, text, None, rng.choice(["a", None]), None) for n, text in texts.items()]
+    rows = [(n, text, None, rng.choice(["a", None]), len(text or "")) for n, text in texts.items()]
     columns = land(spark, tmp_path, rows + rows[:2], item)
     mix = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
 

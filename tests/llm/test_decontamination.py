@@ -73,7 +73,7 @@ def test_matches_brute_force_however_the_benchmark_is_cut(spark, percent, part_b
 def test_an_item_is_found_at_the_end_of_a_long_text_but_not_across_two(spark):
     rng = random.Random(1)
     item = prose(rng, 30).split()
-    rows = [(1, " ".join(item[:15])), (2, " ".join(item[15:])), (3, " ".join([prose(rng, 200_000), *item]))]
+    rows = enumerate(map(" ".join, [item[:15], item[15:], [prose(rng, 200_000), *item]]), 1)
     found = find_leaks(
         documents(spark, rows, partitions=1), benchmark(spark, [(7, " ".join(item))])
     )
