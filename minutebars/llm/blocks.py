@@ -4,6 +4,9 @@ The duplicate finders all start by asking how often each of billions of short st
 nearly every answer is "once". A row per string, shuffled there and back with its position, would
 weigh ten times the text. Here a block sends each of its distinct keys once, as four bytes in a
 packed row, and gets the totals back in the same order, so positions never travel.
+
+There are as many buckets as blocks, so rows get emptier as the corpus grows, down to one key each.
+Doubling the block size puts four times as many keys into a row.
 """
 
 from __future__ import annotations
@@ -17,9 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from minutebars.llm.arrays import SLICE_BYTES, packed, run_bounds, unpacked
+from minutebars.llm.arrays import packed, run_bounds, unpacked
 from minutebars.llm.columns import texts
 
+# A Python worker needs about thirty times this much memory.
+BLOCK_BYTES = 4 * 2**20
+
 
 class Keyed(Protocol):
     """What an operator has extracted from a block, with a 64-bit hash per item to be counted."""
@@ -42,7 +48,7 @@ class Blocks:
     count: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = SLICE_BYTES) -> Blocks:
+    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
         """Blocks of about ``block_bytes`` of text at most, and at least one for each core."""
         docs = texts(docs).where(F.col("doc_id").isNotNull())
         total = docs.agg(F.sum(F.octet_length("text") + F.lit(32).cast("long"))).first()[0] or 0

@@ -24,13 +24,16 @@ _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 
 
 def format_conversations(
-    turns: DataFrame, trained_roles: Collection[str] = TRAINED_ROLES
+    turns: DataFrame, trained_roles: Collection[str] = TRAINED_ROLES, part_turns: int | None = None
 ) -> DataFrame:
-    """``conv_id``, its ``text``, and the ``loss_spans`` over what the ``trained_roles`` say.
+    """``conv_id``, ``part``, ``text``, and the ``loss_spans`` over what ``trained_roles`` say.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. There is a span per trained turn, in
-    UTF-8 bytes from 0 and without its end, as byte-level tokenizers count. One shuffle gathers each
-    conversation, which has to fit into a row like any other text.
+    UTF-8 bytes from 0 and without its end, as byte-level tokenizers count.
+
+    A conversation becomes one text, its part 0, and so has to fit into a row. With ``part_turns``,
+    every so many turn numbers make a part of their own, which spreads an endless one over all
+    tasks.
 
     A null text or role is empty. Turns without a number come last, and ties go by role and then
     text. Repeated rows are turns of their own. Rows without a ``conv_id`` form one conversation.
@@ -51,10 +54,13 @@ def format_conversations(
 
     ordered = F.transform(F.sort_array(F.collect_list(turn)), escaped)
     merged = F.aggregate(ordered, F.array().cast(_MESSAGES), _with_turn)
-    conversations = turns.groupBy("conv_id").agg(merged.alias("messages"))
+    part = F.floor(F.col("turn") / part_turns) if part_turns else F.lit(0).cast("long")
+    parted = turns.withColumn("part", part)
+    conversations = parted.groupBy("conv_id", "part").agg(merged.alias("messages"))
     trained = F.transform(F.lit(list(trained_roles)), lambda role: F.url_encode(role))
     return conversations.select(
         "conv_id",
+        "part",
         F.array_join(F.transform("messages", _rendered), "").alias("text"),
         _loss_spans(F.col("messages"), trained).alias("loss_spans"),
     )

@@ -109,6 +109,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as a training text with a loss mask."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and digest the turns and the trained text found."""
     spelled = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))

@@ -23,7 +23,7 @@ BLOCK_WORDS = 1024
 SHARD_BLOCKS = 4096
 MAX_EPOCHS = 3
 
-_SWAP_ROUNDS = 32
+_SWAP_PASSES = 32
 _CHUNKS_PER_TASK = 4
 
 Weights = Callable[[Column], Column]
@@ -36,7 +36,7 @@ def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weights:
 
 
 def repeating_weights(weights: Sequence[float]) -> Weights:
-    """Deal ``weights`` round and round to the sources in code-point order, the null source last."""
+    """Deal ``weights`` again and again to the sources in code-point order, the null source last."""
 
     def weight(source: Column) -> Column:
         number = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
@@ -138,7 +138,7 @@ def plan_mix(
 def permuted(index: Column, size: Column, key: Column) -> Column:
     """Where a pseudorandom permutation of ``0 .. size - 1``, chosen by ``key``, sends ``index``.
 
-    Each round pairs the numbers up and swaps each pair or not (Hoang, Morris and Rogaway, "An
+    Each pass pairs the numbers up and swaps each pair or not (Hoang, Morris and Rogaway, "An
     enciphering scheme based on a card shuffle", 2012). That is exact for any size, and needs no
     sort.
     """
@@ -149,7 +149,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
             swaps = F.xxhash64(secret, step, F.greatest(number, partner)) < 0
             return F.when(swaps, partner).otherwise(number)
 
-        return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_ROUNDS)), index.cast("long"), swapped)
+        return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_PASSES)), index.cast("long"), swapped)
 
     return let(F.xxhash64(key), shuffled)
 

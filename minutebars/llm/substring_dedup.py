@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from minutebars.llm import arrays
 from minutebars.llm.arrays import PhraseHashes, Words
-from minutebars.llm.blocks import Blocks
+from minutebars.llm.blocks import BLOCK_BYTES, Blocks
 from minutebars.llm.columns import let
 from minutebars.llm.scratch import scratch_tables
 from minutebars.operators.rows import lookup
@@ -34,7 +34,9 @@ _VISITS = "doc_id long, start long, offset int, node long, flanks long"
 _RESULT = "doc_id long, n_words long, removed array<struct<start: long, end: long>>, kept string"
 
 
-def remove_repeated_words(docs: DataFrame, width: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_words(
+    docs: DataFrame, width: int = MIN_WORDS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Cut every word within a run of ``width`` words that also starts at an earlier place.
 
     Earlier means a smaller id, or an earlier start in the same document. Returns ``doc_id``,
@@ -46,7 +48,7 @@ def remove_repeated_words(docs: DataFrame, width: int = MIN_WORDS) -> DataFrame:
     """
     if width < 2:
         raise ValueError("width must be at least 2, as an edge joins two nodes")
-    blocks = Blocks.of(docs)
+    blocks = Blocks.of(docs, block_bytes)
     with scratch_tables(docs.sparkSession) as keep:
         walks = blocks.with_counts(partial(_Edges.of, width=width), _walks, _WALKS)
         walks = keep(walks.withColumn("digest", _digest(F.col("text"))))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from minutebars.llm import arrays
-from minutebars.llm.blocks import Blocks
+from minutebars.llm.blocks import BLOCK_BYTES, Blocks
 from minutebars.llm.suffix_sort import suffix_ranks
 
 MIN_BYTES = 50
@@ -33,7 +33,7 @@ _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: lon
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD
+    docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Cut every byte within a string of ``min_bytes`` that a document with a smaller id also holds.
 
@@ -46,7 +46,7 @@ def remove_repeated_bytes(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    blocks = Blocks.of(docs)
+    blocks = Blocks.of(docs, block_bytes)
 
     def sort_bucket(parcels: pa.Table) -> pa.Table:
         return _repeats_in(parcels, min_bytes)

@@ -8,6 +8,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 from minutebars.llm import jobs
+from minutebars.llm.__main__ import main
 from minutebars.llm.chat_format import END, SEPARATOR, START, format_conversations, read_back
 from tests.compare import physical_plan
 from tests.llm.corpora import by_id, with_clashes
@@ -74,6 +75,18 @@ def test_very_long_texts_and_conversations(spark):
     assert all(digests(turns).items() <= found[n].items() for n, turns in in_order(rows).items())
 
 
+def test_an_endless_conversation_can_be_cut_into_parts(spark):
+    turns = spark.createDataFrame([(1, n, "assistant", str(n)) for n in range(10)], TURNS)
+    parts = by_id(read_back(format_conversations(turns, part_turns=4)), "part")
+    assert {n: part["loss_text"] for n, part in parts.items()} == {0: "0123", 1: "4567", 2: "89"}
+
+
+def test_command_line_saves_a_text_for_each_conversation(spark, market_dir, tmp_path):
+    main(["chat_texts", market_dir, f"--save={tmp_path}/texts"])
+    conversations = spark.read.parquet(f"{market_dir}/conversations.parquet").select("conv_id")
+    assert spark.read.parquet(f"{tmp_path}/texts").count() == conversations.distinct().count()
+
+
 def test_other_roles_can_be_trained(spark):
     turns = spark.createDataFrame([(1, 0, "tool call", "a"), (1, 1, "assistant", "b")], TURNS)
     assert read_back(format_conversations(turns, ["tool call"])).first().loss_text == "a"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -54,6 +55,29 @@ def test_stages_remove_what_is_planted_and_a_rerun_resumes(spark, tmp_path, monk
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == len(mix)
 
 
+@pytest.mark.parametrize("name", STAGE_NAMES)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, side_by_side, name):
+    text = prose(random.Random(2), 60)
+    rows = [(1, text, "en", "a", 1)] * 2 + [
+        (None,) * 5, (2, None, None, "a", 0), (3, "", "", "", 0)
+    ]
+    expected = {
+        "quality_rules": {1: 2},
+        "near_duplicates": {1: 1, 2: 1, 3: 1},
+        "decontamination": {1: 2, None: 1, 2: 1, 3: 1},
+        "secret_scan": {1: 2, None: 1, 2: 1, 3: 1},
+        "source_mix": {1: 2},
+    }
+
+    def check(stage: str) -> None:
+        land(spark, tmp_path / stage, rows, None)
+        docs = spark.read.parquet(f"{tmp_path}/{stage}/documents.parquet")
+        result = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path / stage))
+        assert Counter(row.doc_id for row in result.collect()) == expected[stage]
+
+    side_by_side(check)
+
+
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
     land(spark, tmp_path, [], None)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
