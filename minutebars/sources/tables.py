@@ -219,14 +219,14 @@ class Table:
             .agg(F.min(minute).alias("first"), F.max(minute).alias("last"))
             .select("first", "last", F.col(DAY).cast("string"))
         )
-        hours = sorted(hours.collect())
+        hours = sorted(hours.dropna().collect())
         if not hours:
             return [], F.lit(False)
         gaps = [(earlier.last, later.first) for earlier, later in pairwise(hours)]
         widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _TIME_RANGES - 1])
         ends = [hours[0].first, *(end for gap in widest for end in gap), hours[-1].last]
         in_time = any_of(map(F.col(MINUTE).between, ends[::2], ends[1::2]))
-        return sorted({hour[DAY] for hour in hours}), in_time
+        return sorted({hour[DAY] for hour in hours}), in_time | F.col(MINUTE).isNull()
 
     def _settled_staging(self, spark: SparkSession) -> Staging:
         """The table's staging area, once any change that a crash interrupted has been finished."""

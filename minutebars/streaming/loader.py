@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import warnings
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 
@@ -67,8 +68,10 @@ def _upserting(facts: Sink) -> Callable[[DataFrame, str], None]:
     closer = DayCloser(facts)
 
     def update(batch: DataFrame, load_id: str) -> None:
-        closer.before(batch, load_id)
-        facts.upsert(batch, load_id)
+        # An empty table has no day to close, so its batch is read only once.
+        with nullcontext() if facts.is_empty(batch.sparkSession) else cached(batch):
+            closer.before(batch, load_id)
+            facts.upsert(batch, load_id)
 
     return update
 
