@@ -14,14 +14,11 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebars.llm.columns import let, text_or_empty
+from minutebars.llm.columns import indices, let, text_or_empty
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TRAINED_ROLES = ("assistant",)
 
-_SPANS = "array<struct<start: long, end: long>>"
-_MESSAGES = "array<struct<role: string, texts: array<string>>>"
-
 
 def format_conversations(
     turns: DataFrame, trained_roles: Collection[str] = TRAINED_ROLES, part_turns: int | None = None
@@ -50,19 +47,17 @@ def format_conversations(
         return F.struct(
             F.url_encode(raw["role"]).alias("role"),
             F.regexp_replace(raw["text"], r"<(?=[|\\])", r"<\\").alias("text"),
+            raw["role"].isin(list(trained_roles)).alias("trained"),
         )
 
-    ordered = F.transform(F.sort_array(F.collect_list(turn)), escaped)
-    merged = F.aggregate(ordered, F.array().cast(_MESSAGES), _with_turn)
     part = F.floor(F.col("turn") / part_turns) if part_turns else F.lit(0).cast("long")
-    parted = turns.withColumn("part", part)
-    conversations = parted.groupBy("conv_id", "part").agg(merged.alias("messages"))
-    trained = F.transform(F.lit(list(trained_roles)), lambda role: F.url_encode(role))
-    return conversations.select(
-        "conv_id",
-        "part",
-        F.array_join(F.transform("messages", _rendered), "").alias("text"),
-        _loss_spans(F.col("messages"), trained).alias("loss_spans"),
+    pieces = F.col("pieces")
+    return (
+        turns.withColumn("part", part)
+        .groupBy("conv_id", "part")
+        .agg(let(F.transform(F.sort_array(F.collect_list(turn)), escaped), _pieces).alias("pieces"))
+        .withColumns({"text": F.array_join(pieces["text"], ""), "loss_spans": _loss_spans(pieces)})
+        .drop("pieces")
     )
 
 
@@ -93,45 +88,55 @@ def read_back(formatted: DataFrame) -> DataFrame:
     )
 
 
-def _with_turn(messages: Column, turn: Column) -> Column:
-    """``messages`` and one more turn, which joins the last message if that has the same role."""
-    last = F.try_element_at(messages, F.lit(-1))
-    joins = last["role"].eqNullSafe(turn["role"])
-    texts = F.array_append(F.when(joins, last["texts"]).otherwise(F.array()), turn["text"])
-    before = F.when(joins, F.slice(messages, 1, F.size(messages) - 1)).otherwise(messages)
-    return F.concat(before, F.array(F.struct(turn["role"].alias("role"), texts.alias("texts"))))
+def _piece(text: Column | str, trained: Column | bool = False) -> Column:
+    return F.struct(F.lit(text).alias("text"), F.lit(trained).alias("trained"))
+
+
+def _pieces(turns: Column) -> Column:
+    """The markers and texts that spell sorted ``turns``, a message for each run of one role."""
+
+    def opens(number: Column) -> Column:
+        return ~turns[number]["role"].eqNullSafe(F.get(turns, number - 1)["role"])
 
+    def messages(firsts: Column) -> Column:
+        def message(first: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(firsts, number + 1), F.size(turns))
+            return _merged(turns[first], F.slice(turns, first + 2, end - first - 1))
 
-def _header(message: Column) -> Column:
-    return F.concat(F.lit(START), message["role"], F.lit("\n"))
+        return F.flatten(F.transform(firsts, message))
 
+    return let(F.filter(indices(F.size(turns)), opens), messages)
 
-def _rendered(message: Column) -> Column:
-    return F.concat(_header(message), F.array_join(message["texts"], SEPARATOR), F.lit(END))
 
+def _merged(first: Column, others: Column) -> Column:
+    """The pieces of one message, into whose ``first`` turn the ``others`` of its run are folded."""
+    header = F.concat(F.lit(START), first["role"], F.lit("\n"))
 
-def _loss_spans(messages: Column, trained: Column) -> Column:
-    """Walk through the rendered messages, and note where each trained text starts and ends."""
+    def with_turn(pieces: Column, turn: Column) -> Column:
+        return F.concat(pieces, F.array(_piece(SEPARATOR), _piece(turn["text"], turn["trained"])))
 
-    def state(position: Column, spans: Column) -> Column:
-        return F.struct(position.alias("position"), spans.alias("spans"))
+    opened = F.array(_piece(header), _piece(first["text"], first["trained"]))
+    return F.concat(F.aggregate(others, opened, with_turn), F.array(_piece(END)))
 
-    def past_message(before: Column, message: Column) -> Column:
-        def past_text(at: Column, text: Column) -> Column:
-            end = at["position"] + F.octet_length(text)
-            span = F.array(F.struct(at["position"].alias("start"), end.alias("end")))
-            counts = F.array_contains(trained, message["role"])
-            spans = F.when(counts, F.concat(at["spans"], span)).otherwise(at["spans"])
-            return state(end + len(SEPARATOR), spans)
 
-        def closed(at: Column) -> Column:
-            return state(at["position"] - len(SEPARATOR) + len(END), at["spans"])
+def _loss_spans(pieces: Column) -> Column:
+    """Where the trained pieces lie once all are joined.
+
+    Their ends are running sums. Adding ever more distant neighbours finds these in a logarithmic
+    number of passes, where appending one at a time would copy the array for each.
+    """
+
+    def with_neighbour(sums: Column, doublings: Column) -> Column:
+        distance = F.pow(2, doublings).cast("int")
+        return F.transform(sums, lambda own, at: own + F.nvl(F.get(sums, at - distance), F.lit(0)))
 
-        opened = state(before["position"] + F.octet_length(_header(message)), before["spans"])
-        return F.aggregate(message["texts"], opened, past_text, closed)
+    def span(piece: Column, end: Column) -> Column:
+        start = end - F.octet_length(piece["text"])
+        return F.when(piece["trained"], F.struct(start.alias("start"), end.alias("end")))
 
-    nothing = state(F.lit(0).cast("long"), F.array().cast(_SPANS))
-    return F.aggregate(messages, nothing, past_message)["spans"]
+    lengths = F.transform(pieces, lambda piece: F.octet_length(piece["text"]).cast("long"))
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(pieces))))
+    return F.array_compact(F.zip_with(pieces, F.aggregate(passes, lengths, with_neighbour), span))
 
 
 def _each_text(body: Column, use: Callable[[Column], Column]) -> Column:

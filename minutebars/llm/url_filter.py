@@ -2,8 +2,8 @@
 
 With its labels reversed, a host and all its subdomains become one interval of keys, and the
 intervals of any two hosts are nested or apart. Pages and rules are sorted together by key, and one
-sweep keeps the intervals that it is inside on a stack. Neither side is broadcast, so a list of
-hundreds of millions of rules is as good as a short one.
+sweep keeps the intervals that it is inside on a stack. Neither side is broadcast, and a task
+holds only the rules of the hosts on its stack, so the list may name hundreds of millions of hosts.
 """
 
 from __future__ import annotations

@@ -69,7 +69,7 @@ def test_hostile_null_tied_and_repeated_turns_survive_the_round_trip(spark):
 
 
 def test_very_long_texts_and_conversations(spark):
-    rows = [(1, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(4000)]
+    rows = [(1, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(60_000)]
     rows.append((2, 0, "assistant", "<|é" * 500_000))
     found = by_id(jobs.chat_digests(spark.createDataFrame(rows, TURNS)), "conv_id")
     assert all(digests(turns).items() <= found[n].items() for n, turns in in_order(rows).items())
