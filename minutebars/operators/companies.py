@@ -27,14 +27,17 @@ def history(companies: DataFrame, updates: DataFrame) -> DataFrame:
     that changes nothing opens no period.
     """
     dated = effective_updates(updates).withColumnRenamed("updated_at", "valid_from")
+    cuts = Cuts.drawn_from(
+        updates.withColumnRenamed("updated_at", "valid_from"), F.unix_micros("valid_from"), F.lit(0)
+    )
     records = dated.drop("update_id").unionByName(companies, allowMissingColumns=True)
     description = F.struct(*COMPANY_FIELDS)
-    keys, order, chunk = ["symbol"], ["valid_from"], local_date(F.col("valid_from"), "UTC")
+    keys, order, chunk = ["symbol"], ["valid_from"], F.col("chunk")
 
     def ends(in_order: WindowSpec) -> dict[str, Column]:
         return {"valid_to": F.lead("valid_from").over(in_order)}
 
-    compared = ordered.with_previous(records, keys, order, chunk, description)
+    compared = ordered.with_previous(cuts.with_chunk(records), keys, order, chunk, description)
     changed = compared.where(~description.eqNullSafe(F.col("previous"))).drop("previous")
     numbered = ordered.with_row_number(materialize(changed), keys, order, chunk, "version_no")
     return ordered.with_neighbours(numbered, keys, order, chunk, ends, after=1).select(

@@ -27,15 +27,16 @@ def _placed(rows: DataFrame, micros: Column, tie: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where to cut each symbol's crowded hours, for rows ordered by ``micros`` and then ``tie``."""
+    """Where to cut each ``key``'s crowded hours, for rows ordered by ``micros`` and ``tie``."""
 
+    key: str
     micros: Column
     tie: Column
     table: DataFrame
     most_per_hour: int
 
     @classmethod
-    def drawn_from(cls, rows: DataFrame, micros: Column, tie: Column) -> Cuts:
+    def drawn_from(cls, rows: DataFrame, micros: Column, tie: Column, key: str = "symbol") -> Cuts:
         """Cut at the places of rows drawn at random, which fall wherever rows are dense.
 
         The draw only balances the work. Any cuts give the same results, so ``rows`` may be a
@@ -46,20 +47,20 @@ class Cuts:
         drawn = rows.sample(wanted / max(rows.count(), wanted), seed=0).limit(2 * wanted)
         table = materialize(
             _placed(drawn, micros, tie)
-            .groupBy("symbol", "_hour")
+            .groupBy(key, "_hour")
             .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
             .where(F.size("_cuts") >= CROWDED_CUTS)
         )
-        return cls(micros, tie, table, table.agg(F.max(F.size("_cuts"))).first()[0] or 0)
+        return cls(key, micros, tie, table, table.agg(F.max(F.size("_cuts"))).first()[0] or 0)
 
     def with_chunk(self, rows: DataFrame) -> DataFrame:
-        """Add a ``chunk`` number that never decreases along a symbol's rows.
+        """Add a ``chunk`` number that never decreases along a key's rows.
 
         A binary search finds how many of its hour's cuts a row has reached.
         """
         rows = _placed(rows, self.micros, self.tie).withColumn("_part", F.lit(0))
         if self.most_per_hour:
-            rows = rows.join(F.broadcast(self.table), ["symbol", "_hour"], "left")
+            rows = rows.join(F.broadcast(self.table), [self.key, "_hour"], "left")
         for bit in reversed(range(self.most_per_hour.bit_length())):
             further = F.col("_part") + 2**bit
             reached = F.get("_cuts", further - 1) <= F.col("_place")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions import markup
-from minutebars.functions.clock import local_date
 from minutebars.market import LISTING_TABLE_CLASS, SYMBOL_SUFFIX
+from minutebars.operators.cuts import Cuts
 from minutebars.operators.graph import symbol_groups
 from minutebars.operators.ordered import with_previous
 from minutebars.operators.rows import evaluate_once, latest_per_key, lookup
@@ -74,11 +74,12 @@ def changes(listed: DataFrame) -> DataFrame:
     entries = materialize(
         listed.groupBy("url", *_FETCH_ORDER, "symbol").agg(F.min("name").alias("name"))
     )
+    cuts = Cuts.drawn_from(entries, F.unix_micros("fetched_at"), F.col("page_id"), key="url")
     successions = with_previous(
-        entries.select("url", *_FETCH_ORDER).distinct(),
+        cuts.with_chunk(entries.select("url", *_FETCH_ORDER).distinct()),
         keys=["url"],
         order=_FETCH_ORDER,
-        chunk=local_date(F.col("fetched_at"), "UTC"),
+        chunk=F.col("chunk"),
         value=F.col("page_id"),
     ).where(F.col("previous").isNotNull())
     compared = successions.select(

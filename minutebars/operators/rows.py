@@ -64,7 +64,7 @@ def join_by_day(
         return rows.join(F.broadcast(table), day, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [day, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("shuffle_hash"), [day, "_salt"], how).drop("_salt")
 
 
 def evaluate_once(rows: DataFrame) -> DataFrame:

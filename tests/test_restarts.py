@@ -11,7 +11,7 @@ import pytest
 from minutebars.plans import sql
 from minutebars.sources.tables import Table
 from tests import odd_market
-from tests.builders import LANDED, arrow, forget_last_commits, independent_jobs, land, tuples, utc
+from tests.builders import LANDED, arrow, forget_last_commits, independent_jobs, land, utc
 from tests.compare import assert_matches_sql, assert_same_rows
 
 JOBS = independent_jobs()
