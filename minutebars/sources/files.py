@@ -29,7 +29,11 @@ class Folder:
 
     def has(self, pattern: str) -> bool:
         """Whether any entry matches a glob ``pattern``."""
-        return len(self._matches(pattern)) > 0
+        return self.count(pattern) > 0
+
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob ``pattern``."""
+        return len(self._matches(pattern))
 
     def values(self, name: str) -> list[str]:
         """The sorted values of the entries that are called ``<name>=<value>``."""

@@ -26,6 +26,8 @@ from minutebars.sources.staging import Staging, write_partitions
 
 # The load under which whole days are kept once they have been replaced or compacted.
 BASE_LOAD = "base"
+# About a trading day of appends.
+MOST_FILES = 500
 
 # A batch's times are covered by so many ranges, so that a few stray ones do not widen a scan.
 _TIME_RANGES = 16
@@ -178,6 +180,12 @@ class Table:
             self.rewrite(self.stored(spark, scattered), scattered)
         return scattered
 
+    def gather_files(self, spark: SparkSession, most: int = MOST_FILES) -> None:
+        """Rewrite a small table without partitions once its appends have left too many files."""
+        self._settled_staging(spark)
+        if Folder(spark, self.path).count("part-*") > most:
+            self.rewrite(self.stored(spark).hint("rebalance"))
+
     def has_applied(self, spark: SparkSession, load_id: str) -> bool:
         """Whether the last load that changed stored rows was ``load_id``."""
         return self._settled_staging(spark).has_applied(load_id)

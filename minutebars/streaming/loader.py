@@ -83,7 +83,7 @@ def fact_append(bars: DataFrame, table: Sink) -> DataStreamWriter:
 
 def calendar_upsert(bars: DataFrame, table: Sink) -> DataStreamWriter:
     """Keep one calendar row per bar time, relying on the table's key."""
-    return each_batch(bars.select("date"), lambda batch, _: table.upsert(calendar_of(batch)))
+    return each_batch(bars.select("date"), lambda batch, _: _extend(table, calendar_of(batch)))
 
 
 def keyed_upsert(bars: DataFrame, facts: Sink, calendar: Sink) -> DataStreamWriter:
@@ -92,7 +92,7 @@ def keyed_upsert(bars: DataFrame, facts: Sink, calendar: Sink) -> DataStreamWrit
 
     def update(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
-            calendar.upsert(calendar_of(batch))
+            _extend(calendar, calendar_of(batch))
             upsert(batch, load_id)
 
     return each_batch(bars, update)
@@ -109,9 +109,16 @@ def recent_calendar_append(bars: DataFrame, table: Sink, memory: str) -> DataStr
     return _append_calendar(drop_recent_copies(bar_times(bars), instant, memory), table)
 
 
+def _extend(calendar: Sink, rows: DataFrame) -> None:
+    """Add the rows that a calendar lacks. A time determines its row, so this is also an upsert."""
+    if isinstance(calendar, Table):
+        calendar.gather_files(rows.sparkSession)
+    calendar.append_new(rows)
+
+
 def _append_calendar(new_times: DataFrame, table: Sink) -> DataStreamWriter:
     # A batch that is redone brings its times again, and finds that it has stored them.
-    writer = each_batch(calendar_attributes(new_times), lambda batch, _: table.append_new(batch))
+    writer = each_batch(calendar_attributes(new_times), lambda batch, _: _extend(table, batch))
     return writer.outputMode("update")
 
 

@@ -11,6 +11,7 @@ from dataclasses import replace
 import pytest
 
 from minutebars.plans import loading
+from minutebars.sources.staging import write_partitions
 from minutebars.sources.topics import FolderTopic
 from minutebars.sources.warehouse import CALENDAR, FACTS, ConnectorStore, FolderStore, open_store
 from minutebars.streaming.loader import SinksSkipped, WarehouseLoad
@@ -77,9 +78,13 @@ def test_keyed_sinks_catch_up_after_an_outage(spark, tmp_path, load):
 
 
 def test_failed_sinks_are_reported_and_hold_up_no_other(spark, tmp_path, load, monkeypatch):
+    def refuse_keyed(rows, path, *settings):
+        write = refuse if path.startswith(load.keyed_store.root) else write_partitions
+        write(rows, path, *settings)
+
     land(tmp_path, "bar_messages", BATCHES[0])
     with monkeypatch.context() as patch, pytest.raises(StreamFailure) as failure:
-        patch.setattr("minutebars.sources.tables.Table.upsert", refuse)
+        patch.setattr("minutebars.sources.tables.write_partitions", refuse_keyed)
         load.run(spark)
     assert set(failure.value.causes) == {"fact_upsert", "calendar_upsert"}
     assert counts(spark, load) == (3, 2, 0, 0)

@@ -172,3 +172,14 @@ def test_a_redone_load_finds_its_keys_new_again_and_is_spared_by_compaction(spar
     assert table.compact(spark, before=date(2024, 1, 9), open_load="load-2") == []
     batch = rows((MONDAY, "A", 1, 1), (MONDAY, "B", 2, 2))
     assert tuples(table.new_in_load(batch, "load-2"), "symbol") == [("B",)]
+
+
+def test_small_appends_are_gathered_once_they_are_too_many(spark, tmp_path, rows):
+    table = Table(f"{tmp_path}/bars", WHOLE)
+    counts = []
+    for symbol in "ABC":
+        table.append_new(rows((MONDAY, symbol, 1, 1)).coalesce(1))
+        table.gather_files(spark, most=2)
+        counts.append(len(files_of(table)))
+    assert counts == [1, 2, 1]
+    assert tuples(table.read(spark), "symbol") == [("A",), ("B",), ("C",)]
