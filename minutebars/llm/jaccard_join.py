@@ -6,7 +6,7 @@ few, their *prefix*. Documents of one size and prefix pass or fail all filters t
 filters run on these *groups*, and only the group pairs that pass are expanded and verified.
 
 A cluster of n near copies has n squared links, but n of them suffice to connect it. So each
-document is first tried against one likely partner. The join proper then only looks at pairs that
+document is first tried against two likely partners. The join proper then only looks at pairs that
 are not yet connected, which loses nothing, as no other link could change a component.
 """
 
@@ -180,7 +180,7 @@ def _promise() -> Column:
 def _likely_pairs(
     members: DataFrame, groups: DataFrame, postings: DataFrame, percent: int
 ) -> DataFrame:
-    """A partner for each member: its group's head, or for a head the most promising other head."""
+    """Each member with the head of its own group, and with that of the most promising other."""
     posting = F.struct(_promise(), "head", "size", "rest")
     leaders = (
         postings.groupBy("shingle")
@@ -188,16 +188,19 @@ def _likely_pairs(
         .where(F.col("n_groups") > 1)
         .select("shingle", "other")
     )
-    among_heads = (
+    best = (
         lookup(postings, leaders, ["shingle"])
         .where((F.col("head") != F.col("other.head")) & _may_link(percent))
         .groupBy("head")
-        .agg(F.max("other")["head"])
+        .agg(F.max("other")["head"].alias("leader"))
+    )
+    heads = groups.select("group", F.col("doc_id").alias("head")).join(best, "head", "left")
+    return (
+        members.join(heads, "group")
+        .select(F.col("doc_id").alias("one"), F.explode(F.array("head", "leader")).alias("another"))
+        .where(F.col("one") != F.col("another"))
+        .withColumns({"left": F.col("one"), "right": F.col("another")})
     )
-    heads = groups.select("group", F.col("doc_id").alias("head"))
-    within_groups = members.join(heads, "group").where(F.col("doc_id") != F.col("head"))
-    pairs = among_heads.union(within_groups.select("doc_id", "head")).toDF("one", "another")
-    return pairs.withColumns({"left": F.col("one"), "right": F.col("another")})
 
 
 def _unconnected_pairs(labels: DataFrame, postings: DataFrame, percent: int, keep: Keep) -> DataFrame:
