@@ -19,7 +19,7 @@ from minutebars.llm.columns import let, row_key, text_or_empty
 from minutebars.session import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
-# Parts belong together if at most so many code points, and no blank line, lie between them.
+# Parts belong together if they start in one paragraph and lie at most so many code points apart.
 REACH = 200
 MASK = "[SECRET]"
 
@@ -54,6 +54,7 @@ _PASSPHRASE = _NAME_START + _assigned("pwd?|pass(?:phrase)?|pin|key", r"""[^\s"'
 _HOST = _NAME_START + _assigned("host(?:name)?|server", r"[A-Za-z0-9.-]++(?::[0-9]++|(?!://))")
 _URL = r"(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]*+://[^\s/?#\x22'<>]++"
 _URL_PASSWORD = r"://[^\s/:@]++:([^\s/@]++)(?=@)"
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])"
 # A run of 32 or more base64 characters that mixes digits and both cases.
 _BASE64 = "[A-Za-z0-9+/]"
 _MIXED = "".join(f"(?={_BASE64}*?[{needed}])" for needed in ("0-9", "a-z", "A-Z"))
@@ -66,6 +67,7 @@ BASE_KINDS = (
 )
 KINDS = (
     *BASE_KINDS,
+    Kind("private_key", SECRET, _PRIVATE_KEY, group=1, min_length=32, cues=("PRIVATE KEY",)),
     Kind("account", IDENTIFIER, _ACCOUNT, group=2, min_length=3, weak=True, cues=_SIGNS),
     Kind("passphrase", SECRET, _PASSPHRASE, group=2, min_length=4, weak=True, cues=_SIGNS),
     Kind("opaque", SECRET, _OPAQUE, weak=True),
@@ -81,8 +83,7 @@ def find_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = RE
 
     Spans count code points from 0, exclude their end, and are sorted by start and then in the order
     of ``kinds``. A weak secret needs an identifier or an endpoint within ``reach`` in its
-    paragraph, and a weak identifier or endpoint needs a secret there. Only the findings are
-    shuffled.
+    paragraph, and a weak identifier or endpoint needs a secret there. No text is shuffled.
 
     A null text is empty and has no spans. Every row is scanned by itself, also if its id is null or
     repeated. Other columns are ignored.
@@ -154,7 +155,7 @@ def _parts(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """
     text, searched = text_or_empty(), (*kinds, _SCOPE_BREAK)
     *found, breaks = (_matches(text, kind, rank) for rank, kind in enumerate(searched))
-    matches = let(F.concat(*found), lambda any: F.when(F.size(any) > 0, F.concat(any, breaks)))
+    matches = let(F.concat(*found), lambda some: F.when(F.size(some) > 0, F.concat(some, breaks)))
     rows = docs.select(row_key().alias("key"), F.inline(matches)).repartition("key").distinct()
 
     def of_kind(attribute: str) -> Column:

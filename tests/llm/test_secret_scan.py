@@ -17,6 +17,7 @@ ACCESS, HEX, OPAQUE = "AKIA" + "MADEUP00" * 2, "0123abcd" * 3, "MadeUp42" * 5
 FRAGMENTS = [
     *[ACCESS, ACCESS[:-1], HEX, HEX[1:], OPAQUE, "token", "API_KEY", "Password", "abcdef", "abc"],
     *["user=alice", "pwd: s3!x", "host=db.test:5432", "db://bob:hunter2@db.test/x", "key"],
+    "-----BEGIN TEST PRIVATE KEY-----\n",
     *["=", ": ", ' = "', "'", " ", " ", "\n", "\n \n", "😀é", "filler " * 12],
 ]
 
@@ -35,8 +36,9 @@ def brute_force(text, reach):
     ]
 
     def complete(part, other):
-        between = text[min(part[1], other[1]) : max(part[0], other[0])]
-        together = len(between) <= reach and not re.search(r"\n[ \t\r]*\n", between)
+        first, second = sorted([part[0], other[0]])
+        near = second - min(part[1], other[1]) <= reach
+        together = near and not re.search(r"\n[ \t\r]*\n", text[first:second])
         complementary = (part[3].role == SECRET) != (other[3].role == SECRET)
         return together and complementary and part[:2] != other[:2]
 
@@ -65,6 +67,7 @@ def test_weak_parts_need_a_complement_nearby_in_their_paragraph(spark):
         f"{ACCESS}{' ' * 200}{OPAQUE}": ["access", "opaque"],
         "host=db.test user=alice pwd=abcd": ["host", "account", "passphrase"],
         "db://bob:hunter2@db.test/x": ["url", "url_password"],
+        f"user=bob -----BEGIN PRIVATE KEY-----\n{'madeup\n' * 9}-----": ["account", "private_key"],
     }
     found = by_id(find_secrets(documents(spark, enumerate(expected))))
     kinds = [[span["kind"] for span in found[n]["spans"]] for n in range(len(expected))]
