@@ -29,8 +29,7 @@ def format_conversations(
     UTF-8 bytes from 0 and without its end, as byte-level tokenizers count.
 
     A conversation becomes one text, its part 0, and so has to fit into a row. With ``part_turns``,
-    every so many turn numbers make a part of their own, which spreads an endless one over all
-    tasks.
+    every so many turn numbers make a part of their own, which spreads out an endless one.
 
     A null text or role is empty. Turns without a number come last, and ties go by role and then
     text. Repeated rows are turns of their own. Rows without a ``conv_id`` form one conversation.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from minutebars.llm import arrays
 from minutebars.llm.arrays import PhraseHashes, Words
-from minutebars.llm.blocks import Blocks
+from minutebars.llm.blocks import BLOCK_BYTES, Blocks
 from minutebars.llm.scratch import Keep, scratch_tables
 from minutebars.operators.graph import connected_components
 from minutebars.operators.rows import lookup
@@ -37,7 +37,10 @@ _PROFILES = "doc_id long, size long, twins binary, group binary, n_prefix int, s
 
 
 def near_duplicate_groups(
-    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -52,7 +55,8 @@ def near_duplicate_groups(
         raise ValueError("width must be positive, and percent from 1 to 100")
     shingles, profiled = partial(_Shingles.of, width=width), partial(_profiles, percent=percent)
     with scratch_tables(docs.sparkSession) as keep:
-        profiles = keep(Blocks.of(docs).with_counts(shingles, profiled, _PROFILES))
+        profiles = keep(Blocks.of(docs, block_bytes).with_counts(shingles, profiled, _PROFILES))
+        # A member stands for all its twins, and a group for all members with its prefix.
         linkable = profiles.where(F.col("twins").isNotNull())
         members = keep(_collapsed(linkable, "twins", "size", "group", "n_prefix", "shared"))
         prefixes = members.withColumns(
@@ -61,6 +65,7 @@ def near_duplicate_groups(
         groups = keep(_collapsed(prefixes, "group", "size", "n_shared", "prefix"))
         postings = _postings(groups)
 
+        # A cluster is what the likely pairs connect, and so a part of a final component.
         likely = keep(_likely_pairs(members, groups, postings, percent))
         labels = members.select("twins", "group", "doc_id")
         labels = keep(connected_components(labels, _links(likely, members, percent), "doc_id"))
@@ -124,7 +129,8 @@ def _profiles(shingles: _Shingles, counts: np.ndarray, percent: int) -> pa.Table
 
     listed = np.flatnonzero((counts > 1) & (n_prefix > 0)[rows])
     listed = listed[np.argsort(rows[listed] << 32 | counts[listed], kind="stable")]
-    shared, bounds = shingles.keys[listed].view(np.int64), arrays.bounds_of(n_shared * (n_prefix > 0))
+    shared = shingles.keys[listed].view(np.int64)
+    bounds = arrays.bounds_of(n_shared * (n_prefix > 0))
     twins, groups = [None] * len(doc_ids), [None] * len(doc_ids)
     stands_alone = ~_similar(n_shared, sizes, sizes, percent)
     for row in np.flatnonzero(n_prefix):
@@ -203,7 +209,9 @@ def _likely_pairs(
     )
 
 
-def _unconnected_pairs(labels: DataFrame, postings: DataFrame, percent: int, keep: Keep) -> DataFrame:
+def _unconnected_pairs(
+    labels: DataFrame, postings: DataFrame, percent: int, keep: Keep
+) -> DataFrame:
     """All pairs of members from different clusters whose groups pass the filters.
 
     A *cell* is the part of a group that lies in one cluster. Each shingle has a main cluster, whose

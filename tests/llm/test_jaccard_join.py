@@ -38,7 +38,7 @@ def brute_force(rows, width=5, percent=80):
 @pytest.mark.parametrize(("seed", "width", "percent"), [(1, 5, 80), (2, 2, 50), (3, 5, 100)])
 def test_matches_brute_force(spark, seed, width, percent):
     rows = tangled(seed)
-    result = near_duplicate_groups(with_clashes(documents(spark, rows)), width, percent)
+    result = near_duplicate_groups(with_clashes(documents(spark, rows)), width, percent, 4000)
     assert by_id(result) == brute_force(rows, width, percent)
 
 

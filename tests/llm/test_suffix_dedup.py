@@ -49,7 +49,7 @@ def test_ranks_are_the_places_in_the_sorted_suffix_array(rng, depth, shallow):
 )
 def test_matches_brute_force_also_when_anchors_are_crowded(spark, seed, width, crowd):
     rows = tangled(seed)
-    result = remove_repeated_bytes(with_clashes(documents(spark, rows)), width, crowd)
+    result = remove_repeated_bytes(with_clashes(documents(spark, rows)), width, crowd, 4000)
     assert by_id(result) == brute_force(rows, width)
 
 

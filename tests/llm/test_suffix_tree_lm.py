@@ -116,7 +116,7 @@ def test_scores_match_the_plain_tree_and_beat_the_root_on_new_texts(spark, train
 
 def test_no_level_outgrows_the_inverse_of_the_least_probability(spark):
     tree = train(
-        documents(spark, enumerate(stock_phrases(4, 100))), min_probability=0.05, min_count=1
+        documents(spark, enumerate(stock_phrases(4, 200))), min_probability=0.05, min_count=1
     )
     assert len(tree.levels) == 4 and all(0 < len(level) <= 20 for level in tree.levels)
     assert tree.n_distinct > 100
