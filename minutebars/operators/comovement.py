@@ -6,8 +6,7 @@ their own as a few matrix products. A task emits no pairs, only one link per sym
 its group within those two blocks. An industry of any size spreads evenly over the cluster.
 
 Two exact savings keep most blocks from meeting. Identical series count once. And after each block
-has met the first, symbols are dealt anew by the groups found so far, whose own blocks need not
-meet.
+has met the first, symbols are dealt anew by the groups found so far, and no group meets itself.
 """
 
 from __future__ import annotations

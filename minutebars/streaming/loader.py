@@ -128,8 +128,7 @@ class WarehouseLoad:
 
     One query parses the topic into a table under ``work_dir``, and the sinks follow that table. So
     each message is parsed once rather than five times, and still no sink waits for another. A sink
-    takes about ``batch_bytes`` of that table at a time, or as much as the topic gives if that is
-    less.
+    takes about ``batch_bytes`` of that table at a time, or less if the topic's own limit is lower.
     """
 
     topic: Topic
