@@ -97,7 +97,7 @@ class Mix:
         block_start = F.col("block") * self.block_words
         low = F.greatest(first, block_start)
         high = F.least(end, block_start + F.nvl("length", F.lit(0)))
-        return blocks.join(self.slots, ["pool", "block"], how).withColumns(
+        return blocks.join(_never_broadcast(self.slots), ["pool", "block"], how).withColumns(
             {
                 "position": low - block_start,
                 "first_word": low - first,
@@ -139,8 +139,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     """Where a pseudorandom permutation of ``0 .. size - 1``, chosen by ``key``, sends ``index``.
 
     Each pass pairs the numbers up and swaps each pair or not (Hoang, Morris and Rogaway, "An
-    enciphering scheme based on a card shuffle", 2012). That is exact for any size, and needs no
-    sort.
+    enciphering scheme based on a card shuffle", 2012). That works for any size, without a sort.
     """
 
     def shuffled(secret: Column) -> Column:
@@ -154,6 +153,20 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return let(F.xxhash64(key), shuffled)
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """The planner takes rows that are spelled out from a few counts to be as few as those."""
+    return rows.hint("merge")
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows that are about to multiply to all tasks, which Spark would merge as too small."""
+    return rows.repartition(_tasks(rows), key)
+
+
 def _div(number: Column, divisor: Column | int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
 
@@ -203,15 +216,15 @@ def _laid_out(rows: DataFrame, progress: Column, order: Sequence[str], amount: s
     ``progress`` rises from 0 to 1 along the ``order``. It cuts every pool into chunks that are
     summed side by side, so a large one spreads over all tasks. ``number`` tells equal rows apart.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.withColumn("chunk", F.floor(progress * _CHUNKS_PER_TASK * tasks))
+    rows = rows.withColumn("chunk", F.floor(progress * _CHUNKS_PER_TASK * _tasks(rows)))
     chunks = rows.groupBy("pool", "chunk").agg(F.sum(amount).alias(amount))
     base = _sum_before(amount, Window.partitionBy("pool").orderBy("chunk"))
+    bases = _never_broadcast(chunks.select("pool", "chunk", base.alias("base")))
     in_chunk = Window.partitionBy("pool", "chunk").orderBy(*order)
     return (
         rows.withColumn("offset", _sum_before(amount, in_chunk))
         .withColumn("number", F.row_number().over(in_chunk))
-        .join(chunks.select("pool", "chunk", base.alias("base")), ["pool", "chunk"])
+        .join(bases, ["pool", "chunk"])
         .withColumn("offset", F.col("base") + F.col("offset"))
         .drop("chunk", "base")
     )
@@ -233,7 +246,7 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
     return (
         sources.where(F.col("tickets") > 0)
         .withColumn("run", numbers(F.col("first_ticket"), end, shard_blocks))
-        .repartition("run")
+        .transform(_spread, "run")
         .withColumn("ticket", numbers(F.col("run"), F.least(F.col("run") + shard_blocks, end), 1))
         .withColumn("shard", _div(place, shard_blocks))
         .groupBy("pool", "source_size", "quota", "all_tickets", "shard")
@@ -246,7 +259,7 @@ def _slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -
     progress = F.col("shard") * shard_blocks / F.col("all_tickets")
     counts = _laid_out(_shard_counts(sources, shard_blocks, seed), progress, ["shard"], "count")
     last = F.col("offset") + F.col("count") - 1
-    draws = counts.withColumn("draw", F.explode(F.sequence("offset", last)))
+    draws = _spread(counts, "shard").withColumn("draw", F.explode(F.sequence("offset", last)))
 
     size, draw = F.col("source_size"), F.col("draw")
     per_epoch, full_blocks = _blocks_for(size, block_words), _div(size, block_words)

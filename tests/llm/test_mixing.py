@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import cycle
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from minutebars.llm import jobs
 from minutebars.llm.mixing import named_weights, permuted, plan_mix, repeating_weights
 from minutebars.session import overridden
+from tests.compare import physical_plan
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashes, words_of
 
 DOCS = "doc_id long, source string, text string"
@@ -143,3 +145,9 @@ def test_no_words_give_an_empty_mix(spark, rows):
 
 def test_job_meets_its_targets(spark, market_dir):
     assert_meets_targets(jobs.source_mix(spark, market_dir).collect())
+
+
+def test_slots_are_never_broadcast_however_few_the_sources(mix):
+    plan = physical_plan(mix.taken())
+    assert len(re.findall(r"\(\d+\) BroadcastExchange", plan)) <= 1
+    assert re.search(r"SortMergeJoin\nLeft keys \[2\]: \[pool#\d+, block#", plan)
