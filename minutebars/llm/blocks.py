@@ -5,13 +5,15 @@ nearly every answer is "once". A row per string, shuffled there and back with it
 weigh ten times the text. Here a block sends each of its distinct keys once, as four bytes in a
 packed row, and gets the totals back in the same order, so positions never travel.
 
-There are as many buckets as blocks, so rows get emptier as the corpus grows, down to one key each.
-Doubling the block size puts four times as many keys into a row.
+There are as many buckets as blocks. If each of millions of blocks wrote to every bucket, a row would
+be down to one key. So rows travel as in a butterfly network: each hop narrows down the bucket, no
+sender writes more than ``FAN_OUT`` rows, and every *stop* on the way packs its keys anew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -25,6 +27,11 @@ from minutebars.llm.columns import texts
 
 # A Python worker needs about thirty times this much memory.
 BLOCK_BYTES = 4 * 2**20
+# With blocks of that size, one hop serves 137 GB of text and two serve 4 PB.
+FAN_OUT = 2**15
+
+_QUESTIONS = "sender long, stop long, keys binary, counts binary"
+_ANSWERS = "sender long, stop long, counts binary"
 
 
 class Keyed(Protocol):
@@ -55,6 +62,13 @@ class Blocks:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         return cls(docs, max(total // block_bytes + 1, cores))
 
+    @property
+    def spans(self) -> list[int]:
+        """For each hop from the blocks to the buckets, how many buckets a stop there serves."""
+        hops = max(math.ceil(math.log(self.count, FAN_OUT)), 1)
+        radix = math.ceil(self.count ** (1 / hops))
+        return [radix**to_go for to_go in reversed(range(hops))]
+
     def with_counts[K: Keyed](
         self,
         extract: Callable[[pa.Table], K],
@@ -66,26 +80,19 @@ class Blocks:
         A count is never too low, and is the same wherever a key occurs. About one key in several
         thousand shares its count with another, so counts may prune work but prove no match.
         """
-        buckets = self.count
+        buckets, spans = self.count, self.spans
 
         def ask(block: pa.Table) -> pa.Table:
             slots = _slots(extract(_documents(block)).keys, buckets)
-            return _questions(block["block"][0], *np.unique(slots, return_counts=True))
+            return _questions(block["block"][0], *np.unique(slots, return_counts=True), spans[0])
 
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
             items = extract(_documents(block))
             asked = np.unique(_slots(items.keys, buckets), return_inverse=True)[1]
-            totals = unpacked(answers.sort_by("bucket")["counts"], np.uint32)[0]
-            return use(items, totals[asked])
-
-        answers = (
-            self._grouped(self.docs)
-            .applyInArrow(ask, "block long, bucket long, keys binary, counts binary")
-            .groupBy("bucket")
-            .applyInArrow(_answers, "block long, bucket long, counts binary")
-        )
-        answered = self._grouped(self.docs).cogroup(answers.groupBy("block"))
-        return answered.applyInArrow(finish, schema)
+            return use(items, _totals(answers)[asked])
+
+        answers = _answered(self._grouped(self.docs).applyInArrow(ask, _QUESTIONS), spans[1:])
+        return self._grouped(self.docs).cogroup(_by(answers, "sender")).applyInArrow(finish, schema)
 
     def with_rows(
         self, rows: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -98,10 +105,27 @@ class Blocks:
         return self._grouped(self.docs).cogroup(self._grouped(rows)).applyInArrow(finish, schema)
 
     def _grouped(self, rows: DataFrame) -> GroupedData:
-        # Fresh aliases let a table be cogrouped with one that derives from it.
-        fresh = (F.col(name).alias(name) for name in rows.columns)
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).alias("block")
-        return rows.select(block, *fresh).groupBy("block")
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(self.count))
+        return _by(rows.select(block.alias("block"), "*"), "block")
+
+
+def buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The upper half of 64-bit hashes, scaled down to the number of a bucket."""
+    return ((keys >> 32) * buckets >> 32).view(np.int64)
+
+
+def next_stops(sender: int, buckets: np.ndarray, span: int) -> np.ndarray:
+    """Where ``sender`` puts what is bound for ``buckets``, on a hop of the given ``span``.
+
+    Every ``span`` buckets are served by as many stops, among which the senders are dealt. So a stop
+    receives about as much as a sender has, and on the last hop it is the bucket itself.
+    """
+    return buckets // span * span + sender % span
+
+
+def _by(rows: DataFrame, key: str) -> GroupedData:
+    # Fresh aliases let a table be cogrouped with one that derives from it.
+    return rows.select(*(F.col(name).alias(name) for name in rows.columns)).groupBy(key)
 
 
 def _documents(block: pa.Table) -> pa.Table:
@@ -112,28 +136,60 @@ def _documents(block: pa.Table) -> pa.Table:
 
 
 def _slots(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Keys with their upper half scaled down to the number of the bucket that counts them."""
-    return ((keys >> 32) * buckets >> 32 << 32 | keys & 0xFFFFFFFF).view(np.int64)
+    """Keys with their upper half replaced by the number of the bucket that counts them."""
+    return buckets_of(keys, buckets) << 32 | (keys & 0xFFFFFFFF).view(np.int64)
 
 
-def _questions(block: pa.Scalar, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """A block's sorted distinct slots and its own counts of them, as a row for each bucket."""
-    bounds = run_bounds(slots >> 32)
+def _questions(sender: pa.Scalar, slots: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """A sender's sorted distinct slots and its own counts of them, as a row for each next stop."""
+    stops = next_stops(sender.as_py(), slots >> 32, span)
+    bounds = run_bounds(stops)
     return pa.table(
         {
-            "block": pa.repeat(block, len(bounds) - 1),
-            "bucket": slots[bounds[:-1]] >> 32,
-            "keys": packed(slots.astype(np.uint32), bounds),
+            "sender": pa.repeat(sender, len(bounds) - 1),
+            "stop": stops[bounds[:-1]],
+            # A bucket needs no telling which one it is.
+            "keys": packed(slots if span > 1 else slots.astype(np.uint32), bounds),
             "counts": packed(counts.astype(np.uint32), bounds),
         }
     )
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    """A bucket's rows, with each block's own counts replaced by the sums over all blocks."""
-    keys, bounds = unpacked(questions["keys"], np.uint32)
-    key = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(key, unpacked(questions["counts"], np.uint32)[0])
-    totals = np.minimum(totals, np.iinfo(np.uint32).max).astype(np.uint32)
-    answers = packed(totals[key], bounds)
-    return questions.select(["block", "bucket"]).append_column("counts", answers)
+def _answered(questions: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """The corpus-wide counts for ``questions`` whose stops are the hops ``spans`` from a bucket."""
+
+    def answer(received: pa.Table) -> pa.Table:
+        tally = _Tally(received, np.uint32)
+        return tally.answers(tally.counts)
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        tally = _Tally(received, np.int64)
+        return _questions(received["stop"][0], tally.keys, tally.counts, spans[0])
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Tally(received, np.int64).answers(_totals(answers))
+
+    if not spans:
+        return _by(questions, "stop").applyInArrow(answer, _ANSWERS)
+    answers = _answered(_by(questions, "stop").applyInArrow(pass_on, _QUESTIONS), spans[1:])
+    return _by(questions, "stop").cogroup(_by(answers, "sender")).applyInArrow(pass_back, _ANSWERS)
+
+
+class _Tally:
+    """The sorted distinct ``keys`` among a stop's questions, and the sums of their ``counts``."""
+
+    def __init__(self, questions: pa.Table, dtype: type) -> None:
+        self._addresses = questions.select(["sender", "stop"])
+        keys, self._bounds = unpacked(questions["keys"], dtype)
+        self.keys, self._asked = np.unique(keys, return_inverse=True)
+        sums = np.bincount(self._asked, unpacked(questions["counts"], np.uint32)[0])
+        self.counts = np.minimum(sums, np.iinfo(np.uint32).max).astype(np.uint32)
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """A row for each question, given a total for each of ``keys``."""
+        return self._addresses.append_column("counts", packed(totals[self._asked], self._bounds))
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """All answers to one sender, in the order of the slots that it asked about."""
+    return unpacked(answers.sort_by("stop")["counts"], np.uint32)[0]

@@ -9,7 +9,7 @@ that sorts its part as a single *segment* of text. Segments whose anchor occurs
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from minutebars.llm import arrays
-from minutebars.llm.blocks import BLOCK_BYTES, Blocks
+from minutebars.llm.blocks import BLOCK_BYTES, Blocks, buckets_of, next_stops
 from minutebars.llm.suffix_sort import suffix_ranks
 
 MIN_BYTES = 50
@@ -27,8 +27,10 @@ CROWD = 8192
 # Both sizes keep the working arrays within the processor's cache.
 _HASHED_AT_ONCE = 2**15
 _SORTED_AT_ONCE = 2**16
-_SEGMENT = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("anchor", "<u4")])
-_PARCELS = "bucket long, n_segments long, n_bytes long, segments binary, data binary"
+_SEGMENT = np.dtype(
+    [("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("anchor", "<u4"), ("bucket", "<u4")]
+)
+_PARCELS = "stop long, n_segments long, n_bytes long, segments binary, data binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -51,9 +53,10 @@ def remove_repeated_bytes(
     def sort_bucket(parcels: pa.Table) -> pa.Table:
         return _repeats_in(parcels, min_bytes)
 
-    send = partial(_parcels, buckets=blocks.count, crowd=crowd)
+    send = partial(_parcels, buckets=blocks.count, span=blocks.spans[0], crowd=crowd)
     parcels = blocks.with_counts(partial(_Segments.of, width=min_bytes), send, _PARCELS)
-    repeats = parcels.groupBy("bucket").applyInArrow(sort_bucket, "doc_id long, start int, end int")
+    parcels = reduce(_passed_on, blocks.spans[1:], parcels)
+    repeats = parcels.groupBy("stop").applyInArrow(sort_bucket, "doc_id long, start int, end int")
     return blocks.with_rows(repeats, _cut, _RESULT)
 
 
@@ -142,8 +145,8 @@ def _earliest_holders(
     return earliest
 
 
-def _parcels(block: _Segments, counts: np.ndarray, buckets: int, crowd: int) -> pa.Table:
-    """The block's segments that may hold a repeat, as one compressed row for each bucket.
+def _parcels(block: _Segments, counts: np.ndarray, buckets: int, span: int, crowd: int) -> pa.Table:
+    """The block's segments that may hold a repeat, packed for the first hop to their buckets.
 
     The windows of crowded anchors are first sorted within the block. Those that repeat there are
     settled, and go in a row without text. The rest travel singly, by a hash of all their bytes.
@@ -161,23 +164,46 @@ def _parcels(block: _Segments, counts: np.ndarray, buckets: int, crowd: int) ->
     keys = np.concatenate([block.keys[shared], single_keys])
     starts = np.concatenate([block.starts[shared], singles])
     segments = block.located(starts, np.concatenate([block.windows[shared], np.ones_like(singles)]))
-    segments["anchor"] = keys.astype(np.uint32)
+    segments["anchor"], segments["bucket"] = keys.astype(np.uint32), buckets_of(keys, buckets)
+    sender = int(buckets_of(arrays.mixed(block.doc_ids[:1].view(np.uint64)), buckets)[0])
+    return _addressed(sender, span, settled, segments, starts, block.data)
 
-    targets = ((keys >> 32) * buckets >> 32).view(np.int64)
-    order = np.argsort(targets, kind="stable")
-    rows = [_parcel(block.doc_ids[0] % buckets, settled, block.data[:0])]
-    for first, end in pairwise(arrays.run_bounds(targets[order])):
+
+def _passed_on(parcels: DataFrame, span: int) -> DataFrame:
+    """The same segments one hop further, repacked at their stops."""
+
+    def repack(received: pa.Table) -> pa.Table:
+        settled, segments, data = _contents(received)
+        starts = arrays.bounds_of(segments["length"])[:-1]
+        return _addressed(received["stop"][0].as_py(), span, settled, segments, starts, data)
+
+    return parcels.groupBy("stop").applyInArrow(repack, _PARCELS)
+
+
+def _addressed(
+    sender: int,
+    span: int,
+    settled: np.ndarray,
+    segments: np.ndarray,
+    starts: np.ndarray,
+    data: np.ndarray,
+) -> pa.Table:
+    """A compressed row of ``settled`` segments, and one of ``segments`` for each next stop."""
+    stops = next_stops(sender, segments["bucket"].astype(np.int64), span)
+    order = np.argsort(stops, kind="stable")
+    rows = [_parcel(sender, settled, data[:0])]
+    for first, end in pairwise(arrays.run_bounds(stops[order])):
         own = order[first:end]
-        data = block.data[arrays.ranges(starts[own], segments["length"][own])]
-        rows.append(_parcel(targets[own[0]], segments[own], data))
+        text = data[arrays.ranges(starts[own], segments["length"][own])]
+        rows.append(_parcel(stops[own[0]], segments[own], text))
     return pa.Table.from_pylist(rows)
 
 
-def _parcel(bucket: int, segments: np.ndarray, data: np.ndarray) -> dict[str, int | bytes]:
+def _parcel(stop: int, segments: np.ndarray, data: np.ndarray) -> dict[str, int | bytes]:
     # The same byte of every record lies together, so that the many zeros compress to nothing.
     planes = segments.view(np.uint8).reshape(-1, _SEGMENT.itemsize).T
     return {
-        "bucket": bucket,
+        "stop": stop,
         "n_segments": len(segments),
         "n_bytes": len(data),
         "segments": pa.compress(planes.tobytes(), "zstd", asbytes=True),
@@ -192,14 +218,20 @@ def _opened(parcel: dict) -> tuple[np.ndarray, np.ndarray]:
     return records.view(_SEGMENT), np.frombuffer(data, np.uint8)
 
 
+def _contents(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The settled segments of some parcels, the others, and the text of those end to end."""
+    settled, unsettled, texts = [np.zeros(0, _SEGMENT)], [np.zeros(0, _SEGMENT)], []
+    for segments, data in map(_opened, parcels.to_pylist()):
+        (unsettled if len(data) else settled).append(segments)
+        texts.append(data)
+    return np.concatenate(settled), np.concatenate(unsettled), np.concatenate(texts)
+
+
 def _repeats_in(parcels: pa.Table, width: int) -> pa.Table:
     """The byte ranges in a bucket's segments that an earlier document holds too."""
-    opened = [_opened(parcel) for parcel in parcels.to_pylist()]
-    repeats = [segments for segments, data in opened if not len(data)]
-    if unsettled := [(segments, data) for segments, data in opened if len(data)]:
-        segments, data = map(np.concatenate, zip(*unsettled, strict=True))
-        repeats.append(_repeated_runs(segments, data, width))
-    found = np.concatenate(repeats)
+    found, segments, data = _contents(parcels)
+    if len(segments):
+        found = np.concatenate([found, _repeated_runs(segments, data, width)])
     ends = found["start"] + found["length"]
     return pa.table({"doc_id": found["doc_id"], "start": found["start"], "end": ends})
 
