@@ -19,6 +19,9 @@ from minutebars.llm.columns import indices, let, text_or_empty
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TRAINED_ROLES = ("assistant",)
 
+# A fold copies its array at every step, so a long run of one role is folded in such stretches.
+_FOLDED_AT_ONCE = 32
+
 
 def format_conversations(
     turns: DataFrame, trained_roles: Collection[str] = TRAINED_ROLES, part_turns: int | None = None
@@ -100,22 +103,29 @@ def _pieces(turns: Column) -> Column:
     def messages(firsts: Column) -> Column:
         def message(first: Column, number: Column) -> Column:
             end = F.coalesce(F.get(firsts, number + 1), F.size(turns))
-            return _merged(turns[first], F.slice(turns, first + 2, end - first - 1))
+            return _merged(turns, first, end)
 
         return F.flatten(F.transform(firsts, message))
 
     return let(F.filter(indices(F.size(turns)), opens), messages)
 
 
-def _merged(first: Column, others: Column) -> Column:
-    """The pieces of one message, into whose ``first`` turn the ``others`` of its run are folded."""
-    header = F.concat(F.lit(START), first["role"], F.lit("\n"))
+def _merged(turns: Column, first: Column, end: Column) -> Column:
+    """The pieces of the one message that the turns from ``first`` to before ``end`` fold into."""
+    opening = turns[first]
+    header = F.concat(F.lit(START), opening["role"], F.lit("\n"))
 
     def with_turn(pieces: Column, turn: Column) -> Column:
         return F.concat(pieces, F.array(_piece(SEPARATOR), _piece(turn["text"], turn["trained"])))
 
-    opened = F.array(_piece(header), _piece(first["text"], first["trained"]))
-    return F.concat(F.aggregate(others, opened, with_turn), F.array(_piece(END)))
+    def folded(start: Column) -> Column:
+        stretch = F.slice(turns, start + 1, F.least(end - start, F.lit(_FOLDED_AT_ONCE)))
+        no_pieces = F.array().cast("array<struct<text: string, trained: boolean>>")
+        return F.aggregate(stretch, no_pieces, with_turn)
+
+    opened = F.array(_piece(header), _piece(opening["text"], opening["trained"]))
+    others = F.transform(F.sequence(first + 1, end, F.lit(_FOLDED_AT_ONCE)), folded)
+    return F.concat(opened, F.flatten(others), F.array(_piece(END)))
 
 
 def _loss_spans(pieces: Column) -> Column:

@@ -75,6 +75,17 @@ def test_very_long_texts_and_conversations(spark):
     assert all(digests(turns).items() <= found[n].items() for n, turns in in_order(rows).items())
 
 
+def test_runs_of_one_role_of_any_length_make_one_message(spark):
+    lengths = 1, 2, 32, 33, 34, 65, 100_000
+    rows = [(length, n, "assistant", str(n)) for length in lengths for n in range(length)]
+    rows += [(length, length, "user", "thanks") for length in lengths]
+    found = by_id(format_conversations(spark.createDataFrame(rows, TURNS)), "conv_id")
+    for length in lengths:
+        body = SEPARATOR.join(map(str, range(length)))
+        assert found[length]["text"] == f"{START}assistant\n{body}{END}{START}user\nthanks{END}"
+        assert len(found[length]["loss_spans"]) == length
+
+
 def test_an_endless_conversation_can_be_cut_into_parts(spark):
     turns = spark.createDataFrame([(1, n, "assistant", str(n)) for n in range(10)], TURNS)
     parts = by_id(read_back(format_conversations(turns, part_turns=4)), "part")
