@@ -11,6 +11,7 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ class Kind:
 
     The part is the pattern's ``group``, which must end the match, if it has ``min_length``. A text
     is searched only if it holds one of the ``cues``, which every match must therefore contain.
+    Kinds without cues can share a ``screen``: a cheaper pattern that every text with a match fits.
     """
 
     name: str
@@ -39,6 +41,7 @@ class Kind:
     min_length: int = 1
     weak: bool = False
     cues: Sequence[str] = ("",)
+    screen: str | None = None
 
 
 def _assigned(names: str, value: str) -> str:
@@ -55,22 +58,26 @@ _HOST = _NAME_START + _assigned("host(?:name)?|server", r"[A-Za-z0-9.-]++(?::[0-
 _URL = r"(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]*+://[^\s/?#\x22'<>]++"
 _URL_PASSWORD = r"://[^\s/:@]++:([^\s/@]++)(?=@)"
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])"
+# These two are tried at every character. Java looks a spelled-out class up in one table, where it
+# would test ranges one by one.
+_HEX, _BASE64 = f"[{digits}abcdef]", f"[{ascii_letters}{digits}+/]"
 # A run of 32 or more base64 characters that mixes digits and both cases.
-_BASE64 = "[A-Za-z0-9+/]"
 _MIXED = "".join(f"(?={_BASE64}*?[{needed}])" for needed in ("0-9", "a-z", "A-Z"))
 _OPAQUE = f"(?<!{_BASE64})(?={_BASE64}{{32}}){_MIXED}{_BASE64}++=*"
+# Passes over all shorter runs, reading each character once.
+_LONG_RUN = rf"\A(?:{_BASE64}{{0,23}}+[^{ascii_letters}{digits}+/])*+{_BASE64}{{24}}"
 
 BASE_KINDS = (
     Kind("assign", SECRET, _SECRET_VALUE, group=2, min_length=6, cues=_SIGNS),
     Kind("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", cues=("AKIA",)),
-    Kind("hex", SECRET, "[0-9a-f]{24,}"),
+    Kind("hex", SECRET, _HEX + "{24,}", screen=_LONG_RUN),
 )
 KINDS = (
     *BASE_KINDS,
     Kind("private_key", SECRET, _PRIVATE_KEY, group=1, min_length=32, cues=("PRIVATE KEY",)),
     Kind("account", IDENTIFIER, _ACCOUNT, group=2, min_length=3, weak=True, cues=_SIGNS),
     Kind("passphrase", SECRET, _PASSPHRASE, group=2, min_length=4, weak=True, cues=_SIGNS),
-    Kind("opaque", SECRET, _OPAQUE, weak=True),
+    Kind("opaque", SECRET, _OPAQUE, weak=True, screen=_LONG_RUN),
     Kind("url_password", SECRET, _URL_PASSWORD, group=1, weak=True, cues=("://",)),
     Kind("url", ENDPOINT, _URL, weak=True, cues=("://",)),
     Kind("host", ENDPOINT, _HOST, group=2, min_length=4, weak=True, cues=_SIGNS),
@@ -89,7 +96,8 @@ def find_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = RE
     repeated. Other columns are ignored.
     """
     spans = F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end")))
-    found = _findings(docs, kinds, reach).groupBy("key").agg(spans.alias("spans"))
+    findings = _findings(docs.where(_is_suspect(kinds)), kinds, reach)
+    found = findings.groupBy("key").agg(spans.alias("spans"))
     spans = F.transform("spans", lambda span: span.dropFields("rank"))
     scanned = docs.select(row_key().alias("key")).join(found, "key", "left")
     return scanned.select("key.doc_id", F.coalesce(spans, F.array()).alias("spans"))
@@ -101,13 +109,15 @@ def mask_secrets(
     """All rows and columns of ``docs``, with ``mask`` for each stretch of ``text`` in findings.
 
     Findings that overlap or touch take one mask. A text without any, null included, is unchanged.
+    Only texts that hold a strong part or a possible secret are shuffled, to meet their findings.
     """
+    suspects = materialize(docs.where(_is_suspect(kinds)))
     earlier = Window.partitionBy("key").orderBy("start", "end")
     masked_to = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.struct(F.nvl("masked_to", F.lit(0)).alias("start"), F.col("start").alias("end"))
     opens = F.nvl(F.col("start") > F.col("masked_to"), F.lit(True))
     clear = (
-        _findings(docs, kinds, reach)
+        _findings(suspects, kinds, reach)
         .withColumn("masked_to", masked_to)
         .groupBy("key")
         .agg(F.collect_list(F.when(opens, gap)).alias("gaps"), F.max("end").alias("tail"))
@@ -116,9 +126,21 @@ def mask_secrets(
     text = F.col("row.text")
     pieces = F.transform("gaps", lambda at: F.substr(text, at.start + 1, at.end - at.start))
     masked = F.array_join(F.array_append(pieces, F.substr(text, F.col("tail") + 1)), mask)
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    rows = suspects.select(row_key().alias("key"), F.struct("*").alias("row"))
     row = F.col("row").withField("text", F.coalesce(masked, text))
-    return rows.join(clear, "key", "left").select(row.alias("row")).select("row.*")
+    treated = rows.join(clear, "key", "left").select(row.alias("row")).select("row.*")
+    return docs.where(~_is_suspect(kinds)).union(treated)
+
+
+def _is_suspect(kinds: Sequence[Kind]) -> Column:
+    """Whether a text can have a finding: any is a strong part, a secret, or linked to a secret."""
+    telling = (kind for kind in kinds if not kind.weak or kind.role == SECRET)
+    tests = dict.fromkeys((tuple(kind.cues), kind.screen or kind.pattern) for kind in telling)
+    return reduce(operator.or_, (_fits(text_or_empty(), *test) for test in tests), F.lit(False))
+
+
+def _fits(text: Column, cues: Sequence[str], pattern: str) -> Column:
+    return reduce(operator.or_, (text.contains(cue) for cue in cues)) & text.rlike(pattern)
 
 
 def _findings(docs: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
@@ -191,6 +213,5 @@ def _matches(text: Column, kind: Kind, rank: int) -> Column:
     gaps = F.split(text, kind.pattern).alias("gap")
     matches = F.arrays_zip(gaps, groups(0).alias("whole"), groups(kind.group).alias("part"))
     matches = F.filter(matches, lambda match: match["whole"].isNotNull())
-    cued = reduce(operator.or_, (text.contains(cue) for cue in kind.cues))
-    found = F.when(cued & text.rlike(kind.pattern), F.transform(matches, measured))
+    found = F.when(_fits(text, kind.cues, kind.pattern), F.transform(matches, measured))
     return found.otherwise(F.array())

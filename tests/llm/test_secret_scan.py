@@ -94,6 +94,13 @@ def test_very_long_texts(spark):
     assert found[2]["spans"][-1] == {"start": 500_005, "kind": "hex", "end": 1_000_005}
 
 
+def test_a_lone_secret_is_masked_at_either_end_of_a_long_clean_text(spark):
+    clean = "word é😀\n" * 200_000
+    rows = enumerate([HEX + clean, clean + HEX, clean + HEX[1:]])
+    masked = by_id(mask_secrets(documents(spark, rows), mask="#"))
+    assert [masked[n]["text"] for n in range(3)] == [f"#{clean}", f"{clean}#", clean + HEX[1:]]
+
+
 def test_null_and_repeated_ids_and_an_empty_table(spark):
     docs = documents(spark, [(1, HEX), (1, HEX), (1, f" {HEX}"), (None, HEX), (None, "clean")])
     found = Counter(
