@@ -9,7 +9,7 @@ algorithm for approximate string matching based on dynamic programming", 1999).
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from functools import partial, reduce
 from string import punctuation
 
@@ -17,12 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.llm import arrays
 from minutebars.llm.arrays import PhraseHashes, Words
-from minutebars.llm.columns import row_key, text_or_empty
+from minutebars.llm.columns import text_or_empty, texts
 from minutebars.session import materialize
 
 EDIT_PERCENT = 20
@@ -31,7 +31,7 @@ MIN_TOKENS = 8
 # So much of the benchmark is broadcast at a time. A larger one takes a pass for each such part.
 PART_BYTES = 32 * 2**20
 
-_MATCH = pa.schema(dict.fromkeys(["item_id", "item_tokens", "edits", "end_token"], pa.int64()))
+_MATCH = ("doc_id", "item_id", "item_tokens", "edits", "end_token")
 
 
 def find_leaks(
@@ -51,9 +51,12 @@ def find_leaks(
     Null texts and items of fewer than ``min_tokens`` match nothing. Every row on either side counts
     by itself, also if its id is null or repeated. Other columns are ignored.
     """
-    keyed = docs.select(F.col("doc_id").cast("long").alias("key"), text_or_empty().alias("text"))
-    matches = _matches(keyed, benchmark, edit_percent, min_tokens, part_bytes)
-    return matches.withColumnRenamed("key", "doc_id")
+    schema = ", ".join(f"{name} long" for name in _MATCH)
+    passes = (
+        texts(docs).mapInArrow(partial(_scan, index=index), schema)
+        for index in _indexes(benchmark, edit_percent, min_tokens, part_bytes)
+    )
+    return reduce(lambda found, more: found.union(more), passes)
 
 
 def drop_leaks(
@@ -63,11 +66,14 @@ def drop_leaks(
     min_tokens: int = MIN_TOKENS,
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    keyed = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
-    matches = _matches(keyed, benchmark, edit_percent, min_tokens, part_bytes)
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return rows.join(materialize(matches.select("key")), "key", "left_anti").select("row.*")
+    """The rows in which ``find_leaks`` finds nothing, with all their columns.
+
+    This is a filter where the rows lie, without a shuffle. What is left after one part of a large
+    benchmark is stored before the next, so that no task holds two parts.
+    """
+    for done, index in enumerate(_indexes(benchmark, edit_percent, min_tokens, part_bytes)):
+        docs = (materialize(docs) if done else docs).where(~_holds_item(index))
+    return docs
 
 
 def closest_passage(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> tuple[int, int]:
@@ -92,30 +98,28 @@ def closest_passage(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> tu
     return best
 
 
-def _matches(
-    keyed: DataFrame, benchmark: DataFrame, edit_percent: int, min_tokens: int, part_bytes: int
-) -> DataFrame:
+def _indexes(
+    benchmark: DataFrame, edit_percent: int, min_tokens: int, part_bytes: int
+) -> Iterator[Callable[[], _Pieces]]:
+    """For each part of the benchmark, a function by which a task gets the pieces of its items."""
     if not 0 <= edit_percent < 100 or min_tokens < 1:
         raise ValueError("edit_percent must be from 0 to 99, and min_tokens positive")
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
     total = items.agg(F.sum(F.octet_length("text") + F.lit(16).cast("long"))).first()[0] or 0
     parts = total // part_bytes + 1
-    key_type = keyed.schema["key"].dataType.simpleString()
-    schema = ", ".join([f"key {key_type}", *(f"{name} long" for name in _MATCH.names)])
 
-    def against(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        shared = keyed.sparkSession.sparkContext.broadcast(own.toArrow())
-        scan = partial(_scan, items=shared, edit_percent=edit_percent, min_tokens=min_tokens)
-        return keyed.mapInArrow(scan, schema)
+    def index(shared: Broadcast) -> _Pieces:
+        return _Pieces(shared.value, edit_percent, min_tokens)
 
-    return reduce(lambda found, more: found.union(more), map(against, range(parts)))
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        yield partial(index, benchmark.sparkSession.sparkContext.broadcast(own.toArrow()))
 
 
-def _tokens(texts: pa.Array | pa.ChunkedArray) -> Words:
+def _tokens(column: pa.Array | pa.ChunkedArray) -> Words:
     # A byte table blanks the frequent ASCII marks much faster than a pattern would.
-    texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM\x00-\x7F]", " ")
-    data, bounds = arrays.unpacked(texts)
+    column = pc.replace_substring_regex(pc.utf8_lower(column), r"[^\pL\pN\pM\x00-\x7F]", " ")
+    data, bounds = arrays.unpacked(column)
     blanks = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
     data = np.frombuffer(data.tobytes().translate(blanks), np.uint8)
     return Words.of(arrays.packed(data, bounds).view(pa.string()))
@@ -124,8 +128,8 @@ def _tokens(texts: pa.Array | pa.ChunkedArray) -> Words:
 class _Pieces:
     """The pieces of all items that are long enough, sorted by their hashes."""
 
-    def __init__(self, texts: pa.ChunkedArray, edit_percent: int, min_tokens: int) -> None:
-        self.items = _tokens(texts)
+    def __init__(self, items: pa.Table, edit_percent: int, min_tokens: int) -> None:
+        self.item_ids, self.items = items["item_id"].combine_chunks(), _tokens(items["text"])
         self.sizes = self.items.counts
         self.budgets = self.sizes * edit_percent // 100
         counts = (self.budgets + 1) * (self.sizes >= min_tokens)
@@ -162,23 +166,35 @@ class _Pieces:
         columns = pairs[pair] >> 32, pairs[pair] & 0xFFFFFFFF, lows, highs
         return zip(*(column.tolist() for column in columns), strict=True)
 
-    def tokens_of(self, item: int) -> list[str]:
-        return self.items.flat.slice(self.items.bounds[item], self.sizes[item]).to_pylist()
+    def matches(self, tokens: Words) -> np.ndarray:
+        """Four arrays: each text and item that match, the fewest edits, and the first such end."""
+        best = {}
+        for row, item, low, high in self.candidates(tokens):
+            pattern = self.items.flat.slice(self.items.bounds[item], self.sizes[item])
+            edits, end = closest_passage(pattern.to_pylist(), tokens.flat[low:high].to_pylist())
+            if edits <= self.budgets[item]:
+                match = edits, low + end - tokens.bounds[row]
+                best[row, item] = min(match, best.get((row, item), match))
+        found = [(*pair, *match) for pair, match in best.items()]
+        return np.array(found, np.int64).reshape(-1, 4).T
 
 
 def _scan(
-    batches: Iterator[pa.RecordBatch], items: Broadcast, edit_percent: int, min_tokens: int
+    batches: Iterator[pa.RecordBatch], index: Callable[[], _Pieces]
 ) -> Iterator[pa.RecordBatch]:
-    pieces = _Pieces(items.value["text"], edit_percent, min_tokens)
-    item_ids = items.value["item_id"].combine_chunks()
+    pieces = index()
     for batch in arrays.slices(batches):
-        tokens, best = _tokens(batch["text"]), {}
-        for row, item, low, high in pieces.candidates(tokens):
-            edits, end = closest_passage(pieces.tokens_of(item), tokens.flat[low:high].to_pylist())
-            if edits <= pieces.budgets[item]:
-                match = edits, low + end - tokens.bounds[row]
-                best[row, item] = min(match, best.get((row, item), match))
-        if best:
-            rows, item, edits, ends = np.array([(*pair, *match) for pair, match in best.items()]).T
-            columns = [item_ids.take(item), pieces.sizes[item], edits, ends]
-            yield pa.record_batch(columns, _MATCH).add_column(0, "key", batch["key"].take(rows))
+        rows, item, edits, ends = pieces.matches(_tokens(batch["text"]))
+        ids = batch["doc_id"].take(rows), pieces.item_ids.take(item)
+        yield pa.record_batch([*ids, pieces.sizes[item], edits, ends], list(_MATCH))
+
+
+def _holds_item(index: Callable[[], _Pieces]) -> Column:
+    @F.arrow_udf("boolean")
+    def holds_item(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = index()
+        for batch in arrays.slices(pa.record_batch({"text": column}) for column in columns):
+            rows = pieces.matches(_tokens(batch["text"]))[0]
+            yield pa.array(np.bincount(rows, minlength=len(batch)) > 0)
+
+    return holds_item(text_or_empty())

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from minutebars.llm import jobs
 from minutebars.llm.decontamination import closest_passage, drop_leaks, find_leaks
+from tests.compare import physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashes
 
 
@@ -67,7 +68,11 @@ def test_matches_brute_force_however_the_benchmark_is_cut(spark, percent, part_b
     docs, items = list(enumerate(texts)), list(enumerate([*items, None, ""]))
     tables = with_clashes(documents(spark, docs)), with_clashes(benchmark(spark, items))
     found = find_leaks(*tables, edit_percent=percent, part_bytes=part_bytes)
-    assert sorted(found.collect()) == sorted(brute_force(docs, items, percent))
+    expected = sorted(brute_force(docs, items, percent))
+    assert sorted(found.collect()) == expected
+    kept = drop_leaks(*tables, edit_percent=percent, part_bytes=part_bytes)
+    leaked = {match[0] for match in expected}
+    assert sorted(row[:2] for row in kept.collect()) == [d for d in docs if d[0] not in leaked]
 
 
 def test_an_item_is_found_at_the_end_of_a_long_text_but_not_across_two(spark):
@@ -99,6 +104,14 @@ def test_an_empty_side_gives_no_match(spark):
     rows = [(1, prose(random.Random(3), 20))]
     assert find_leaks(documents(spark, rows), benchmark(spark, [])).collect() == []
     assert find_leaks(documents(spark, []), benchmark(spark, rows)).collect() == []
+    assert drop_leaks(documents(spark, rows), benchmark(spark, [])).collect() == rows
+    assert drop_leaks(documents(spark, []), benchmark(spark, rows)).collect() == []
+
+
+def test_leaks_are_dropped_without_a_shuffle(spark, market_dir):
+    names = "documents", "benchmark"
+    kept = drop_leaks(*(spark.read.parquet(f"{market_dir}/{name}.parquet") for name in names))
+    assert "Exchange" not in physical_plan(kept)
 
 
 def test_job_finds_every_verbatim_item_and_only_true_matches(spark, market_dir):
