@@ -5,9 +5,9 @@ nearly every answer is "once". A row per string, shuffled there and back with it
 weigh ten times the text. Here a block sends each of its distinct keys once, as four bytes in a
 packed row, and gets the totals back in the same order, so positions never travel.
 
-There are as many buckets as blocks. If each of millions of blocks wrote to every bucket, a row would
-be down to one key. So rows travel as in a butterfly network: each hop narrows down the bucket, no
-sender writes more than ``FAN_OUT`` rows, and every *stop* on the way packs its keys anew.
+There are as many buckets as blocks. If each of millions of blocks wrote to every bucket, a row
+would be down to one key. So rows travel as in a butterfly network: each hop narrows down the
+bucket, no sender writes more than ``FAN_OUT`` rows, and every *stop* packs its keys anew.
 """
 
 from __future__ import annotations
