@@ -52,6 +52,7 @@ TOPIC_MESSAGE = struct(MESSAGE, SOURCE)
 MESSAGE_ORDER = (*SOURCE.names, "seq")
 REJECTED_MESSAGE = struct(TOPIC_MESSAGE, reject_reason=STRING)
 BROKER_RECORD = struct(partition=INT, offset=LONG, timestamp=INSTANT, value=BINARY)
+RECORD_WITH_HEADERS = struct(BROKER_RECORD, headers=T.ArrayType(struct(key=STRING, value=BINARY)))
 
 # The JSON object inside a message. Date is the bar's wall-clock time, counted in epoch
 # milliseconds as if it were UTC.

@@ -10,16 +10,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from minutebars.market import TOPIC
-from minutebars.schemas import BROKER_RECORD, SOURCE, TOPIC_MESSAGE
+from minutebars.schemas import RECORD_WITH_HEADERS, SOURCE, TOPIC_MESSAGE
 from minutebars.sources.files import Folder
 from minutebars.sources.landed import stream_files
 
 # A publication is written here first. Readers pass over names that begin with an underscore.
 _DRAFT = "_draft"
+# The header in which a broker's record has the time of its poll, as digits of epoch microseconds.
+POLL_HEADER = "polled_at"
 
 
 @dataclass(frozen=True)
@@ -89,14 +91,27 @@ class KafkaTopic:
         """The writer's options."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
+    @staticmethod
+    def as_records(messages: DataFrame) -> DataFrame:
+        """What the broker is sent. Messages that come from a poll have its time in a header."""
+        if "source_time" not in messages.columns:
+            return messages.select("key", "value")
+        polled_at = F.unix_micros("source_time").cast("string").cast("binary")
+        header = F.struct(F.lit(POLL_HEADER).alias("key"), polled_at.alias("value"))
+        return messages.select("key", "value", F.array(header).alias("headers"))
+
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
         """Kafka's records under this library's names.
 
         Offsets of different partitions say nothing about each other. A message is therefore known
-        by its partition and offset, and ordered by the broker's time before these.
+        by its partition and offset, and ordered by a time before these: that of its poll, or the
+        broker's if no readable header names one.
         """
-        source = {"source_time": F.col("timestamp"), "source_no": F.col("partition").cast("long")}
+        time = F.col("timestamp")
+        if "headers" in records.columns:
+            time = F.coalesce(_polled_at(F.col("headers")), time)
+        source = {"source_time": time, "source_no": F.col("partition").cast("long")}
         renamed = {"offset": "seq", "timestamp": "sent_at"}
         return records.withColumns(source).withColumnsRenamed(renamed).select(*TOPIC_MESSAGE.names)
 
@@ -105,12 +120,13 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages."""
-        return self.as_messages(spark.read.format("kafka").options(**self.source_options()).load())
+        reader = spark.read.format("kafka").options(**self.source_options())
+        return self.as_messages(reader.load(includeHeaders=True))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All retained messages and those still to come, as a stream."""
         reader = spark.readStream.format("kafka").options(**self.source_options())
-        return self.as_messages(reader.load())
+        return self.as_messages(reader.load(includeHeaders=True))
 
     def line_up(self, bars: DataFrame, order: Sequence[str]) -> DataFrame:
         """Put each symbol's bars in ``order`` in one task, as only then the broker keeps it.
@@ -121,7 +137,7 @@ class KafkaTopic:
 
     def send(self, messages: DataFrame, load_id: str | None = None) -> None:
         """Send messages. A load that is repeated is sent again."""
-        messages.select("key", "value").write.format("kafka").options(**self.sink_options()).save()
+        self.as_records(messages).write.format("kafka").options(**self.sink_options()).save()
 
 
 @dataclass(frozen=True)
@@ -133,12 +149,12 @@ class RecordDump:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""
-        records = spark.read.schema(BROKER_RECORD).parquet(self.path, recursiveFileLookup=True)
-        return KafkaTopic.as_messages(records)
+        reader = spark.read.schema(RECORD_WITH_HEADERS)
+        return KafkaTopic.as_messages(reader.parquet(self.path, recursiveFileLookup=True))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All messages and those still to come, as a stream."""
-        records = stream_files(spark, self.path, BROKER_RECORD, self.batch_bytes)
+        records = stream_files(spark, self.path, RECORD_WITH_HEADERS, self.batch_bytes)
         return KafkaTopic.as_messages(records)
 
 
@@ -157,3 +173,8 @@ def open_topic(address: str) -> Topic:
     sizes = {name: int(value) for name, value in options.items()}
     kind = RecordDump if parts.scheme == "records" else FolderTopic
     return kind(address.partition("?")[0].removeprefix("records:"), **sizes)
+
+
+def _polled_at(headers: Column) -> Column:
+    own = F.filter(headers, lambda header: header["key"] == POLL_HEADER)
+    return F.timestamp_micros(F.get(own, 0)["value"].cast("string").try_cast("long"))

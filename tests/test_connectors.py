@@ -7,12 +7,13 @@ from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from minutebars import cli
 from minutebars.plans import loading
-from minutebars.schemas import BAR, BROKER_RECORD
+from minutebars.schemas import BAR, BROKER_RECORD, RECORD_WITH_HEADERS
 from minutebars.sources.connectors import is_outage
-from minutebars.sources.topics import open_topic
+from minutebars.sources.topics import POLL_HEADER, KafkaTopic, open_topic
 from minutebars.sources.warehouse import CALENDAR, FACTS, KEYED, ConnectorStore
 from tests.builders import arrow, clock, frame, land, message, payload, tuples, utc
 
@@ -98,3 +99,33 @@ def test_correction_on_another_partition_wins_whichever_lags(spark, tmp_path):
         assert tuples(facts, "close", "source_no", "seq") == [(2.0, 1, 7)]
     quarantine = spark.read.parquet(f"{tmp_path}/rejected_records")
     assert tuples(quarantine, "source_no", "seq") == [(0, 8), (1, 8)]
+
+
+def test_newest_poll_wins_although_an_older_one_reaches_the_broker_later(spark, tmp_path):
+    ten, topic = clock("2024-01-02 10:00"), open_topic(f"records:{tmp_path}/records")
+    for offset, (polled_at, close) in enumerate([("09:16:40", 20.0), ("09:16:05", 10.0)]):
+        sent = [(b"key", payload(ten, close=close), utc(f"2024-01-02 {polled_at}"))]
+        messages = spark.createDataFrame(sent, "key binary, value binary, source_time timestamp")
+        by_the_broker = {
+            "partition": F.lit(0),
+            "offset": F.lit(offset).cast("long"),
+            "timestamp": F.lit(utc(f"2024-01-02 09:2{offset}")),
+        }
+        records = KafkaTopic.as_records(messages).withColumns(by_the_broker)
+        records.write.mode("append").parquet(topic.path)
+        facts = loading.load_keyed_facts(spark, str(tmp_path), str(tmp_path), topic)
+        assert tuples(facts, "close", "seq") == [(20.0, 0)]
+
+
+def test_broker_time_stands_in_for_a_missing_or_unreadable_poll_header(spark):
+    # Deliberately damaged values, beside a readable one under another name.
+    damaged = [[(POLL_HEADER, value)] for value in (None, b"", b"noon", b"\xff", b"9" * 30)]
+    variants = [None, [], [("trace", b"1")], *damaged]
+    rows = [(0, n, utc("2024-01-02 09:16"), b"{}", headers) for n, headers in enumerate(variants)]
+    messages = KafkaTopic.as_messages(spark.createDataFrame(rows, RECORD_WITH_HEADERS))
+    assert messages.where("source_time = sent_at").count() == len(variants)
+
+
+def test_messages_that_come_from_no_poll_are_sent_without_headers(spark):
+    refill = spark.createDataFrame([], "seq long, key binary, value binary")
+    assert KafkaTopic.as_records(refill).columns == ["key", "value"]
