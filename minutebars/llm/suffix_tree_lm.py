@@ -4,10 +4,12 @@ See Ron, Singer and Tishby, "The power of amnesia", 1996. A node of the tree is
 parent is the same context without its oldest word. A context is retained only if what follows it
 diverges from what follows its parent. Each token is scored in the longest retained context.
 
-The root's distribution covers the whole vocabulary, which grows with the corpus and stays a
-distributed table. Other nodes name the next words that reach a least probability, and leave the
-rest to their parent. No level can hold more than the inverse of that probability, which is the
-bound under which the tree is broadcast. The words left to look up are all rare, so none is hot.
+The tree grows with the corpus, so every level is a distributed table of *runs*: tokens with a space
+between them. A context multiplies its parent's probability of a token by some factor. So the log
+probability of a text is a sum over the runs in it, which a join finds.
+
+Two broadcasts of bounded size save work and change no result: the most frequent runs, which would
+be hot keys in the join, and a Bloom filter that turns away most runs that a table does not have.
 """
 
 from __future__ import annotations
@@ -15,50 +17,57 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.llm import arrays
 from minutebars.llm.arrays import Words
+from minutebars.llm.blocks import buckets_of
 from minutebars.llm.columns import row_key, text_or_empty
+from minutebars.llm.scratch import Keep, scratch_tables
 from minutebars.session import materialize
 
 MAX_DEPTH = 3
-MIN_PROBABILITY = 1e-6
 MIN_COUNT = 8
 # A context's counts are smoothed as if its parent's distribution had been seen this often.
 PRIOR_WEIGHT = 32.0
 # Ends every text, and stands before it as the context of its first word. No word is empty.
 END = ""
+# Of each length, at most so many runs are broadcast. All others are found by the join.
+HOT_RUNS = 2**18
+# A Bloom filter has at most so many cells of 64 bits. A crowded one lets more runs be shuffled.
+FILTER_CELLS = 2**22
+# Runs are counted in one bucket for so many tokens of the corpus.
+BUCKET_TOKENS = 2**19
 
-_KEY = "key struct<doc_id: long, text_hash: long>"
-_SUMS = f"{_KEY}, n_tokens long, common_score double, gain double, rare array<string>"
+_TERMS = ("known", "base", "gain")
+_PACKED = "bucket long, runs string, counts binary"
+_SUMS = (
+    "doc_id long, text_hash long, n_tokens long, known double, base double, gain double,"
+    " rest array<struct<run: string, times: long>>"
+)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model.
-
-    ``vocabulary`` has every ``token`` with its ``count``, and ``alphabet`` the common ones.
-    ``levels[k]`` has a row for each common run of ``k + 1`` tokens: the row of its ``context``, all
-    but its last token, and of its ``parent``, all but its first, on the level below; that last
-    ``symbol`` of the alphabet; its ``count``; and the ``probability`` of the symbol in the context.
-    As a context itself, the run may be ``retained``, and passes unnamed words to its parent with
-    the factor ``backoff``.
+    """A trained model, with contexts of up to ``depth`` tokens.
+
+    ``runs`` has every token, every ``retained`` context, and every such context followed by a word
+    that it names, each as a ``run`` with its ``count``. Wherever the run occurs in a text, it adds
+    ``known`` to the known tokens, ``base`` to the log10 of the root's counts, and ``gain`` to what
+    the tree scores above the root.
     """
 
-    vocabulary: DataFrame
+    runs: DataFrame
     n_tokens: int
     n_distinct: int
-    alphabet: pa.Array
-    levels: list[pd.DataFrame]
+    depth: int
 
     @property
     def root_total(self) -> int:
@@ -66,212 +75,332 @@ class SuffixTree:
         return self.n_tokens + self.n_distinct + 1
 
     def contexts(self) -> list[tuple[str, ...]]:
-        """The retained contexts, each from its oldest word to its newest."""
-        symbols, spelled, retained = self.alphabet.to_pylist(), [()], []
-        for level in self.levels:
-            runs = zip(level["context"], level["symbol"], strict=True)
-            spelled = [(*spelled[context], symbols[symbol]) for context, symbol in runs]
-            retained += [spelled[row] for row in np.flatnonzero(level["retained"])]
-        return retained
-
-    def score(self, docs: DataFrame) -> DataFrame:
+        """The retained contexts, each from its oldest word to its newest. This collects them."""
+        return [tuple(row.run.split(" ")) for row in self.runs.where("retained").collect()]
+
+    def hot_runs(self, limit: int = HOT_RUNS) -> DataFrame:
+        """The most frequent ``runs``, at most ``limit`` of each length."""
+        runs = self.runs.withColumn("length", F.size(F.split("run", " ")))
+        ties = runs.groupBy("length", "count").agg(F.count("*").alias("ties"))
+        rank = F.sum("ties").over(Window.partitionBy("length").orderBy(F.desc("count")))
+        fitting = ties.withColumn("rank", rank).where(F.col("rank") <= limit)
+        least = F.broadcast(fitting.groupBy("length").agg(F.min("count").alias("least")))
+        return runs.join(least, "length").where("count >= least").select(self.runs.columns)
+
+    def score(self, docs: DataFrame, hot_limit: int = HOT_RUNS) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, and log10 probabilities of each whole text.
 
         ``score`` is the tree's, and ``base_score`` that of the root alone. A null or blank text is
         the end token alone. Ids may be null, and rows that agree in id and text give one row. Other
-        columns are ignored.
+        columns are ignored. No result depends on ``hot_limit``.
         """
-        tree = docs.sparkSession.sparkContext.broadcast((self.alphabet, self.levels))
+        hot = self.hot_runs(hot_limit).select("run", *_TERMS).toArrow()
+        shared = docs.sparkSession.sparkContext.broadcast((hot, _bloom_filter(self.runs)))
         keyed = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
-        sums = keyed.mapInArrow(partial(_common_sums, tree=tree), _SUMS)
-
-        # A text's sums ride on the first of its rare words only, which keeps the shuffle small.
-        own = F.struct("n_tokens", "common_score", "gain", F.size("rare").alias("n_rare"))
-        rare = sums.select("key", own.alias("own"), "rare")
-        rare = rare.select("key", "own", F.posexplode_outer("rare").alias("number", "token"))
-        own = F.when(F.coalesce("number", F.lit(0)) == 0, F.col("own"))
-        # Texts without rare words get a token that is no word, each its own, rather than all null.
-        token = F.coalesce("token", F.concat(F.lit(" "), F.col("key").cast("string")))
-        rare = rare.select("key", token.alias("token"), own.alias("own"))
-        totals = (
-            rare.join(self.vocabulary, "token", "left")
-            .groupBy("key.doc_id", "key.text_hash")
+        read = partial(_hot_sums, shared=shared, depth=self.depth)
+        sums = keyed.select("key.*", "text").mapInArrow(read, _SUMS)
+
+        # A text's sums ride on the first of its other runs only, which keeps the shuffle small.
+        key = "doc_id", "text_hash"
+        rest = sums.select(
+            *key, "n_tokens", *_TERMS, F.posexplode_outer("rest").alias("number", "other")
+        )
+        own = F.when(F.coalesce("number", F.lit(0)) == 0, F.struct("n_tokens", *_TERMS))
+        # Texts without other runs get one that no table has, each its own, rather than all null.
+        run = F.coalesce("other.run", F.concat_ws("\n", F.lit(""), *key))
+        rest = rest.select(*key, run.alias("run"), "other.times", own.alias("own"))
+        n_tokens, copies = F.max("own.n_tokens"), F.count("own")
+        known, base, gain = (
+            F.max(f"own.{term}") + F.nvl(F.sum(F.col("times") * F.col(term)), F.lit(0.0)) / copies
+            for term in _TERMS
+        )
+        base -= n_tokens * math.log10(self.root_total)
+        return (
+            rest.join(self.runs, "run", "left")
+            .groupBy(*key)
             .agg(
-                *(F.max(f"own.{name}").alias(name) for name in rare.schema["own"].dataType.names),
-                (F.count("count") / F.count("own")).cast("long").alias("n_rare_known"),
-                (F.sum(F.log10(F.col("count") + 1)) / F.count("own")).alias("rare_score"),
+                n_tokens.alias("n_tokens"),
+                known.cast("long").alias("n_known"),
+                base.alias("base_score"),
+                (base + gain).alias("score"),
             )
+            .drop("text_hash")
         )
-        known = F.col("n_tokens") - F.col("n_rare") + F.col("n_rare_known")
-        rare_score = F.nvl("rare_score", F.lit(0.0)) - F.col("n_rare") * math.log10(self.root_total)
-        base = F.col("common_score") + rare_score
-        scores = base.alias("base_score"), (base + F.col("gain")).alias("score")
-        return totals.select("doc_id", "n_tokens", known.alias("n_known"), *scores)
 
 
 def train(
     docs: DataFrame,
     max_depth: int = MAX_DEPTH,
-    min_probability: float = MIN_PROBABILITY,
+    *,
     min_count: int = MIN_COUNT,
     prior_weight: float = PRIOR_WEIGHT,
 ) -> SuffixTree:
     """Learn contexts of up to ``max_depth`` tokens from the whole ``text`` of every row.
 
     Tokens are the words with A to Z in lower case, and then ``END``. A run of tokens is *common* if
-    it makes up ``min_probability`` of all runs and occurs ``min_count`` times. It can only be so if
-    the two shorter runs in it are, so one exact count of those candidates finds each level.
+    it occurs ``min_count`` times, in a corpus of any size. It can only be so if the two shorter
+    runs in it are, so one exact count of those candidates finds each level. A context names the
+    words with which it makes a common run, and leaves the others to its parent.
 
     A null text is empty, repeated rows count each time, and without rows every token is certain.
     """
-    if not 0 < min_probability <= 1 or prior_weight <= 0:
-        raise ValueError("min_probability must be above 0 and at most 1, and prior_weight positive")
+    if prior_weight <= 0:
+        raise ValueError("prior_weight must be positive")
     corpus, context = docs.select(text_or_empty().alias("text")), docs.sparkSession.sparkContext
-    counts = corpus.mapInArrow(_token_counts, "token string, count long")
-    vocabulary = materialize(counts.groupBy("token").agg(F.sum("count").alias("count")))
-    n_tokens, n_distinct = vocabulary.agg(F.nvl(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_common = F.col("count") >= max(min_count, min_probability * n_tokens)
-
-    common = vocabulary.where(is_common).toArrow().sort_by("token")
-    alphabet, counts = common["token"].combine_chunks(), common["count"].to_numpy()
-    tree = SuffixTree(vocabulary, n_tokens, n_distinct, alphabet, [])
-    root = {"context": 0, "parent": 0, "symbol": np.arange(len(alphabet)), "count": counts}
-    tree.levels.append(pd.DataFrame(root).assign(probability=(counts + 1) / tree.root_total))
-
-    while len(tree.levels) <= max_depth and len(tree.levels[-1]):
-        known = context.broadcast((alphabet, tree.levels))
-        runs = corpus.mapInArrow(partial(_candidate_counts, tree=known), "run long, count long")
-        runs = runs.groupBy("run").agg(F.sum("count").alias("count")).where(is_common)
-        tree.levels.append(_next_level(tree.levels, runs.toArrow().sort_by("run"), prior_weight))
-        known.unpersist()
-    _retain_divergent(tree.levels, n_tokens)
-    return tree
-
-
-def _run_keys(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return contexts << 32 | symbols
-
-
-def _index(level: pd.DataFrame) -> pd.Index:
-    return pd.Index(_run_keys(level["context"].to_numpy(), level["symbol"].to_numpy()))
-
-
-def _next_level(levels: list[pd.DataFrame], runs: pa.Table, prior_weight: float) -> pd.DataFrame:
-    """Counted runs, with their next-symbol probabilities smoothed towards their parents'."""
-    below, keys, counts = levels[-1], runs["run"].to_numpy(), runs["count"].to_numpy()
-    contexts, symbols = keys >> 32, keys & 0xFFFFFFFF
-    parents = _index(below).get_indexer(_run_keys(below["parent"].to_numpy()[contexts], symbols))
-    prior = prior_weight * below["probability"].to_numpy()[parents]
-    probability = (counts + prior) / (below["count"].to_numpy()[contexts] + prior_weight)
-    columns = {"context": contexts, "parent": parents, "symbol": symbols, "count": counts}
-    return pd.DataFrame(columns).assign(probability=probability)
-
-
-def _retain_divergent(levels: list[pd.DataFrame], n_tokens: int) -> None:
-    """Mark the contexts that pass the divergence test, and their suffixes, from the deepest up.
+    with scratch_tables(docs.sparkSession) as keep:
+        counts = corpus.mapInArrow(_token_counts, "run string, count long")
+        vocabulary = keep(counts.groupBy("run").agg(F.sum("count").alias("count")))
+        n_tokens, n_distinct = vocabulary.agg(F.nvl(F.sum("count"), F.lit(0)), F.count("*")).first()
+        at_root = (F.col("count") + 1) / (n_tokens + n_distinct + 1)
+        levels = [vocabulary.where(F.col("count") >= min_count).withColumn("probability", at_root)]
+
+        def common(bucket: pa.Table) -> pa.Table:
+            return _common_runs(bucket, min_count)
+
+        buckets = max(n_tokens // BUCKET_TOKENS + 1, 8 * context.defaultParallelism)
+        for depth in range(1, max_depth + 1):
+            below = context.broadcast(_bloom_filter(levels[-1]))
+            count = partial(_candidate_counts, below=below, depth=depth, buckets=buckets)
+            candidates = corpus.mapInArrow(count, _PACKED).groupBy("bucket")
+            runs = candidates.applyInArrow(common, "run string, count long")
+            levels.append(keep(_smoothed(runs, levels[-1], depth, prior_weight)))
+            below.destroy()
+        # Going through a scratch table frees the last shuffles before scoring needs the disk.
+        runs = materialize(keep(_scoring_runs(vocabulary, levels, n_tokens, prior_weight, keep)))
+    return SuffixTree(runs, n_tokens, n_distinct, len(levels) - 1)
+
+
+def _smoothed(runs: DataFrame, below: DataFrame, depth: int, prior_weight: float) -> DataFrame:
+    """Counted runs, with the ``probability`` of the last token in the ``context`` of the others.
+
+    That context was ``seen`` so often, and is smoothed towards its parent's ``inherited`` one.
+    """
+    contexts = below.select(F.col("run").alias("context"), F.col("count").alias("seen"))
+    parents = below.select(F.col("run").alias("parent"), F.col("probability").alias("inherited"))
+    smoothed = F.col("count") + prior_weight * F.col("inherited")
+    return (
+        runs.withColumn("parent", F.substring_index("run", " ", -depth))
+        .join(parents, "parent")
+        .withColumn("context", F.substring_index("run", " ", depth))
+        .join(contexts, "context")
+        .withColumn("probability", smoothed / (F.col("seen") + prior_weight))
+        .drop("parent")
+    )
+
+
+def _tested_contexts(level: DataFrame, n_tokens: int, prior_weight: float) -> DataFrame:
+    """Whether each ``context`` ``diverges``, and its ``backoff`` factor for the words it leaves.
 
     A context's count times its Kullback-Leibler divergence from its parent is the log likelihood
     that it gains. That has to exceed the Bayesian information criterion's price for the words it
     names, so noise is pruned in a corpus of any size.
     """
-    levels[-1]["retained"], levels[-1]["backoff"] = False, 1.0
-    for depth in reversed(range(len(levels) - 1)):
-        level, named = levels[depth], levels[depth + 1]
-        summed = partial(np.bincount, named["context"], minlength=len(level))
-        seen = level["count"].to_numpy()
-        inherited = level["probability"].to_numpy()[named["parent"]]
-        others, others_inherited = seen - summed(named["count"]), 1 - summed(inherited)
-
-        gain = summed(named["count"] * np.log(named["count"] / seen[named["context"]] / inherited))
-        gain = gain + others * np.log(np.maximum(others, 1) / seen / others_inherited)
-        retained = (summed() > 0) & (gain > (summed() + 1) / 2 * math.log(n_tokens))
-        retained[named["parent"][named["retained"]]] = True
-        level["retained"] = retained
-        level["backoff"] = (1 - summed(named["probability"])) / others_inherited
-
-
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens of a batch, its texts as numbers into those, and the texts' bounds.
+    count, seen = F.col("count"), F.col("seen")
+    others = seen - F.sum(count)
+    scaled = F.when(others > 0, others / (1 - F.sum("inherited")))
+    gain = F.sum(count * F.log(count / seen / F.col("inherited")))
+    gain += F.nvl(others * F.log(scaled / seen), F.lit(0.0))
+    diverges = gain > (F.count("*") + 1) / 2 * math.log(max(n_tokens, 1))
+    # One less the named probabilities would round to zero where the next word is all but certain.
+    backoff = (F.nvl(scaled, F.lit(0.0)) + prior_weight) / (seen + prior_weight)
+    tests = diverges.alias("diverges"), backoff.alias("backoff")
+    return level.groupBy("context", "seen").agg(*tests)
+
+
+def _scoring_runs(
+    vocabulary: DataFrame, levels: list[DataFrame], n_tokens: int, prior_weight: float, keep: Keep
+) -> DataFrame:
+    """``SuffixTree.runs`` for the contexts that diverge and their suffixes, from the deepest up.
+
+    A context gains its backoff factor wherever it occurs. If a word follows that it names, the
+    longer run takes that back, and gains the word's own factor instead.
+    """
+    terms = {"known": F.lit(1.0), "base": F.log10(F.col("count") + 1), "gain": F.lit(0.0)}
+    parts, longer = [vocabulary.withColumns({**terms, "retained": F.lit(False)})], None
+    for depth in reversed(range(1, len(levels))):
+        tested, wanted = _tested_contexts(levels[depth], n_tokens, prior_weight), F.col("diverges")
+        if longer is not None:
+            suffixes = longer.select(F.substring_index("context", " ", -depth).alias("suffix"))
+            tested = tested.join(suffixes.distinct(), F.col("context") == F.col("suffix"), "left")
+            wanted |= F.col("suffix").isNotNull()
+        longer = retained = keep(tested.where(wanted).select("context", "seen", "backoff"))
+
+        contexts = retained.select("context", "seen", F.log10("backoff"), F.lit(True))
+        named = levels[depth].join(retained.drop("seen"), "context")
+        gain = F.log10(F.col("probability") / F.col("inherited") / F.col("backoff"))
+        parts.append(contexts.toDF("run", "count", "gain", "retained"))
+        parts.append(named.select("run", "count", gain.alias("gain")))
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    return rows.groupBy("run").agg(
+        F.max("count").alias("count"),
+        F.nvl(F.max("retained"), F.lit(False)).alias("retained"),
+        *(F.nvl(F.sum(term), F.lit(0.0)).alias(term) for term in _TERMS),
+    )
+
+
+class _Batch:
+    """The distinct ``tokens`` of some texts, the texts as ``numbers`` into those, and their bounds.
 
     Each text has ``END`` at both ends. The first one is context only.
     """
-    words = Words.of(pc.ascii_lower(texts))
-    encoded = words.flat.cast(pa.string()).dictionary_encode()
-    bounds = words.bounds + 2 * np.arange(len(words.bounds))
-    numbers = np.full(bounds[-1], len(encoded.dictionary))
-    numbers[arrays.ranges(bounds[:-1] + 1, words.counts)] = encoded.indices.to_numpy()
-    return pa.concat_arrays([encoded.dictionary, pa.array([END])]), numbers, bounds
+
+    def __init__(self, texts: pa.Array) -> None:
+        words = Words.of(pc.ascii_lower(texts))
+        encoded = words.flat.cast(pa.string()).dictionary_encode()
+        self.tokens = pa.concat_arrays([encoded.dictionary, pa.array([END])])
+        self.bounds = words.bounds + 2 * np.arange(len(words.bounds))
+        self.numbers = np.full(self.bounds[-1], len(encoded.dictionary))
+        self.numbers[arrays.ranges(self.bounds[:-1] + 1, words.counts)] = encoded.indices.to_numpy()
+
+    def starts(self) -> np.ndarray:
+        """Whether each position is the first of its text."""
+        starts = np.zeros(len(self.numbers), bool)
+        starts[self.bounds[:-1]] = True
+        return starts
+
+    def distinct(self, ends: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """An end of each distinct run of ``depth + 1`` tokens, and which of those each end has."""
+        runs, size = self.numbers[ends], len(self.tokens)
+        for back in range(1, depth + 1):
+            encoded = pa.array(runs * size + self.numbers[ends - back]).dictionary_encode()
+            runs = encoded.indices.to_numpy().astype(np.int64)
+        examples = np.full(runs.max(initial=-1) + 1, 0)
+        examples[runs] = ends
+        return examples, runs
+
+    def hashes(self, ends: np.ndarray, depth: int) -> np.ndarray:
+        """The hash of the run of ``depth + 1`` tokens at each of ``ends``."""
+        of_tokens = _token_hashes(self.tokens)
+        sums = np.zeros(len(ends), np.uint64)
+        for place in range(depth + 1):
+            sums += arrays.mixed(of_tokens + place)[self.numbers[ends - (depth - place)]]
+        return sums
+
+    def spelled(self, ends: np.ndarray, depth: int) -> pa.Array:
+        """The run of ``depth + 1`` tokens at each of ``ends``."""
+        columns = (self.tokens.take(self.numbers[ends - back]) for back in range(depth, -1, -1))
+        return pc.binary_join_element_wise(*columns, " ")
+
+
+def _token_hashes(tokens: pa.Array) -> np.ndarray:
+    data, bounds = arrays.unpacked(tokens)
+    return arrays.hashed(data, bounds[:-1], np.diff(bounds))
+
+
+def _bloom_bits(hashes: np.ndarray) -> np.ndarray:
+    return 1 << (hashes & 63) | 1 << (hashes >> 6 & 63)
+
+
+def _bloom_filter(runs: DataFrame) -> np.ndarray:
+    """Cells in which every ``run`` has set two bits, by the hash that ``_Batch`` gives it."""
+    size = min(runs.count() // 4 + 1, FILTER_CELLS)
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = pc.split_pattern(batch["run"], " ")
+            bounds = tokens.offsets.to_numpy()
+            places = arrays.ranges(0, np.diff(bounds)).view(np.uint64)
+            terms = arrays.mixed(_token_hashes(tokens.values) + places)
+            hashes = np.add.reduceat(terms, bounds[:-1])
+            cell, bits = buckets_of(hashes, size), _bloom_bits(hashes)
+            yield pa.record_batch({"cell": cell.astype(np.int32), "bits": bits.view(np.int64)})
+
+    marked = runs.select("run").mapInArrow(marks, "cell int, bits long")
+    marked = marked.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    cells = np.zeros(size, np.int64)
+    cells[marked["cell"].to_numpy()] = marked["bits"].to_numpy()
+    return cells.view(np.uint64)
+
+
+def _may_have(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for every run that a Bloom filter was made of, and for a few others."""
+    bits = _bloom_bits(hashes)
+    return cells[buckets_of(hashes, len(cells))] & bits == bits
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.slices(batches):
-        tokens, numbers, bounds = _tokens(batch["text"])
-        counts = np.bincount(np.delete(numbers, bounds[:-1]))
-        yield pa.record_batch({"token": tokens, "count": counts})
-
-
-class _Reader:
-    """Finds the common runs that end at each token of a batch of texts."""
-
-    def __init__(self, alphabet: pa.Array, levels: list[pd.DataFrame]) -> None:
-        self.alphabet, self.indexes = alphabet, [_index(level) for level in levels[1:]]
-
-    def runs(self, tokens: pa.Array, numbers: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-        """For each level, the row of the run that ends at each position, or -1 if it is rare."""
-        symbols = pc.index_in(tokens, self.alphabet).fill_null(-1).to_numpy().astype(np.int64)
-        found = [symbols[numbers]]
-        for index in self.indexes:
-            ends, keys = self.extensions(found, bounds)
-            found.append(np.full(len(numbers), -1))
-            found[-1][ends] = index.get_indexer(keys)
-        return found
-
-    @staticmethod
-    def extensions(found: list[np.ndarray], bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and keys of the next longer runs in which both shorter runs are common."""
-        possible = found[-1] >= 0
-        possible[1:] &= found[-1][:-1] >= 0
-        possible[bounds[:-1]] = False
-        ends = np.flatnonzero(possible)
-        return ends, _run_keys(found[-1][ends - 1], found[0][ends])
+    for rows in arrays.slices(batches):
+        batch = _Batch(rows["text"])
+        counts = np.bincount(np.delete(batch.numbers, batch.bounds[:-1]))
+        yield pa.record_batch({"run": batch.tokens, "count": counts})
 
 
 def _candidate_counts(
-    batches: Iterator[pa.RecordBatch], tree: Broadcast
+    batches: Iterator[pa.RecordBatch], below: Broadcast, depth: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    reader = _Reader(*tree.value)
-    for batch in arrays.slices(batches):
-        tokens, numbers, bounds = _tokens(batch["text"])
-        keys = reader.extensions(reader.runs(tokens, numbers, bounds), bounds)[1]
-        yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["run", "count"])
+    """Each batch's counts of the runs in which both shorter runs may be common.
 
+    Most of them turn out to be rare, and are not worth a row each. So a bucket's share is one row.
+    """
+    for rows in arrays.slices(batches):
+        batch = _Batch(rows["text"])
+        fitting = np.maximum(np.diff(batch.bounds) - (depth - 1), 0)
+        ends = arrays.ranges(batch.bounds[:-1] + (depth - 1), fitting)
+        likely = np.zeros(len(batch.numbers), bool)
+        likely[ends] = _may_have(below.value, batch.hashes(ends, depth - 1))
+        ends = 1 + np.flatnonzero(likely[:-1] & likely[1:] & ~batch.starts()[1:])
+
+        examples, numbers = batch.distinct(ends, depth)
+        bucket = buckets_of(batch.hashes(examples, depth), buckets)
+        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+        bounds = arrays.run_bounds(bucket[order])
+        runs = arrays.lists(batch.spelled(examples[order], depth), bounds)
+        if len(ends):
+            yield pa.record_batch(
+                {
+                    "bucket": bucket[order[bounds[:-1]]],
+                    "runs": pc.binary_join(runs, "\n"),
+                    "counts": arrays.packed(np.bincount(numbers)[order].astype(np.uint32), bounds),
+                }
+            )
 
-def _common_sums(batches: Iterator[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Per text, the root's score of its common tokens, the tree's gain over the root, and the rest.
 
-    A token that no context names has the root's probability times some backoff factors. So its gain
-    is known without its count.
-    """
-    reader, levels = _Reader(*tree.value), tree.value[1]
-    scores = [np.log10(level["probability"].to_numpy()) for level in levels]
-    for batch in arrays.slices(batches):
-        tokens, numbers, bounds = _tokens(batch["text"])
-        found, starts = reader.runs(tokens, numbers, bounds), bounds[:-1]
-        at_root, gains = np.append(scores[0], 0)[found[0]], np.zeros(len(numbers))
-        # The retained contexts are closed under suffixes, so the last one applied is the longest.
-        for depth, level in enumerate(levels[:-1]):
-            ends = 1 + np.flatnonzero(np.append(level["retained"], False)[found[depth][:-1]])
-            gains[ends] += np.log10(level["backoff"].to_numpy()[found[depth][ends - 1]])
-            named = ends[found[depth + 1][ends] >= 0]
-            gains[named] = scores[depth + 1][found[depth + 1][named]] - at_root[named]
-        at_root[starts] = gains[starts] = found[0][starts] = 0
-        rare = np.flatnonzero(found[0] < 0)
+def _common_runs(bucket: pa.Table, min_count: int) -> pa.Table:
+    """The runs whose counts from all batches add up to ``min_count``."""
+    packed = bucket["runs"].cast(pa.large_string()).combine_chunks()
+    runs = pc.split_pattern(packed, "\n").values.dictionary_encode()
+    counts = np.bincount(runs.indices.to_numpy(), arrays.unpacked(bucket["counts"], np.uint32)[0])
+    common = np.flatnonzero(counts >= min_count)
+    found = runs.dictionary.take(common).cast(pa.string())
+    return pa.table({"run": found, "count": counts[common].astype(np.int64)})
+
+
+def _hot_sums(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, depth: int
+) -> Iterator[pa.RecordBatch]:
+    """Per text, the sums over its hot runs, and how often it has each other run of the tree."""
+    hot, cells = shared.value
+    spaces = pc.count_substring(hot["run"], " ")
+    hot_levels = [hot.filter(pc.equal(spaces, level)) for level in range(depth + 1)]
+    for rows in arrays.slices(batches):
+        batch, size = _Batch(rows["text"]), len(rows)
+        text_at, starts = arrays.owners(np.diff(batch.bounds)), batch.starts()
+        sums, owners, rest = {term: np.zeros(size) for term in _TERMS}, [], []
+        ends = np.flatnonzero(~starts)
+        for level, hot in enumerate(hot_levels):
+            if level:
+                # The tree only has a run if it has the same run without its oldest token.
+                ends = ends[~starts[ends - (level - 1)]]
+                ends = ends[_may_have(cells, batch.hashes(ends, level))]
+            examples, numbers = batch.distinct(ends, level)
+            runs, texts = batch.spelled(examples, level), text_at[ends]
+            found = pc.index_in(runs, hot["run"].combine_chunks()).fill_null(-1).to_numpy()
+            found = found.astype(np.int64)[numbers]
+            for term in ["gain"] if level else _TERMS:
+                sums[term] += np.bincount(texts, np.append(hot[term].to_numpy(), 0)[found], size)
+            cold = np.flatnonzero(found < 0)
+            pairs, times = np.unique(texts[cold] << 32 | numbers[cold], return_counts=True)
+            owners.append(pairs >> 32)
+            columns = runs.take(pairs & 0xFFFFFFFF), times
+            rest.append(pa.StructArray.from_arrays(columns, ["run", "times"]))
+        owners = np.concatenate(owners)
+        rest = pa.concat_arrays(rest).take(np.argsort(owners, kind="stable"))
         yield pa.record_batch(
             {
-                "key": batch["key"],
-                "n_tokens": np.diff(bounds) - 1,
-                "common_score": np.add.reduceat(at_root, starts),
-                "gain": np.add.reduceat(gains, starts),
-                "rare": arrays.lists(tokens.take(numbers[rare]), np.searchsorted(rare, bounds)),
+                "doc_id": rows["doc_id"],
+                "text_hash": rows["text_hash"],
+                "n_tokens": np.diff(batch.bounds) - 1,
+                **sums,
+                "rest": arrays.lists(rest, arrays.bounds_of(np.bincount(owners, minlength=size))),
             }
         )

@@ -11,7 +11,7 @@ from functools import cache
 import pyarrow.parquet as pq
 import pytest
 
-from minutebars.llm import jobs
+from minutebars.llm import jobs, suffix_tree_lm
 from minutebars.llm.suffix_tree_lm import END, PRIOR_WEIGHT, train
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lowered, prose, with_clashes, words_of
 
@@ -114,14 +114,34 @@ def test_scores_match_the_plain_tree_and_beat_the_root_on_new_texts(spark, train
     assert score > 0.6 * base
 
 
-def test_no_level_outgrows_the_inverse_of_the_least_probability(spark):
-    tree = train(
-        documents(spark, enumerate(stock_phrases(4, 200))), min_probability=0.05, min_count=1
-    )
-    assert len(tree.levels) == 4 and all(0 < len(level) <= 20 for level in tree.levels)
+def test_no_broadcast_level_outgrows_its_limit(spark):
+    tree = train(documents(spark, enumerate(stock_phrases(4, 200))), min_count=1)
+    levels = Counter(row.run.count(" ") for row in tree.hot_runs(20).collect())
+    assert len(levels) == 4 and all(0 < size <= 20 for size in levels.values())
     assert tree.n_distinct > 100
 
 
+def test_a_phrase_seen_eight_times_is_learned_among_nine_million_tokens(spark):
+    filler = spark.range(900).selectExpr("id AS doc_id", "repeat('a ', 10000) AS text")
+    phrases = documents(spark, enumerate(["buy at the open"] * 8 + ["sell on a close"] * 7))
+    tree = train(filler.union(phrases))
+    contexts = tree.contexts()
+    assert tree.n_tokens > 9_000_000 and ("buy",) in contexts and ("sell",) not in contexts
+    found = by_id(tree.score(phrases))[0]
+    assert found["score"] > found["base_score"] + 20
+
+
+@pytest.mark.parametrize("cells", [1, suffix_tree_lm.FILTER_CELLS])
+def test_no_score_depends_on_what_is_broadcast(spark, monkeypatch, cells):
+    monkeypatch.setattr(suffix_tree_lm, "FILTER_CELLS", cells)
+    rows = list(enumerate(stock_phrases(5, 200) + ODD_TEXTS * 9))
+    tree, plain = train(documents(spark, rows)), PlainTree(text for _, text in rows)
+    assert sorted(tree.contexts()) == sorted(plain.retained)
+    expected = {doc_id: pytest.approx(plain.row(text)) for doc_id, text in rows}
+    for hot_limit in (10, 0):
+        assert by_id(tree.score(documents(spark, rows + rows[:50]), hot_limit)) == expected
+
+
 def test_a_tree_without_training_rows_is_certain_of_everything(spark):
     tree = train(documents(spark, []))
     assert tree.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
