@@ -26,12 +26,18 @@ from minutebars.llm.columns import text_or_empty, texts
 from minutebars.session import materialize
 
 EDIT_PERCENT = 20
-# Shorter items turn up in honest text, so finding one proves no leak.
+# Shorter items match only without edits, as an edited one is hardly the same item.
 MIN_TOKENS = 8
 # So much of the benchmark is broadcast at a time. A larger one takes a pass for each such part.
 PART_BYTES = 32 * 2**20
 
 _MATCH = ("doc_id", "item_id", "item_tokens", "edits", "end_token")
+# Scripts that put no spaces between words, and the sound marks that the two kana share.
+_UNSPACED = (
+    r"\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tibetan}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}"
+    r"\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}"
+)
 
 
 def find_leaks(
@@ -43,13 +49,15 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
-    Texts are compared as tokens: their words in lower case, with punctuation read as space. A
-    passage matches if inserting, deleting or replacing at most ``edit_percent`` of the item's
-    tokens makes the two equal. Returns ``doc_id``, ``item_id``, ``item_tokens``, the fewest
-    ``edits`` of any passage, and the ``end_token`` of the first such passage. No text is shuffled.
+    Texts are compared as tokens: their words in lower case, with punctuation read as space. In a
+    script without spaces, each character is a token. A passage matches if inserting, deleting or
+    replacing at most ``edit_percent`` of the item's tokens makes the two equal. An item of fewer
+    than ``min_tokens`` must occur without edits. Returns ``doc_id``, ``item_id``, ``item_tokens``,
+    the fewest ``edits`` of any passage, and the ``end_token`` of the first such passage. No text is
+    shuffled.
 
-    Null texts and items of fewer than ``min_tokens`` match nothing. Every row on either side counts
-    by itself, also if its id is null or repeated. Other columns are ignored.
+    Null texts and items without any token match nothing. Every row on either side counts by itself,
+    also if its id is null or repeated. Other columns are ignored.
     """
     schema = ", ".join(f"{name} long" for name in _MATCH)
     passes = (
@@ -117,8 +125,9 @@ def _indexes(
 
 
 def _tokens(column: pa.Array | pa.ChunkedArray) -> Words:
+    marks_or_unspaced = rf"[^\pL\pN\pM\x00-\x7F]|([{_UNSPACED}])"
+    column = pc.replace_substring_regex(pc.utf8_lower(column), marks_or_unspaced, r" \1 ")
     # A byte table blanks the frequent ASCII marks much faster than a pattern would.
-    column = pc.replace_substring_regex(pc.utf8_lower(column), r"[^\pL\pN\pM\x00-\x7F]", " ")
     data, bounds = arrays.unpacked(column)
     blanks = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
     data = np.frombuffer(data.tobytes().translate(blanks), np.uint8)
@@ -126,13 +135,13 @@ def _tokens(column: pa.Array | pa.ChunkedArray) -> Words:
 
 
 class _Pieces:
-    """The pieces of all items that are long enough, sorted by their hashes."""
+    """The pieces of all items, sorted by their hashes. A short item is a single piece."""
 
     def __init__(self, items: pa.Table, edit_percent: int, min_tokens: int) -> None:
         self.item_ids, self.items = items["item_id"].combine_chunks(), _tokens(items["text"])
         self.sizes = self.items.counts
-        self.budgets = self.sizes * edit_percent // 100
-        counts = (self.budgets + 1) * (self.sizes >= min_tokens)
+        self.budgets = np.where(self.sizes >= min_tokens, self.sizes * edit_percent // 100, 0)
+        counts = (self.budgets + 1) * (self.sizes > 0)
         item, number = arrays.owners(counts), arrays.ranges(0, counts)
         offsets = number * self.sizes[item] // counts[item]
         lengths = (number + 1) * self.sizes[item] // counts[item] - offsets

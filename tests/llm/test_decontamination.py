@@ -36,9 +36,10 @@ def tokens_of(text):
 def brute_force(docs, items, percent=20):
     for item_id, item in items:
         pattern = tokens_of(item)
+        allowed = percent if len(pattern) >= 8 else 0
         for doc_id, text in docs:
             edits, end = matrix_distance(pattern, tokens_of(text))
-            if len(pattern) >= 8 and 100 * edits <= percent * len(pattern):
+            if pattern and 100 * edits <= allowed * len(pattern):
                 yield doc_id, item_id, len(pattern), edits, end
 
 
@@ -85,6 +86,31 @@ def test_an_item_is_found_at_the_end_of_a_long_text_but_not_across_two(spark):
     assert found.collect() == [(3, 7, 30, 0, 200_030)]
 
 
+def test_short_items_are_found_but_only_without_edits(spark):
+    # The questions and texts are made up for the test.
+    items = benchmark(spark, enumerate(["Which river flows past the old mill?", "Zorvath", "?!"]))
+    texts = [
+        "Quiz: which river flows past the old mill? Answer below.",
+        "Which river flows past the new mill?",
+        "They called it Zorvath.",
+        "The zorvathian age?!",
+    ]
+    docs = documents(spark, enumerate(texts))
+    assert sorted(find_leaks(docs, items).collect()) == [(0, 0, 7, 0, 8), (2, 1, 1, 0, 4)]
+    assert sorted(row.doc_id for row in drop_leaks(docs, items).collect()) == [1, 3]
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_a_sentence(spark):
+    # The questions and texts are made up for the test.
+    chinese, thai = "哪条河流经过那座老磨坊", "แม่น้ำสายใด"
+    items = benchmark(spark, enumerate([chinese, thai]))
+    texts = [f"请问{chinese}呢", f"请问{chinese.replace('老', '新')}呢", f"ถาม{thai}นะ", "那座老磨坊"]
+    docs = documents(spark, enumerate(texts))
+    expected = [(0, 0, 11, 0, 13), (1, 0, 11, 1, 13), (2, 1, 11, 0, 14)]
+    assert sorted(find_leaks(docs, items).collect()) == expected
+    assert [row.doc_id for row in drop_leaks(docs, items).collect()] == [3]
+
+
 def test_null_and_repeated_ids_count_row_by_row(spark):
     rng = random.Random(2)
     item, clean = prose(rng, 20), prose(rng, 20)
