@@ -91,7 +91,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spelled, ",")
 
     base = [kind.name for kind in BASE_KINDS]
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole=base).select(
         "doc_id",
         *(F.size(only(name)).cast("long").alias(f"n_{name}") for name in base),
         F.sha2(listed(only(*base)), 256).alias("base_sha256"),

@@ -85,17 +85,23 @@ KINDS = (
 _SCOPE_BREAK = Kind("blank_line", None, r"\n[\x20\t\r]*+\n")
 
 
-def find_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = REACH) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = REACH, whole: Sequence[str] = ()
+) -> DataFrame:
     """``doc_id`` and the ``spans`` of each row: ``start``, ``kind`` and ``end`` of every finding.
 
     Spans count code points from 0, exclude their end, and are sorted by start and then in the order
     of ``kinds``. A weak secret needs an identifier or an endpoint within ``reach`` in its
     paragraph, and a weak identifier or endpoint needs a secret there. No text is shuffled.
 
+    A span covers the part alone, such as an assigned value. For the kinds named in ``whole`` it
+    covers the whole match, and so the name of that value too.
+
     A null text is empty and has no spans. Every row is scanned by itself, also if its id is null or
     repeated. Other columns are ignored.
     """
-    spans = F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end")))
+    start = F.col("start") - F.when(F.col("kind").isin(*whole), F.col("lead")).otherwise(0)
+    spans = F.sort_array(F.collect_list(F.struct(start.alias("start"), "rank", "kind", "end")))
     findings = _findings(docs.where(_is_suspect(kinds)), kinds, reach)
     found = findings.groupBy("key").agg(spans.alias("spans"))
     spans = F.transform("spans", lambda span: span.dropFields("rank"))
@@ -165,7 +171,7 @@ def _findings(docs: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
     # A string that fits two kinds is still only one part.
     apart = F.struct("start", "end") != F.col("other")
     linked = wanted.join(offered, ["key", "scope", "cell", "secret"]).where(near & apart)
-    columns = "key", "start", "rank", "kind", "end"
+    columns = "key", "start", "rank", "kind", "end", "lead"
     return parts.where(~F.col("weak")).select(*columns).union(linked.select(*columns).distinct())
 
 
@@ -192,12 +198,12 @@ def _parts(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(F.col("role").isNull()).over(in_text))
         .where(F.col("role").isNotNull() & (F.col("length") >= of_kind("min_length")))
-        .select("key", "scope", "start", "end", "rank", "kind", "role", "weak")
+        .select("key", "scope", "start", "end", "lead", "rank", "kind", "role", "weak")
     )
 
 
 def _matches(text: Column, kind: Kind, rank: int) -> Column:
-    """For each match: how far it ends after the one before, and the length of its group."""
+    """For each match: how far it ends after the one before, and its group's offset and length."""
 
     def groups(number: int) -> Column:
         return F.regexp_extract_all(text, F.lit(kind.pattern), number)
@@ -207,6 +213,7 @@ def _matches(text: Column, kind: Kind, rank: int) -> Column:
             F.lit(rank).alias("rank"),
             number.alias("number"),
             (F.length(match["gap"]) + F.length(match["whole"])).alias("advance"),
+            (F.length(match["whole"]) - F.length(match["part"])).alias("lead"),
             F.length(match["part"]).alias("length"),
         )
 

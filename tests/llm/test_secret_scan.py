@@ -123,7 +123,7 @@ def test_job_counts_and_digests_the_strong_kinds(spark, tmp_path):
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     for doc_id, row in by_id(jobs.secret_spans(spark, str(tmp_path))).items():
         spans = sorted(
-            (match.start(group), rank, f"{name}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{name}:{match.start()}:{match.end()}")
             for rank, (name, (pattern, group, least)) in enumerate(strong.items())
             for match in re.finditer(pattern, texts[doc_id] or "")
             if len(match[group]) >= least
@@ -134,3 +134,13 @@ def test_job_counts_and_digests_the_strong_kinds(spark, tmp_path):
         assert [row[f"n_{name}"] for name in strong] == [
             sum(s[1] == n for s in spans) for n in range(3)
         ]
+
+
+def test_job_reports_an_assignment_from_its_name_but_only_the_value_is_masked(spark, tmp_path):
+    docs = documents(spark, [(1, f'😀 Token = "{HEX}" secret=short')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    row = jobs.secret_spans(spark, str(tmp_path)).first()
+    assert row.spans == "assign:2:35,hex:11:35"
+    assert row.base_sha256 == sha256(row.spans.encode()).hexdigest()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 0, 1)
+    assert mask_secrets(docs, mask="#").first().text == '😀 Token = "#" secret=short'
