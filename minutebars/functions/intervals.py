@@ -41,6 +41,11 @@ class BarInterval:
                 return cls(label, minute_count)
         raise ValueError(f"unsupported bar interval {label!r}")
 
+    @property
+    def within_week(self) -> bool:
+        """Whether no bar reaches from one week into the next."""
+        return self.minute_count is not None or self.label in ("1d", "1wk")
+
     def first_instant(self, instant: Column, zone: str) -> Column:
         """The start of the bar that holds ``instant``.
 

@@ -87,7 +87,8 @@ def resample_bars(
 
     Intervals follow the wall clock. Weeks begin on Monday.
     """
-    return bars.resample(read_bars(spark, data_dir), intervals)
+    stored_rows = read_table(spark, data_dir, "stored_bars").count()
+    return bars.resample(read_bars(spark, data_dir), intervals, most_bars=stored_rows)
 
 
 def fill_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:

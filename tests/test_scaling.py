@@ -169,6 +169,22 @@ def test_all_intervals_share_one_grouping_of_the_trades(spark, market_dir):
         assert len(shuffle_keys(prices.ticks_to_interval_bars(spark, market_dir))) == 3
 
 
+def test_resampling_shuffles_no_bar_for_each_interval(spark, market_dir):
+    resampled = prices.resample_bars(spark, market_dir, ["5m", "1h", "1d", "1wk"])
+    assert shuffle_keys(resampled) == [["date", "symbol"], ["symbol", "week"]]
+
+
+def test_more_bars_are_resampled_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("minutebars.operators.bars.BARS_PER_TASK", 100)
+    times = [clock("2023-12-20 09:00") + timedelta(minutes=131 * n) for n in range(6_000)]
+    history = [stored_bar(n, at, "AAA.WA", 1 + n % 17) for n, at in enumerate(times)]
+    land(tmp_path, "stored_bars", history)
+    resampled = prices.resample_bars(spark, str(tmp_path))
+    assert_matches_sql(resampled, sql.statement("resample_bars"), tmp_path)
+    tasks = resampled.select(F.spark_partition_id().alias("task")).toPandas()["task"]
+    assert tasks.value_counts().max() < len(tasks) / 10
+
+
 def test_each_task_keeps_only_its_top_movers_before_the_shuffle(spark, market_dir):
     plan = physical_plan(markets.top_movers_daily(spark, market_dir))
     assert "row_number(), 10, Partial" in plan
