@@ -48,34 +48,30 @@ def restatements_by_age(polls: DataFrame) -> DataFrame:
 def lateness_by_lag(ticks: DataFrame, lags: Sequence[int], zone: str = ZONE) -> DataFrame:
     """Per day and candidate lag, the ticks and minute bars that closing at that lag would miss.
 
-    Ticks are counted per bar and then per day, with a column for each lag, so the number of lags
-    multiplies only the final rows.
+    Ticks and bars are counted apart. A bar is as late as its last tick, which no copy changes, so
+    bars are found before the removal of copies scatters each one's ticks over all tasks. There is a
+    column for each lag, so the number of lags multiplies only the final rows.
     """
-    lags = sorted(set(lags))
     minute = floor_instant(F.col("ts"))
-    delay = whole_minutes_between(minute, F.col("received_at"))
-    per_bar = (
-        usable_ticks(ticks)
-        .select("tick_id", "symbol", minute.alias("minute"), delay.alias("delay"))
-        .distinct()
-        .groupBy("symbol", "minute")
-        .agg(
-            F.count("*").alias("ticks"),
-            F.array(*(F.count_if(F.col("delay") >= lag) for lag in lags)).alias("late"),
+    delay = whole_minutes_between(minute, F.col("received_at")).alias("delay")
+    arrivals = usable_ticks(ticks).select("tick_id", "symbol", minute.alias("minute"), delay)
+    bars = arrivals.groupBy("symbol", "minute").agg(F.max("delay").alias("delay"))
+
+    def counted(rows: DataFrame, total: str, late: str) -> DataFrame:
+        outcomes = (
+            F.struct(
+                F.lit(lag).alias("lag_minutes"),
+                F.count("*").alias(total),
+                F.count_if(F.col("delay") >= lag).alias(late),
+            )
+            for lag in sorted(set(lags))
         )
-    )
-    outcomes = (
-        F.struct(
-            F.lit(lag).alias("lag_minutes"),
-            F.sum("ticks").alias("tick_count"),
-            F.sum(F.col("late")[index]).alias("late_ticks"),
-            F.count("*").alias("bar_count"),
-            F.count_if(F.col("late")[index] > 0).alias("incomplete_bars"),
+        return (
+            rows.groupBy(local_date(F.col("minute"), zone).alias("trade_date"))
+            .agg(F.array(*outcomes).alias("outcomes"))
+            .select("trade_date", F.inline("outcomes"))
         )
-        for index, lag in enumerate(lags)
-    )
-    return (
-        per_bar.groupBy(local_date(F.col("minute"), zone).alias("trade_date"))
-        .agg(F.array(*outcomes).alias("outcomes"))
-        .select("trade_date", F.inline("outcomes"))
+
+    return counted(arrivals.distinct(), "tick_count", "late_ticks").join(
+        counted(bars, "bar_count", "incomplete_bars"), ["trade_date", "lag_minutes"]
     )

@@ -188,3 +188,19 @@ def test_more_bars_are_resampled_in_more_tasks(spark, tmp_path, monkeypatch):
 def test_each_task_keeps_only_its_top_movers_before_the_shuffle(spark, market_dir):
     plan = physical_plan(markets.top_movers_daily(spark, market_dir))
     assert "row_number(), 10, Partial" in plan
+
+
+def test_late_bars_are_found_before_their_ticks_are_scattered(spark, market_dir):
+    with overridden(spark, AS_IF_LARGE):
+        lateness = audits.tick_lateness_by_lag(spark, market_dir)
+        steps = re.findall(r"Location:|hashpartitioning\(\w+", physical_plan(lateness))
+    assert steps[steps.index("hashpartitioning(symbol") - 1] == "Location:"
+
+
+def test_lateness_counts_copies_once_and_judges_a_bar_by_its_last_tick(spark, tmp_path):
+    at = utc("2024-01-02 10:00")
+    arrivals = [(1, "AAA.WA", 0), (2, "AAA.WA", 5), (2, "AAA.WA", 5), (3, "BBB.WA", 2)]
+    feed = [(n, symbol, at, 9.0, 5, at + timedelta(minutes=late)) for n, symbol, late in arrivals]
+    land(tmp_path, "trade_ticks", feed)
+    lateness = audits.tick_lateness_by_lag(spark, str(tmp_path), [2, 5, 6]).drop("trade_date")
+    assert tuples(lateness) == [(2, 3, 2, 2, 2), (5, 3, 1, 2, 1), (6, 3, 0, 2, 0)]
