@@ -40,6 +40,17 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def ranks(keys: np.ndarray) -> np.ndarray:
+    """For each of ``keys``, none of them negative, how many distinct ones are smaller."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)[1]
+    # Keys that carry their position in their low bits sort much faster than by ``argsort``.
+    ordered, found = np.sort(keys << bits | np.arange(len(keys))), np.empty(len(keys), np.int64)
+    found[ordered & (2**bits - 1)] = owners(np.diff(run_bounds(ordered >> bits)))
+    return found
+
+
 def consecutive(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index at which each run of consecutive ``positions`` starts, and the run's length."""
     bounds = run_bounds(positions - np.arange(len(positions)))
@@ -90,6 +101,26 @@ def unpacked(strings: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.nd
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def deflated(strings: pa.Array) -> pa.Array:
+    """Each text or binary string as its length and its content, compressed by Zstandard.
+
+    Spark's usual shuffle codec only removes repeats, of which a list of distinct words has few.
+    """
+    codec, (data, bounds) = pa.Codec("zstd", 1), unpacked(strings)
+    pieces = (data[first:end] for first, end in pairwise(bounds))
+    sized = [len(piece).to_bytes(4) + codec.compress(piece, asbytes=True) for piece in pieces]
+    return pa.array(sized, pa.binary())
+
+
+def inflated(strings: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """The strings that were ``deflated``."""
+    codec = pa.Codec("zstd")
+    return [
+        codec.decompress(piece[4:], int.from_bytes(piece[:4]), asbytes=True)
+        for piece in strings.to_pylist()
+    ]
+
+
 def _contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 

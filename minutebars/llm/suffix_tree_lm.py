@@ -10,6 +10,7 @@ probability of a text is a sum over the runs in it, which a join finds.
 
 Two broadcasts of bounded size save work and change no result: the most frequent runs, which would
 be hot keys in the join, and a Bloom filter that turns away most runs that a table does not have.
+The other runs are too many for a row each, so a batch of texts sends each *bucket* one packed row.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -30,8 +32,8 @@ from minutebars.llm import arrays
 from minutebars.llm.arrays import Words
 from minutebars.llm.blocks import buckets_of
 from minutebars.llm.columns import row_key, text_or_empty
-from minutebars.llm.scratch import Keep, scratch_tables
-from minutebars.session import materialize
+from minutebars.llm.scratch import Keep, scratch_tables, stored
+from minutebars.session import job_folder
 
 MAX_DEPTH = 3
 MIN_COUNT = 8
@@ -45,13 +47,20 @@ HOT_RUNS = 2**18
 FILTER_CELLS = 2**22
 # Runs are counted in one bucket for so many tokens of the corpus.
 BUCKET_TOKENS = 2**19
+# Runs are looked up in one bucket for so much text to score, or for so many runs of the tree.
+BUCKET_BYTES = 2**24
+BUCKET_RUNS = 2**19
 
 _TERMS = ("known", "base", "gain")
-_PACKED = "bucket long, runs string, counts binary"
-_SUMS = (
-    "doc_id long, text_hash long, n_tokens long, known double, base double, gain double,"
-    " rest array<struct<run: string, times: long>>"
-)
+_PACKED = "bucket long, runs binary, counts binary"
+_QUESTIONS = "bucket long, runs binary, uses binary, sums binary"
+_TOTALS = "doc_id long, n_tokens double, known double, base double, gain double"
+
+# Packed records: which text it is, how often it has some run, and a share of its sums.
+_TEXT = np.dtype([("doc_id", "i8"), ("no_id", "?"), ("text_hash", "i8")])
+_ADDED = ("copies", "n_tokens", *_TERMS)
+_USE = np.dtype([("text", _TEXT), ("times", "u4")])
+_SUM = np.dtype([("text", _TEXT), *((name, "f8") for name in _ADDED)])
 
 
 @dataclass(frozen=True)
@@ -94,37 +103,31 @@ class SuffixTree:
         the end token alone. Ids may be null, and rows that agree in id and text give one row. Other
         columns are ignored. No result depends on ``hot_limit``.
         """
+        context = docs.sparkSession.sparkContext
         hot = self.hot_runs(hot_limit).select("run", *_TERMS).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast((hot, _bloom_filter(self.runs)))
+        shared = context.broadcast((hot, _bloom_filter(self.runs)))
         keyed = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
-        read = partial(_hot_sums, shared=shared, depth=self.depth)
-        sums = keyed.select("key.*", "text").mapInArrow(read, _SUMS)
-
-        # A text's sums ride on the first of its other runs only, which keeps the shuffle small.
-        key = "doc_id", "text_hash"
-        rest = sums.select(
-            *key, "n_tokens", *_TERMS, F.posexplode_outer("rest").alias("number", "other")
-        )
-        own = F.when(F.coalesce("number", F.lit(0)) == 0, F.struct("n_tokens", *_TERMS))
-        # Texts without other runs get one that no table has, each its own, rather than all null.
-        run = F.coalesce("other.run", F.concat_ws("\n", F.lit(""), *key))
-        rest = rest.select(*key, run.alias("run"), "other.times", own.alias("own"))
-        n_tokens, copies = F.max("own.n_tokens"), F.count("own")
-        known, base, gain = (
-            F.max(f"own.{term}") + F.nvl(F.sum(F.col("times") * F.col(term)), F.lit(0.0)) / copies
-            for term in _TERMS
-        )
-        base -= n_tokens * math.log10(self.root_total)
-        return (
-            rest.join(self.runs, "run", "left")
-            .groupBy(*key)
-            .agg(
-                n_tokens.alias("n_tokens"),
-                known.cast("long").alias("n_known"),
-                base.alias("base_score"),
-                (base + gain).alias("score"),
-            )
-            .drop("text_hash")
+        size = keyed.agg(F.sum(F.octet_length("text") + _SUM.itemsize)).first()[0] or 0
+        needed = max(size // BUCKET_BYTES, self.runs.count() // BUCKET_RUNS) + 1
+        buckets = max(needed, 8 * context.defaultParallelism)
+
+        def answer(questions: pa.Table, runs: pa.Table) -> pa.Table:
+            return _answers(questions, runs, buckets)
+
+        ask = partial(_questions, shared=shared, depth=self.depth, buckets=buckets)
+        questions = keyed.select("key.*", "text").mapInArrow(ask, _QUESTIONS).groupBy("bucket")
+        runs = self.runs.select("run", *_TERMS)
+        schema = f"{runs.schema.toDDL()}, bucket long"
+        runs = runs.mapInArrow(partial(_with_buckets, buckets=buckets), schema).groupBy("bucket")
+        answers = questions.cogroup(runs).applyInArrow(answer, "bucket long, sums binary")
+        totals = answers.groupBy("bucket").applyInArrow(_totals, _TOTALS)
+        base = F.col("base") - F.col("n_tokens") * math.log10(self.root_total)
+        return totals.select(
+            "doc_id",
+            F.col("n_tokens").cast("long"),
+            F.col("known").cast("long").alias("n_known"),
+            base.alias("base_score"),
+            (base + F.col("gain")).alias("score"),
         )
 
 
@@ -143,6 +146,7 @@ def train(
     words with which it makes a common run, and leaves the others to its parent.
 
     A null text is empty, repeated rows count each time, and without rows every token is certain.
+    The tree is stored as a Parquet table, in a new folder inside the shared one.
     """
     if prior_weight <= 0:
         raise ValueError("prior_weight must be positive")
@@ -162,11 +166,12 @@ def train(
             below = context.broadcast(_bloom_filter(levels[-1]))
             count = partial(_candidate_counts, below=below, depth=depth, buckets=buckets)
             candidates = corpus.mapInArrow(count, _PACKED).groupBy("bucket")
-            runs = candidates.applyInArrow(common, "run string, count long")
+            # Storing the counts frees the candidates' shuffle before the joins need the disk.
+            runs = keep(candidates.applyInArrow(common, "run string, count long"))
             levels.append(keep(_smoothed(runs, levels[-1], depth, prior_weight)))
             below.destroy()
-        # Going through a scratch table frees the last shuffles before scoring needs the disk.
-        runs = materialize(keep(_scoring_runs(vocabulary, levels, n_tokens, prior_weight, keep)))
+        runs = _scoring_runs(vocabulary, levels, n_tokens, prior_weight, keep)
+        runs = stored(runs, job_folder(docs.sparkSession, None))
     return SuffixTree(runs, n_tokens, n_distinct, len(levels) - 1)
 
 
@@ -252,6 +257,10 @@ class _Batch:
         self.numbers = np.full(self.bounds[-1], len(encoded.dictionary))
         self.numbers[arrays.ranges(self.bounds[:-1] + 1, words.counts)] = encoded.indices.to_numpy()
 
+    @cached_property
+    def _of_tokens(self) -> np.ndarray:
+        return _token_hashes(self.tokens)
+
     def starts(self) -> np.ndarray:
         """Whether each position is the first of its text."""
         starts = np.zeros(len(self.numbers), bool)
@@ -262,16 +271,14 @@ class _Batch:
         """An end of each distinct run of ``depth + 1`` tokens, and which of those each end has."""
         runs, size = self.numbers[ends], len(self.tokens)
         for back in range(1, depth + 1):
-            encoded = pa.array(runs * size + self.numbers[ends - back]).dictionary_encode()
-            runs = encoded.indices.to_numpy().astype(np.int64)
+            runs = arrays.ranks(runs * size + self.numbers[ends - back])
         examples = np.full(runs.max(initial=-1) + 1, 0)
         examples[runs] = ends
         return examples, runs
 
     def hashes(self, ends: np.ndarray, depth: int) -> np.ndarray:
         """The hash of the run of ``depth + 1`` tokens at each of ``ends``."""
-        of_tokens = _token_hashes(self.tokens)
-        sums = np.zeros(len(ends), np.uint64)
+        of_tokens, sums = self._of_tokens, np.zeros(len(ends), np.uint64)
         for place in range(depth + 1):
             sums += arrays.mixed(of_tokens + place)[self.numbers[ends - (depth - place)]]
         return sums
@@ -282,11 +289,57 @@ class _Batch:
         return pc.binary_join_element_wise(*columns, " ")
 
 
+class _HotRuns:
+    """Broadcast runs and their ``terms``, indexed once for all batches of a task."""
+
+    def __init__(self, table: pa.Table) -> None:
+        # Of two runs with one hash, the second is left to the join.
+        hashes, firsts = np.unique(_run_hashes(table["run"].combine_chunks()), return_index=True)
+        self._index, self._runs = pd.Index(hashes), table["run"].take(firsts).combine_chunks()
+        self.terms = {term: np.append(table[term].to_numpy()[firsts], 0) for term in _TERMS}
+
+    def find(self, runs: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The place in ``terms`` of each of ``runs``, or -1, where all terms are zero."""
+        found = self._index.get_indexer(hashes)
+        same = pc.equal(runs, self._runs.take(pa.array(found, mask=found < 0))).fill_null(False)
+        return np.where(same.to_numpy(zero_copy_only=False), found, -1)
+
+
 def _token_hashes(tokens: pa.Array) -> np.ndarray:
     data, bounds = arrays.unpacked(tokens)
     return arrays.hashed(data, bounds[:-1], np.diff(bounds))
 
 
+def _run_hashes(runs: pa.Array) -> np.ndarray:
+    """The hashes that ``_Batch`` gives the spelled ``runs``."""
+    tokens = pc.split_pattern(runs, " ")
+    bounds = tokens.offsets.to_numpy()
+    places = arrays.ranges(0, np.diff(bounds)).view(np.uint64)
+    return np.add.reduceat(arrays.mixed(_token_hashes(tokens.values) + places), bounds[:-1])
+
+
+def _with_buckets(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bucket = buckets_of(_run_hashes(batch["run"]), buckets)
+        yield pa.record_batch([*batch.columns, pa.array(bucket)], [*batch.schema.names, "bucket"])
+
+
+def _dealt(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts ``hashes`` by bucket, the buckets that get any, and their bounds."""
+    bucket = buckets_of(hashes, buckets)
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    bounds = arrays.run_bounds(bucket[order])
+    return order, bucket[order[bounds[:-1]]], bounds
+
+
+def _packed_runs(runs: pa.Array, bounds: np.ndarray) -> pa.Array:
+    return arrays.deflated(pc.binary_join(arrays.lists(runs, bounds), "\n"))
+
+
+def _unpacked_runs(packed: pa.ChunkedArray) -> pa.Array:
+    return pc.split_pattern(pa.array(arrays.inflated(packed), pa.large_binary()), "\n").values
+
+
 def _bloom_bits(hashes: np.ndarray) -> np.ndarray:
     return 1 << (hashes & 63) | 1 << (hashes >> 6 & 63)
 
@@ -297,11 +350,7 @@ def _bloom_filter(runs: DataFrame) -> np.ndarray:
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = pc.split_pattern(batch["run"], " ")
-            bounds = tokens.offsets.to_numpy()
-            places = arrays.ranges(0, np.diff(bounds)).view(np.uint64)
-            terms = arrays.mixed(_token_hashes(tokens.values) + places)
-            hashes = np.add.reduceat(terms, bounds[:-1])
+            hashes = _run_hashes(batch["run"])
             cell, bits = buckets_of(hashes, size), _bloom_bits(hashes)
             yield pa.record_batch({"cell": cell.astype(np.int32), "bits": bits.view(np.int64)})
 
@@ -341,15 +390,12 @@ def _candidate_counts(
         ends = 1 + np.flatnonzero(likely[:-1] & likely[1:] & ~batch.starts()[1:])
 
         examples, numbers = batch.distinct(ends, depth)
-        bucket = buckets_of(batch.hashes(examples, depth), buckets)
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        bounds = arrays.run_bounds(bucket[order])
-        runs = arrays.lists(batch.spelled(examples[order], depth), bounds)
+        order, bucket, bounds = _dealt(batch.hashes(examples, depth), buckets)
         if len(ends):
             yield pa.record_batch(
                 {
-                    "bucket": bucket[order[bounds[:-1]]],
-                    "runs": pc.binary_join(runs, "\n"),
+                    "bucket": bucket,
+                    "runs": _packed_runs(batch.spelled(examples[order], depth), bounds),
                     "counts": arrays.packed(np.bincount(numbers)[order].astype(np.uint32), bounds),
                 }
             )
@@ -357,25 +403,28 @@ def _candidate_counts(
 
 def _common_runs(bucket: pa.Table, min_count: int) -> pa.Table:
     """The runs whose counts from all batches add up to ``min_count``."""
-    packed = bucket["runs"].cast(pa.large_string()).combine_chunks()
-    runs = pc.split_pattern(packed, "\n").values.dictionary_encode()
+    runs = _unpacked_runs(bucket["runs"]).dictionary_encode()
     counts = np.bincount(runs.indices.to_numpy(), arrays.unpacked(bucket["counts"], np.uint32)[0])
     common = np.flatnonzero(counts >= min_count)
     found = runs.dictionary.take(common).cast(pa.string())
     return pa.table({"run": found, "count": counts[common].astype(np.int64)})
 
 
-def _hot_sums(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, depth: int
+def _questions(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, depth: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per text, the sums over its hot runs, and how often it has each other run of the tree."""
-    hot, cells = shared.value
+    """Rows with the texts' ``sums`` over their hot runs, and with their ``uses`` of other ``runs``.
+
+    Every record names its text, so no result depends on how the texts were cut into batches.
+    """
+    (hot, cells), names = shared.value, ["bucket", "runs", "uses", "sums"]
     spaces = pc.count_substring(hot["run"], " ")
-    hot_levels = [hot.filter(pc.equal(spaces, level)) for level in range(depth + 1)]
+    hot_levels = [_HotRuns(hot.filter(pc.equal(spaces, level))) for level in range(depth + 1)]
     for rows in arrays.slices(batches):
         batch, size = _Batch(rows["text"]), len(rows)
         text_at, starts = arrays.owners(np.diff(batch.bounds)), batch.starts()
-        sums, owners, rest = {term: np.zeros(size) for term in _TERMS}, [], []
+        sums, cold_parts, rest = _blank_sums(rows), [], []
+        sums["copies"], sums["n_tokens"] = 1, np.diff(batch.bounds) - 1
         ends = np.flatnonzero(~starts)
         for level, hot in enumerate(hot_levels):
             if level:
@@ -384,23 +433,82 @@ def _hot_sums(
                 ends = ends[_may_have(cells, batch.hashes(ends, level))]
             examples, numbers = batch.distinct(ends, level)
             runs, texts = batch.spelled(examples, level), text_at[ends]
-            found = pc.index_in(runs, hot["run"].combine_chunks()).fill_null(-1).to_numpy()
-            found = found.astype(np.int64)[numbers]
+            hashes = batch.hashes(examples, level)
+            found = hot.find(runs, hashes)[numbers]
             for term in ["gain"] if level else _TERMS:
-                sums[term] += np.bincount(texts, np.append(hot[term].to_numpy(), 0)[found], size)
+                sums[term] += np.bincount(texts, hot.terms[term][found], size)
             cold = np.flatnonzero(found < 0)
             pairs, times = np.unique(texts[cold] << 32 | numbers[cold], return_counts=True)
-            owners.append(pairs >> 32)
-            columns = runs.take(pairs & 0xFFFFFFFF), times
-            rest.append(pa.StructArray.from_arrays(columns, ["run", "times"]))
-        owners = np.concatenate(owners)
-        rest = pa.concat_arrays(rest).take(np.argsort(owners, kind="stable"))
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "text_hash": rows["text_hash"],
-                "n_tokens": np.diff(batch.bounds) - 1,
-                **sums,
-                "rest": arrays.lists(rest, arrays.bounds_of(np.bincount(owners, minlength=size))),
-            }
-        )
+            which = pairs & 0xFFFFFFFF
+            cold_parts.append((pairs >> 32, times, hashes[which]))
+            rest.append(runs.take(which))
+        own = _packed_sums(sums, buckets)
+        nothing = pa.nulls(len(own["bucket"]), pa.binary())
+        yield pa.record_batch([own["bucket"], nothing, nothing, own["sums"]], names)
+
+        owners, times, hashes = map(np.concatenate, zip(*cold_parts, strict=True))
+        if len(owners):
+            by_text = np.argsort(owners, kind="stable")
+            order, bucket, bounds = _dealt(hashes[by_text], buckets)
+            order, uses = by_text[order], np.empty(len(owners), _USE)
+            uses["text"], uses["times"] = sums["text"].take(owners[order]), times[order]
+            runs = _packed_runs(pa.concat_arrays(rest).take(order), bounds)
+            uses = arrays.deflated(arrays.packed(uses, bounds))
+            yield pa.record_batch([bucket, runs, uses, pa.nulls(len(bucket), pa.binary())], names)
+
+
+def _answers(questions: pa.Table, runs: pa.Table, buckets: int) -> pa.Table:
+    """Join a bucket's questions to its ``runs`` of the tree, and pack what each text gets there."""
+    asked = _unpacked_runs(questions["runs"].drop_null())
+    found = pc.index_in(asked, runs["run"].cast(asked.type).combine_chunks())
+    found, uses = found.fill_null(-1).to_numpy(), _records(questions["uses"], _USE)
+    firsts = _text_starts(uses)
+    sums = np.zeros(len(firsts), _SUM)
+    sums["text"] = uses["text"].take(firsts)
+    for term in _TERMS:
+        terms = np.append(runs[term].to_numpy(), 0)[found]
+        sums[term] = np.add.reduceat(uses["times"] * terms, firsts)
+    sums = np.concatenate([sums, _records(questions["sums"], _SUM)])
+    return pa.table(_packed_sums(_added_up(sums), buckets))
+
+
+def _totals(answers: pa.Table) -> pa.Table:
+    """The sums of each text of a bucket, of which every copy has sent in the same."""
+    sums = _added_up(_records(answers["sums"], _SUM))
+    ids = pa.array(sums["text"]["doc_id"].copy(), mask=sums["text"]["no_id"].copy())
+    totals = {name: sums[name] / sums["copies"] for name in ("n_tokens", *_TERMS)}
+    return pa.table({"doc_id": ids, **totals})
+
+
+def _blank_sums(rows: pa.RecordBatch) -> np.ndarray:
+    sums = np.zeros(len(rows), _SUM)
+    sums["text"]["doc_id"] = rows["doc_id"].fill_null(0).to_numpy()
+    sums["text"]["no_id"] = rows["doc_id"].is_null().to_numpy(zero_copy_only=False)
+    sums["text"]["text_hash"] = rows["text_hash"].to_numpy()
+    return sums
+
+
+def _added_up(sums: np.ndarray) -> np.ndarray:
+    """One record for each text among ``sums``."""
+    sums = sums.take(np.lexsort([sums["text"][name] for name in reversed(_TEXT.names)]))
+    firsts = _text_starts(sums)
+    totals = sums.take(firsts)
+    for name in _ADDED:
+        totals[name] = np.add.reduceat(sums[name], firsts)
+    return totals
+
+
+def _text_starts(records: np.ndarray) -> np.ndarray:
+    return arrays.run_bounds(*(records["text"][name] for name in _TEXT.names))[:-1]
+
+
+def _packed_sums(sums: np.ndarray, buckets: int) -> dict[str, pa.Array]:
+    """A row for each bucket, where all ``sums`` of a text meet."""
+    keys = sums["text"]["doc_id"] ^ sums["text"]["text_hash"]
+    order, bucket, bounds = _dealt(arrays.mixed(keys.view(np.uint64)), buckets)
+    packed = arrays.deflated(arrays.packed(sums.take(order), bounds))
+    return {"bucket": pa.array(bucket), "sums": packed}
+
+
+def _records(packed: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(arrays.inflated(packed.drop_null())), dtype)

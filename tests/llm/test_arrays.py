@@ -76,3 +76,15 @@ def test_scratch_tables_are_removed_after_use(spark):
         written = Folder(spark, table.inputFiles()[0])
         assert table.count() == 3 and written.is_file()
     assert not written.is_file()
+
+
+def test_ranks_of_small_keys_and_of_those_that_leave_no_spare_bits():
+    for keys in ([], [7, 0, 7, 3], [2**62, 5, 2**62, 2**61]):
+        expected = [sorted(set(keys)).index(key) for key in keys]
+        assert arrays.ranks(np.array(keys, np.int64)).tolist() == expected
+
+
+def test_deflated_strings_are_restored():
+    strings = [b"", b"\x00\xff\n", b"word " * 1000]
+    deflated = arrays.deflated(pa.array(strings))
+    assert arrays.inflated(deflated) == strings and deflated.nbytes < 200

@@ -13,6 +13,7 @@ import pytest
 
 from minutebars.llm import jobs, suffix_tree_lm
 from minutebars.llm.suffix_tree_lm import END, PRIOR_WEIGHT, train
+from tests.compare import physical_plan
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lowered, prose, with_clashes, words_of
 
 
@@ -142,6 +143,24 @@ def test_no_score_depends_on_what_is_broadcast(spark, monkeypatch, cells):
         assert by_id(tree.score(documents(spark, rows + rows[:50]), hot_limit)) == expected
 
 
+def test_scoring_shuffles_packed_rows_instead_of_one_for_each_run(spark, trained):
+    tree, plain = trained
+    rows = list(enumerate(stock_phrases(6, 500)))
+    scored = tree.score(documents(spark, rows), hot_limit=0)
+    assert "Generate" not in physical_plan(scored)
+    assert by_id(scored) == {doc_id: pytest.approx(plain.row(text)) for doc_id, text in rows}
+
+
+def test_texts_stay_apart_whatever_ids_they_share(spark, trained, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "BUCKET_BYTES", 4)
+    tree, plain = trained
+    rows = [(doc_id, text) for doc_id in (None, 0, -(2**63)) for text in ("", "buy at the open")]
+    scored = tree.score(documents(spark, rows * 3), hot_limit=2).collect()
+    expected = {(doc_id, len(plain.steps(text))): plain.row(text)["score"] for doc_id, text in rows}
+    assert len(scored) == len(rows)
+    assert {(row.doc_id, row.n_tokens): row.score for row in scored} == pytest.approx(expected)
+
+
 def test_a_tree_without_training_rows_is_certain_of_everything(spark):
     tree = train(documents(spark, []))
     assert tree.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
